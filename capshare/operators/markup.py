@@ -16,7 +16,7 @@ _OPAQUE = "|".join(
 )
 _MARKUP = re.compile(
     rf"<(?:!--(?:-?>|.*?(?:--!?>|\Z))|{_OPAQUE}"
-    rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?|[!?/][^>]*+>?)",
+    rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>|/?[a-z].*|[!?/][^>]*+>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(rf"([^\s/=]++)(?:\s*+=\s*+({_VALUE}))?", re.ASCII)
@@ -36,7 +36,7 @@ _ENDED_BY |= {"li": {"li"}, "p": _BLOCKS}
 class Page(NamedTuple):
     """A page's lower-case tags, each with its attributes and the decoded text that follows it.
 
-    End tags start with a slash. Comments, scripts and declarations have the empty tag.
+    End tags start with a slash. Comments, scripts, declarations and a cut-off tag have no name.
     """
 
     tags: list[str]

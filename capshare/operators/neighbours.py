@@ -84,12 +84,23 @@ class Splits:
         return rows[len(points) :], node[len(points) :]
 
 
+def _search_leaf(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distances and positions of each query's k nearest among a few points."""
+    squares = sum((query[:, None] - point) ** 2 for query, point in zip(queries.T, points.T))
+    rows, best, found = np.arange(len(queries)), [], []
+    for _ in range(k):
+        found.append(squares.argmin(axis=1))
+        best.append(squares[rows, found[-1]])
+        squares[rows, found[-1]] = np.inf
+    return np.sqrt(np.transpose(best)), np.transpose(found)
+
+
 def _search_cell(
     queries: np.ndarray, reach: np.ndarray, points: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The distances and positions of each query's k nearest points within its reach.
 
-    Where there are fewer than k, the remaining distances are infinite.
+    Ties go to the earlier point. Where there are fewer than k, the other distances are infinite.
     """
     splits = Splits.fit(points, _depth(len(points), POINTS_PER_LEAF))
     leaves = dict(_grouped(splits.home(points)))
@@ -99,11 +110,10 @@ def _search_cell(
         for leaf, visitors in _grouped(nodes):
             if leaf in leaves:
                 asking, members = rows[visitors], leaves[leaf]
-                by_axis = zip(queries[asking].T, points[members].T)
-                squares = sum((query[:, None] - point) ** 2 for query, point in by_axis)
-                distances = np.hstack([best[asking], np.sqrt(squares)])
-                positions = np.hstack([found[asking], np.broadcast_to(members, squares.shape)])
-                nearest = np.argpartition(distances, k - 1, axis=1)[:, :k]
+                distances, positions = _search_leaf(queries[asking], points[members], k)
+                distances = np.hstack([best[asking], distances])
+                positions = np.hstack([found[asking], members[positions]])
+                nearest = np.lexsort((positions, distances))[:, :k]
                 best[asking] = np.take_along_axis(distances, nearest, axis=1)
                 found[asking] = np.take_along_axis(positions, nearest, axis=1)
 
@@ -175,7 +185,7 @@ def nearest_neighbours(
 
     Both tables have a unique integer `id_column` and finite `coordinates`; points also have a
     numeric `label`. The result has the query's `id_column`, `place` from 1, `neighbour_id`,
-    `distance` and `neighbour_label`.
+    `distance` and `neighbour_label`. Ties go to the smaller id.
     """
     axes = [f"x{i}" for i in range(len(coordinates))]
     located = [F.col(id_column).cast("bigint"), *[F.col(c).cast("double") for c in coordinates]]
