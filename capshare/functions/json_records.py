@@ -1,9 +1,6 @@
-"""Strict reading of JSON records, on top of Spark's lenient parser.
+"""Strict reading of JSON records, on top of Spark's lenient parser."""
 
-Fields are read as variants, which keep their JSON type, so that 7, 7.0 and "7" stay different.
-"""
-
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,22 +15,28 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING_OR_LONG_KEY = rf'"(?:(?=(?:[^"\\]|\\.){{400}}){_STRING_BODY}(?="\s*:)|({_STRING_BODY}))"'
 
 
-def json_object(text: Column | str, fields: Sequence[str]) -> Column:
-    """A struct of the top-level `fields`, or null unless the text is exactly one JSON object."""
+def _without_long_keys(text: Column | str) -> Column:
     text = F.col(text) if isinstance(text, str) else text
-    without_long_keys = F.regexp_replace(text, _STRING_OR_LONG_KEY, '"$1"')
-    text = F.when(F.octet_length(text) > LONG_TEXT, without_long_keys).otherwise(text)
+    emptied = F.regexp_replace(text, _STRING_OR_LONG_KEY, '"$1"')
+    return F.when(F.octet_length(text) > LONG_TEXT, emptied).otherwise(text)
+
 
+def json_object(text: Column | str, fields: Sequence[str]) -> Column:
+    """A struct of the top-level `fields`, or null unless the text is exactly one JSON object.
+
+    The fields are variants, which keep their JSON type, so that 7 and "7" stay different.
+    """
     # The parser ignores whatever follows the first value. So the text is put in a list, before a
     # seal that it cannot contain itself, and must turn out to be the only other element.
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    members = ", ".join(f"{quoted(name)} variant" for name in [*fields, "_seal"])
-    parsed = F.from_json(sealed, f"array<struct<{members}>>", STANDARD_JSON)
+    sealed = F.concat(
+        F.lit("["), _without_long_keys(text), F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]")
+    )
+    members = "".join(f"{quoted(name)} variant, " for name in fields)
+    parsed = F.from_json(sealed, f"array<struct<{members}_seal string>>", STANDARD_JSON)
 
     def unsealed(elements: Column) -> Column:
-        intact = F.get(elements, 1)["_seal"].try_cast("bigint") == seal
-        return F.when(intact, F.get(elements, 0))
+        return F.when(F.get(elements, 1)["_seal"] == seal.cast("string"), F.get(elements, 0))
 
     return F.get(F.transform(F.array(parsed), unsealed), 0)
 
@@ -43,7 +46,11 @@ def is_text(field: Column | str) -> Column:
     return F.schema_of_variant(field).eqNullSafe("STRING")
 
 
-def is_whole_or_null(fields: Iterable[str]) -> Column:
-    """Whether each of these fields of `json_object` is absent, null or a 64-bit integer."""
-    tests = (f"coalesce(schema_of_variant({field}) IN ('BIGINT', 'VOID'), true)" for field in fields)
-    return F.expr(" AND ".join(tests))
+def json_integers(text: Column | str, fields: Sequence[str]) -> Column:
+    """A struct of a JSON object's top-level `fields` as 64-bit integers, and `misfit`.
+
+    `misfit` is null only if every field is absent, null or such an integer: 7.0 and "7" are not.
+    """
+    members = "".join(f"{quoted(name)} bigint, " for name in fields)
+    options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "misfit"}
+    return F.from_json(_without_long_keys(text), f"{members}misfit string", options)

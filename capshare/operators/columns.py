@@ -74,20 +74,18 @@ def long_form(
     return rows.withColumn("value", F.col("value").cast("double")).where(_is_finite("value"))
 
 
-def missing_values(df: DataFrame) -> dict[str, Column]:
-    """For each column, the condition under which its value is missing: null, or NaN."""
-    return {
-        field.name: F.expr(
-            f"{quoted(field.name)} IS NULL"
-            + (f" OR isnan({quoted(field.name)})" if _is_float(field) else "")
-        )
-        for field in df.schema
-    }
+def missing_counts(df: DataFrame) -> list[Column]:
+    """For each column, an aggregate of the same name that counts its nulls and NaNs."""
+    counts = []
+    for field in df.schema:
+        name = quoted(field.name)
+        present = f"nanvl({name}, null)" if _is_float(field) else name
+        counts.append(F.expr(f"count(*) - count({present}) AS {name}"))
+    return counts
 
 
 def count_missing(df: DataFrame) -> DataFrame:
     """`column_name`, `n_rows` and `n_missing` for every column, from one pass over the table."""
-    counts = F.struct(*[F.count_if(test).alias(name) for name, test in missing_values(df).items()])
-    wide = df.agg(F.count("*").alias("_n_rows"), counts.alias("_counts"))
-    tall = wide.select("_n_rows", "_counts.*").unpivot("_n_rows", None, "column_name", "n_missing")
+    wide = df.agg(F.count("*").alias("_n_rows"), *missing_counts(df))
+    tall = wide.unpivot("_n_rows", None, "column_name", "n_missing")
     return tall.select("column_name", F.col("_n_rows").alias("n_rows"), "n_missing")

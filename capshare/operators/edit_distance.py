@@ -1,85 +1,101 @@
 """An exact join of texts that are at most two edits apart, without comparing all pairs.
 
-Each text is expanded into signatures such that any two texts within two edits share one. Only
-texts that meet in the equi-join on signatures are compared, and those agree in all but a few
-characters, so a common first name does not make a large block.
+A target text is cut into six pieces. Two edits can touch only two of them, so the target is
+signed by every way of leaving out two. A probing text is signed likewise, for every way in which
+the two may have grown or shrunk, and only texts that share a signature are compared.
 
-* A short text is signed by every way of deleting up to two characters.
-* A long text would have too many of those. It is cut into eight pieces, of which two edits can
-  touch only two, and is signed by every way of leaving out two pieces.
+Texts that share a signature agree outside the pieces left out. So where too many share one, as
+numbered placeholders would, they are not compared: their left-out pieces are signed in turn.
 """
 
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_EDITS = 2
-SHORT_LENGTH = 32
-PIECES = 8
-
+from capshare.functions.numeric import quoted
+from capshare.operators.columns import stack_by_name
+from capshare.runtime import broadcast_if_small, materialize
 
-def _deletion_signatures(texts: DataFrame, by: Sequence[str]) -> DataFrame:
-    # Positions count from 1, and one beyond the end deletes nothing.
-    rest = "concat(left(_text, i - 1), substr(_text, i + 1, j - i - 1), substr(_text, j + 1))"
+MAX_EDITS = 2
+PIECES = 6
+CROWD = 256
+
+
+def _gaps(edited: bool) -> Iterator[tuple[int, ...]]:
+    """Two gaps, from cut a to b and from c to d, and how far the text after each has moved."""
+    for i, j in combinations(range(PIECES), 2):
+        if j == i + 1:
+            # Neighbouring pieces make one gap, which also covers two edits within one piece.
+            for gain in range(-2, 3) if edited else [0]:
+                yield i, j + 1, j + 1, j + 1, gain, gain
+        else:
+            for first, second in product((-1, 0, 1) if edited else [0], repeat=2):
+                yield i, i + 1, j, j + 1, first, first + second
+
+
+def _sign(texts: DataFrame, edited: bool) -> DataFrame:
+    """For each pair of gaps, add the text around them to `_signature` and keep them as `_rest`."""
+    case = "struct({} AS _a, {} AS _b, {} AS _c, {} AS _d, {} AS _moved, {} AS _gain)"
+    cases = ", ".join(case.format(*gaps) for gaps in _gaps(edited))
+    kept = [quoted(name) for name in texts.columns if name not in ("_signature", "_rest")]
+    cuts = {"_a": "0", "_b": "_moved", "_c": "_moved", "_d": "_gain"}
+
+    # Rows multiply here, so they are spread out before adaptive execution could think them few.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.withColumn("_beyond", F.length("_text") + 1)
-        .withColumn("i", F.expr("explode(sequence(1, _beyond))"))
-        .withColumn("j", F.expr("explode(sequence(least(i + 1, _beyond), _beyond))"))
-        .select(*by, "_text", F.xxhash64(*by, F.expr(rest)).alias("_signature"))
+        texts.repartition(tasks, *kept)
+        .selectExpr("*", "length(_rest) AS _length")
+        .selectExpr("*", f"inline(array({cases}))")
+        .withColumn("_length", F.col("_length") - F.col("_gain"))
+        .withColumn("_signature", F.xxhash64("_signature", "_length", *cuts))
+        .withColumns({at: F.expr(f"int({at} * _length div {PIECES}) + {cuts[at]}") for at in cuts})
+        .where("_a <= _b AND _c <= _d")
+        .selectExpr(
+            *kept,
+            "xxhash64(_signature, substr(_rest, 1, _a),"
+            " substr(_rest, _b + 1, _c - _b), substr(_rest, _d + 1)) AS _signature",
+            "substr(_rest, _a + 1, _b - _a) || substr(_rest, _c + 1, _d - _c) AS _rest",
+        )
     )
 
 
-def _piece_signatures(texts: DataFrame, by: Sequence[str], max_growth: int) -> DataFrame:
-    """Sign texts as if they came from an original whose pieces i and j grew by di and dj."""
-    growths = range(-max_growth, max_growth + 1)
-    cases = ", ".join(
-        f"struct({i} AS i, {j} AS j, {di} AS di, {dj} AS dj)"
-        for i, j in combinations(range(PIECES), 2)
-        for di in growths
-        for dj in growths
-        if abs(di) + abs(dj) <= max_growth
-    )
-    i, j, di, dj = map(F.col, ("i", "j", "di", "dj"))
-    original_length = F.length("_text") - di - dj
-
-    def pieces(first: Column, end: Column, moved_by: Column) -> Column:
-        start, stop = ((cut * original_length / PIECES).cast("int") for cut in (first, end))
-        return F.substring("_text", start + moved_by + 1, stop - start)
-
-    kept = pieces(F.lit(0), i, F.lit(0)), pieces(i + 1, j, di), pieces(j + 1, F.lit(PIECES), di + dj)
-    signature = F.xxhash64(*by, original_length, i, j, *kept)
-    return texts.select("*", F.expr(f"inline(array({cases}))")).select(
-        *by, "_text", signature.alias("_signature")
-    )
-
-
-def _signed(df: DataFrame, by: Sequence[str], column: str, slack: int) -> DataFrame:
-    """Sign each text for partners whose length is within `slack` of its own."""
-    # Texts grow a hundredfold here, so they are spread out before Spark could think them small.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = df.select(*by, F.col(column).alias("_text")).repartition(tasks, *by, "_text")
-    short = texts.where(F.length("_text") <= SHORT_LENGTH + slack)
-    long = texts.where(F.length("_text") > SHORT_LENGTH - slack)
-    signed = _deletion_signatures(short, by).union(_piece_signatures(long, by, slack))
-    return signed.withColumnRenamed("_text", column)
-
-
 def near_matches(
-    left: DataFrame, left_column: str, right: DataFrame, right_column: str, by: Sequence[str] = ()
+    left: DataFrame,
+    left_column: str,
+    right: DataFrame,
+    right_column: str,
+    by: Sequence[str] = (),
+    crowd: int = CROWD,
 ) -> DataFrame:
-    """Every pair of texts with equal `by` and a Levenshtein `distance` of at most 2.
+    """Every distinct pair of texts with equal `by` and a Levenshtein `distance` of at most 2.
 
-    Each side must hold a text only once per group, and the two columns need different names.
+    The two columns need different names. A signature that over `crowd` right texts share is
+    refined instead of joined; the result does not depend on that number.
     """
-    # The right text's length decides which kind of signature a pair meets on.
-    probes, targets = _signed(left, by, left_column, MAX_EDITS), _signed(right, by, right_column, 0)
-    # Spark's size estimate ignores the expansion, so a broadcast must be ruled out.
-    candidates = probes.join(targets.hint("merge"), ["_signature", *by])
-    distance = F.levenshtein(left_column, right_column, MAX_EDITS)
-    return (
-        candidates.select(*by, left_column, right_column, distance.alias("distance"))
-        .where("distance >= 0")
-        .distinct()
-    )
+    group = F.xxhash64(F.lit(0), *by).alias("_signature")
+    probes = left.select(*by, left_column, group, F.col(left_column).alias("_rest"))
+    targets = right.select(*by, right_column, group, F.col(right_column).alias("_rest"))
+
+    def pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
+        # Spark's size estimate ignores the signing, so a broadcast must be ruled out.
+        return probes.drop("_rest").join(targets.drop("_rest").hint("merge"), ["_signature", *by])
+
+    candidates = []
+    while True:
+        probes, targets = _sign(probes, edited=True), _sign(targets, edited=False)
+        sizes = targets.where(F.length("_rest") > MAX_EDITS).groupBy("_signature").count()
+        crowded = broadcast_if_small(sizes.where(F.col("count") > crowd).select("_signature"))
+        if crowded.isEmpty():
+            candidates.append(pairs(probes, targets))
+            break
+        candidates.append(pairs(probes, targets.join(crowded, "_signature", "left_anti")))
+        probes, targets = (
+            materialize(side.join(crowded, "_signature", "left_semi").distinct())
+            for side in (probes, targets)
+        )
+
+    distance = F.levenshtein(left_column, right_column, MAX_EDITS).alias("distance")
+    measured = stack_by_name(candidates).select(*by, left_column, right_column, distance)
+    return measured.where("distance >= 0").distinct()

@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from capshare.functions.parsing import lenient_int, pager_total
-from capshare.operators.markup import class_text, split_page, table_rows
+from capshare.operators.markup import class_text, split_pages, table_rows
 
 PAGER_CLASS = "page-numbers"
 
+# Few enough for the working arrays to stay in the processor's cache.
+PAGES_AT_ONCE = 512
+
 
 def extract_pages(
     pages: DataFrame, keep: Sequence[str], rows: bool = True, pager_class: str = PAGER_CLASS
 ) -> DataFrame:
     """One row per page: the `keep` columns, `pager_text`, `page_total` and, if wanted, `rows`.
 
-    `rows` lists the cell texts of each table row, and is null where `html` is. This is the only
+    `rows` lists the cell texts of each table row, and is empty without `html`. This is the only
     step that runs in Python: each page crosses over once, and its markup does not come back.
     """
     keep = list(keep)
@@ -28,14 +31,11 @@ def extract_pages(
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pagers, tables = [], []
-            for html in batch["html"]:
-                page = split_page(html.as_py()) if html.is_valid else None
-                pagers.append(class_text(page, pager_class) if page else None)
-                tables.append(table_rows(page) if page and rows else None)
-            found = batch.select(keep).append_column("pager_text", pa.array(pagers, pa.string()))
-            cells = pa.array(tables, pa.list_(pa.list_(pa.string())))
-            yield found.append_column("rows", cells) if rows else found
+            for start in range(0, len(batch), PAGES_AT_ONCE):
+                part = batch.slice(start, PAGES_AT_ONCE)
+                markup = split_pages(pa.concat_arrays([part["html"]]))
+                found = part.select(keep).append_column("pager_text", class_text(markup, pager_class))
+                yield found.append_column("rows", table_rows(markup)) if rows else found
 
     extracted = pages.select(*keep, "html").mapInArrow(extract, schema)
     return extracted.withColumn("page_total", pager_total("pager_text"))

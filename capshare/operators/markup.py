@@ -1,102 +1,171 @@
-"""Find the table rows and one element's text in a single HTML page.
+"""Find the table rows, and one element's text, in an Arrow batch of HTML pages.
 
-A page is split at its tags by one regular expression, several times faster than `html.parser`,
-and only the tags that delimit rows and cells are interpreted.
+Nearly every tag simply runs from a '<' to the next '>', so the batch's bytes are cut with array
+operations. Only the exceptions are read one by one: comments, scripts,
+declarations, and tags that hold an angle bracket or are cut off.
 """
 
 import re
 from html import unescape
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 _VALUE = r"""(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
 _ATTRIBUTES = rf"[^>=]*+(?:=\s*+{_VALUE}[^>=]*+)*+"
-_OPAQUE = "|".join(
-    rf"{name}(?=[\s/>]){_ATTRIBUTES}.*?(?:</{name}(?=[\s/>])[^>]*+>?|\Z)"
-    for name in ("script", "style", "textarea", "title")
-)
-_MARKUP = re.compile(
-    rf"<(?:!--(?:-?>|.*?(?:--!?>|\Z))|{_OPAQUE}"
-    rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>|/?[a-z].*|[!?/][^>]*+>?)",
-    re.IGNORECASE | re.DOTALL | re.ASCII,
+_OPAQUE = "script|style|textarea|title"
+_PLAIN_TAG = r"""^</?[a-zA-Z][^>"']*(?:\s[\w-]+=(?:"[^>"]*"|'[^>']*')[^>"']*)*>"""
+_ANY_MARKUP = re.compile(
+    rf"""<(?:
+        !--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)
+      | ({_OPAQUE})(?=[\s/>]){_ATTRIBUTES}(?:[^<]++|<(?!/\1[\s/>]))*+[^>]*+>?
+      | /?[a-z][^\s/>]*+{_ATTRIBUTES}>?
+      | [!?/][^>]*+>?
+    )""".encode(),
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
+_TAG = re.compile(rf"<(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>", re.IGNORECASE | re.ASCII)
 _ATTRIBUTE = re.compile(rf"([^\s/=]++)(?:\s*+=\s*+({_VALUE}))?", re.ASCII)
+_STARTS_NAME = np.array([bytes([code]).isalpha() or code == ord("/") for code in range(256)])
 
-_CELLS = {"td", "th"}
 _SECTIONS = {"thead", "tbody", "tfoot", "caption", "colgroup"}
-_TABLE_PARTS = _CELLS | _SECTIONS | {"tr"}
-_TABLE_TAGS = {end + name for name in _TABLE_PARTS | {"table"} for end in ("", "/")}
+_TABLE_PARTS = _SECTIONS | {"tr", "td", "th"}
+_CELL, _ROW, _CELL_END, _ROW_END, _TABLE, _TABLE_END = range(1, 7)
+_ROLES = {
+    **{end + name: _ROW_END for name in _SECTIONS for end in ("", "/")},
+    **{"td": _CELL, "th": _CELL, "/td": _CELL_END, "/th": _CELL_END},
+    **{"tr": _ROW, "/tr": _ROW_END, "table": _TABLE, "/table": _TABLE_END},
+}
+
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_BLOCKS = set("p div table ul ol dl form nav section footer h1 h2 h3 h4 h5 h6 hr pre".split())
-
-# The start tags that end an element whose end tag was left out.
-_ENDED_BY = {"td": _TABLE_PARTS, "th": _TABLE_PARTS, "tr": _SECTIONS | {"tr"}}
-_ENDED_BY |= {"li": {"li"}, "p": _BLOCKS}
-
-
-class Page(NamedTuple):
-    """A page's lower-case tags, each with its attributes and the decoded text that follows it.
-
-    End tags start with a slash. Comments, scripts, declarations and a cut-off tag have no name.
-    """
-
-    tags: list[str]
-    attributes: list[str | None]
-    texts: list[str]
-
-
-def split_page(html: str) -> Page:
-    pieces = _MARKUP.split(html)
-    tags = [tag.lower() if tag else "" for tag in pieces[1::3]]
-    return Page(tags, pieces[2::3], [unescape(t) if "&" in t else t for t in pieces[3::3]])
-
-
-def table_rows(page: Page) -> list[list[str]]:
-    """The text of the cells of every row, in document order."""
-    texts = page.texts
-    rows, enclosing = [], []
-    row = cell_start = None
-    for at, tag in enumerate(page.tags):
-        if tag not in _TABLE_TAGS:
-            continue
-        if cell_start is not None:
-            if tag == "table":
-                enclosing.append((row, cell_start))
-            else:
-                row.append("".join(texts[cell_start:at]))
-            cell_start = None
-        if tag in _CELLS:
-            if row is None:
-                rows.append(row := [])
-            cell_start = at
-        elif tag == "/td" or tag == "/th":
-            continue
-        elif tag == "tr":
-            rows.append(row := [])
-        elif tag == "/table" and enclosing:
-            row, cell_start = enclosing.pop()
-        else:
-            row = None
-    for open_row, start in [*enclosing, (row, cell_start)]:
-        if start is not None:
-            open_row.append("".join(texts[start:]))
-    return rows
-
-
-def _has_class(attributes: str, wanted: str) -> bool:
-    for name, value in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "class":
-            return wanted in re.split(r"[ \t\n\f\r]", value.strip("\"'"))
+
+# The start tags that end an element whose own end tag was left out.
+_ENDED_BY = {
+    "td": _TABLE_PARTS,
+    "th": _TABLE_PARTS,
+    "tr": _SECTIONS | {"tr"},
+    "li": {"li"},
+    "p": set("p div table ul ol dl form nav section footer h1 h2 h3 h4 h5 h6 hr pre".split()),
+}
+
+
+class Markup(NamedTuple):
+    """The tags of a batch in document order. Every page begins with an added empty tag."""
+
+    page_starts: np.ndarray
+    tags: pa.DictionaryArray
+    texts_after: pa.Array
+
+    def names(self) -> list[str]:
+        """Each distinct tag's name, like 'td' or '/td'; empty unless it is one whole tag."""
+        matches = map(_TAG.fullmatch, self.tags.dictionary.to_pylist())
+        return [match[1].lower() if match else "" for match in matches]
+
+
+def _pieces(content: pa.Buffer, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+
+
+def _tag_spans(content: pa.Buffer, bounds: np.ndarray) -> np.ndarray:
+    """The start and end byte of every tag, in pages that lie between `bounds` in one buffer."""
+    data = np.frombuffer(content, np.uint8)[: bounds[-1]]
+    opens = bounds[0] + np.flatnonzero(data[bounds[0] : -1] == ord("<"))
+    closes = np.append(np.flatnonzero(data == ord(">")), len(data))
+    ends, cuts = closes[closes.searchsorted(opens)] + 1, np.append(opens, len(data))
+    page_ends = bounds[bounds.searchsorted(opens, "right")]
+
+    plain = _STARTS_NAME[data[opens + 1]] & (ends <= np.minimum(cuts[1:], page_ends))
+    long = np.flatnonzero(plain & (ends - opens > len("</td>")))
+    candidates = _pieces(content, cuts).take(long)
+    plain[long] = pc.and_not(
+        pc.match_substring_regex(candidates, _PLAIN_TAG),
+        pc.match_substring_regex(candidates, f"^<(?i:{_OPAQUE})"),
+    )
+
+    others, reached = [(start, start) for start in bounds[:-1].tolist()], 0
+    for start, page_end in zip(opens[~plain].tolist(), page_ends[~plain].tolist()):
+        if start >= reached and (match := _ANY_MARKUP.match(data, start, page_end)):
+            others.append(match.span())
+            reached = match.end()
+    others = np.array(sorted(others), np.int64).reshape(-1, 2)
+
+    plain &= opens >= others[others[:, 0].searchsorted(opens, "right") - 1, 1]
+    spans = np.column_stack([opens[plain], ends[plain]]).ravel()
+    places = 2 * opens[plain].searchsorted(others[:, 0])
+    return np.insert(spans, places.repeat(2), others.ravel()).reshape(-1, 2)
+
+
+def split_pages(html: pa.Array) -> Markup:
+    """Cut pages into their tags and the decoded text between. A null page counts as empty."""
+    html = pc.fill_null(html.cast(pa.large_string()), "")
+    _, offsets, content = html.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[html.offset : html.offset + len(html) + 1]
+    spans = _tag_spans(content, bounds)
+
+    pieces = _pieces(content, np.append(spans, bounds[-1]))
+    tags, texts = (pieces.take(np.arange(parity, len(pieces), 2)) for parity in (0, 1))
+    escaped = pc.match_substring(texts, "&")
+    decoded = pa.array(map(unescape, texts.filter(escaped).to_pylist()), texts.type)
+    return Markup(
+        np.append(np.flatnonzero(spans[:, 0] == spans[:, 1]), len(spans)),
+        tags.dictionary_encode(),
+        pc.replace_with_mask(texts, escaped, decoded),
+    )
+
+
+def _texts_between(markup: Markup, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The text from each start tag to its end tag, without the tags in between."""
+    offsets = np.append(0, np.cumsum(ends - starts))
+    members = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+    texts = markup.texts_after.take(members).cast(pa.string())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, texts), "")
+
+
+def table_rows(markup: Markup) -> pa.ListArray:
+    """For each page, the text of the cells of every row, in document order."""
+    roles = np.array([_ROLES.get(name, 0) for name in markup.names()], np.int8)
+    roles = roles[markup.tags.indices.to_numpy()]
+    at = np.flatnonzero(roles)
+    role, page = roles[at], np.searchsorted(markup.page_starts, at, "right") - 1
+
+    # Taken one nesting level at a time, a cell lasts until the very next table tag.
+    level = np.cumsum(role == _TABLE) - np.cumsum(role == _TABLE_END) + (role == _TABLE_END)
+    run = page * (np.ptp(level) + 1 if len(level) else 1) + level
+    order = np.argsort(run, kind="stable")
+    at, role, page, run = at[order], role[order], page[order], run[order]
+    end = markup.page_starts[page + 1]
+    end[:-1] = np.where(run[:-1] == run[1:], at[1:], end[:-1])
+
+    # A cell that follows neither a cell nor a row's start implies a row of its own.
+    at, role, run, end = (values[role != _CELL_END] for values in (at, role, run, end))
+    is_cell, in_row = role == _CELL, np.zeros(len(at), bool)
+    in_row[1:] = (is_cell | (role == _ROW))[:-1] & (run[:-1] == run[1:])
+    starts_row = (role == _ROW) | (is_cell & ~in_row)
+
+    cells = _texts_between(markup, at[is_cell], end[is_cell])
+    first_cells = np.append((np.cumsum(is_cell) - is_cell)[starts_row], len(cells))
+    rows = pa.ListArray.from_arrays(first_cells, cells).take(np.argsort(at[starts_row]))
+    return pa.ListArray.from_arrays(np.sort(at[starts_row]).searchsorted(markup.page_starts), rows)
+
+
+def _has_class(tag: str, wanted: str) -> bool:
+    if wanted in tag and (match := _TAG.fullmatch(tag)) and not tag.startswith("</"):
+        for name, value in _ATTRIBUTE.findall(match[2]):
+            if name.lower() == "class":
+                return wanted in re.split(r"[ \t\n\f\r]", value.strip("\"'"))
     return False
 
 
-def _element_end(tags: list[str], start: int) -> int:
-    """The position of the tag that ends, or implies the end of, the element at `start`."""
+def _element_end(tags: np.ndarray, start: int) -> int:
+    """Among a page's tag names, the one that ends or implies the end of the element at `start`."""
     own, earlier = tags[start], tags[:start]
     if own in _VOID:
         return start
 
     def encloses(name: str) -> bool:
-        return earlier.count(name) > earlier.count("/" + name)
+        return (earlier == name).sum() > (earlier == "/" + name).sum()
 
     inner = []
     for at in range(start + 1, len(tags)):
@@ -109,7 +178,7 @@ def _element_end(tags: list[str], start: int) -> int:
                 return at
         elif tag:
             ends_own = tag in _ENDED_BY.get(own, ()) and not {"ul", "ol"} & set(inner)
-            ends_cell = tag in _TABLE_PARTS and own not in _TABLE_TAGS and encloses("table")
+            ends_cell = tag in _TABLE_PARTS and own not in _ROLES and encloses("table")
             if (ends_own or ends_cell) and "table" not in inner:
                 return at
             if tag not in _VOID:
@@ -117,10 +186,14 @@ def _element_end(tags: list[str], start: int) -> int:
     return len(tags)
 
 
-def class_text(page: Page, wanted: str) -> str | None:
-    """The text of the first element that has the class `wanted`, or None without one."""
-    for at, attributes in enumerate(page.attributes):
-        if attributes and wanted in attributes and _has_class(attributes, wanted):
-            if not page.tags[at].startswith("/"):
-                return "".join(page.texts[at : _element_end(page.tags, at)])
-    return None
+def class_text(markup: Markup, wanted: str) -> pa.Array:
+    """For each page, the text of its first element of the class `wanted`, or null."""
+    codes, bounds = markup.tags.indices.to_numpy(), markup.page_starts
+    has_class = [_has_class(tag, wanted) for tag in markup.tags.dictionary.to_pylist()]
+    matches = np.append(np.flatnonzero(np.array(has_class, bool)[codes]), len(codes))
+    starts = matches[np.searchsorted(matches, bounds[:-1])]
+    found, ends, names = starts < bounds[1:], starts.copy(), np.array(markup.names(), object)[codes]
+    for page in np.flatnonzero(found):
+        first, last = bounds[page : page + 2]
+        ends[page] = first + _element_end(names[first:last], starts[page] - first)
+    return pc.if_else(found, _texts_between(markup, starts, ends), None)

@@ -12,13 +12,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capshare.functions.numeric import quoted
 from capshare.operators.columns import all_finite
 from capshare.operators.matrices import reduce_matrices
-from capshare.runtime import collect_small
 
-# Beyond this many columns, one matrix product per batch beats an aggregate per pair of columns.
-NARROW_COLUMNS = 8
+# A variance below this share of the sum that it was subtracted from is an artefact of floats.
+NOISE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -39,11 +37,14 @@ class Moments:
         return cls(n, mean, deviations.T @ deviations)
 
     @classmethod
-    def from_triangle(cls, n: int, mean: Sequence[float], scatter: Sequence[float]) -> "Moments":
-        """From the columns of `grouped_moments`."""
-        lower = np.zeros((len(mean), len(mean)))
-        lower[np.tril_indices(len(mean))] = scatter
-        return cls(n, np.array(mean), lower + np.tril(lower, -1).T)
+    def from_sums(cls, sums: Sequence[float], origin: np.ndarray) -> "Moments":
+        """From a row of `product_sums` and the origin that it was given."""
+        lower = np.zeros((len(origin) + 1, len(origin) + 1))
+        lower[np.tril_indices_from(lower)] = sums
+        n, totals, raw = lower[0, 0], lower[1:, 0], (lower + np.tril(lower, -1).T)[1:, 1:]
+        scatter = raw - np.outer(totals, totals) / n
+        varies = np.diag(scatter) > NOISE * np.diag(raw)
+        return cls(int(n), origin + totals / n, scatter * np.outer(varies, varies))
 
     @classmethod
     def combine(cls, parts: Iterable["Moments"], width: int) -> "Moments":
@@ -74,25 +75,23 @@ def _unpack(packed: np.ndarray) -> Moments:
     return Moments(int(packed[0, 0]), packed[1], packed[2:])
 
 
-def grouped_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per group, the struct `moments` of the rows in which all of a few columns are finite.
+def product_sums(
+    df: DataFrame, columns: Sequence[str], origin: np.ndarray, by: Sequence[str]
+) -> DataFrame:
+    """Per group, the list `sums` from which `Moments.from_sums` gives its all-finite rows' moments.
 
-    It holds `n`, `mean` and the lower triangle of `scatter`. There may be any number of groups.
+    This suits a few columns in any number of groups. The values are measured from `origin`, such
+    as the overall means, which keeps plain sums of their products precise.
     """
-    names = [quoted(name) for name in columns]
-    means = ", ".join(f"avg({name})" for name in names)
-    pairs = ", ".join(
-        f"covar_pop({x}, {y}) * count(*)" for i, x in enumerate(names) for y in names[: i + 1]
-    )
-    moments = f"named_struct('n', count(*), 'mean', array({means}), 'scatter', array({pairs}))"
-    return df.where(all_finite(columns)).groupBy(*by).agg(F.expr(moments).alias("moments"))
+    shifted = [(F.col(name) - start) for name, start in zip(columns, origin.tolist(), strict=True)]
+    names = [f"_x{i}" for i in range(len(columns) + 1)]
+    rows = df.where(all_finite(columns)).select(*by, F.lit(1.0), *shifted).toDF(*by, *names)
+    sums = ", ".join(f"sum({x} * {y})" for i, x in enumerate(names) for y in names[: i + 1])
+    return rows.groupBy(*by).agg(F.expr(f"array({sums}) AS sums"))
 
 
 def collect_moments(df: DataFrame, columns: Sequence[str], by: str) -> dict[int, Moments]:
     """The moments of the all-finite rows for each of the few values of the integer column `by`."""
-    if len(columns) <= NARROW_COLUMNS:
-        rows = collect_small(grouped_moments(df.dropna(subset=by), columns, [by]))
-        return {key: Moments.from_triangle(*moments) for key, moments in sorted(rows)}
     packed = reduce_matrices(
         df,
         columns,

@@ -38,10 +38,24 @@ def _narrow(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Keep the cell that holds the value at `offset`, and count `offset` from its start."""
     within = F.col("offset") - F.col("before")
     return cells.where((within >= 0) & (within < F.col("size"))).select(
-        *by, "n", "rank", within.alias("offset"), "size", "low", "high"
+        *by, "low", "high", "n", "rank", within.alias("offset"), "size"
     )
 
 
+def _split(values: DataFrame, by: Sequence[str], searches: list[Row], schema: StructType) -> DataFrame:
+    """Count the parts of each search's cell. A cell that several searches share is counted once."""
+    spark, width, numbers = values.sparkSession, len(by) + 2, {}
+    numbered = [(*search, numbers.setdefault(search[:width], len(numbers))) for search in searches]
+    wanted = literal_table(spark, numbered, schema[:].add("cell", "integer"))
+    ranges = [(*bounds, number) for bounds, number in numbers.items()]
+    ranges = literal_table(spark, ranges, schema[:width].add("cell", "integer"))
+
+    inside = values.join(F.broadcast(ranges), list(by)).where("_value BETWEEN low AND high")
+    part = F.width_bucket("_value", "low", "high", CELLS_PER_SPLIT)
+    parts = _count_cells(inside, ["cell"], [part])
+    return parts.join(F.broadcast(wanted.drop("low", "high", "size")), "cell")
+
+
 def _settled_value(search: Row) -> float | None:
     if search.offset == 0 or search.low == search.high:
         return search.low
@@ -64,8 +78,7 @@ def _order_statistics(
 
     found = defaultdict(dict)
     while True:
-        searches = _narrow(cells, by)
-        unsettled = []
+        searches, unsettled = _narrow(cells, by), []
         for search in collect_small(searches):
             if (value := _settled_value(search)) is None:
                 unsettled.append(search)
@@ -73,10 +86,7 @@ def _order_statistics(
                 found[(*search[: len(by)], search.n)][search.rank] = value
         if not unsettled:
             return found
-        ranges = literal_table(values.sparkSession, unsettled, searches.schema)
-        inside = values.join(F.broadcast(ranges), list(by)).where("_value BETWEEN low AND high")
-        part = F.width_bucket("_value", "low", "high", CELLS_PER_SPLIT)
-        cells = _count_cells(inside, [*by, "n", "rank", "offset"], [part])
+        cells = _split(values, by, unsettled, searches.schema)
 
 
 def exact_quantiles(
@@ -140,14 +150,20 @@ def with_fences(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     return df.where(F.abs(column) < float("inf")).join(boxes, list(by))
 
 
-def box_summary(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    """Per group, the numbers of a box plot. A whisker never ends inside the box."""
+def box_summary(
+    df: DataFrame, by: Sequence[str], column: str, labels: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, the numbers of a box plot. A whisker never ends inside the box.
+
+    `labels` are columns to keep that are constant within each group.
+    """
     inside = F.col(column).between(F.col("fence_lo"), F.col("fence_hi"))
     fenced = F.when(inside, F.col(column))
     return (
         with_fences(df, by, column)
         .groupBy(*by)
         .agg(
+            *[F.max(name).alias(name) for name in labels],
             F.count("*").alias("n"),
             *[F.max(name).alias(name) for name in ("q1", "median", "q3")],
             F.least(F.min(fenced), F.max("q1")).alias("whisker_lo"),

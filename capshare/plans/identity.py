@@ -44,24 +44,16 @@ def transliterated_name_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that a season has on one side only, which an inner join would silently lose."""
-    stats, salaries = (
-        _keyed(df).select(F.lit(side).alias("side"), *SEASON_KEY, "name")
-        for side, df in [
-            ("stats", BASIC_STINTS.load(spark, data_dir)),
-            ("salary", load_salaries(spark, data_dir, "name")),
-        ]
-    )
-    per_key = (
-        stats.union(salaries)
+    stats = BASIC_STINTS.load(spark, data_dir).selectExpr("year", "name", "false AS listed")
+    salaries = load_salaries(spark, data_dir, "name").selectExpr("year", "name", "true AS listed")
+    only_side = F.when(F.every("listed"), "salary").when(~F.some("listed"), "stats")
+    return (
+        _keyed(stats.union(salaries))
         .groupBy(*SEASON_KEY)
-        .agg(
-            F.min("side").alias("side"),
-            F.max("side").alias("other_side"),
-            F.count("*").alias("n_rows"),
-            F.min("name").alias("example_name"),
-        )
+        .agg(only_side.alias("side"), F.count("*").alias("n_rows"), F.min("name").alias("example"))
+        .where("side IS NOT NULL")
+        .selectExpr("side", *SEASON_KEY, "n_rows", "example AS example_name")
     )
-    return per_key.where("side = other_side").select("side", *SEASON_KEY, "n_rows", "example_name")
 
 
 def name_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

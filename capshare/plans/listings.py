@@ -23,7 +23,7 @@ from capshare.operators.joins import join_skewed
 from capshare.operators.ordering import with_previous
 from capshare.plans.salaries import check_salaries, is_header, store_salaries, valid_salaries
 from capshare.runtime import materialize, run_together, scratch_folder
-from capshare.sources.outputs import report, store, store_counting
+from capshare.sources.outputs import report, store, store_observing
 from capshare.sources.tables import PANEL_SEASONS, SALARY_PAGES, in_seasons
 
 LISTING = ("league_id", "year")
@@ -96,13 +96,13 @@ def write_salary_table(pages: DataFrame, seasons: Collection[int], output_dir: s
     spark = pages.sparkSession
     copies = current_copies(extract_fetches(in_seasons(pages, seasons)))
     copies = store(copies, scratch_folder(spark, "current-pages"))
-    lacking = {f"{status}_pages": F.col("status") == status for status in ("missing", "failed")}
+    lacking = [F.expr(f"count_if(status = '{s}') AS {s}_pages") for s in ("missing", "failed")]
     salaries, (_, findings) = run_together(
         spark,
         lambda: store_salaries(
             check_page_rows(listed_pages(copies), PAGE), f"{output_dir}/salary_table"
         ),
-        lambda: store_counting(manifest_of(copies), f"{output_dir}/page_manifest", lacking),
+        lambda: store_observing(manifest_of(copies), f"{output_dir}/page_manifest", *lacking),
     )
     report(spark, output_dir, "salary_table", findings)
     return salaries

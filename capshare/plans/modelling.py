@@ -4,12 +4,12 @@ Models learn from every season but the held-out one. A row is usable for a linea
 label and all of the model's predictors are finite.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from math import inf
 
 import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,7 +20,7 @@ from capshare.models.forest import fit_forest, predict
 from capshare.models.linear import LinearModel, has_unique_fit, least_squares
 from capshare.models.median import least_absolute_error
 from capshare.operators.columns import all_finite
-from capshare.operators.moments import Moments, collect_moments, grouped_moments
+from capshare.operators.moments import Moments, collect_moments, product_sums
 from capshare.operators.neighbours import nearest_neighbours
 from capshare.operators.ordering import top_rows
 from capshare.plans.profiling import (
@@ -31,7 +31,7 @@ from capshare.plans.profiling import (
     training_rows,
 )
 from capshare.runtime import literal_table, run_together, scratch_folder
-from capshare.sources.outputs import report, store
+from capshare.sources.outputs import report, store_observing
 from capshare.sources.schemas import PANEL_PREDICTORS
 from capshare.sources.tables import ARCHIVED_PANEL
 
@@ -69,22 +69,19 @@ def rmse(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
-def _store_predictions(
-    predictions: DataFrame, output_dir: str, name: str, extra: Mapping[str, Column]
-) -> DataFrame:
+def _store_predictions(rows: DataFrame, output_dir: str, name: str, *extra: Column) -> DataFrame:
     """Write held-out predictions, and report their errors from the same pass."""
     error = F.col("predicted_prop") - F.col(TARGET)
-    metrics = {
-        "n": F.count(error),
-        "rmse": rmse(error),
-        "mae": F.avg(F.abs(error)),
-        "r_squared": 1 - F.try_divide(F.avg(error * error), F.var_pop(TARGET)),
-        **extra,
-    }
-    errors = Observation()
-    observed = predictions.observe(errors, *[value.alias(key) for key, value in metrics.items()])
-    stored = store(observed, f"{output_dir}/{name}")
-    report(predictions.sparkSession, output_dir, name, errors.get)
+    stored, findings = store_observing(
+        rows,
+        f"{output_dir}/{name}",
+        F.count(error).alias("n"),
+        rmse(error).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"),
+        (1 - F.try_divide(F.avg(error * error), F.var_pop(TARGET))).alias("r_squared"),
+        *extra,
+    )
+    report(rows.sparkSession, output_dir, name, findings)
     return stored
 
 
@@ -106,7 +103,7 @@ def salary_regression(
         share.alias("predicted_prop"),
         (share * F.col("cap")).alias("predicted_salary"),
     )
-    return _store_predictions(predictions, output_dir, "salary_regression", {})
+    return _store_predictions(predictions, output_dir, "salary_regression")
 
 
 def nonlinear_salary_model(
@@ -127,7 +124,7 @@ def nonlinear_salary_model(
     # Averaging can carry a prediction past the labels' range by its last digit.
     share = F.least(F.greatest("share", F.lit(lowest)), F.lit(highest))
     predictions = scored.select("row_id", label.alias(TARGET), share.alias("predicted_prop"))
-    baseline = {"baseline_rmse": rmse(F.col(TARGET) - mean)}
+    baseline = rmse(F.col(TARGET) - mean).alias("baseline_rmse")
     return _store_predictions(predictions, output_dir, "nonlinear_salary_model", baseline)
 
 
@@ -176,18 +173,16 @@ def league_salary_models(spark: SparkSession, data_dir: str) -> DataFrame:
     Each league is reduced to its moments first, so the largest is as cheap to fit as any other.
     """
     panel = ARCHIVED_PANEL.load(spark, data_dir)
-    common = fit_salary_model(panel)
-    parts = grouped_moments(
-        panel.withColumn("held_out", F.col("year") == HOLDOUT_SEASON),
-        CORE_COLUMNS,
-        ["league_id", "held_out"],
-    )
+    overall = training_moments(panel, CORE_PREDICTORS)
+    common = least_squares(overall)
+    split = panel.withColumn("held_out", F.col("year") == HOLDOUT_SEASON)
+    parts = product_sums(split, CORE_COLUMNS, overall.mean, ["league_id", "held_out"])
     leagues = (
         parts.unionByName(panel.select("league_id").distinct(), allowMissingColumns=True)
         .groupBy("league_id")
         .agg(
-            F.expr("any_value(moments) FILTER (WHERE NOT held_out) AS train"),
-            F.expr("any_value(moments) FILTER (WHERE held_out) AS test"),
+            F.expr("any_value(sums) FILTER (WHERE NOT held_out) AS train"),
+            F.expr("any_value(sums) FILTER (WHERE held_out) AS test"),
         )
     )
     schema = StructType.fromDDL(
@@ -198,7 +193,7 @@ def league_salary_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def fit(league: dict) -> dict:
         train, test = (
-            Moments.from_triangle(**league[part]) if league[part] else no_rows
+            Moments.from_sums(league[part], overall.mean) if league[part] else no_rows
             for part in ("train", "test")
         )
         own = least_squares(train) if has_unique_fit(train) else None

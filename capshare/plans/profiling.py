@@ -121,7 +121,8 @@ def predictor_quartiles(train: DataFrame, *keep: str) -> DataFrame:
 
 
 def quartile_boxes(train: DataFrame) -> DataFrame:
-    return box_summary(predictor_quartiles(train, TARGET), ["predictor", "bin", "lo", "hi"], TARGET)
+    binned = predictor_quartiles(train, TARGET)
+    return box_summary(binned, ["predictor", "bin"], TARGET, labels=["lo", "hi"])
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:

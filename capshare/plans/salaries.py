@@ -10,7 +10,7 @@ from capshare.functions.parsing import before_comma, parse_money, unreadable_mon
 from capshare.operators.ordering import number_rows, running_totals, top_rows
 from capshare.plans.caps import load_caps, with_cap, with_cap_share
 from capshare.runtime import scratch_folder
-from capshare.sources.outputs import report, store_checked, store_counting
+from capshare.sources.outputs import report, store_checked, store_observing
 from capshare.sources.tables import SALARY_ROWS
 
 LISTING_ROW = ("league_id", "year", "page", "row_pos")
@@ -80,10 +80,10 @@ def salary_cap_share(
     """Every listed salary as a share of its season's cap. Reports the rows that have no cap."""
     output_dir = output_dir or scratch_folder(spark, "cap-share")
     salaries = load_salaries(spark, data_dir, "name", "team", "salary")
-    shares, findings = store_counting(
+    shares, findings = store_observing(
         with_cap_share(salaries, load_caps(spark, data_dir)),
         f"{output_dir}/salary_cap_share",
-        {"rows_without_cap": F.isnull("cap")},
+        F.count_if(F.isnull("cap")).alias("rows_without_cap"),
     )
     report(spark, output_dir, "salary_cap_share", findings)
     return shares

@@ -24,13 +24,13 @@ from capshare.operators.collapse import (
 from capshare.operators.columns import (
     drop_columns,
     finite_only,
-    missing_values,
+    missing_counts,
     numeric_columns,
     stack_by_name,
 )
 from capshare.operators.joins import join_with_suffixes
 from capshare.runtime import run_together, scratch_folder
-from capshare.sources.outputs import report, store_counting
+from capshare.sources.outputs import report, store_observing
 from capshare.sources.schemas import PLAYING_TIME
 from capshare.sources.season_files import read_season_records, write_season_records
 from capshare.sources.tables import ADVANCED_STINTS, BASIC_STINTS, PANEL_SEASONS, Table, in_seasons
@@ -90,7 +90,7 @@ def write_season_stats(
 ) -> DataFrame:
     """Store the combined statistics, and report how many values each column lacks."""
     stats = combine_feeds(advanced, basic, seasons)
-    stored, nulls = store_counting(stats, f"{output_dir}/season_stats", missing_values(stats))
+    stored, nulls = store_observing(stats, f"{output_dir}/season_stats", *missing_counts(stats))
     report(stats.sparkSession, output_dir, "season_stats", {"nulls_per_column": nulls})
     return stored
 

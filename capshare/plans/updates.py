@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from capshare.functions.json_records import is_text, is_whole_or_null, json_object
+from capshare.functions.json_records import is_text, json_integers, json_object
 from capshare.operators.collapse import newest
 from capshare.operators.joins import join_skewed
 from capshare.runtime import collect_small, run_together, scratch_folder
@@ -17,6 +17,7 @@ from capshare.sources.tables import BASIC_STINTS, STINT_UPDATES
 STINT = ("player_id", "year", "team")
 VERSION_ORDER = ("landed_at", "update_id")
 ENVELOPE = ("update_id", "player_id", "year", "league_id")
+RECORD_TEXTS = {"name": "string", "team": "string", "positions": "array<string>"}
 
 CORRECTED_STINTS = StructType(list(BASIC_STINTS.schema)).add("update_id", "long")
 
@@ -27,24 +28,28 @@ def is_ok() -> Column:
 
 def check_updates(messages: DataFrame) -> DataFrame:
     """Each message with its `status`, and then its typed record if 'ok' or its raw `payload`."""
-    record = json_object("payload", ["name", "team", "positions", *STINT_NUMBERS])
-    identified = F.isnotnull("player_id") & is_text("record.name") & is_text("record.team")
+    parsed = messages.withColumns(
+        {
+            "texts": json_object("payload", list(RECORD_TEXTS)),
+            "numbers": json_integers("payload", STINT_NUMBERS),
+        }
+    )
+    identified = F.isnotnull("player_id") & is_text("texts.name") & is_text("texts.team")
     status = (
-        F.when(F.isnull("record"), "malformed")
+        F.when(F.isnull("texts"), "malformed")
         .when(~identified, "no_identity")
-        .when(~is_whole_or_null([f"record.{name}" for name in STINT_NUMBERS]), "bad_number")
+        .when(F.isnotnull("numbers.misfit"), "bad_number")
         .otherwise("ok")
     )
-    # Generated, because a filter on a plain column would repeat the parse for every field.
-    checked = messages.withColumn("record", record).withColumn("status", F.explode(F.array(status)))
-    types = {"name": "string", "team": "string", "positions": "array<string>"}
-    return checked.selectExpr(
+    # Generated, because a filter on a plain column would be pushed down and parse again.
+    return parsed.withColumn("status", F.explode(F.array(status))).selectExpr(
         *ENVELOPE,
         "status",
         *[
-            f"if(status = 'ok', try_cast(record.{name} AS {kind}), null) AS {name}"
-            for name, kind in (types | dict.fromkeys(STINT_NUMBERS, "bigint")).items()
+            f"if(status = 'ok', try_cast(texts.{name} AS {kind}), null) AS {name}"
+            for name, kind in RECORD_TEXTS.items()
         ],
+        *[f"if(status = 'ok', numbers.{name}, null) AS {name}" for name in STINT_NUMBERS],
         "landed_at",
         "if(status = 'ok', null, payload) AS payload",
     )

@@ -20,13 +20,10 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def store_counting(
-    df: DataFrame, path: str, conditions: Mapping[str, Column]
-) -> tuple[DataFrame, dict[str, int]]:
-    """Like `store`, and count the rows that meet each condition while they are written."""
-    counts = Observation()
-    metrics = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    return store(df.observe(counts, *metrics), path), counts.get
+def store_observing(df: DataFrame, path: str, *metrics: Column) -> tuple[DataFrame, dict]:
+    """Like `store`, and compute some named aggregates of the rows while they are written."""
+    observed = Observation()
+    return store(df.observe(observed, *metrics), path), observed.get
 
 
 def report(spark: SparkSession, folder: str, name: str, findings: Mapping) -> None:

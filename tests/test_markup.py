@@ -2,11 +2,25 @@
 
 from html import escape
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from capshare.operators.markup import class_text, split_page, table_rows
+from capshare.operators.markup import class_text, split_pages, table_rows
+
+NEIGHBOURS = ["<table><tr><td><b class=pager>open<", None, "</table><!-- <", "", "a<script>"]
+
+
+def among_others(html):
+    """The page in the middle of a sliced batch, whose other pages must not affect it."""
+    return split_pages(pa.array(["<td>", *NEIGHBOURS, html, *NEIGHBOURS[::-1], "<td>"])[1:-1])
+
+
+def rows_of(html):
+    (alone,) = table_rows(split_pages(pa.array([html]))).to_pylist()
+    assert table_rows(among_others(html))[len(NEIGHBOURS)].as_py() == alone
+    return alone
 
 
 @pytest.mark.parametrize(
@@ -29,7 +43,7 @@ from capshare.operators.markup import class_text, split_page, table_rows
     ],
 )
 def test_table_rows(html, rows):
-    assert table_rows(split_page(html)) == rows
+    assert rows_of(html) == rows
 
 
 @settings(database=None)
@@ -41,7 +55,7 @@ def test_rendered_rows_come_back_unchanged(rows, close_cells, close_rows):
         + "</tr>\n" * close_rows
         for row in rows
     )
-    assert table_rows(split_page(f"<table>{html}</table>")) == rows
+    assert rows_of(f"<table>{html}</table>") == rows
 
 
 @pytest.mark.parametrize(
@@ -61,9 +75,16 @@ def test_rendered_rows_come_back_unchanged(rows, close_cells, close_rows):
     ],
 )
 def test_class_text(html, text):
-    assert class_text(split_page(html), "pager") == text
+    assert class_text(among_others(html), "pager")[len(NEIGHBOURS)].as_py() == text
 
 
 @pytest.mark.parametrize("junk", ["<", "<a ", '<a b="', "<!--", "<script>", "<a b=c "])
 def test_endless_junk_is_read_in_linear_time(junk):
-    assert table_rows(split_page("<table><tr><td>a</table>" + junk * 200_000)) == [["a"]]
+    assert rows_of("<table><tr><td>a</table>" + junk * 200_000) == [["a"]]
+
+
+@pytest.mark.parametrize("pages", [[], [None], [None, ""]])
+def test_batches_without_markup(pages):
+    markup = split_pages(pa.array(pages, pa.string()))
+    assert table_rows(markup).to_pylist() == [[]] * len(pages)
+    assert class_text(markup, "pager").to_pylist() == [None] * len(pages)

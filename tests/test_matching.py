@@ -7,7 +7,7 @@ import pytest
 
 from capshare.operators import neighbours
 from capshare.operators.components import connected_components
-from capshare.operators.edit_distance import SHORT_LENGTH, near_matches
+from capshare.operators.edit_distance import near_matches
 from capshare.runtime import literal_table
 from tests.helpers import assert_rows
 
@@ -21,7 +21,8 @@ def levenshtein(left, right):
     return row[-1]
 
 
-def test_near_matches_miss_no_pair_at_any_length(spark):
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_near_matches_miss_no_pair_at_any_length(spark, crowd):
     draw, letters = random.Random(3), "abж😀"
 
     def typos(text):
@@ -30,7 +31,7 @@ def test_near_matches_miss_no_pair_at_any_length(spark):
             text = text[:at] + draw.choice(["", *letters]) + text[at + draw.randint(0, 1) :]
         return text
 
-    lengths = [0, 1, 2, 3, 8, *range(SHORT_LENGTH - 3, SHORT_LENGTH + 5), 61]
+    lengths = [*range(9), *range(29, 37), 61]
     originals = ["".join(draw.choices(letters, k=length)) for length in lengths]
     left, right = (
         {(group, typos(text)) for group, text in enumerate(originals) for _ in range(40)}
@@ -48,6 +49,7 @@ def test_near_matches_miss_no_pair_at_any_length(spark):
         literal_table(spark, right, "g int, b string"),
         "b",
         ["g"],
+        crowd,
     )
     assert_rows(found, expected)
 

@@ -71,6 +71,8 @@ def test_jobs_need_neither_python_nor_windows(spark, data_dir, job):
     assert not any(node in plan for node in ("Python", "Arrow", "Window", "NestedLoop", "Cartesian"))
 
 
-def test_a_message_is_parsed_once_even_under_a_filter(spark, data_dir):
-    valid = updates.check_updates(STINT_UPDATES.load(spark, data_dir)).where(updates.is_ok())
-    assert final_plan(valid).count("from_json") == 1
+def test_a_filter_on_the_status_repeats_no_parsing(spark, data_dir):
+    checked = updates.check_updates(STINT_UPDATES.load(spark, data_dir))
+    for messages in (checked, checked.where(updates.is_ok())):
+        plan = final_plan(messages)
+        assert plan.count("from_json(ArrayType") == plan.count("from_json(StructField") == 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from capshare.operators.histograms import equal_width_histogram
 from capshare.operators.matrices import reduce_matrices
-from capshare.operators.moments import collect_moments, pairwise_correlations
+from capshare.operators.moments import Moments, collect_moments, pairwise_correlations, product_sums
 from capshare.operators.quantiles import box_summary, exact_quantiles, with_quantile_bins
 from capshare.operators.sketches import (
     distinct_count_cube,
@@ -89,12 +89,17 @@ def test_pairwise_correlations_with_gaps_constants_and_offsets(spark):
     np.testing.assert_array_equal(correlations, correlations.T)
 
 
-@pytest.mark.parametrize("width", [3, 12])
-def test_moments_of_complete_rows(spark, width):
+def moments_from_product_sums(table, columns, by):
+    origin = np.array([0.3] + [1e6 + 2] * (len(columns) - 1))
+    return {key: Moments.from_sums(sums, origin) for key, sums in product_sums(table, columns, origin, [by]).collect()}
+
+
+@pytest.mark.parametrize(("summarize", "width"), [(moments_from_product_sums, 3), (collect_moments, 12)])
+def test_moments_of_complete_rows(spark, summarize, width):
     frame = pd.DataFrame(RANDOM.normal(1e6, 1, (200, width))).add_prefix("c").assign(c0=0.1)
     frame.loc[::7, "c1"] = NAN
     columns, frame["year"] = list(frame), RANDOM.integers(1, 4, 200)
-    moments = collect_moments(spark.createDataFrame(frame).repartition(5), columns, "year")
+    moments = summarize(spark.createDataFrame(frame).repartition(5), columns, "year")
     for year, rows in frame.dropna().groupby("year"):
         assert moments[year].n == len(rows)
         assert moments[year].deviation[0] == 0
