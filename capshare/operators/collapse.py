@@ -21,6 +21,11 @@ def collapse(df: DataFrame, keys: Sequence[str], aggregates: Iterable[Column]) -
     return df.dropna(subset=list(keys)).groupBy(*keys).agg(*aggregates)
 
 
+def value_counts(df: DataFrame, column: str) -> DataFrame:
+    """Each non-missing value with its number of rows `n`, commonest first."""
+    return collapse(df, [column], [F.count("*").alias("n")]).orderBy(F.desc("n"), column)
+
+
 def sums(columns: Iterable[str]) -> list[Column]:
     """Each column's sum, 0 if it has no values."""
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in map(quoted, columns)]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from capshare.operators.columns import all_finite
 from capshare.operators.joins import join_skewed, join_with_suffixes
 from capshare.runtime import broadcast_if_small, collect_small, literal_table, materialize
 
@@ -90,6 +91,23 @@ def running_totals(
     return rows.withColumns(totals).drop("_group", "_block")
 
 
+def running_median(value: str, weight: str) -> Column:
+    """The aggregate that finds a group's exact median among the rows of `running_totals`."""
+    excess = 2 * (F.col(f"{weight}_before") + F.col(weight)) - F.col(f"{weight}_all")
+    lower, upper = (F.min(F.when(past, F.col(value))) for past in (excess >= 0, excess > 0))
+    return lower / 2 + upper / 2
+
+
+def grouped_medians(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+    """`n` and the exact `median` of the finite values, for any number of groups of any size."""
+    levels = df.where(all_finite([column])).groupBy(*by, column).agg(F.count("*").alias("_n"))
+    return (
+        running_totals(levels, by, column, ["_n"])
+        .groupBy(*by)
+        .agg(F.sum("_n").alias("n"), running_median(column, "_n").alias("median"))
+    )
+
+
 def with_previous(
     df: DataFrame, by: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:

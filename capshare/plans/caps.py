@@ -44,8 +44,12 @@ def season_caps(checked_lines: DataFrame, recent: Mapping[int, int] = RECENT_CAP
     return newest(entries, ["year"], ["appended", "line_no"]).select("year", "cap")
 
 
+def read_caps(spark: SparkSession, path: str) -> DataFrame:
+    return season_caps(check_cap_lines(read_cap_history(spark, path)))
+
+
 def load_caps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return season_caps(check_cap_lines(CAP_HISTORY.load(spark, data_dir)))
+    return read_caps(spark, CAP_HISTORY.location(data_dir))
 
 
 def write_cap_lines(history: DataFrame, output_dir: str) -> DataFrame:

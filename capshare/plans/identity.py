@@ -9,7 +9,7 @@ from capshare.functions.transliteration import ascii_name_key
 from capshare.operators.components import connected_components
 from capshare.operators.edit_distance import near_matches
 from capshare.operators.joins import join_skewed
-from capshare.plans.salaries import LISTING_ROW, load_salaries
+from capshare.plans.salaries import load_salaries
 from capshare.plans.stints import load_feeds
 from capshare.runtime import materialize
 from capshare.sources.tables import BASIC_STINTS, SALARY_ROWS
@@ -95,17 +95,15 @@ def fuzzy_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def link_salaries_to_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's player id for each listed salary, with namesakes told apart by their team.
+def with_player_ids(salaries: DataFrame, stints: DataFrame) -> DataFrame:
+    """Add the `player_id` whose stints match each salary, its `basis`, and `n_candidates`.
 
     Candidates are counted per key before any join, so namesakes never multiply rows.
     """
     team_key = name_key("team").alias("team_key")
-    stints = _keyed(BASIC_STINTS.load(spark, data_dir)).where("player_id IS NOT NULL")
+    stints = _keyed(stints).where("player_id IS NOT NULL")
     stints = stints.select(*SEASON_KEY, team_key, "player_id")
-    linked = load_salaries(spark, data_dir, "name", "team").select(
-        *LISTING_ROW, name_key("name").alias("name_key"), team_key
-    )
+    linked = salaries.select("*", name_key("name").alias("name_key"), team_key)
     for level, keys in [("name", SEASON_KEY), ("team", [*SEASON_KEY, "team_key"])]:
         only_id = F.when(F.min("player_id") == F.max("player_id"), F.min("player_id"))
         candidates = stints.groupBy(*keys).agg(
@@ -119,13 +117,19 @@ def link_salaries_to_player_ids(spark: SparkSession, data_dir: str) -> DataFrame
         .otherwise("ambiguous")
     )
     return linked.select(
-        *LISTING_ROW,
+        *salaries.columns,
         F.coalesce("id_by_name", "id_by_team").alias("player_id"),
         basis.alias("basis"),
         F.coalesce("n_by_name", F.lit(0)).alias("n_candidates"),
     )
 
 
+def link_salaries_to_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's player id for each listed salary, with namesakes told apart by their team."""
+    salaries = load_salaries(spark, data_dir, "name", "team")
+    return with_player_ids(salaries, BASIC_STINTS.load(spark, data_dir)).drop("name", "team")
+
+
 def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids chained together by shared name keys: renamed players, reissued ids and namesakes."""
     advanced, basic = (feed.select("player_id", "name") for feed in load_feeds(spark, data_dir))

@@ -54,22 +54,28 @@ SELECT year, salary_key, first(stats_key ORDER BY edits, stats_key) AS stats_key
 FROM measured WHERE edits <= 2 GROUP BY year, salary_key
 """
 
-SALARY_PLAYER_IDS = f"""
-{_SIDES}, candidates AS (
-    SELECT listed.league_id, listed.year, page, row_pos,
-           list_distinct(list(player_id)) AS by_name,
-           list_distinct(list(if(listed.team_key = stints.team_key, player_id, NULL))) AS by_team
-    FROM listed LEFT JOIN stints ON listed.year = stints.year AND listed.name_key = stints.name_key
-    GROUP BY 1, 2, 3, 4
-)
-SELECT league_id, year, page, row_pos,
-       CASE WHEN len(by_name) = 1 THEN by_name[1] WHEN len(by_team) = 1 THEN by_team[1] END
-           AS player_id,
-       CASE WHEN len(by_name) = 0 THEN 'none' WHEN len(by_name) = 1 THEN 'name'
-            WHEN len(by_team) = 1 THEN 'team' ELSE 'ambiguous' END AS basis,
-       len(by_name) AS n_candidates
-FROM candidates
-"""
+
+def player_ids_of(salaries: str) -> str:
+    return f"""
+    WITH stints AS (SELECT *, {_KEYS} FROM basic_stints), candidates AS (
+        SELECT listed.league_id, listed.year, page, row_pos,
+               list_distinct(list(player_id)) AS by_name,
+               list_distinct(list(if(listed.team_key = stints.team_key, player_id, NULL))) AS by_team
+        FROM (SELECT *, {_KEYS} FROM ({salaries})) listed
+        LEFT JOIN stints ON listed.year = stints.year AND listed.name_key = stints.name_key
+        GROUP BY 1, 2, 3, 4
+    )
+    SELECT league_id, year, page, row_pos,
+           CASE WHEN len(by_name) = 1 THEN by_name[1] WHEN len(by_team) = 1 THEN by_team[1] END
+               AS player_id,
+           CASE WHEN len(by_name) = 0 THEN 'none' WHEN len(by_name) = 1 THEN 'name'
+                WHEN len(by_team) = 1 THEN 'team' ELSE 'ambiguous' END AS basis,
+           len(by_name) AS n_candidates
+    FROM candidates
+    """
+
+
+SALARY_PLAYER_IDS = player_ids_of(CLEAN_SALARY_ROWS)
 
 PLAYER_IDENTITY_CLUSTERS = f"""
 WITH RECURSIVE uses AS (

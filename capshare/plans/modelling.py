@@ -23,6 +23,7 @@ from capshare.operators.columns import all_finite
 from capshare.operators.moments import Moments, collect_moments, product_sums
 from capshare.operators.neighbours import nearest_neighbours
 from capshare.operators.ordering import top_rows
+from capshare.operators.quantiles import exact_quantiles
 from capshare.plans.profiling import (
     HOLDOUT_SEASON,
     TARGET,
@@ -106,6 +107,38 @@ def salary_regression(
     return _store_predictions(predictions, output_dir, "salary_regression")
 
 
+def salary_prediction_intervals(
+    spark: SparkSession, data_dir: str, coverage: float = 0.9
+) -> DataFrame:
+    """For each held-out player, a range that should hold the cap share with the given chance.
+
+    The ranges are quantiles of the errors on the latest training season, which the fit leaves out.
+    Stars' pay scatters more than that of reserves, so the errors are taken separately for players
+    predicted below and above the mean.
+    """
+    panel = ARCHIVED_PANEL.load(spark, data_dir)
+    seasons = season_moments(training_rows(panel), CORE_PREDICTORS)
+    latest = max(seasons, default=None)
+    earlier = (moments for year, moments in seasons.items() if year != latest)
+    model = least_squares(Moments.combine(earlier, len(CORE_COLUMNS)))
+
+    share = F.col("predicted_prop")
+    scored = (
+        panel.where(all_finite(CORE_PREDICTORS))
+        .withColumns({TARGET: finite(TARGET), "predicted_prop": model.prediction(CORE_PREDICTORS)})
+        .withColumns({"above_mean": share > model.level, "residual": F.col(TARGET) - share})
+    )
+    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
+    margins = exact_quantiles(holdout_rows(scored, latest), ["above_mean"], "residual", tails)
+    low, high = (share + F.get("quantiles", i) for i in range(2))
+    return (
+        holdout_rows(scored)
+        .join(margins, "above_mean", "left")
+        .select("row_id", TARGET, share, low.alias("low_prop"), high.alias("high_prop"))
+        .withColumn("covered", F.col(TARGET).between(F.col("low_prop"), F.col("high_prop")))
+    )
+
+
 def nonlinear_salary_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

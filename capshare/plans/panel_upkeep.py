@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from capshare.functions.numeric import total
-from capshare.plans.caps import check_cap_lines, read_cap_history, season_caps
+from capshare.plans.caps import read_caps
 from capshare.plans.listings import extract_salaries
 from capshare.plans.panel import PanelInputs, assemble_panel
 from capshare.plans.stints import combine_feeds
@@ -45,7 +45,7 @@ def panel_rows(
     return assemble_panel(
         combine_feeds(ADVANCED_STINTS.read(spark, inputs.advanced_stints), basic, seasons),
         extract_salaries(SALARY_PAGES.read(spark, inputs.salary_pages), seasons),
-        season_caps(check_cap_lines(read_cap_history(spark, inputs.cap_history))),
+        read_caps(spark, inputs.cap_history),
     )
 
 

@@ -5,7 +5,7 @@ identify a player by the raw name, which therefore merges namesakes; `career_to_
 the alternative by id.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,18 +43,20 @@ NOT_MEASURES = ("player_id", "league_id", "year", "age", "minutes_played", "game
 NOT_COUNTS = (*NOT_MEASURES, "games_started")
 
 
-def collapse_advanced(stints: DataFrame) -> DataFrame:
-    """One row per name and season, with every measure averaged by minutes played."""
+def collapse_advanced(stints: DataFrame, keys: Sequence[str] = PLAYER_SEASON) -> DataFrame:
+    """One row per player and season, with every measure averaged by minutes played."""
     aggregates = [
         *weighted_means(numeric_columns(stints, NOT_MEASURES), "minutes_played"),
         total("minutes_played").alias("minutes_played_total"),
         *means(["age"]),
     ]
-    return collapse(finite_only(stints), PLAYER_SEASON, aggregates)
+    return collapse(finite_only(stints), keys, aggregates)
 
 
-def collapse_basic(stints: DataFrame, keep_totals: bool = False) -> DataFrame:
-    """One row per name and season, with every count as a rate per 48 minutes.
+def collapse_basic(
+    stints: DataFrame, keys: Sequence[str] = PLAYER_SEASON, keep_totals: bool = False
+) -> DataFrame:
+    """One row per player and season, with every count as a rate per 48 minutes.
 
     Age, games, starts and minutes are means per stint, or sums with `keep_totals`.
     """
@@ -63,18 +65,23 @@ def collapse_basic(stints: DataFrame, keep_totals: bool = False) -> DataFrame:
         aggregates = [*sums(["age", *PLAYING_TIME]), *per_game]
     else:
         aggregates = [*means(PLAYING_TIME), *per_game, *means(["age"])]
-    return collapse(finite_only(stints), PLAYER_SEASON, aggregates)
+    return collapse(finite_only(stints), keys, aggregates)
 
 
-def combine_feeds(advanced: DataFrame, basic: DataFrame, seasons: Collection[int]) -> DataFrame:
-    """Both feeds' statistics for each name and season found in both, with the basic feed's age.
+def combine_feeds(
+    advanced: DataFrame,
+    basic: DataFrame,
+    seasons: Collection[int],
+    keys: Sequence[str] = PLAYER_SEASON,
+) -> DataFrame:
+    """Both feeds' statistics for each player and season found in both, with the basic feed's age.
 
     The two collapses partition by the join key, so the join adds no shuffle.
     """
     joined = join_with_suffixes(
-        collapse_advanced(in_seasons(advanced, seasons)),
-        collapse_basic(in_seasons(basic, seasons)),
-        PLAYER_SEASON,
+        collapse_advanced(in_seasons(advanced, seasons), keys),
+        collapse_basic(in_seasons(basic, seasons), keys),
+        keys,
         suffixes=("_advanced", ""),
     )
     return drop_columns(joined, "age_advanced")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from capshare.functions.numeric import pearson, varies
 from capshare.operators.columns import all_finite, long_form, stack_by_name
-from capshare.operators.ordering import running_totals, top_rows, with_mean_ranks
-from capshare.operators.quantiles import edges_below
+from capshare.operators.ordering import running_median, running_totals, top_rows, with_mean_ranks
+from capshare.operators.quantiles import box_summary, edges_below
 from capshare.operators.sketches import quantile_sketches, sketch_quantiles
 from capshare.plans.profiling import TARGET, load_training, scatter_points
 from capshare.runtime import broadcast_if_small
@@ -37,6 +37,11 @@ def season_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def season_share_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of the cap share in each training season."""
+    return box_summary(load_training(spark, data_dir), ["year"], TARGET)
+
+
 def season_share_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance and median change of the cap share between seasons."""
     shares = ARCHIVED_PANEL.load(spark, data_dir).where(all_finite([TARGET]))
@@ -44,16 +49,8 @@ def season_share_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = shares.selectExpr(TARGET, "stack(2, year, 1, 0, year + 1, 0, 1) AS (year, now, then)")
     levels = sides.groupBy("year", TARGET).agg(F.sum("now").alias("now"), F.sum("then").alias("then"))
 
-    def reached(side: str) -> Column:
-        return F.col(f"{side}_before") + F.col(side)
-
     def fraction(side: str) -> Column:
-        return F.try_divide(reached(side), F.col(f"{side}_all"))
-
-    def median(side: str) -> Column:
-        excess = 2 * reached(side) - F.col(f"{side}_all")
-        lower, upper = (F.min(F.when(past, F.col(TARGET))) for past in (excess >= 0, excess > 0))
-        return (lower + upper) / 2
+        return F.try_divide(F.col(f"{side}_before") + F.col(side), F.col(f"{side}_all"))
 
     return (
         running_totals(levels, ["year"], TARGET, ["now", "then"])
@@ -63,7 +60,7 @@ def season_share_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("now").alias("n"),
             F.sum("then").alias("n_previous"),
             F.max(F.abs(fraction("now") - fraction("then"))).alias("distance"),
-            (median("now") - median("then")).alias("median_change"),
+            (running_median(TARGET, "now") - running_median(TARGET, "then")).alias("median_change"),
         )
     )
 

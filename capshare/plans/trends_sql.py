@@ -33,3 +33,19 @@ SELECT year, sum(own)::BIGINT AS n, sum(1 - own)::BIGINT AS n_previous, max(abs(
        median(salary_prop) FILTER (own = 1) - median(salary_prop) FILTER (own = 0) AS median_change
 FROM gaps GROUP BY year HAVING n > 0 AND n_previous > 0
 """
+
+SEASON_SHARE_BOXES = """
+WITH boxed AS (
+    SELECT year, salary_prop AS share,
+           quantile_cont(salary_prop, 0.25) OVER season AS q1,
+           quantile_cont(salary_prop, 0.75) OVER season AS q3,
+           salary_prop BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
+    FROM archived_panel WHERE year <> 2020 AND isfinite(salary_prop)
+    WINDOW season AS (PARTITION BY year)
+)
+SELECT year, count(*) AS n, q1, median(share) AS median, q3,
+       least(min(share) FILTER (inside), q1) AS whisker_lo,
+       greatest(max(share) FILTER (inside), q3) AS whisker_hi,
+       count(*) FILTER (NOT inside) AS n_outliers
+FROM boxed GROUP BY year, q1, q3
+"""

@@ -9,11 +9,15 @@ from capshare.plans import (
     feed_checks_sql,
     identity,
     identity_sql,
+    listing_checks,
+    listing_checks_sql,
     listings,
     listings_sql,
     panel,
     panel_sql,
     panel_upkeep,
+    player_panel,
+    player_panel_sql,
     profiling,
     profiling_sql,
     salaries,
@@ -47,6 +51,9 @@ CASES = [
     (identity.name_key_collisions, identity_sql.NAME_KEY_COLLISIONS),
     (identity.player_identity_clusters, identity_sql.PLAYER_IDENTITY_CLUSTERS),
     (identity.unmatched_names, identity_sql.UNMATCHED_NAMES),
+    (listing_checks.league_median_pay, listing_checks_sql.LEAGUE_MEDIAN_PAY),
+    (listing_checks.listing_edition_changes, listing_checks_sql.LISTING_EDITION_CHANGES),
+    (listing_checks.salary_value_counts, listing_checks_sql.SALARY_VALUE_COUNTS),
     (listing_streams.stream_crawl_health, listing_streams_sql.CRAWL_HEALTH),
     (listing_streams.stream_league_payroll, listing_streams_sql.LEAGUE_PAYROLL),
     (listing_streams.stream_salary_table, listings_sql.SALARY_TABLE),
@@ -60,6 +67,7 @@ CASES = [
     (panel.panel_build_checks, panel_sql.PANEL_BUILD_CHECKS),
     (panel.salary_panel, panel_sql.SALARY_PANEL),
     (panel_upkeep.panel_season_refresh, panel_sql.REFRESHED_PANEL),
+    (player_panel.player_id_panel, player_panel_sql.PLAYER_ID_PANEL),
     (profiling.box_outliers, profiling_sql.BOX_OUTLIERS),
     (profiling.corr_matrix, profiling_sql.CORR_MATRIX),
     (profiling.facet_histogram, profiling_sql.FACET_HISTOGRAM),
@@ -86,6 +94,7 @@ CASES = [
     (stints.stint_minute_shares, stints_sql.STINT_MINUTE_SHARES),
     (stints.weighted_collapse, stints_sql.WEIGHTED_COLLAPSE),
     (trends.season_relationships, trends_sql.SEASON_RELATIONSHIPS),
+    (trends.season_share_boxes, trends_sql.SEASON_SHARE_BOXES),
     (trends.season_share_drift, trends_sql.SEASON_SHARE_DRIFT),
     (updates.ingest_stint_updates, updates_sql.CHECKED_UPDATES),
     (updates.upsert_stint_updates, updates_sql.CORRECTED_STINTS),

@@ -111,6 +111,21 @@ def test_salary_regression(spark, folder, tmp_path):
     )
 
 
+def test_prediction_intervals(spark, folder):
+    train, _ = usable(folder, CORE)
+    earlier, latest = train[train.year < 2019], train[train.year == 2019]
+    residuals = -errors(fit(earlier), latest)
+    is_high = latest[LABEL] - residuals > earlier[LABEL].mean()
+    found = modelling.salary_prediction_intervals(spark, folder).toPandas().set_index("row_id")
+    rows = read_panel(folder).query("year == 2020").dropna(subset=CORE)
+    assert len(found) == len(rows)
+    for row_id, share in zip(rows.row_id, design(rows, CORE) @ fit(earlier)):
+        margins = np.quantile(residuals[is_high == (share > earlier[LABEL].mean())], [0.05, 0.95])
+        assert list(found.loc[row_id, ["low_prop", "high_prop"]]) == pytest.approx(share + margins)
+    assert found.covered.isna().equals(found[LABEL].isna())
+    assert found.covered.mean() == pytest.approx(0.9, abs=1.5 / len(latest) ** 0.5)
+
+
 def test_ridge(spark, folder, tmp_path):
     train, _ = usable(folder, WIDE)
     terms = [("intercept", train[LABEL].mean()), *zip(WIDE, ridge_weights(train, 0.1))]
