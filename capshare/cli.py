@@ -61,11 +61,11 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one job on a data folder, and write its result as Parquet to OUTPUT_DIR/results/JOB."""
-    job = jobs()[args.job]
+    """Run one job on a data folder, and write its rows as Parquet to OUTPUT_DIR/JOB/result."""
+    job, folder = jobs()[args.job], f"{args.output_dir}/{args.job}"
     keeps_files = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, args.data_dir, **({"output_dir": args.output_dir} if keeps_files else {}))
-    result.write.parquet(f"{args.output_dir}/results/{args.job}", "overwrite")
+    result = job(spark, args.data_dir, **({"output_dir": folder} if keeps_files else {}))
+    result.write.parquet(f"{folder}/result", "overwrite")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

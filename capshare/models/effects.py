@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from capshare.functions.numeric import quoted
 from capshare.operators.matrices import reduce_matrices
-from capshare.runtime import collect_small, literal_table
+from capshare.runtime import collect_small, literal_table, materialize
 
 
 def _equations(entities: np.ndarray) -> np.ndarray:
@@ -45,7 +45,7 @@ def period_effects(df: DataFrame, entity: str, period: str, value: str) -> DataF
     cells = [f"count_if({test})" for test in inside]
     cells += [f"sum(if({test}, {quoted(value)}, 0))" for test in inside]
     entities = df.groupBy(entity).agg(*[F.expr(f"{cell} AS _{i}") for i, cell in enumerate(cells)])
-    equations = reduce_matrices(entities, entities.columns[1:], _equations)[0]
+    equations = reduce_matrices(materialize(entities), entities.columns[1:], _equations)[0]
     left, right = equations[:, :-1], equations[:, -1]
 
     base = _earliest_linked(left != 0)

@@ -4,6 +4,7 @@ Moments of disjoint rows add up. One pass that yields them per season therefore
 penalty, fold, step and error below, without reading the rows again.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from capshare.operators.moments import Moments
 from capshare.sources import files
 
+log = logging.getLogger("capshare")
+
 # Directions with a smaller share of the variance than this are exact dependencies plus noise.
 SINGULAR = 1e-11
 
@@ -65,9 +68,9 @@ class LinearModel:
 def _standardized(train: Moments) -> tuple[np.ndarray, np.ndarray]:
     """The covariances of the standardised predictors with each other and with the label."""
     if not train.n:
-        raise ValueError("there are no usable training rows")
+        log.warning("there are no usable training rows, so the model predicts 0")
     scale = np.where(train.deviation[:-1] > 0, train.deviation[:-1], 1)
-    covariance = train.scatter / train.n
+    covariance = train.scatter / max(train.n, 1)
     return covariance[:-1, :-1] / np.outer(scale, scale), covariance[:-1, -1] / scale
 
 
@@ -104,7 +107,7 @@ def lasso(train: Moments, penalty: float, tolerance: float = 1e-6) -> LinearMode
     if penalty <= 0:
         raise ValueError("the lasso needs a positive penalty")
     gram, target = _standardized(train)
-    variance, weights = train.scatter[-1, -1] / train.n, np.zeros(len(target))
+    variance, weights = train.deviation[-1] ** 2, np.zeros(len(target))
     while True:
         pull = target - gram @ weights
         unexplained = variance - weights @ target

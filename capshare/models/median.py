@@ -9,6 +9,7 @@ smoothed slopes also give a lower bound on the best possible error, which says w
 import logging
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,6 +25,16 @@ SHRINK = 4
 MAX_PASSES = 100
 
 
+class _Trial(NamedTuple):
+    """A pass's best candidate, the Newton step from it, and how far it may be from the optimum."""
+
+    fit: np.ndarray
+    step: np.ndarray
+    error: float
+    smoothing_gap: float
+    newton_gap: float
+
+
 def _evaluate(
     start: LinearModel, candidates: np.ndarray, smoothings: Sequence[float], rows: np.ndarray
 ) -> np.ndarray:
@@ -43,6 +54,19 @@ def _evaluate(
     return np.array([[sums(error, smoothing) for error in errors] for smoothing in smoothings])
 
 
+def _best(candidates: np.ndarray, sums: np.ndarray) -> _Trial:
+    best = sums[:, 1].argmin()
+    (error, _, bound), descent, curvature = np.split(sums[best], [3, 3 + candidates.shape[1]])
+    step = np.linalg.lstsq(curvature.reshape(len(descent), -1), descent, rcond=1e-14)[0]
+    newton_gap = descent @ step
+    if best == 0 and len(candidates) > 1:
+        # Even the shortest step overshot, so the next ones start below it.
+        shortest = np.linalg.norm(candidates[1] - candidates[0])
+        if np.linalg.norm(step) > shortest > 0:
+            step *= shortest / np.linalg.norm(step) / 2
+    return _Trial(candidates[best], step, error, error - bound, newton_gap)
+
+
 def least_absolute_error(
     df: DataFrame, columns: Sequence[str], moments: Moments, tolerance: float = 2e-4
 ) -> tuple[LinearModel, float]:
@@ -57,25 +81,18 @@ def least_absolute_error(
     negligible = 1e-12 * moments.deviation[-1]
     smoothing = max(start.rmse(moments) / SHRINK, negligible)
     candidates = np.append(start.level, start.weights)[None, :]
-    width = len(columns)
-
-    def newton(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, float, float]:
-        best = sums[:, 1].argmin()
-        (error, _, bound), descent, curvature = np.split(sums[best], [3, 3 + width])
-        step = np.linalg.lstsq(curvature.reshape(width, width), descent, rcond=1e-14)[0]
-        return candidates[best], step, error, error - bound, descent @ step
 
     for _ in range(MAX_PASSES):
         evaluate = partial(_evaluate, start, candidates, [smoothing, smoothing / SHRINK])
         present, finer = reduce_matrices(df, columns, evaluate)[0] / moments.n
-        fit, step, error, smoothing_gap, newton_gap = newton(present)
-        if smoothing_gap + newton_gap <= tolerance * error or error <= negligible:
+        trial = _best(candidates, present)
+        gap = trial.smoothing_gap + trial.newton_gap
+        if gap <= tolerance * trial.error or trial.error <= negligible:
             break
-        origin = fit
-        if newton_gap <= smoothing_gap:
-            smoothing /= SHRINK
-            origin, step, *_ = newton(finer)
-        candidates = origin + STEP_LENGTHS[:, None] * step
+        if trial.newton_gap <= trial.smoothing_gap:
+            smoothing, trial = smoothing / SHRINK, _best(candidates, finer)
+        candidates = trial.fit + STEP_LENGTHS[:, None] * trial.step
     else:
         log.warning("median regression stopped after %d passes without converging", MAX_PASSES)
-    return LinearModel(float(fit[0]), fit[1:], start.means, start.deviations), float(error)
+    model = LinearModel(float(trial.fit[0]), trial.fit[1:], start.means, start.deviations)
+    return model, float(trial.error)

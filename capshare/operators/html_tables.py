@@ -61,10 +61,12 @@ def bind_columns(extracted: DataFrame, keep: Sequence[str], titles: Mapping[str,
     """Like `explode_rows`, with the cell under each wanted header title as a column.
 
     `titles` maps a title to the name of its column. Of repeated titles the last counts. A cell
-    is null if the page lacks its title or the row is too short.
+    is null if the page lacks its title or the row is too short. A page without rows gives one row
+    of nulls, so that it does not go unnoticed.
     """
     positions = {name: _last_position(header_row(), F.lit(title)) for title, name in titles.items()}
-    rows = explode_rows(extracted.withColumns(positions), [*keep, *positions])
+    each_row = F.posexplode_outer("rows").alias("row_pos", "cells")
+    rows = extracted.withColumns(positions).select(*keep, *positions, each_row)
     return rows.withColumns({name: F.get("cells", F.col(name)) for name in positions})
 
 

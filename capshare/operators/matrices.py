@@ -30,7 +30,8 @@ def reduce_matrices(
 
     `by` is an integer column with few values, such as the season; without it the only key is 0.
     `summarize` must accept a matrix without rows. Each task emits one summary per key, and these
-    are merged `fan_in` at a time, so that no process receives the output of every task.
+    are merged `fan_in` at a time, so that no process receives the output of every task. Counting
+    the tasks runs any shuffle in `df`, so materialise such input first.
     """
     columns = list(columns)
     shape = summarize(np.empty((0, len(columns)))).shape

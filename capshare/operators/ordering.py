@@ -70,11 +70,8 @@ def running_totals(
     blocks = _with_group(materialize(_blocks(df, [*by, order])), by)
     whole_group = Window.partitionBy("_group")
     earlier_blocks = whole_group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = (
-        Window.partitionBy("_group", "_block")
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_block = Window.partitionBy("_block", *by).orderBy(order)
+    earlier_rows = in_block.rowsBetween(Window.unboundedPreceding, -1)
 
     def sum_over(weight: str, window) -> Column:
         return F.coalesce(F.sum(weight).over(window), F.lit(0))
@@ -121,7 +118,7 @@ def with_previous(
         .select("_group", "_block", handed_on.alias("_handed_on"))
         .where(F.col("_handed_on").isNotNull())
     )
-    in_block = Window.partitionBy("_group", "_block").orderBy(*order)
+    in_block = Window.partitionBy("_block", *by).orderBy(*order)
     previous = F.when(F.row_number().over(in_block) == 1, F.col("_handed_on")).otherwise(
         F.lag(column).over(in_block)
     )

@@ -14,8 +14,8 @@ from capshare.operators.columns import finite_only
 
 MERGE_LANES = 512
 
-# A quantile sketch of this size errs by about 0.0002 in rank.
-QUANTILE_SKETCH_SIZE = 16_384
+# A quantile sketch of this size errs by under 0.0004 in rank, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 8192
 
 # With 2^14 registers a distinct count errs by about 0.8%, and small counts are nearly exact.
 DISTINCT_SKETCH_BITS = 14
@@ -53,7 +53,8 @@ def distinct_count_cube(df: DataFrame, by: Sequence[str], value: Column) -> Data
     """
     # Hashed first, because the sketch would skip empty text.
     sketch = F.hll_sketch_agg(F.xxhash64(value), DISTINCT_SKETCH_BITS)
-    finest = df.groupBy(*by).agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+    lanes = _with_lane(df).groupBy(*by, "_lane")
+    finest = lanes.agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
     return finest.cube(*by).agg(
         F.grouping_id().alias("grouping"),
         F.sum("n_rows").alias("n_rows"),

@@ -36,7 +36,7 @@ REQUIRED_TITLES = ["RK", "NAME", "SALARY"]
 
 
 def _has_required_titles() -> Column:
-    return F.size(F.array_except(F.lit(REQUIRED_TITLES), header_row())) == 0
+    return F.size(F.array_except(F.lit(REQUIRED_TITLES), header_row())).eqNullSafe(0)
 
 
 def extract_fetches(pages: DataFrame, rows: bool = True) -> DataFrame:
@@ -60,7 +60,7 @@ def _page_counts(copies: DataFrame) -> DataFrame:
 def listed_pages(copies: DataFrame) -> DataFrame:
     """The current copies of the pages that their listing's pager announces."""
     counted = join_skewed(copies, _page_counts(copies), LISTING, "inner")
-    return counted.where("page BETWEEN 1 AND n_pages").drop("n_pages")
+    return counted.where("has_html AND page BETWEEN 1 AND n_pages").drop("n_pages")
 
 
 def manifest_of(copies: DataFrame) -> DataFrame:
@@ -151,9 +151,7 @@ def page_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     def rows_where(condition) -> Column:
         return F.size(F.filter("rows", condition)).cast("bigint")
 
-    def holds(condition: Column) -> Column:
-        return header.isNotNull() & condition
-
+    repeats_title = header.isNotNull() & (F.size(F.array_distinct(header)) < F.size(header))
     return (
         _extracted(spark, data_dir)
         .withColumn("header", header_row())
@@ -163,8 +161,8 @@ def page_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             rows_where(lambda cells: cells == header).alias("n_header_rows"),
             rows_where(lambda cells: F.size(cells) < F.size(header)).alias("n_short"),
             rows_where(lambda cells: F.size(cells) > F.size(header)).alias("n_long"),
-            holds(_has_required_titles()).alias("has_required_columns"),
-            holds(F.size(F.array_distinct(header)) < F.size(header)).alias("has_repeated_column"),
+            _has_required_titles().alias("has_required_columns"),
+            repeats_title.alias("has_repeated_column"),
         )
     )
 

@@ -31,8 +31,8 @@ from capshare.plans.profiling import (
     load_training,
     training_rows,
 )
-from capshare.runtime import literal_table, run_together, scratch_folder
-from capshare.sources.outputs import report, store_observing
+from capshare.runtime import literal_table, scratch_folder
+from capshare.sources.outputs import log, report, store_observing
 from capshare.sources.schemas import PANEL_PREDICTORS
 from capshare.sources.tables import ARCHIVED_PANEL
 
@@ -146,11 +146,12 @@ def nonlinear_salary_model(
     output_dir = output_dir or scratch_folder(spark, "salary-forest")
     panel, path = ARCHIVED_PANEL.load(spark, data_dir), f"{output_dir}/salary_forest"
     train, label = training_rows(panel), finite(TARGET)
-    _, (lowest, mean, highest) = run_together(
-        spark,
-        lambda: fit_forest(train, WIDE_PREDICTORS, TARGET).write().overwrite().save(path),
-        train.agg(F.min(label), F.avg(label), F.max(label)).first,
-    )
+    lowest, mean, highest = train.agg(F.min(label), F.avg(label), F.max(label)).first()
+    if mean is None:
+        log.warning("there are no labelled training rows, so nothing is predicted")
+        unknown = F.lit(None).cast("double").alias("predicted_prop")
+        return holdout_rows(panel).select("row_id", label.alias(TARGET), unknown)
+    fit_forest(train, WIDE_PREDICTORS, TARGET).write().overwrite().save(path)
 
     model = RandomForestRegressionModel.load(path)
     scored = predict(model, holdout_rows(panel), WIDE_PREDICTORS, "share")

@@ -103,5 +103,10 @@ def scatter_sample(spark: SparkSession, data_dir: str, size: int = 100) -> DataF
     """A fair sample of each season's scatter plot. Drawn by hash, it is the same on every run."""
     points = scatter_points(load_training(spark, data_dir))
     counts = points.groupBy(*FACET).agg(F.count("*").alias("n_points"))
-    drawn = top_rows(points, FACET, [F.xxhash64("plot", "row_id"), "row_id"], size)
-    return drawn.join(counts, FACET).select(*points.columns, "n_points")
+    # Only tickets low enough to have a chance are sorted. Their expected number is four times the
+    # size plus 100, so the odds of there being too few are below 1e-30.
+    ticket = F.xxhash64("plot", "row_id") / 2.0**64 + 0.5
+    hopeful = points.join(broadcast_if_small(counts), FACET).where(
+        ticket * F.col("n_points") <= 4 * size + 100
+    )
+    return top_rows(hopeful, FACET, [ticket, "row_id"], size).select(*points.columns, "n_points")

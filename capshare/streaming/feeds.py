@@ -150,18 +150,21 @@ class FeedPairingStream(StreamJob):
             for feed in (advanced, basic)
         )
 
-    def _log(self) -> DataFrame:
+    def _log(self, batch_id: int | None = None) -> DataFrame:
+        """All logged records, or one batch's, read from its folder so that Spark knows its size."""
         schema = (
             "player_id bigint, team string, is_advanced boolean, landed bigint, minutes bigint, "
             "copies bigint, batch bigint, year int"
         )
-        return self.spark.read.schema(schema).parquet(f"{self.output_dir}/records")
+        root = f"{self.output_dir}/records"
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(root if batch_id is None else f"{root}/batch={batch_id}")
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         records = changes.groupBy(*changes.columns).agg(F.count("*").alias("copies"))
         seasons = append_batch(records, f"{self.output_dir}/records", batch_id, "year")
         log = in_seasons(self._log(), map(int, seasons))
-        new, old = log.where(F.col("batch") == batch_id), log.where(F.col("batch") < batch_id)
+        new, old = self._log(batch_id), log.where(F.col("batch") < batch_id)
         pairs = _pair_up(new, log).union(_pair_up(old, new))
         append_batch(pairs, f"{self.output_dir}/pairs", batch_id)
 
@@ -185,21 +188,29 @@ class FeedPairingStream(StreamJob):
         )
 
 
-def stream_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_season_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The player-season statistics after both feeds have arrived as streams."""
-    return SeasonStatsStream.in_scratch(spark).replay(data_dir)
+    return SeasonStatsStream.in_folder(spark, output_dir).replay(data_dir)
 
 
-def stream_dedup_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_stints(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The basic feed without re-sent records, after it has arrived as a stream."""
-    return DistinctStintsStream.in_scratch(spark).replay(data_dir)
+    return DistinctStintsStream.in_folder(spark, output_dir).replay(data_dir)
 
 
-def stream_stint_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stint_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The newest version of each corrected stint, after the messages have arrived as a stream."""
-    return StintCorrectionsStream.in_scratch(spark).replay(data_dir)
+    return StintCorrectionsStream.in_folder(spark, output_dir).replay(data_dir)
 
 
-def stream_feed_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_pairing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each advanced record with its basic counterparts, after both have arrived as streams."""
-    return FeedPairingStream.in_scratch(spark).replay(data_dir)
+    return FeedPairingStream.in_folder(spark, output_dir).replay(data_dir)

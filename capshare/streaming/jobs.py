@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from capshare.runtime import run_together, scratch_folder
+from capshare.runtime import literal_table, run_together, scratch_folder
 from capshare.sources import files
 from capshare.sources.tables import Table
 
@@ -31,10 +31,13 @@ STATE_SETTINGS = {
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Supply those of `STATE_SETTINGS` that the session lacks. A stream copies them at its start."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    """Supply the settings that the session leaves open. A stream copies them when it starts."""
+    # State partitions are never coalesced, so one per core suits better than Spark's fixed 200.
+    cores = spark.sparkContext.defaultParallelism
+    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -53,9 +56,9 @@ class StreamJob(ABC):
     sources: ClassVar[tuple[Table, ...]]
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, **settings) -> Self:
-        """A new stream whose folders lie in the session's shared scratch space."""
-        folder = scratch_folder(spark, cls.__name__)
+    def in_folder(cls, spark: SparkSession, folder: str | None, **settings) -> Self:
+        """A stream with both its folders under `folder`, or else in shared scratch space."""
+        folder = folder or scratch_folder(spark, cls.__name__)
         return cls(spark, f"{folder}/landing", f"{folder}/output", **settings)
 
     @abstractmethod
@@ -70,17 +73,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result, as of the last finished batch."""
 
-    def arrivals(self, table: Table) -> DataFrame:
-        folder = f"{self.landing_dir}/{table.name}"
-        files.make_folder(self.spark, folder)
-        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
-        return reader.schema(table.schema).parquet(folder)
-
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume, looking for files every `interval` or else ending once caught up."""
         writer = (
-            self.changes(*map(self.arrivals, self.sources))
+            self.changes(*map(self._arrivals, self.sources))
             .writeStream.outputMode("update")
             .foreachBatch(self.write)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
@@ -99,25 +95,40 @@ class StreamJob(ABC):
         The rows land unchanged, in several deliveries. The stream stops after each one and
         resumes from its checkpoint for the next, as a scheduled job would.
         """
-        outbox = f"{self.output_dir}/replay"
-
-        def pack(table: Table) -> None:
-            if files.names_matching(self.spark, f"{self.landing_dir}/{table.name}/replayed-*"):
-                raise FileExistsError(f"{table.name} was already replayed into {self.landing_dir}")
-            delivery = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
-            rows = table.load(self.spark, data_dir).withColumn("delivery", delivery)
-            rows.write.parquet(f"{outbox}/{table.name}", "overwrite", "delivery")
-
-        run_together(self.spark, *[partial(pack, table) for table in self.sources])
+        packing = [partial(self._pack, table, data_dir, deliveries) for table in self.sources]
+        run_together(self.spark, *packing)
         for number in range(deliveries):
             for table in self.sources:
-                parcel = f"{outbox}/{table.name}/delivery={number}"
-                if files.exists(self.spark, parcel):
-                    files.make_folder(self.spark, f"{self.landing_dir}/{table.name}")
-                    files.move(self.spark, parcel, f"{self.landing_dir}/{table.name}/replayed-{number}")
+                self._deliver(table, number)
             self.catch_up()
         return self.result()
 
+    def _pack(self, table: Table, data_dir: str, deliveries: int) -> None:
+        if files.names_matching(self.spark, f"{self._inbox(table)}/replayed-*"):
+            raise FileExistsError(f"{table.name} was already replayed into {self.landing_dir}")
+        delivery = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
+        rows = table.load(self.spark, data_dir).withColumn("delivery", delivery)
+        rows.write.parquet(f"{self.output_dir}/replay/{table.name}", "overwrite", "delivery")
+
+    def _deliver(self, table: Table, number: int) -> None:
+        parcel = f"{self.output_dir}/replay/{table.name}/delivery={number}"
+        if not files.exists(self.spark, parcel):
+            literal_table(self.spark, [], table.schema).write.parquet(parcel)
+        files.move(self.spark, parcel, f"{self._inbox(table)}/replayed-{number}")
+
+    def _inbox(self, table: Table) -> str:
+        folder = f"{self.landing_dir}/{table.name}"
+        files.make_folder(self.spark, folder)
+        return folder
+
+    def _arrivals(self, table: Table) -> DataFrame:
+        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return (
+            self.spark.readStream.schema(table.schema)
+            .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+            .parquet(self._inbox(table))
+        )
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it, however late its copies come.

@@ -117,16 +117,23 @@ class CrawlHealthStream(StreamJob):
         return self.table.read()
 
 
-def stream_salary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_salary_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The salary table after the stored fetches have arrived as a stream."""
-    return SalaryTableStream.in_scratch(spark).replay(data_dir)
+    return SalaryTableStream.in_folder(spark, output_dir).replay(data_dir)
 
 
-def stream_league_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_league_payroll(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each league's season payroll after the raw listing rows have arrived as a stream."""
-    return LeaguePayrollStream.in_scratch(spark, caps=load_caps(spark, data_dir)).replay(data_dir)
+    caps = load_caps(spark, data_dir)
+    return LeaguePayrollStream.in_folder(spark, output_dir, caps=caps).replay(data_dir)
 
 
-def stream_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_crawl_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The crawl's daily health after the stored fetches have arrived as a stream."""
-    return CrawlHealthStream.in_scratch(spark).replay(data_dir)
+    return CrawlHealthStream.in_folder(spark, output_dir).replay(data_dir)

@@ -47,8 +47,11 @@ class SalaryScoringStream(StreamJob):
         return self.table.read()
 
 
-def stream_salary_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_salary_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit and save the common model, then track its error while the panel arrives as a stream."""
-    path = f"{scratch_folder(spark, 'salary-model')}/salary_model.json"
+    output_dir = output_dir or scratch_folder(spark, "salary-scoring")
+    path = f"{output_dir}/salary_model.json"
     fit_salary_model(ARCHIVED_PANEL.load(spark, data_dir)).save(spark, path, CORE_PREDICTORS)
-    return SalaryScoringStream.in_scratch(spark, model_path=path).replay(data_dir)
+    return SalaryScoringStream.in_folder(spark, output_dir, model_path=path).replay(data_dir)

@@ -26,7 +26,7 @@ def test_build_takes_a_season_range_and_single_inputs(spark, tmp_path):
 @pytest.mark.parametrize(("job", "n_rows"), [("cap_table", 3), ("minutes_floor_losses", 1)])
 def test_run_writes_the_result(spark, tmp_path, job, n_rows):
     main(["run", job, write_league(tmp_path / "data"), f"{tmp_path}/out"])
-    assert spark.read.parquet(f"{tmp_path}/out/results/{job}").count() == n_rows
+    assert spark.read.parquet(f"{tmp_path}/out/{job}/result").count() == n_rows
 
 
 def test_stream_catches_up_and_ends(spark, tmp_path):

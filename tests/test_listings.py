@@ -34,6 +34,7 @@ FETCHES = [
     {"page": 4, "html": None},
     {"page": 6, "html": listing_page((8, "Beyond", "T", "$1"))},
     {"league_id": 2, "page": 2, "html": listing_page((1, "No First Page", "T", "$1"))},
+    {"league_id": 3, "page": 1, "html": "<p>Too many requests"},
 ]
 
 
@@ -56,6 +57,7 @@ def test_salary_table_reads_current_pages_and_accounts_for_the_rest(spark, pages
             ("unreadable_amount", ["5", "Vague", "T", "$1.2M"]),
             ("unusable_page", ["RK", "PLAYER"]),
             ("unusable_page", ["7", "C"]),
+            ("unusable_page", None),
         ],
     )
     findings = json.loads((tmp_path / "reports/salary_table.json").read_text())

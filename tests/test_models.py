@@ -298,10 +298,11 @@ def test_stream_scoring(spark, folder):
     assert_rows(stream_salary_scoring(spark, folder), expected)
 
 
-def test_a_model_needs_training_rows(spark, tmp_path):
+def test_the_lack_of_training_rows_is_reported(spark, tmp_path, caplog):
     folder = write_table(tmp_path, ARCHIVED_PANEL, [{**odd_records()[1], "year": 2020}])
-    with pytest.raises(ValueError, match="no usable training rows"):
-        modelling.salary_regression(spark, folder)
+    assert modelling.salary_regression(spark, folder).first().predicted_prop == 0
+    assert modelling.nonlinear_salary_model(spark, folder).first().predicted_prop is None
+    assert "no usable training rows" in caplog.text and "no labelled training rows" in caplog.text
     for job in (
         modelling.rolling_season_backtest,
         modelling.season_pay_effects,

@@ -106,7 +106,10 @@ def out_of_order_fetches():
 
 def test_salary_table(run, spark):
     job = run(listings.SalaryTableStream, out_of_order_fetches(), listings_sql.SALARY_TABLE)
-    assert spark.read.parquet(f"{job.output_dir}/quarantine").count() == 5
+    assert_rows(
+        spark.read.parquet(f"{job.output_dir}/quarantine").groupBy("reason").count(),
+        [("ragged_row", 2), ("unreadable_amount", 1), ("unusable_page", 4)],
+    )
 
 
 def test_crawl_health(run):
