@@ -8,7 +8,7 @@ import unicodedata
 from collections.abc import Mapping
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COMBINING_MARKS = {chr(code): "" for code in range(0x0300, 0x0370)}
@@ -59,3 +59,9 @@ def name_key(name: Column | str) -> Column:
     for old, new in KEY_PUNCTUATION.items():
         key = F.replace(key, F.lit(old), F.lit(new))
     return key
+
+
+def with_name_key(df: DataFrame, column: str = "name", key: str = "name_key") -> DataFrame:
+    """The rows that have a name in `column`, with its key as the column `key`."""
+    # A key that might be null would be computed twice, since Spark filters nulls before a join.
+    return df.where(F.isnotnull(column)).withColumn(key, F.coalesce(name_key(column), F.lit("")))

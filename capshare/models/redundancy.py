@@ -32,6 +32,6 @@ def prune_correlated(correlations: np.ndarray, limit: float) -> Iterator[tuple[i
     pairs, relevance = np.triu(strength[:-1, :-1], 1), strength[-1]
     while pairs.max() > limit:
         first, second = divmod(int(pairs.argmax()), len(pairs))
-        dropped, partner = (first, second) if relevance[first] < relevance[second] else (second, first)
+        partner, dropped = sorted((first, second), key=lambda member: -relevance[member])
         pairs[dropped, :] = pairs[:, dropped] = 0
         yield dropped, partner

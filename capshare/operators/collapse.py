@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capshare.functions.numeric import quoted, total
-from capshare.operators.joins import join_skewed
+from capshare.operators.joins import hot_keys, join_skewed
 
 # Terms that cancel leave a residue that depends on the order of addition; below this it is 0.
 RESIDUE = 1e-12
@@ -71,8 +71,9 @@ def share_of_group(
     task. Both new columns are null on rows with a null key.
     """
     totals = collapse(df, keys, [total(column).alias(total_name)])
-    joined = join_skewed(df, totals, keys, "left")
-    return joined.select(*df.columns, total_name, F.try_divide(column, total_name).alias(share_name))
+    joined = join_skewed(df, totals, keys, "left", hot_keys(df, keys))
+    share = F.try_divide(column, total_name)
+    return joined.select(*df.columns, total_name, share.alias(share_name))
 
 
 def newest(

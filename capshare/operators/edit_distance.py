@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from capshare.functions.numeric import quoted
 from capshare.operators.columns import stack_by_name
-from capshare.runtime import broadcast_if_small, materialize
+from capshare.runtime import broadcast_if_small, materialize, shuffle_tasks
 
 MAX_EDITS = 2
 PIECES = 6
@@ -43,9 +43,8 @@ def _sign(texts: DataFrame, edited: bool) -> DataFrame:
     cuts = {"_a": "0", "_b": "_moved", "_c": "_moved", "_d": "_gain"}
 
     # Rows multiply here, so they are spread out before adaptive execution could think them few.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.repartition(tasks, *kept)
+        texts.repartition(shuffle_tasks(texts), *kept)
         .selectExpr("*", "length(_rest) AS _length")
         .selectExpr("*", f"inline(array({cases}))")
         .withColumn("_length", F.col("_length") - F.col("_gain"))

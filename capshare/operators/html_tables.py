@@ -34,7 +34,8 @@ def extract_pages(
             for start in range(0, len(batch), PAGES_AT_ONCE):
                 part = batch.slice(start, PAGES_AT_ONCE)
                 markup = split_pages(pa.concat_arrays([part["html"]]))
-                found = part.select(keep).append_column("pager_text", class_text(markup, pager_class))
+                pagers = class_text(markup, pager_class)
+                found = part.select(keep).append_column("pager_text", pagers)
                 yield found.append_column("rows", table_rows(markup)) if rows else found
 
     extracted = pages.select(*keep, "html").mapInArrow(extract, schema)

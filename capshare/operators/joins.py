@@ -1,23 +1,65 @@
 """Equi-joins, including those in which one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capshare.runtime import shuffle_tasks
 
-def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on `keys` in such a way that adaptive execution can split a hot key over many tasks.
+SAMPLED_SHARE = 0.02
+MIN_SIGHTINGS = 50
+LANES_PER_TASK = 8
 
-    Spark splits a skewed join only if both sides come straight from a shuffle and no later step
-    relies on their partitioning. Joining rows to their own per-key aggregate breaks the first
-    rule, so a hot key would silently go to one task. An extra join column, the hash of the keys,
-    restores both rules, and also gives the merge a cheap sort prefix. Splits follow map tasks
-    rather than row content, so they work even when the hot rows are identical copies.
+
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that would fill over half a task, with the lanes to spread it over.
+
+    There can be only two such keys per task. They are found in a sample, which decides where a
+    join sends its rows and never what it returns.
+    """
+    tasks = shuffle_tasks(df)
+    sample = df.sample(SAMPLED_SHARE, seed=0).select(F.xxhash64(*keys).alias("route"))
+    sizes = dict(sample.rollup("route").count().orderBy(F.desc("count")).take(2 * tasks + 1))
+    fair_share = sizes.pop(None, 0) / tasks
+    return {
+        route: ceil(LANES_PER_TASK * size / fair_share)
+        for route, size in sizes.items()
+        if size > max(fair_share / 2, MIN_SIGHTINGS)
+    }
+
+
+def join_skewed(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot: Mapping[int, int] | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join on `keys` that spreads a hot key over many tasks.
+
+    The left rows of each key in `hot`, from `hot_keys`, are salted into its lanes, and its right
+    rows are copied to every lane.
+
+    Any other heavy key is left to adaptive execution. That splits a join only if both sides come
+    straight from a shuffle, which is not so when rows meet their own per-key aggregate. Joining
+    on the keys' hash as well forces those shuffles, and gives the merge a cheap sort prefix.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a hot key cannot be split in a {how} join")
     route = F.xxhash64(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys])
     left, right = left.withColumn("_route", route), right.withColumn("_route", route)
-    return left.join(right, ["_route", *keys], how).drop("_route")
+    if not hot:
+        return left.join(right, ["_route", *keys], how).drop("_route")
+
+    entries = ", ".join(f"{key}L, {lanes}" for key, lanes in hot.items())
+    lanes = F.when(F.col("_route").isin(list(hot)), F.expr(f"map({entries})[_route]")).otherwise(1)
+    # The task's number parts identical copies. Unlike a random salt, it is the same on a retry.
+    salt = F.xxhash64("*", F.spark_partition_id())
+    left = left.withColumn("_lane", F.pmod(salt, lanes).cast("int"))
+    right = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return left.join(right, ["_route", "_lane", *keys], how).drop("_route", "_lane")
 
 
 def join_with_suffixes(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from capshare.operators.columns import all_finite
-from capshare.operators.joins import join_skewed, join_with_suffixes
+from capshare.operators.joins import hot_keys, join_skewed, join_with_suffixes
 from capshare.runtime import broadcast_if_small, collect_small, literal_table, materialize
 
 
@@ -139,7 +139,7 @@ def with_mean_ranks(df: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
             F.col("_value").alias(name),
             (F.col("_n_before") + (F.col("_n") + 1) / 2).alias(f"{name}_rank"),
         )
-        ranked = join_skewed(ranked, ranks, [*by, name], "left")
+        ranked = join_skewed(ranked, ranks, [*by, name], "left", hot_keys(df, [*by, name]))
     return ranked
 
 

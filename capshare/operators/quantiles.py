@@ -42,7 +42,9 @@ def _narrow(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _split(values: DataFrame, by: Sequence[str], searches: list[Row], schema: StructType) -> DataFrame:
+def _split(
+    values: DataFrame, by: Sequence[str], searches: list[Row], schema: StructType
+) -> DataFrame:
     """Count the parts of each search's cell. A cell that several searches share is counted once."""
     spark, width, numbers = values.sparkSession, len(by) + 2, {}
     numbered = [(*search, numbers.setdefault(search[:width], len(numbers))) for search in searches]

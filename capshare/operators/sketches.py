@@ -80,7 +80,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     merged = lanes.groupBy("column_name").agg(
         F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked}) sketch")
     )
-    top = merged.select("column_name", "n", F.expr(f"inline(approx_top_k_estimate(sketch, {most}))"))
+    top = merged.selectExpr("column_name", "n", f"inline(approx_top_k_estimate(sketch, {most}))")
     return top.where(F.col("count") > 0.75 * min_share * F.col("n")).select(
         "column_name", F.col("item").alias("value"), F.col("count").alias("n_estimate")
     )

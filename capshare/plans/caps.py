@@ -29,7 +29,9 @@ def read_cap_history(spark: SparkSession, path: str) -> DataFrame:
 def check_cap_lines(history: DataFrame) -> DataFrame:
     """Each line with its parsed `year` and `cap`, and the `reason` if it cannot be used."""
     lines = history.withColumnsRenamed({"year": "year_text", "cap": "cap_text"})
-    parsed = lines.withColumns({"year": season_end_year("year_text"), "cap": parse_money("cap_text")})
+    parsed = lines.withColumns(
+        {"year": season_end_year("year_text"), "cap": parse_money("cap_text")}
+    )
     reason = F.when(F.isnull("year"), "unreadable_season").when(F.isnull("cap"), "unreadable_cap")
     return parsed.withColumn("reason", reason)
 

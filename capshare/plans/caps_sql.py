@@ -4,7 +4,8 @@ from capshare.functions.text_sql import BARE_AMOUNT
 
 CAP_TABLE = f"""
 WITH trimmed AS (
-    SELECT line_no, trim(year, ' ') AS season, {BARE_AMOUNT.format("cap")} AS amount FROM cap_history
+    SELECT line_no, trim(year, ' ') AS season, {BARE_AMOUNT.format("cap")} AS amount
+    FROM cap_history
 ), entries AS (
     SELECT line_no, try_cast(left(season, 4) AS INT) + (length(season) > 4)::INT AS year,
            try_cast(amount AS BIGINT) AS cap

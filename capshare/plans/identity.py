@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.functions.names import name_key
+from capshare.functions.names import name_key, with_name_key
 from capshare.functions.parsing import before_comma
 from capshare.functions.transliteration import ascii_name_key
 from capshare.operators.components import connected_components
 from capshare.operators.edit_distance import near_matches
-from capshare.operators.joins import join_skewed
+from capshare.operators.joins import hot_keys, join_skewed
 from capshare.plans.salaries import load_salaries
 from capshare.plans.stints import load_feeds
 from capshare.runtime import materialize
@@ -17,11 +17,6 @@ from capshare.sources.tables import BASIC_STINTS, SALARY_ROWS
 SEASON_KEY = ["year", "name_key"]
 
 
-def _keyed(df: DataFrame) -> DataFrame:
-    """The rows that have a name, with its key."""
-    return df.where("name IS NOT NULL").withColumn("name_key", name_key("name"))
-
-
 def _spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = SALARY_ROWS.load(spark, data_dir).select(before_comma("name_text").alias("name"))
     names = BASIC_STINTS.load(spark, data_dir).select("name").union(listed)
@@ -48,7 +43,7 @@ def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
     salaries = load_salaries(spark, data_dir, "name").selectExpr("year", "name", "true AS listed")
     only_side = F.when(F.every("listed"), "salary").when(~F.some("listed"), "stats")
     return (
-        _keyed(stats.union(salaries))
+        with_name_key(stats.union(salaries))
         .groupBy(*SEASON_KEY)
         .agg(only_side.alias("side"), F.count("*").alias("n_rows"), F.min("name").alias("example"))
         .where("side IS NOT NULL")
@@ -59,14 +54,14 @@ def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that several spellings, players or listings of a season share."""
     players = (
-        _keyed(BASIC_STINTS.load(spark, data_dir))
+        with_name_key(BASIC_STINTS.load(spark, data_dir))
         .groupBy(*SEASON_KEY)
         .agg(
             F.count_distinct("name").alias("n_spellings"),
             F.count_distinct("player_id").alias("n_player_ids"),
         )
     )
-    listings = _keyed(load_salaries(spark, data_dir, "name")).groupBy(*SEASON_KEY)
+    listings = with_name_key(load_salaries(spark, data_dir, "name")).groupBy(*SEASON_KEY)
     return (
         players.join(listings.agg(F.count("*").alias("n_listings")), SEASON_KEY, "left")
         .fillna(0, "n_listings")
@@ -76,7 +71,7 @@ def name_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each unmatched salary key, the season's nearest unmatched statistics key within 2 edits."""
+    """For each unmatched salary key, the nearest unmatched statistics key within two edits."""
     unmatched = unmatched_names(spark, data_dir).select("side", *SEASON_KEY)
     unmatched = materialize(unmatched).where("name_key != ''")
     salaries, stats = (
@@ -100,16 +95,19 @@ def with_player_ids(salaries: DataFrame, stints: DataFrame) -> DataFrame:
 
     Candidates are counted per key before any join, so namesakes never multiply rows.
     """
-    team_key = name_key("team").alias("team_key")
-    stints = _keyed(stints).where("player_id IS NOT NULL")
-    stints = stints.select(*SEASON_KEY, team_key, "player_id")
-    linked = salaries.select("*", name_key("name").alias("name_key"), team_key)
-    for level, keys in [("name", SEASON_KEY), ("team", [*SEASON_KEY, "team_key"])]:
-        only_id = F.when(F.min("player_id") == F.max("player_id"), F.min("player_id"))
-        candidates = stints.groupBy(*keys).agg(
+    by_name = with_name_key(stints).where("player_id IS NOT NULL")
+    by_team = with_name_key(by_name, "team", "team_key")
+    only_id = F.when(F.min("player_id") == F.max("player_id"), F.min("player_id"))
+    listed = salaries.withColumns({"name_key": name_key("name"), "team_key": name_key("team")})
+    linked = listed = materialize(listed)
+    for level, keyed, keys in [
+        ("name", by_name, SEASON_KEY),
+        ("team", by_team, [*SEASON_KEY, "team_key"]),
+    ]:
+        candidates = keyed.groupBy(*keys).agg(
             F.count_distinct("player_id").alias(f"n_by_{level}"), only_id.alias(f"id_by_{level}")
         )
-        linked = join_skewed(linked, candidates, keys, "left")
+        linked = join_skewed(linked, candidates, keys, "left", hot_keys(listed, keys))
     basis = (
         F.when(F.isnull("n_by_name"), "none")
         .when(F.isnotnull("id_by_name"), "name")
@@ -134,11 +132,12 @@ def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids chained together by shared name keys: renamed players, reissued ids and namesakes."""
     advanced, basic = (feed.select("player_id", "name") for feed in load_feeds(spark, data_dir))
     spellings = advanced.union(basic).where("player_id IS NOT NULL").distinct()
-    uses = materialize(_keyed(spellings).drop("name")).where("name_key != ''")
+    uses = materialize(with_name_key(spellings).drop("name")).where("name_key != ''")
 
-    # Each key links its ids to the smallest of them: as connected as all pairs, with far fewer edges.
+    # Linking a key's ids to the smallest of them connects them as well as all pairs would.
     owners = uses.groupBy("name_key").agg(F.min("player_id").alias("owner"))
-    links = materialize(join_skewed(uses.distinct(), owners, ["name_key"], "inner").drop("name_key"))
+    owned = join_skewed(uses.distinct(), owners, ["name_key"], "inner")
+    links = materialize(owned.select("player_id", "owner"))
     components = connected_components(links, "player_id", "owner")
 
     # A key lies in just one cluster, so counting it at its owner counts it once.

@@ -11,7 +11,8 @@ WITH stints AS (SELECT *, {_KEYS} FROM basic_stints WHERE name IS NOT NULL),
 
 NAME_DICTIONARY = f"""
 SELECT name, {NAME_KEY.format("name")} AS name_key
-FROM (SELECT name FROM basic_stints UNION SELECT {BEFORE_COMMA.format("name_text")} FROM salary_rows)
+FROM (SELECT name FROM basic_stints
+      UNION SELECT {BEFORE_COMMA.format("name_text")} FROM salary_rows)
 WHERE name IS NOT NULL
 """
 
@@ -40,13 +41,15 @@ FROM players WHERE n_spellings > 1 OR n_player_ids > 1 OR n_listings > 1
 FUZZY_NAME_MATCHES = f"""
 WITH unmatched AS (FROM ({UNMATCHED_NAMES}) WHERE name_key <> ''), pairs AS (
     SELECT pay.year, pay.name_key AS salary_key, stats.name_key AS stats_key,
-           array_to_string(list_distinct(string_split(pay.name_key || stats.name_key, '')), '') AS used,
+           array_to_string(list_distinct(string_split(pay.name_key || stats.name_key, '')), '')
+               AS used,
            array_to_string(list_transform(range(1, 128), lambda code: chr(code::INT)), '') AS bytes
     FROM unmatched pay JOIN unmatched stats ON pay.year = stats.year
     WHERE pay.side = 'salary' AND stats.side = 'stats'
       AND abs(length(pay.name_key) - length(stats.name_key)) <= 2
 ), measured AS (
-    SELECT *, levenshtein(translate(salary_key, used, bytes), translate(stats_key, used, bytes)) AS edits
+    SELECT *, levenshtein(translate(salary_key, used, bytes), translate(stats_key, used, bytes))
+                  AS edits
     FROM pairs
 )
 SELECT year, salary_key, first(stats_key ORDER BY edits, stats_key) AS stats_key,
@@ -60,7 +63,8 @@ def player_ids_of(salaries: str) -> str:
     WITH stints AS (SELECT *, {_KEYS} FROM basic_stints), candidates AS (
         SELECT listed.league_id, listed.year, page, row_pos,
                list_distinct(list(player_id)) AS by_name,
-               list_distinct(list(if(listed.team_key = stints.team_key, player_id, NULL))) AS by_team
+               list_distinct(list(if(listed.team_key = stints.team_key, player_id, NULL)))
+                   AS by_team
         FROM (SELECT *, {_KEYS} FROM ({salaries})) listed
         LEFT JOIN stints ON listed.year = stints.year AND listed.name_key = stints.name_key
         GROUP BY 1, 2, 3, 4
@@ -80,7 +84,8 @@ SALARY_PLAYER_IDS = player_ids_of(CLEAN_SALARY_ROWS)
 PLAYER_IDENTITY_CLUSTERS = f"""
 WITH RECURSIVE uses AS (
     SELECT DISTINCT player_id, {NAME_KEY.format("name")} AS name_key
-    FROM (SELECT player_id, name FROM advanced_stints UNION SELECT player_id, name FROM basic_stints)
+    FROM (SELECT player_id, name FROM advanced_stints
+          UNION SELECT player_id, name FROM basic_stints)
     WHERE player_id IS NOT NULL AND name_key <> ''
 ), links AS (
     SELECT DISTINCT uses.player_id AS reached, other.player_id AS onward

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.functions.names import name_key
+from capshare.functions.names import with_name_key
 from capshare.operators.collapse import collapse, value_counts
 from capshare.operators.ordering import grouped_medians
 from capshare.plans.caps import load_caps, with_cap
@@ -21,9 +21,8 @@ def listing_edition_changes(
     player = [*LISTING, "name_key"]
 
     def amounts(rows: DataFrame, edition: str) -> DataFrame:
-        keyed = rows.withColumn("name_key", name_key("name"))
         totals = [F.sum("salary").alias(f"{edition}_salary"), F.count("*").alias(edition)]
-        return collapse(keyed, player, totals)
+        return collapse(with_name_key(rows), player, totals)
 
     earlier = in_seasons(load_salaries(spark, data_dir, "name", "salary"), seasons)
     later = extract_salaries(SALARY_PAGES.load(spark, data_dir), seasons)

@@ -21,9 +21,9 @@ from capshare.operators.html_tables import (
 )
 from capshare.operators.joins import join_skewed
 from capshare.operators.ordering import with_previous
-from capshare.plans.salaries import check_salaries, is_header, store_salaries, valid_salaries
+from capshare.plans.salaries import check_salaries, is_header, valid_salaries
 from capshare.runtime import materialize, run_together, scratch_folder
-from capshare.sources.outputs import report, store, store_observing
+from capshare.sources.outputs import report, store, store_checked, store_observing
 from capshare.sources.tables import PANEL_SEASONS, SALARY_PAGES, in_seasons
 
 LISTING = ("league_id", "year")
@@ -95,17 +95,17 @@ def write_salary_table(pages: DataFrame, seasons: Collection[int], output_dir: s
     """Store the salaries, the quarantined rows and the manifest, and report the pages lacking."""
     spark = pages.sparkSession
     copies = current_copies(extract_fetches(in_seasons(pages, seasons)))
-    copies = store(copies, scratch_folder(spark, "current-pages"))
+    copies = store(copies, f"{output_dir}/current_pages")
+    rows = check_page_rows(listed_pages(copies), PAGE)
     lacking = [F.expr(f"count_if(status = '{s}') AS {s}_pages") for s in ("missing", "failed")]
     salaries, (_, findings) = run_together(
         spark,
-        lambda: store_salaries(
-            check_page_rows(listed_pages(copies), PAGE), f"{output_dir}/salary_table"
-        ),
+        lambda: store_checked(rows, f"{output_dir}/salary_table", F.isnull("reason")),
         lambda: store_observing(manifest_of(copies), f"{output_dir}/page_manifest", *lacking),
     )
+    findings["quarantined_rows"] = salaries.newly_quarantined
     report(spark, output_dir, "salary_table", findings)
-    return salaries
+    return valid_salaries(salaries.accepted)
 
 
 def salary_table(

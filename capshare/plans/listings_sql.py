@@ -59,7 +59,8 @@ WITH titled AS (
     FROM ({_WITH_HEADER})
 )
 SELECT fetch_id, row_pos, column_name, cells[place] AS cell_text,
-       if(place > 1, try_cast(regexp_extract(cells[place], '^\s*([+-]?[0-9]{{1,18}})\s*$', 1) AS BIGINT),
+       if(place > 1,
+          try_cast(regexp_extract(cells[place], '^\s*([+-]?[0-9]{{1,18}})\s*$', 1) AS BIGINT),
           NULL) AS cell_int
 FROM titled QUALIFY place = max(place) OVER (PARTITION BY fetch_id, row_pos, column_name)
 """
@@ -78,7 +79,8 @@ WHERE html IS NOT NULL GROUP BY fetch_id
 PAGE_MANIFEST = f"""
 WITH copies AS (
     SELECT league_id, year, page, true AS fetched,
-           first(fetch_id ORDER BY fetched_at DESC, fetch_id DESC) FILTER (html IS NOT NULL) AS fetch_id
+           first(fetch_id ORDER BY fetched_at DESC, fetch_id DESC) FILTER (html IS NOT NULL)
+               AS fetch_id
     FROM salary_pages GROUP BY league_id, year, page
 ), listings AS (
     SELECT league_id, year, coalesce(nullif(max(page_total) FILTER (page = 1), 0), 1) AS n_pages

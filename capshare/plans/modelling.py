@@ -274,7 +274,8 @@ def comparable_players(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
         {name: (F.col(name) - mean) / (deviation or inf) for name, mean, deviation in scales}
     )
     paid = training_rows(standardized).where(all_finite([TARGET]))
-    found = nearest_neighbours(holdout_rows(standardized), paid, "row_id", CORE_PREDICTORS, TARGET, k)
+    held_out = holdout_rows(standardized)
+    found = nearest_neighbours(held_out, paid, "row_id", CORE_PREDICTORS, TARGET, k)
     return found.selectExpr(
         "row_id",
         "place",

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capshare.functions.names import name_key
+from capshare.functions.names import with_name_key
 from capshare.operators.collapse import sums
 from capshare.operators.columns import stack_by_name
-from capshare.operators.joins import join_skewed
+from capshare.operators.joins import hot_keys, join_skewed
 from capshare.plans.caps import (
     load_caps,
     read_cap_history,
@@ -62,10 +62,9 @@ def assemble_panel(
     Unmatched rows vanish, and spellings or listings that share a key multiply rows. By default
     the floor tests the mean minutes per stint; name `minutes_played_total` to test the season.
     """
-    key = name_key("name")
-    regulars = stats.where(F.col(floor_column) > floor).withColumn("name", key)
-    pay = salaries.select(key.alias("name"), "year", "team", "salary")
-    paired = join_skewed(regulars, pay, PLAYER_SEASON, "inner")
+    regulars = with_name_key(stats.where(F.col(floor_column) > floor), key="name")
+    pay = with_name_key(salaries.select("name", "year", "team", "salary"), key="name")
+    paired = join_skewed(pay, regulars, PLAYER_SEASON, "inner", hot_keys(pay, PLAYER_SEASON))
     return with_cap_share(paired, caps).select(*PANEL.names)
 
 
@@ -76,16 +75,16 @@ def count_build_steps(
 
     The join's size is a sum of products of per-key counts, so no pair is ever formed.
     """
-    key = name_key("name").alias("name")
+    stats, salaries = with_name_key(stats), with_name_key(salaries)
     regular = (F.col("minutes_played") > MINUTES_FLOOR).cast("int").alias("n_regulars")
     sides = stack_by_name(
         [
-            stats.select(key, "year", F.lit(1).alias("n_stats"), regular),
-            salaries.select(key, "year", F.lit(1).alias("n_salaries")),
+            stats.select("name_key", "year", F.lit(1).alias("n_stats"), regular),
+            salaries.select("name_key", "year", F.lit(1).alias("n_salaries")),
             literal_table(stats.sparkSession, [(year,) for year in seasons], "year int"),
         ]
     )
-    per_key = sides.groupBy(*PLAYER_SEASON).agg(*sums(["n_stats", "n_regulars", "n_salaries"]))
+    per_key = sides.groupBy("name_key", "year").agg(*sums(["n_stats", "n_regulars", "n_salaries"]))
     per_season = per_key.groupBy("year").agg(
         *sums(["n_stats", "n_salaries"]),
         F.expr("sum(n_stats * n_salaries) AS n_joined"),

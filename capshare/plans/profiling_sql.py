@@ -10,7 +10,9 @@ _FINITE = ", ".join(
 _TRAIN = f"SELECT * REPLACE ({_FINITE}) FROM archived_panel WHERE year <> 2020"
 
 _VALUES = f"""
-SELECT * FROM (SELECT row_id, COLUMNS(* EXCLUDE (row_id, league_id, name, team))::DOUBLE FROM ({_TRAIN}))
+SELECT * FROM (
+    SELECT row_id, COLUMNS(* EXCLUDE (row_id, league_id, name, team))::DOUBLE FROM ({_TRAIN})
+)
 UNPIVOT (value FOR column_name IN (COLUMNS(* EXCLUDE (row_id))))
 """
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capshare.functions.names import name_key
+from capshare.functions.names import with_name_key
 from capshare.functions.parsing import before_comma, parse_money, unreadable_money
 from capshare.operators.ordering import number_rows, running_totals, top_rows
 from capshare.plans.caps import load_caps, with_cap, with_cap_share
@@ -46,11 +46,6 @@ def valid_salaries(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NULL").drop("reason", "raw_cells")
 
 
-def store_salaries(checked: DataFrame, path: str) -> DataFrame:
-    """Store valid and quarantined rows side by side, and return the valid ones."""
-    return store_checked(checked, path, F.isnull("reason")).accepted.drop("reason", "raw_cells")
-
-
 def check_listing_rows(raw_rows: DataFrame) -> DataFrame:
     """Raw listing rows without their headers, checked. Copies of a row are still there."""
     return check_salaries(raw_rows.where(~is_header()), LISTING_ROW, F.array(*RAW_CELLS))
@@ -71,7 +66,8 @@ def clean_salary_rows(
     """Listing rows without headers or copies, the position cut off names, money as a number."""
     output_dir = output_dir or scratch_folder(spark, "salary-rows")
     checked = check_listing_rows(SALARY_ROWS.load(spark, data_dir)).distinct()
-    return store_salaries(checked, f"{output_dir}/salary_rows")
+    stored = store_checked(checked, f"{output_dir}/salary_rows", F.isnull("reason"))
+    return valid_salaries(stored.accepted)
 
 
 def salary_cap_share(
@@ -99,7 +95,7 @@ def row_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_payroll_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's payroll against the cap, and the share that its three best-paid players take."""
     team = ["league_id", "year", "team"]
-    paid = load_salaries(spark, data_dir, "team", "salary").where("salary >= 0 AND team != ''")
+    paid = load_salaries(spark, data_dir, "team", "salary").dropna().where("team != ''")
     payrolls = paid.groupBy(*team).agg(
         F.count("*").alias("n_salaries"), F.sum("salary").alias("payroll")
     )
@@ -141,12 +137,8 @@ def season_pay_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's pay beside that of the season before, in money and as a share of the cap."""
-    paid = load_salaries(spark, data_dir, "name", "salary")
-    seasons = (
-        paid.where("name IS NOT NULL AND salary IS NOT NULL")
-        .groupBy("league_id", name_key("name").alias("name_key"), "year")
-        .agg(F.sum("salary").alias("salary"))
-    )
+    paid = with_name_key(load_salaries(spark, data_dir, "name", "salary").dropna())
+    seasons = paid.groupBy("league_id", "name_key", "year").agg(F.sum("salary").alias("salary"))
     career = Window.partitionBy("league_id", "name_key").orderBy("year")
     previous = F.lag(F.struct("year", "salary", "salary_prop")).over(career)
     return (

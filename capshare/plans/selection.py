@@ -80,12 +80,15 @@ def forward_predictor_selection(spark: SparkSession, data_dir: str, steps: int =
     for chosen in forward_selection(train, steps):
         seen, unseen = (part.select([*chosen, -1]) for part in (train, held_out))
         model = least_squares(seen)
-        rows.append((len(chosen), PANEL_PREDICTORS[chosen[-1]], model.rmse(seen), model.rmse(unseen)))
+        added = PANEL_PREDICTORS[chosen[-1]]
+        rows.append((len(chosen), added, model.rmse(seen), model.rmse(unseen)))
     schema = "step int, predictor string, train_rmse double, holdout_rmse double"
     return literal_table(spark, rows, schema)
 
 
-def prune_correlated_predictors(spark: SparkSession, data_dir: str, limit: float = 0.9) -> DataFrame:
+def prune_correlated_predictors(
+    spark: SparkSession, data_dir: str, limit: float = 0.9
+) -> DataFrame:
     """Which predictors to drop, and for which partner, so that no two correlate above `limit`."""
     names = PANEL_PREDICTORS
     _, correlations = pairwise_correlations(load_training(spark, data_dir), [*names, TARGET])

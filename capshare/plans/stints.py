@@ -161,7 +161,7 @@ def season_scan(
 
 
 def stint_minute_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stint's share of its player's season minutes, and what it adds to the season's rating."""
+    """Each stint's share of its player's season minutes, and its part in the season's rating."""
     rating = "player_efficiency_rating"
     stints = ADVANCED_STINTS.load(spark, data_dir)
     stints = stints.select("player_id", "name", "year", "team", "minutes_played", rating)

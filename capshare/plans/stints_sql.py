@@ -23,7 +23,8 @@ FROM basic_stints WHERE name IS NOT NULL GROUP BY name, year
 
 RATE_COLLAPSE_TOTALS = f"""
 SELECT name, year,
-       coalesce(sum(COLUMNS(['age', 'games_played', 'games_started', 'minutes_played'])), 0)::BIGINT,
+       coalesce(sum(COLUMNS(['age', 'games_played', 'games_started', 'minutes_played'])),
+                0)::BIGINT,
        {_RATES}
 FROM basic_stints WHERE name IS NOT NULL GROUP BY name, year
 """
@@ -54,7 +55,8 @@ SELECT * FROM (
 
 STINT_MINUTE_SHARES = """
 SELECT player_id, name, year, team, minutes_played,
-       if(name IS NULL, NULL, coalesce(sum(minutes_played) OVER (PARTITION BY name, year), 0))::BIGINT
+       if(name IS NULL, NULL,
+          coalesce(sum(minutes_played) OVER (PARTITION BY name, year), 0))::BIGINT
            AS minutes_played_total,
        minutes_played / nullif(minutes_played_total, 0) AS proportion,
        if(isfinite(player_efficiency_rating), player_efficiency_rating * proportion, NULL)
@@ -69,7 +71,8 @@ FROM ({STINT_MINUTE_SHARES}) WHERE name IS NOT NULL GROUP BY name, year
 
 CAREER_TO_DATE_RATES = """
 SELECT DISTINCT player_id, year, (dense_rank() OVER so_far)::INT AS season_number,
-       coalesce(sum(minutes_played) OVER (PARTITION BY player_id, year), 0)::BIGINT AS season_minutes,
+       coalesce(sum(minutes_played) OVER (PARTITION BY player_id, year), 0)::BIGINT
+           AS season_minutes,
        coalesce(sum(minutes_played) OVER so_far, 0)::BIGINT AS career_minutes,
        coalesce(sum(points) OVER so_far, 0) / nullif(career_minutes, 0) * 48 AS career_points,
        coalesce(sum(assists) OVER so_far, 0) / nullif(career_minutes, 0) * 48 AS career_assists,

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.functions.numeric import pearson, varies
+from capshare.operators.collapse import sums
 from capshare.operators.columns import all_finite, long_form, stack_by_name
 from capshare.operators.ordering import running_median, running_totals, top_rows, with_mean_ranks
 from capshare.operators.quantiles import box_summary, edges_below
@@ -47,7 +48,7 @@ def season_share_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = ARCHIVED_PANEL.load(spark, data_dir).where(all_finite([TARGET]))
     # Each value takes part in its own season's comparison and in the next season's.
     sides = shares.selectExpr(TARGET, "stack(2, year, 1, 0, year + 1, 0, 1) AS (year, now, then)")
-    levels = sides.groupBy("year", TARGET).agg(F.sum("now").alias("now"), F.sum("then").alias("then"))
+    levels = sides.groupBy("year", TARGET).agg(*sums(["now", "then"]))
 
     def fraction(side: str) -> Column:
         return F.try_divide(F.col(f"{side}_before") + F.col(side), F.col(f"{side}_all"))
@@ -87,7 +88,8 @@ def approx_target_by_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def sketch_bins(predictors: tuple[str, ...]) -> DataFrame:
         values = long_form(train, predictors, [TARGET], "predictor").join(edges, "predictor")
-        binned = values.withColumn("bin", edges_below("value", [F.get("edges", i) for i in range(3)]))
+        inner_edges = [F.get("edges", i) for i in range(len(QUARTILES))]
+        binned = values.withColumn("bin", edges_below("value", inner_edges))
         return quantile_sketches(binned, ["predictor", "bin"], [TARGET])
 
     boxes = stack_by_name(

@@ -20,7 +20,9 @@ FROM ranked GROUP BY plot, year
 """
 
 SEASON_SHARE_DRIFT = """
-WITH shares AS (SELECT year, salary_prop FROM archived_panel WHERE isfinite(salary_prop)), sides AS (
+WITH shares AS (
+    SELECT year, salary_prop FROM archived_panel WHERE isfinite(salary_prop)
+), sides AS (
     SELECT year, salary_prop, 1 AS own FROM shares
     UNION ALL SELECT year + 1, salary_prop, 0 FROM shares
 ), gaps AS (

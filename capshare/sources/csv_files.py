@@ -14,13 +14,17 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file that may quote line breaks is read by a single task, so files are kept small.
+ROWS_PER_FILE = 200_000
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files in place of earlier output.
 
     Null, empty text, NaN and the infinities all become an empty field.
     """
-    finite_only(df).write.options(**DIALECT, emptyValue="", lineSep="\n").csv(path, "overwrite")
+    writer = finite_only(df).write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, "overwrite", emptyValue="", lineSep="\n")
 
 
 def read_csv(

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from capshare.sources import files
 
@@ -37,20 +36,12 @@ class CheckedRows:
     """Validated rows as stored, in the folders `outcome=accepted` and `outcome=quarantined`."""
 
     rows: DataFrame
-
-    @classmethod
-    def read(cls, spark: SparkSession, path: str, schema: StructType) -> "CheckedRows":
-        stored = StructType(list(schema)).add("outcome", "string")
-        return cls(spark.read.schema(stored).parquet(path))
+    newly_quarantined: int
 
     @property
     def accepted(self) -> DataFrame:
         return self.rows.where("outcome = 'accepted'").drop("outcome")
 
-    @property
-    def quarantined(self) -> DataFrame:
-        return self.rows.where("outcome = 'quarantined'").drop("outcome")
-
 
 def store_checked(
     df: DataFrame,
@@ -60,6 +51,10 @@ def store_checked(
     mode: str = "overwrite",
 ) -> CheckedRows:
     """Separate valid rows from the others in a single write, so that nothing is computed twice."""
-    outcome = F.when(is_valid, "accepted").otherwise("quarantined")
-    df.withColumn("outcome", outcome).write.parquet(path, mode, ["outcome", *divided_by])
-    return CheckedRows.read(df.sparkSession, path, df.schema)
+    rows = df.withColumn("outcome", F.when(is_valid, "accepted").otherwise("quarantined"))
+    observed = Observation()
+    counted = rows.observe(observed, F.expr("count_if(outcome = 'quarantined') AS quarantined"))
+    counted.write.parquet(path, mode, ["outcome", *divided_by])
+    quarantined = observed.get.get("quarantined", 0)
+    log.info("%d rows were quarantined in %s", quarantined, path)
+    return CheckedRows(df.sparkSession.read.schema(rows.schema).parquet(path), quarantined)

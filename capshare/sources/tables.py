@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from capshare.functions.numeric import quoted
 from capshare.operators.columns import require_columns
 from capshare.sources import schemas
 
@@ -30,8 +31,12 @@ class Table:
         """
         stored = spark.read.parquet(path)
         require_columns(stored.columns, self.schema.names, path)
-        extra = [field for field in stored.schema if field.name not in self.schema.names]
-        return stored.to(StructType([*self.schema, *extra]) if keep_extra else self.schema)
+        declared = [
+            f"cast({quoted(field.name)} AS {field.dataType.simpleString()})"
+            for field in self.schema
+        ]
+        extra = [quoted(name) for name in stored.columns if name not in self.schema.names]
+        return stored.selectExpr(*declared, *(extra if keep_extra else ()))
 
     def load(self, spark: SparkSession, data_dir: str, keep_extra: bool = False) -> DataFrame:
         """Read the table from its usual place in a data folder."""

@@ -47,7 +47,7 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A stream from `landing_dir/<table name>` to stored tables, with a checkpoint, in `output_dir`."""
+    """A stream from `landing_dir/<table name>` to tables and a checkpoint in `output_dir`."""
 
     spark: SparkSession
     landing_dir: str

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +76,8 @@ class AggregateTable:
 
     @property
     def _table(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.path, lambda rows: newest(rows, self.keys, ["revision"]))
+        latest = partial(newest, keys=self.keys, order=["revision"])
+        return UpsertTable(self.spark, self.path, latest)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         self._table.upsert(changes.withColumn("revision", F.lit(batch_id).cast("bigint")), batch_id)

@@ -59,7 +59,10 @@ def assert_rows(df, expected):
     """Check that a DataFrame holds exactly the expected rows, floats to nine digits."""
     floats = [kind == "double" for _, kind in df.dtypes]
     expected = [
-        tuple(float(v) if is_float and v is not None else v for v, is_float in zip(row, floats, strict=True))
+        tuple(
+            float(value) if is_float and value is not None else value
+            for value, is_float in zip(row, floats, strict=True)
+        )
         for row in expected
     ]
     actual = sorted(map(tuple, df.collect()), key=_order)

@@ -100,12 +100,12 @@ def plain_key(name):
         unicodedata.normalize("NFD", char) if "LATIN" in unicodedata.name(char, "") else char
         for char in name
     )
-    lowered = "".join(char for char in latin if not "̀" <= char <= "ͯ").lower()
+    lowered = "".join(char for char in latin if not "\u0300" <= char <= "\u036f").lower()
     letters = dict(zip("ßæœþøđðłı \xa0", "ss ae oe th o d d l i _ _".split()))
     return lowered.translate(str.maketrans(letters | dict.fromkeys("*.'‘’")))
 
 
-LETTERS = st.characters(max_codepoint=0x24F) | st.sampled_from("ệǟẞ́̈‘’йЖ")
+LETTERS = st.characters(max_codepoint=0x24F) | st.sampled_from("ệǟẞ\u0301\u0308‘’йЖ")
 
 
 @settings(max_examples=8, deadline=None, database=None)

@@ -13,7 +13,10 @@ from tests.league import STINTS, listing_page, write_league
 LATER, LATEST = NOON + timedelta(1), NOON + timedelta(2)
 
 FETCHES = [
-    {"page": 1, "html": listing_page((1, "Old, C", "T", "$1"), (2, "A, C", "T", ""), pager="1 of 9")},
+    {
+        "page": 1,
+        "html": listing_page((1, "Old, C", "T", "$1"), (2, "A, C", "T", ""), pager="1 of 9"),
+    },
     {
         "page": 1,
         "fetched_at": LATER,
@@ -29,7 +32,10 @@ FETCHES = [
     },
     {"page": 1, "fetched_at": LATEST, "html": None},
     {"page": 2, "html": "<p>Too many requests"},
-    {"page": 2, "html": listing_page(("7", "B", " 06", "$9"), header=("SALARY", "NAME", "RK", "SALARY"))},
+    {
+        "page": 2,
+        "html": listing_page(("7", "B", " 06", "$9"), header=("SALARY", "NAME", "RK", "SALARY")),
+    },
     {"page": 3, "html": listing_page((7, "C"), header=("RK", "PLAYER"))},
     {"page": 4, "html": None},
     {"page": 6, "html": listing_page((8, "Beyond", "T", "$1"))},
@@ -61,7 +67,7 @@ def test_salary_table_reads_current_pages_and_accounts_for_the_rest(spark, pages
         ],
     )
     findings = json.loads((tmp_path / "reports/salary_table.json").read_text())
-    assert findings == {"missing_pages": 2, "failed_pages": 1}
+    assert findings == {"missing_pages": 2, "failed_pages": 1, "quarantined_rows": 6}
 
 
 def test_listing_changes(spark, pages_dir):
@@ -133,12 +139,17 @@ def test_inequality_equals_its_definition_over_all_pairs(spark, rows_dir):
     gini = sum(abs(a - b) for a in pay for b in pay) / (2 * len(pay) * sum(pay))
     assert_rows(
         salaries.season_pay_inequality(spark, rows_dir),
-        [(2019, 6, sum(pay), gini, pay[-1] / sum(pay)), (2018, 1, 0, None, None), (2016, 1, 5, 0, 1)],
+        [
+            (2019, 6, sum(pay), gini, pay[-1] / sum(pay)),
+            (2018, 1, 0, None, None),
+            (2016, 1, 5, 0, 1),
+        ],
     )
 
 
 def test_namesakes_are_told_apart_by_team(spark, rows_dir):
-    links = identity.link_salaries_to_player_ids(spark, rows_dir).where("row_pos IN (1, 2, 3, 5, 7)")
+    links = identity.link_salaries_to_player_ids(spark, rows_dir)
+    links = links.where("row_pos IN (1, 2, 3, 5, 7)")
     assert_rows(
         links.select("row_pos", "player_id", "basis", "n_candidates"),
         [

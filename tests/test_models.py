@@ -83,7 +83,8 @@ def standardized(rows, train, predictors):
 
 
 def ridge_weights(train, penalty):
-    padded = np.vstack([standardized(train, train, WIDE), np.eye(38) * (penalty * len(train)) ** 0.5])
+    pull_to_zero = np.eye(38) * (penalty * len(train)) ** 0.5
+    padded = np.vstack([standardized(train, train, WIDE), pull_to_zero])
     return np.linalg.lstsq(padded, np.append(train[LABEL] - train[LABEL].mean(), np.zeros(38)))[0]
 
 
@@ -146,7 +147,8 @@ def test_lasso_meets_the_conditions_of_an_optimum(spark, folder):
     assert terms.coefficient["intercept"] == pytest.approx(train[LABEL].mean())
     assert (terms.selected == (terms.coefficient != 0)).all() and not terms.selected.all()
     assert np.abs(pull).max() < 0.002 * 1.001
-    np.testing.assert_allclose(pull[weights != 0], 0.002 * np.sign(weights[weights != 0]), rtol=1e-3)
+    chosen = weights != 0
+    np.testing.assert_allclose(pull[chosen], 0.002 * np.sign(weights[chosen]), rtol=1e-3)
 
 
 def test_cross_validation(spark, folder):
@@ -170,7 +172,8 @@ def test_backtest(spark, folder):
         past = rows[rows.year < year]
         if is_determined(past):
             misses, baseline = errors(fit(past), test), rmse(test[LABEL] - past[LABEL].mean())
-            expected.append((year, len(past), len(test), rmse(misses), abs(misses).mean(), baseline))
+            sizes = len(past), len(test)
+            expected.append((year, *sizes, rmse(misses), abs(misses).mean(), baseline))
     assert_rows(modelling.rolling_season_backtest(spark, folder), expected)
 
 
@@ -179,7 +182,9 @@ def test_league_models(spark, folder):
     expected = []
     for league in read_panel(folder).league_id.unique().tolist():
         seen, unseen = train[train.league_id == league], test[test.league_id == league]
-        own = (list(fit(seen)), rmse(errors(fit(seen), unseen))) if is_determined(seen) else (None, None)
+        own = None, None
+        if is_determined(seen):
+            own = list(fit(seen)), rmse(errors(fit(seen), unseen))
         expected.append((league, len(seen), len(unseen), *own, rmse(errors(fit(train), unseen))))
     assert_rows(modelling.league_salary_models(spark, folder), expected)
 
@@ -294,7 +299,8 @@ def test_stream_scoring(spark, folder):
     for (league, year), rows in read_panel(folder).groupby(["league_id", "year"]):
         misses = errors(coefficients, rows.dropna(subset=[*CORE, LABEL]))
         mae = np.abs(misses).mean() if len(misses) else None
-        expected.append((int(league), int(year), len(misses), len(rows) - len(misses), mae, rmse(misses)))
+        sizes = len(misses), len(rows) - len(misses)
+        expected.append((int(league), int(year), *sizes, mae, rmse(misses)))
     assert_rows(stream_salary_scoring(spark, folder), expected)
 
 

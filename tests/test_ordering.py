@@ -23,7 +23,8 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 def rows(spark):
     """Shuffled rows in which one group spans most partitions and another has a null key."""
     draw = random.Random(1)
-    records = [(draw.choice(["hot"] * 8 + ["a", "z", None]), i, draw.randint(0, 5)) for i in range(400)]
+    keys = draw.choices(["hot"] * 8 + ["a", "z", None], k=400)
+    records = [(key, i, draw.randint(0, 5)) for i, key in enumerate(keys)]
     draw.shuffle(records)
     return literal_table(spark, records, "key string, id long, weight long").repartition(5)
 
@@ -55,13 +56,15 @@ def test_mean_ranks(rows):
     frame = pd.DataFrame(keyed.collect(), columns=keyed.columns)
     ranks = frame.groupby("key")[["weight", "id"]].rank()
     ranked = with_mean_ranks(keyed, ["key"], ["weight", "id"])
-    assert_rows(ranked.select("id", "weight_rank", "id_rank"), zip(frame.id, ranks.weight, ranks.id))
+    expected = zip(frame.id, ranks.weight, ranks.id)
+    assert_rows(ranked.select("id", "weight_rank", "id_rank"), expected)
 
 
 def test_zip_pads_the_shorter_side(spark):
     left = literal_table(spark, [("b",), ("é",), ("B",)], "name string")
     right = literal_table(spark, [("x",)], "name string")
-    assert_rows(zip_rows(left, ["name"], right, ["name"]), [(0, "B", "x"), (1, "b", None), (2, "é", None)])
+    zipped = zip_rows(left, ["name"], right, ["name"])
+    assert_rows(zipped, [(0, "B", "x"), (1, "b", None), (2, "é", None)])
 
 
 def test_top_rows_are_cut_before_the_shuffle(rows):

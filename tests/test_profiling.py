@@ -101,7 +101,7 @@ def test_approximate_boxes(spark, folder):
 
 
 def test_the_scatter_sample_is_fair_and_repeatable(spark, tmp_path):
-    records = [{"row_id": i, "win_shares": float(i), "salary_prop": i % 9 / 10} for i in range(5000)]
+    records = [{"row_id": i, "win_shares": i, "salary_prop": i % 9 / 10} for i in range(5000)]
     records.append({"row_id": -1, "year": 2018, "win_shares": 1.0, "salary_prop": 0.5})
     sample = trends.scatter_sample(spark, write_table(tmp_path / "a", ARCHIVED_PANEL, records))
     again = trends.scatter_sample(spark, write_table(tmp_path / "b", ARCHIVED_PANEL, records[::-1]))
@@ -119,7 +119,8 @@ def test_distinct_players_are_estimated_at_every_level(spark, data_dir):
             FROM basic_stints WHERE name IS NOT NULL GROUP BY CUBE (league_id, year)""",
     )
     expected = {(row["league_id"], row["year"]): row for row in exact.to_pylist()}
-    for level, league, year, n_rows, n_players in feed_checks.approx_distinct_players(spark, data_dir).collect():
+    estimates = feed_checks.approx_distinct_players(spark, data_dir).collect()
+    for level, league, year, n_rows, n_players in estimates:
         truth = expected.pop((league, year))
         assert ("league" in level, "season" in level) == (league is not None, year is not None)
         assert n_rows == truth["n"]
@@ -135,4 +136,5 @@ def test_frequent_key_values(spark, data_dir):
         reported = {value: n for name, value, n in found if name == column}
         margin = 0.001 * counts.sum()
         assert set(counts.index[counts > 2 * margin]) <= set(reported)
-        assert all(abs(n - counts[value]) <= margin <= counts[value] for value, n in reported.items())
+        for value, n in reported.items():
+            assert abs(n - counts[value]) <= margin <= counts[value]

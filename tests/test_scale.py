@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from capshare.operators.collapse import share_of_group
-from capshare.operators.joins import join_skewed
+from capshare.operators.joins import hot_keys, join_skewed
 from capshare.plans import identity, listings, profiling, salaries, stints, updates
-from capshare.sources.tables import PANEL_SEASONS, STINT_UPDATES
-from tests.helpers import final_plan
+from capshare.sources.tables import BASIC_STINTS, PANEL_SEASONS, STINT_UPDATES, in_seasons
+from tests.helpers import assert_rows, final_plan
 
 
 @pytest.fixture
@@ -40,6 +40,30 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(lopsided):
         assert largest_task_share(join_skewed(lopsided, totals, ["key"], how)) < 0.1
 
 
+def test_salting_spreads_identical_copies_without_adaptive_execution(lopsided, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    assert len(hot_keys(lopsided, ["key"])) == 1
+    assert largest_task_share(share_of_group(lopsided, ["key"], "x", "total", "share")) < 0.15
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN -2 WHEN 2 THEN id END AS key"
+    left = spark.range(20_000).selectExpr(key, "id")
+    right = spark.range(-2, 2000).selectExpr("int(floor(id / 2)) AS key", "id AS other")
+    hot = hot_keys(left, ["key"])
+    assert len(hot) == 3
+    assert_rows(join_skewed(left, right, ["key"], how, hot), left.join(right, "key", how).collect())
+
+
+def test_an_input_divided_by_season_is_read_only_for_the_chosen_ones(spark, data_dir, tmp_path):
+    feed = BASIC_STINTS.load(spark, data_dir)
+    feed.write.parquet(BASIC_STINTS.location(tmp_path), partitionBy="year")
+    chosen = in_seasons(BASIC_STINTS.load(spark, tmp_path), [2015])
+    assert "PartitionFilters: [isnotnull(year" in final_plan(chosen)
+    assert_rows(chosen, feed.where("year = 2015").collect())
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_combining_the_feeds_shuffles_each_once_and_reads_only_what_it_needs(spark, data_dir):
     plan = final_plan(stints.combine_feeds(*stints.load_feeds(spark, data_dir), PANEL_SEASONS))
@@ -68,7 +92,8 @@ def test_row_by_row_jobs_do_not_shuffle(spark, data_dir, job):
 )
 def test_jobs_need_neither_python_nor_windows(spark, data_dir, job):
     plan = final_plan(job(spark, data_dir))
-    assert not any(node in plan for node in ("Python", "Arrow", "Window", "NestedLoop", "Cartesian"))
+    for node in ("Python", "Arrow", "Window", "NestedLoop", "Cartesian"):
+        assert node not in plan
 
 
 def test_a_filter_on_the_status_repeats_no_parsing(spark, data_dir):

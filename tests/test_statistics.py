@@ -48,7 +48,7 @@ def test_quantile_bins_keep_ties_together_and_refuse_repeated_edges(spark, caplo
     bins, edges = pd.qcut(samples["ties"], 4, labels=False, retbins=True)
     assert_rows(
         with_quantile_bins(samples_table(spark, samples), ["name"], "x"),
-        [("ties", x, at, edges[at], edges[at + 1]) for x, at in zip(samples["ties"], bins.tolist())],
+        [("ties", x, at, *edges[at : at + 2]) for x, at in zip(samples["ties"], bins.tolist())],
     )
     assert "no quantile bins for ['flat']" in caplog.text
 
@@ -85,16 +85,20 @@ def test_pairwise_correlations_with_gaps_constants_and_offsets(spark):
 
     present = frame.notna().astype(int)
     np.testing.assert_array_equal(counts, present.T @ present)
-    np.testing.assert_allclose(correlations, frame.assign(offset=frame.offset - 1e8).corr(), atol=1e-8)
+    without_offset = frame.assign(offset=frame.offset - 1e8)
+    np.testing.assert_allclose(correlations, without_offset.corr(), atol=1e-8)
     np.testing.assert_array_equal(correlations, correlations.T)
 
 
 def moments_from_product_sums(table, columns, by):
     origin = np.array([0.3] + [1e6 + 2] * (len(columns) - 1))
-    return {key: Moments.from_sums(sums, origin) for key, sums in product_sums(table, columns, origin, [by]).collect()}
+    groups = product_sums(table, columns, origin, [by]).collect()
+    return {key: Moments.from_sums(sums, origin) for key, sums in groups}
 
 
-@pytest.mark.parametrize(("summarize", "width"), [(moments_from_product_sums, 3), (collect_moments, 12)])
+@pytest.mark.parametrize(
+    ("summarize", "width"), [(moments_from_product_sums, 3), (collect_moments, 12)]
+)
 def test_moments_of_complete_rows(spark, summarize, width):
     frame = pd.DataFrame(RANDOM.normal(1e6, 1, (200, width))).add_prefix("c").assign(c0=0.1)
     frame.loc[::7, "c1"] = NAN
@@ -118,7 +122,8 @@ def test_quantile_sketch_keeps_its_rank_error_once_it_compacts(spark):
     n, fractions = 3_000_000, [0.01, 0.5, 0.99]
     numbers = spark.range(0, n, 1, 12).selectExpr(f"id * 7919 % {n} AS x", "double('nan') AS void")
     sketches = quantile_sketches(numbers, [], ["x", "void"])
-    ((name, count, estimates),) = sketches.select("column_name", "n", sketch_quantiles(fractions)).collect()
+    summaries = sketches.select("column_name", "n", sketch_quantiles(fractions))
+    ((name, count, estimates),) = summaries.collect()
     assert (name, count) == ("x", n)
     np.testing.assert_allclose(np.array(estimates) / n, fractions, atol=0.001)
 
@@ -133,5 +138,5 @@ def test_distinct_count_cube(spark):
 def test_frequent_values_among_many_rare_ones(spark):
     value = "CASE WHEN id % 3 = 0 THEN -1 WHEN id < 3100 THEN -2 WHEN id < 4500 THEN -3 ELSE id END"
     rows = spark.range(0, 1_000_000, 1, 9).selectExpr(f"{value} AS key", "string(null) AS void")
-    found = {row.value: row.n_estimate for row in frequent_values(rows, ["key", "void"], 0.002).collect()}
+    found = {value: n for _, value, n in frequent_values(rows, ["key", "void"], 0.002).collect()}
     assert found == pytest.approx({"-1": 333_334, "-2": 2066}, abs=1000)

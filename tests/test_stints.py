@@ -44,7 +44,8 @@ def test_counts_become_rates_beside_means_or_totals(spark, folder):
 
     assert_rows(shown(stints.rate_collapse), [(21, 0, 400, 25), (None, None, 0, 25), (None,) * 4])
     assert_rows(
-        shown(stints.rate_collapse_totals), [(21, 0, 800, 50), (None, None, 0, 25), (None, None, 0, 0)]
+        shown(stints.rate_collapse_totals),
+        [(21, 0, 800, 50), (None, None, 0, 25), (None, None, 0, 0)],
     )
 
 

@@ -34,7 +34,8 @@ def run(spark, tmp_path, monkeypatch):
     """Land each delivery in turn. Its batch is written, crashes uncommitted, and runs again."""
 
     def run_stream(kind, deliveries, statement, **settings):
-        job, write = kind(spark, f"{tmp_path}/landing", f"{tmp_path}/output", **settings), kind.write
+        job = kind(spark, f"{tmp_path}/landing", f"{tmp_path}/output", **settings)
+        write = kind.write
 
         def write_and_crash(self, changes, batch_id):
             write(self, changes, batch_id)
@@ -42,7 +43,7 @@ def run(spark, tmp_path, monkeypatch):
 
         for number, delivery in enumerate(deliveries):
             for table, records in delivery.items():
-                write_table(f"{job.landing_dir}/{table.name}", table, records, name=f"part-{number}")
+                write_table(f"{job.landing_dir}/{table.name}", table, records, f"part-{number}")
             with monkeypatch.context() as patch:
                 patch.setattr(kind, "write", write_and_crash)
                 with pytest.raises(StreamingQueryException, match="InterruptedError"):
@@ -50,7 +51,8 @@ def run(spark, tmp_path, monkeypatch):
             job.catch_up()
 
         for table in kind.sources:
-            write_table(tmp_path, table, [row for part in deliveries for row in part.get(table, [])])
+            delivered = [row for delivery in deliveries for row in delivery.get(table, [])]
+            write_table(tmp_path, table, delivered)
         assert_matches_sql(job.result(), tmp_path, statement)
         return job
 
@@ -69,7 +71,7 @@ def test_season_stats(run):
 def test_distinct_stints(run):
     years_late = [{**stint, "landed_at": NOON - 200 * WEEK} for stint in STINTS]
     reordered = [{"positions": order} for order in (["C", "G"], ["G", "C"], [], [None], None)]
-    deliveries = [{BASIC_STINTS: STINTS[3:] * 2 + reordered}, {BASIC_STINTS: years_late + reordered}]
+    deliveries = [{BASIC_STINTS: stints + reordered} for stints in (STINTS[3:] * 2, years_late)]
     run(feeds.DistinctStintsStream, deliveries, feeds_sql.DISTINCT_STINTS)
 
 

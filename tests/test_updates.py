@@ -27,7 +27,7 @@ STATUSES = {
 
 
 def test_each_message_is_judged_and_stored_once(spark, tmp_path):
-    messages = [{"update_id": i, "player_id": 1, "payload": text} for i, text in enumerate(STATUSES)]
+    messages = [dict(update_id=i, player_id=1, payload=text) for i, text in enumerate(STATUSES)]
     output = str(tmp_path / "output")
     for delivered in (messages[:5] * 2, messages, messages):
         data = write_table(tmp_path / "data", STINT_UPDATES, delivered)
