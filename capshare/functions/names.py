@@ -21,6 +21,8 @@ PLAIN_SPELLINGS = {
 
 KEY_PUNCTUATION = {" ": "_", "*": "", ".": "", "'": ""}
 
+SUFFIXES = ("jr", "sr", "ii", "iii", "iv")
+
 
 @cache
 def base_letters(*scripts: str) -> dict[str, str]:
@@ -61,6 +63,12 @@ def name_key(name: Column | str) -> Column:
     return key
 
 
+def loose_key(key: Column | str) -> Column:
+    """A key without stray spaces, hyphens or a suffix: "_ann__lee-fox_jr" gives "ann_lee_fox"."""
+    words = F.regexp_replace(key, "[-_]+", "_")
+    return F.regexp_replace(words, rf"\A_|(_({'|'.join(SUFFIXES)}))?_?\z", "")
+
+
 def with_name_key(df: DataFrame, column: str = "name", key: str = "name_key") -> DataFrame:
     """The rows that have a name in `column`, with its key as the column `key`."""
     # A key that might be null would be computed twice, since Spark filters nulls before a join.

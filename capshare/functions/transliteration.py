@@ -1,15 +1,17 @@
-"""Name keys that spell other alphabets in ASCII, so that such names meet their Latin listings.
+"""Name keys that spell other scripts in ASCII, so that such names meet their Latin listings.
 
-Cyrillic, Greek, Armenian and Georgian are romanised letter by letter, in the plain forms usual on
-rosters. Scripts that cannot be read off letter by letter, such as Chinese, stay as they are.
+Cyrillic, Greek, Armenian, Georgian, Japanese kana and Korean are romanised sign by sign, in the
+plain forms usual on rosters. Scripts that cannot be read off that way, such as Chinese or the
+vowelless Arabic and Hebrew, stay as they are.
 """
 
+import unicodedata
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from capshare.functions.names import base_letters, name_key, respell
+from capshare.functions.names import base_letters, respell
 
 # Romanisations of lower-case letters in alphabetical order, each written as letter=spelling.
 CYRILLIC = """
@@ -30,19 +32,53 @@ GEORGIAN = """
     ღ=gh ყ=q შ=sh ჩ=ch ც=ts ძ=dz წ=ts ჭ=ch ხ=kh ჯ=j ჰ=h
 """
 
-ROMANISATIONS = dict(pair.split("=") for pair in (CYRILLIC + GREEK + ARMENIAN + GEORGIAN).split())
+# Kana are spelled as in their Unicode names, except for these.
+KANA_EXCEPTIONS = {"si": "shi", "zi": "ji", "ti": "chi", "tu": "tsu", "hu": "fu"}
+KANA_PUNCTUATION = {"・": "_", "ー": ""}
+
+# The three parts of a Korean syllable in the Revised Romanization, in Unicode order.
+HANGUL_INITIALS = "g,kk,n,d,tt,r,m,b,pp,s,ss,,j,jj,ch,k,t,p,h"
+HANGUL_VOWELS = "a,ae,ya,yae,eo,e,yeo,ye,o,wa,wae,oe,yo,u,wo,we,wi,yu,eu,ui,i"
+HANGUL_FINALS = ",k,k,k,n,n,n,t,l,k,m,l,l,l,p,l,m,p,p,t,t,ng,t,t,k,t,p,t"
+
+
+def _kana() -> dict[str, str]:
+    names = {chr(code): unicodedata.name(chr(code), "") for code in range(ord("ぁ"), ord("ヺ") + 1)}
+    sounds = {sign: name.split()[-1].lower() for sign, name in names.items() if "LETTER" in name}
+    return {sign: KANA_EXCEPTIONS.get(sound, sound) for sign, sound in sounds.items()}
+
+
+ROMANISATIONS = {
+    **dict(pair.split("=") for pair in (CYRILLIC + GREEK + ARMENIAN + GEORGIAN).split()),
+    **_kana(),
+    **KANA_PUNCTUATION,
+}
 
 # For sources that spell Cyrillic names as English-language passports do.
 PASSPORT_ROMANISATIONS = ROMANISATIONS | {"ж": "zh", "х": "kh", "ц": "ts"}
 
 
-def ascii_name_key(name: Column | str, spellings: Mapping[str, str] = ROMANISATIONS) -> Column:
-    """`name_key`, with the letters of the alphabets above romanised. Latin keys are unchanged."""
-    unlisted_accents = {
-        letter: base
-        for letter, base in base_letters("GREEK", "CYRILLIC").items()
-        if letter not in spellings
-    }
-    key = name_key(name)
-    is_ascii = F.octet_length(name) == F.length(name)
-    return F.when(is_ascii, key).otherwise(respell(respell(key, unlisted_accents), spellings))
+def _hangul(sign: Column) -> Column:
+    """The spelling of a Korean syllable, whose code point encodes its parts; null for others."""
+    code = F.ascii(sign) - ord("가")
+    parts = {HANGUL_INITIALS: code / 588, HANGUL_VOWELS: code % 588 / 28, HANGUL_FINALS: code % 28}
+    spelled = [F.get(F.split(F.lit(table), ","), at.cast("int")) for table, at in parts.items()]
+    return F.when(sign.between("가", "힣"), F.concat(*spelled))
+
+
+def romanise(key: Column | str, spellings: Mapping[str, str] = ROMANISATIONS) -> Column:
+    """A `name_key` with the signs of the scripts above in ASCII. Latin keys are unchanged."""
+    key = F.col(key) if isinstance(key, str) else key
+    accented = base_letters("GREEK", "CYRILLIC").items()
+    plain = respell(key, {sign: base for sign, base in accented if sign not in spellings})
+
+    # Most signs are replaced in one pass; only those that become several letters are looked up.
+    longer = {old: new for old, new in spellings.items() if len(old) == 1 and len(new) > 1}
+    table = F.str_to_map(F.lit(",".join(f"{old}:{new}" for old, new in longer.items())))
+    partly = respell(plain, {old: new for old, new in spellings.items() if old not in longer})
+
+    runs = F.regexp_extract_all(partly, F.lit(r"\p{ASCII}+|\P{ASCII}"), 0)
+    spelled = F.transform(
+        runs, lambda run: F.coalesce(F.try_element_at(table, run), _hangul(run), run)
+    )
+    return F.when(F.octet_length(key) == F.length(key), key).otherwise(F.array_join(spelled, ""))

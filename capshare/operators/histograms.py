@@ -1,10 +1,11 @@
-"""Equal-width histograms of a few groups, in one pass for the ranges and one for the counts."""
+"""Equal-width histograms per group, in one pass for the ranges and one for the counts."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capshare.operators.columns import all_finite
 from capshare.runtime import broadcast_if_small
 
 
@@ -20,7 +21,7 @@ def equal_width_histogram(df: DataFrame, by: Sequence[str], column: str, bins: i
     """
     value = F.col("_value")
     values = df.select(*by, F.col(column).cast("double").alias("_value")).dropna(subset=list(by))
-    values = values.where(F.abs(value) < float("inf"))
+    values = values.where(all_finite(["_value"]))
 
     margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
     start, end = F.min(value) - margin, F.max(value) + margin
@@ -36,19 +37,22 @@ def equal_width_histogram(df: DataFrame, by: Sequence[str], column: str, bins: i
         higher = F.col("bin") + 2**power
         reached = (higher < bins) & (value >= _edge(higher))
         binned = binned.withColumn("bin", F.when(reached, higher).otherwise(F.col("bin")))
-    counts = binned.groupBy(*by, "bin").agg(F.count("*").alias("n"))
+    counts = (
+        binned.groupBy(*by, "bin")
+        .agg(F.count("*").alias("n"))
+        .groupBy(*by)
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("_count_by_bin"))
+    )
 
     index = F.col("bin")
-    every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    every_bin = every_bin.select(
-        *by,
-        index,
-        _edge(index).alias("lo"),
-        F.when(index == bins - 1, F.col("_end")).otherwise(_edge(index + 1)).alias("hi"),
-        F.lit(0).alias("n"),
-    )
     return (
-        every_bin.unionByName(counts, allowMissingColumns=True)
-        .groupBy(*by, "bin")
-        .agg(F.max("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"))
+        counts.join(ranges, list(by))
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .select(
+            *by,
+            index,
+            _edge(index).alias("lo"),
+            F.when(index == bins - 1, F.col("_end")).otherwise(_edge(index + 1)).alias("hi"),
+            F.coalesce(F.try_element_at("_count_by_bin", index), F.lit(0)).alias("n"),
+        )
     )

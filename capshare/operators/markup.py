@@ -52,17 +52,16 @@ _ENDED_BY = {
 
 
 class Markup(NamedTuple):
-    """The tags of a batch in document order. Every page begins with an added empty tag."""
+    """The tags of a batch in document order. Every page begins with an added empty tag.
+
+    `names` has an entry per distinct tag, like 'td' or '/td'; it is empty for all but whole tags.
+    """
 
     page_starts: np.ndarray
     tags: pa.DictionaryArray
+    names: list[str]
     texts_after: pa.Array
 
-    def names(self) -> list[str]:
-        """Each distinct tag's name, like 'td' or '/td'; empty unless it is one whole tag."""
-        matches = map(_TAG.fullmatch, self.tags.dictionary.to_pylist())
-        return [match[1].lower() if match else "" for match in matches]
-
 
 def _pieces(content: pa.Buffer, cuts: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
@@ -108,9 +107,12 @@ def split_pages(html: pa.Array) -> Markup:
     tags, texts = (pieces.take(np.arange(parity, len(pieces), 2)) for parity in (0, 1))
     escaped = pc.match_substring(texts, "&")
     decoded = pa.array(map(unescape, texts.filter(escaped).to_pylist()), texts.type)
+    tags = tags.dictionary_encode()
+    matches = map(_TAG.fullmatch, tags.dictionary.to_pylist())
     return Markup(
         np.append(np.flatnonzero(spans[:, 0] == spans[:, 1]), len(spans)),
-        tags.dictionary_encode(),
+        tags,
+        [match[1].lower() if match else "" for match in matches],
         pc.replace_with_mask(texts, escaped, decoded),
     )
 
@@ -125,7 +127,7 @@ def _texts_between(markup: Markup, starts: np.ndarray, ends: np.ndarray) -> pa.A
 
 def table_rows(markup: Markup) -> pa.ListArray:
     """For each page, the text of the cells of every row, in document order."""
-    roles = np.array([_ROLES.get(name, 0) for name in markup.names()], np.int8)
+    roles = np.array([_ROLES.get(name, 0) for name in markup.names], np.int8)
     roles = roles[markup.tags.indices.to_numpy()]
     at = np.flatnonzero(roles)
     role, page = roles[at], np.searchsorted(markup.page_starts, at, "right") - 1
@@ -192,7 +194,7 @@ def class_text(markup: Markup, wanted: str) -> pa.Array:
     has_class = [_has_class(tag, wanted) for tag in markup.tags.dictionary.to_pylist()]
     matches = np.append(np.flatnonzero(np.array(has_class, bool)[codes]), len(codes))
     starts = matches[np.searchsorted(matches, bounds[:-1])]
-    found, ends, names = starts < bounds[1:], starts.copy(), np.array(markup.names(), object)[codes]
+    found, ends, names = starts < bounds[1:], starts.copy(), np.array(markup.names, object)[codes]
     for page in np.flatnonzero(found):
         first, last = bounds[page : page + 2]
         ends[page] = first + _element_end(names[first:last], starts[page] - first)

@@ -52,6 +52,12 @@ def number_rows(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) ->
     return shifted.select(*df.columns, pos.alias("pos"), *group_pos)
 
 
+def numbered_head(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first `k` rows in `order`, numbered from 0 as `pos`. No task sends more than `k`."""
+    rows = [(pos, *row) for pos, row in enumerate(df.orderBy(*order).take(k))]
+    return literal_table(df.sparkSession, rows, f"pos int, {df.schema.toDDL()}")
+
+
 def zip_rows(
     left: DataFrame, left_order: Sequence[str], right: DataFrame, right_order: Sequence[str]
 ) -> DataFrame:
@@ -143,9 +149,7 @@ def with_mean_ranks(df: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
     return ranked
 
 
-def top_rows(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int
-) -> DataFrame:
+def top_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """Each group's first `k` rows in `order`, numbered from 1 as `place`.
 
     For `k` below 1,000 Spark applies the limit in every map task before the shuffle, so a hot

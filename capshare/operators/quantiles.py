@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from capshare.operators.columns import all_finite
 from capshare.runtime import collect_small, literal_table
 
 log = logging.getLogger("capshare")
@@ -97,11 +98,11 @@ def exact_quantiles(
     """One row per group with finite values: `by`, their number `n`, and the list `quantiles`.
 
     Quantile p lies at position p(n - 1) of the sorted values, linearly interpolated. Rows with a
-    null in `by` belong to no group. The result is small and marked for broadcast.
+    null in `by` belong to no group. The result's size is checked, so it may be broadcast.
     """
     keys = [f"_key{i}" for i in range(len(by))]
     values = df.select(*by, F.col(column).cast("double")).toDF(*keys, "_value")
-    values = values.dropna(subset=keys).where("abs(_value) < double('inf')")
+    values = values.dropna(subset=keys).where(all_finite(["_value"]))
 
     rows = []
     for (*group, n), at_rank in _order_statistics(values, keys, fractions).items():
@@ -112,7 +113,7 @@ def exact_quantiles(
         rows.append((*group, n, quantiles))
     schema = StructType([df.schema[name] for name in by])
     schema.add("n", "long").add("quantiles", ArrayType(DoubleType()))
-    return F.broadcast(literal_table(df.sparkSession, rows, schema))
+    return literal_table(df.sparkSession, rows, schema)
 
 
 def edges_below(value: str, edges: Sequence[Column]) -> Column:
@@ -132,7 +133,7 @@ def with_quantile_bins(df: DataFrame, by: Sequence[str], column: str, bins: int
     for *group, repeated in collect_small(edges.where(~distinct)):
         log.warning("no quantile bins for %s: the edges %s repeat", group, repeated)
 
-    rows = df.where(F.abs(column) < float("inf")).join(edges.where(distinct), list(by))
+    rows = df.where(all_finite([column])).join(F.broadcast(edges.where(distinct)), list(by))
     rows = rows.withColumn("bin", edges_below(column, [F.get("_edges", i) for i in range(1, bins)]))
     limits = {"lo": F.get("_edges", F.col("bin")), "hi": F.get("_edges", F.col("bin") + 1)}
     return rows.withColumns(limits).drop("_edges")
@@ -149,7 +150,7 @@ def with_fences(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
         (q1 - WHISKER_REACH * (q3 - q1)).alias("fence_lo"),
         (q3 + WHISKER_REACH * (q3 - q1)).alias("fence_hi"),
     )
-    return df.where(F.abs(column) < float("inf")).join(boxes, list(by))
+    return df.where(all_finite([column])).join(F.broadcast(boxes), list(by))
 
 
 def box_summary(

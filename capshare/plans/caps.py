@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from capshare.functions.parsing import parse_money, season_end_year
 from capshare.operators.collapse import newest
-from capshare.runtime import broadcast_if_small, literal_table, scratch_folder
+from capshare.runtime import broadcast_if_small, collect_small, literal_table, scratch_folder
 from capshare.sources.csv_files import read_csv
 from capshare.sources.outputs import store_checked
 from capshare.sources.schemas import CAP_FILE
@@ -43,7 +43,9 @@ def season_caps(checked_lines: DataFrame, recent: Mapping[int, int] = RECENT_CAP
     )
     appended = [(year, cap, True, 0) for year, cap in recent.items()]
     entries = lines.unionByName(literal_table(lines.sparkSession, appended, lines.schema))
-    return newest(entries, ["year"], ["appended", "line_no"]).select("year", "cap")
+    caps = newest(entries, ["year"], ["appended", "line_no"]).select("year", "cap")
+    # Years have four digits, so this stays small and is worked out once for all its uses.
+    return literal_table(caps.sparkSession, collect_small(caps), caps.schema)
 
 
 def read_caps(spark: SparkSession, path: str) -> DataFrame:
@@ -70,7 +72,15 @@ def with_cap_share(df: DataFrame, caps: DataFrame) -> DataFrame:
     return with_cap(df, caps).withColumn("salary_prop", F.try_divide("salary", "cap"))
 
 
-def cap_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One cap per season. Lines with an unreadable season or amount are quarantined."""
-    output_dir = output_dir or scratch_folder(spark, "cap-table")
-    return write_cap_lines(CAP_HISTORY.load(spark, data_dir), output_dir)
+def cap_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    history_path: str | None = None,
+) -> DataFrame:
+    """One cap per season. Lines with an unreadable season or amount are quarantined.
+
+    `history_path` names a history to use instead of the data folder's, such as a `.csv` file.
+    """
+    history = read_cap_history(spark, history_path or CAP_HISTORY.location(data_dir))
+    return write_cap_lines(history, output_dir or scratch_folder(spark, "cap-table"))

@@ -19,6 +19,19 @@ from capshare.plans.stints import (
 )
 from capshare.sources.tables import ADVANCED_STINTS, BASIC_STINTS, PANEL_SEASONS, in_seasons
 
+# What must hold within one basic stint. A rule is not checked where one of its values is null.
+BOX_SCORE_RULES = {
+    "field_goals_within_attempts": "made_field_goals <= attempted_field_goals",
+    "threes_within_attempts": "made_three_point_field_goals <= attempted_three_point_field_goals",
+    "threes_within_field_goals": "made_three_point_field_goals <= made_field_goals",
+    "free_throws_within_attempts": "made_free_throws <= attempted_free_throws",
+    "points_add_up": (
+        "points = 2d * made_field_goals + made_three_point_field_goals + made_free_throws"
+    ),
+    "starts_within_games": "games_started <= games_played",
+    "no_points_without_minutes": "sign(points) <= sign(minutes_played)",
+}
+
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column, in both raw feeds and in the combined statistics."""
@@ -34,6 +47,16 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def box_score_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league, season and rule, how many basic stints contradict their own numbers."""
+    tallies = ", ".join(
+        f"struct('{rule}' AS rule, count({test}) AS n_checked, count_if(NOT {test}) AS n_broken)"
+        for rule, test in BOX_SCORE_RULES.items()
+    )
+    seasons = BASIC_STINTS.load(spark, data_dir).groupBy("league_id", "year")
+    return seasons.agg(F.expr(f"inline(array({tallies}))"))
+
+
 def traded_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names with several stints in a season. Teams point to trades, and ids to namesakes."""
     counts = [

@@ -59,3 +59,20 @@ SELECT pos, advanced.name AS advanced_name, advanced.year AS advanced_year, win_
        coalesce(advanced.name = basic.name AND advanced.year = basic.year, false) AS aligned
 FROM advanced FULL JOIN basic USING (pos)
 """
+
+BOX_SCORE_VIOLATIONS = """
+SELECT league_id, year, rule, count(broken) AS n_checked, count(*) FILTER (broken) AS n_broken
+FROM (
+    SELECT league_id, year,
+           field_goals_within_attempts: made_field_goals > attempted_field_goals,
+           threes_within_attempts: made_three_point_field_goals > attempted_three_point_field_goals,
+           threes_within_field_goals: made_three_point_field_goals > made_field_goals,
+           free_throws_within_attempts: made_free_throws > attempted_free_throws,
+           points_add_up:
+               points - made_free_throws <> 2 * made_field_goals + made_three_point_field_goals,
+           starts_within_games: games_started > games_played,
+           no_points_without_minutes: sign(points) > sign(minutes_played)
+    FROM basic_stints
+) UNPIVOT INCLUDE NULLS (broken FOR rule IN (COLUMNS(* EXCLUDE (league_id, year))))
+GROUP BY league_id, year, rule
+"""

@@ -1,11 +1,11 @@
 """Who is who: how names are keyed, and what joining on those keys loses, merges or multiplies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.functions.names import name_key, with_name_key
+from capshare.functions.names import loose_key, name_key, with_name_key
 from capshare.functions.parsing import before_comma
-from capshare.functions.transliteration import ascii_name_key
+from capshare.functions.transliteration import romanise
 from capshare.operators.components import connected_components
 from capshare.operators.edit_distance import near_matches
 from capshare.operators.joins import hot_keys, join_skewed
@@ -33,7 +33,7 @@ def transliterated_name_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `is_ascii` is false for the names whose script has no romanisation here.
     """
-    keyed = name_dictionary(spark, data_dir).withColumn("ascii_key", ascii_name_key("name"))
+    keyed = name_dictionary(spark, data_dir).withColumn("ascii_key", romanise("name_key"))
     return keyed.withColumn("is_ascii", F.octet_length("ascii_key") == F.length("ascii_key"))
 
 
@@ -90,6 +90,25 @@ def fuzzy_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def name_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of unmatched keys that differ only in script, spacing or a suffix such as Jr.
+
+    A pair is given only if neither key has another such partner in the season. So, unlike a fuzzy
+    match, it can be applied without a second look. Blank names are never paired.
+    """
+
+    def only_key(side: str) -> Column:
+        key = F.when(F.col("side") == side, F.col("name_key"))
+        return F.when(F.count(key) == 1, F.min(key)).alias(f"{side}_key")
+
+    return (
+        unmatched_names(spark, data_dir)
+        .groupBy("year", loose_key(romanise("name_key")).alias("shared_form"))
+        .agg(only_key("salary"), only_key("stats"))
+        .where("salary_key RLIKE '[^-_]' AND stats_key IS NOT NULL")
+    )
+
+
 def with_player_ids(salaries: DataFrame, stints: DataFrame) -> DataFrame:
     """Add the `player_id` whose stints match each salary, its `basis`, and `n_candidates`.
 

@@ -133,7 +133,7 @@ def salary_prediction_intervals(
     low, high = (share + F.get("quantiles", i) for i in range(2))
     return (
         holdout_rows(scored)
-        .join(margins, "above_mean", "left")
+        .join(F.broadcast(margins), "above_mean", "left")
         .select("row_id", TARGET, share, low.alias("low_prop"), high.alias("high_prop"))
         .withColumn("covered", F.col(TARGET).between(F.col("low_prop"), F.col("high_prop")))
     )
@@ -289,3 +289,10 @@ def season_pay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the cap share moves by season for the same players, whatever the mix of players."""
     paid = load_training(spark, data_dir).where(all_finite([TARGET]))
     return period_effects(paid, "name", "year", TARGET).withColumnRenamed("base", "base_year")
+
+
+def age_pay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a player's cap share moves with age, free of the bias that only good players last."""
+    aged = load_training(spark, data_dir).withColumn("age", F.col("age").try_cast("int"))
+    paid = aged.where(all_finite(["age", TARGET]))
+    return period_effects(paid, "name", "age", TARGET).withColumnRenamed("base", "base_age")

@@ -3,13 +3,14 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.functions.names import with_name_key
 from capshare.operators.collapse import sums
 from capshare.operators.columns import stack_by_name
 from capshare.operators.joins import hot_keys, join_skewed
+from capshare.operators.ordering import numbered_head
 from capshare.plans.caps import (
     load_caps,
     read_cap_history,
@@ -90,14 +91,15 @@ def count_build_steps(
         F.expr("sum(n_stats * n_salaries) AS n_joined"),
         F.expr("sum(n_regulars * n_salaries) AS n_panel"),
     )
-    return with_cap(per_season, caps).select(
+    ranked = numbered_head(with_cap(per_season, caps), [F.desc("n_joined"), "year"], len(seasons))
+    return ranked.selectExpr(
         "year",
         "n_stats",
         "n_salaries",
         "n_joined",
-        F.expr("if(cap IS NULL, n_joined, 0) AS n_without_cap"),
+        "if(cap IS NULL, n_joined, 0) AS n_without_cap",
         "n_panel",
-        F.row_number().over(Window.orderBy(F.desc("n_joined"), "year")).alias("frequency_rank"),
+        "pos + 1 AS frequency_rank",
     )
 
 
@@ -122,14 +124,17 @@ def build_panel(
         ),
         lambda: write_cap_lines(read_cap_history(spark, inputs.cap_history), output_dir),
     )
-    panel = assemble_panel(stats, salaries, caps)
-    _, steps = run_together(
-        spark,
-        lambda: write_csv(panel, f"{output_dir}/panel"),
-        lambda: collect_small(count_build_steps(stats, salaries, caps, seasons)),
-    )
-    report(spark, output_dir, "panel", {"seasons": [row.asDict() for row in sorted(steps)]})
-    return panel
+
+    def write_panel() -> DataFrame:
+        panel = assemble_panel(stats, salaries, caps)
+        write_csv(panel, f"{output_dir}/panel")
+        return panel
+
+    def write_report() -> None:
+        steps = sorted(collect_small(count_build_steps(stats, salaries, caps, seasons)))
+        report(spark, output_dir, "panel", {"seasons": [step.asDict() for step in steps]})
+
+    return run_together(spark, write_panel, write_report)[0]
 
 
 def salary_panel(

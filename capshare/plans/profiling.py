@@ -85,7 +85,7 @@ def season_medians(train: DataFrame) -> DataFrame:
     return (
         train.select("year")
         .distinct()
-        .join(medians, "year", "left")
+        .join(F.broadcast(medians), "year", "left")
         .selectExpr("year", "coalesce(n, 0) AS n", "quantiles[0] AS median_share")
     )
 

@@ -29,6 +29,7 @@ from capshare.operators.columns import (
     stack_by_name,
 )
 from capshare.operators.joins import join_with_suffixes
+from capshare.operators.ordering import numbered_head
 from capshare.runtime import run_together, scratch_folder
 from capshare.sources.outputs import report, store_observing
 from capshare.sources.schemas import PLAYING_TIME
@@ -132,9 +133,8 @@ def ordered_head(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame
     """A preview of the combined statistics by season and raw name, with each name's join key."""
     shown = ("year", "minutes_played_total", "player_efficiency_rating", "points")
     stats = combine_feeds(*load_feeds(spark, data_dir), PANEL_SEASONS).select("name", *shown)
-    head = stats.orderBy("year", "name").limit(rows)
-    pos = F.row_number().over(Window.orderBy("year", "name")) - 1
-    return head.select(pos.alias("pos"), "name", name_key("name").alias("name_key"), *shown)
+    head = numbered_head(stats, ["year", "name"], rows)
+    return head.select("pos", "name", name_key("name").alias("name_key"), *shown)
 
 
 def season_scan(

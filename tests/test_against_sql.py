@@ -36,6 +36,7 @@ from tests.helpers import assert_matches_sql
 
 CASES = [
     (caps.cap_table, caps_sql.CAP_TABLE),
+    (feed_checks.box_score_violations, feed_checks_sql.BOX_SCORE_VIOLATIONS),
     (feed_checks.feed_reconciliation, feed_checks_sql.FEED_RECONCILIATION),
     (feed_checks.minutes_floor_losses, feed_checks_sql.MINUTES_FLOOR_LOSSES),
     (feed_checks.null_counts, feed_checks_sql.NULL_COUNTS),

@@ -17,7 +17,7 @@ from capshare.functions.parsing import (
     season_end_year,
     unreadable_money,
 )
-from capshare.functions.transliteration import PASSPORT_ROMANISATIONS, ascii_name_key
+from capshare.functions.transliteration import PASSPORT_ROMANISATIONS, romanise
 from capshare.runtime import literal_table
 
 
@@ -116,10 +116,10 @@ def test_name_key_is_stable_and_blind_to_unicode_form(spark, names):
     check(spark, name_key, keys | decomposed | {key: key for key in keys.values()})
 
 
-def test_ascii_name_key_romanises_alphabets_and_keeps_latin_keys(spark):
+def test_other_scripts_are_romanised_and_latin_keys_kept(spark):
     check(
         spark,
-        ascii_name_key,
+        lambda name: romanise(name_key(name)),
         {
             "Халзак Цервубинг": "halzak_cervubing",
             "Љубо Брунић": "ljubo_brunic",
@@ -127,11 +127,13 @@ def test_ascii_name_key_romanises_alphabets_and_keeps_latin_keys(spark):
             "Արմեն Տունյան": "armen_tunyan",
             "გიო ბრუნაძე": "gio_brunadze",
             "D'Ávo O'Brel*": "davo_obrel",
+            "ケルド・ふじしま": "kerudo_fujishima",
+            "한 민정": "han_minjeong",
             "林 大": "林_大",
             None: None,
         },
     )
-    check(spark, lambda name: ascii_name_key(name, PASSPORT_ROMANISATIONS), {"Жох": "zhokh"})
+    check(spark, lambda name: romanise(name, PASSPORT_ROMANISATIONS), {"жох": "zhokh"})
 
 
 def test_json_object_accepts_exactly_one_standard_object(spark):

@@ -185,3 +185,17 @@ def test_romanised_names_meet_their_latin_listings(spark, data_dir):
     assert all(row.ascii_key == row.name_key for row in names if row.name_key in latin)
     assert all(row.is_ascii and row.ascii_key.isascii() for row in names)
     assert any(row.ascii_key in latin for row in names if row.name_key not in latin)
+
+
+def test_aliases_pair_only_names_without_a_rival(spark, tmp_path):
+    played = ["Ann Lee-Fox", "Халзак Рескуки", "Bo Twin Jr.", "Bo Twin Sr.", "Cy Zero", " ", "Viv"]
+    listed = [" Ann  Lee Fox Jr.", "Halzak Reskuki", "Bo Twin", "Cy Zero", "Cy Zero II", "", "V"]
+    write_league(tmp_path, [{"name": name} for name in played])
+    write_table(tmp_path, SALARY_ROWS, [{"name_text": f"{name}, C"} for name in listed])
+    assert_rows(
+        identity.name_aliases(spark, str(tmp_path)),
+        [
+            (2019, "ann_lee_fox", "_ann__lee_fox_jr", "ann_lee-fox"),
+            (2019, "halzak_reskuki", "halzak_reskuki", "халзак_рескуки"),
+        ],
+    )

@@ -254,18 +254,21 @@ def test_forward_selection(spark, folder):
     assert_rows(selection.forward_predictor_selection(spark, folder), expected)
 
 
-def test_season_effects(spark, folder):
-    rows = read_panel(folder).query("year != 2020").dropna(subset=LABEL)
-    dummies = pd.get_dummies(rows[["name", "year"]].astype(str), dtype=float)
+@pytest.mark.parametrize(
+    ("job", "period"), [(modelling.season_pay_effects, "year"), (modelling.age_pay_effects, "age")]
+)
+def test_pay_effects(spark, folder, job, period):
+    rows = read_panel(folder).query("year != 2020").dropna(subset=[LABEL, period])
+    rows["base"] = rows["period"] = rows[period].astype(int)
+    dummies = pd.get_dummies(rows[["name", "period"]].astype(str), dtype=float)
     effects = dict(zip(dummies, np.linalg.lstsq(dummies, rows[LABEL])[0]))
-    rows["base"] = rows.year
-    for key in ["name", "year"] * 10:
+    for key in ["name", "period"] * rows.period.nunique():
         rows["base"] = rows.groupby(key).base.transform("min")
     assert_rows(
-        modelling.season_pay_effects(spark, folder),
+        job(spark, folder),
         [
-            (year, n, base, effects[f"year_{year}"] - effects[f"year_{base}"])
-            for (year, base), n in rows.groupby(["year", "base"]).size().items()
+            (own, n, base, effects[f"period_{own}"] - effects[f"period_{base}"])
+            for (own, base), n in rows.groupby(["period", "base"]).size().items()
         ],
     )
 

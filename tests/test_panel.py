@@ -5,7 +5,7 @@ import pytest
 
 from capshare.operators.columns import MissingColumnError
 from capshare.plans import panel_sql, panel_upkeep
-from capshare.plans.caps import check_cap_lines, read_cap_history, season_caps
+from capshare.plans.caps import cap_table
 from capshare.plans.panel import PanelInputs, salary_panel
 from capshare.plans.profiling import profile_panel
 from capshare.sources.csv_files import read_csv
@@ -58,7 +58,7 @@ def test_a_missing_input_column_fails(spark, tmp_path):
 def test_the_cap_history_may_be_a_csv_file(spark, tmp_path):
     lines = ["Year,Cap,Cap_2015", '1999-00,"$1,000 ","$2,000 "', "", "2001,,", '1999-00,"$3,000 ",']
     (tmp_path / "caps.csv").write_bytes("\r\n".join(lines).encode())
-    caps = season_caps(check_cap_lines(read_cap_history(spark, f"{tmp_path}/caps.csv")))
+    caps = cap_table(spark, str(tmp_path), history_path=f"{tmp_path}/caps.csv")
     assert_rows(caps, [(2000, 3000), (2019, 101_869_000), (2020, 109_140_000)])
 
 

@@ -13,6 +13,7 @@ ODD_STINTS = [
     {"name": "", "minutes_played": 200, "win_shares": -INF},
     {"name": "", "minutes_played": None, "win_shares": 9.0, "points": 50},
     {"name": "No Minutes", "win_shares": 1.0, "points": 5},
+    {"minutes_played": 0, "points": 3, "made_field_goals": 2, "attempted_field_goals": 1},
 ]
 
 
@@ -68,6 +69,7 @@ def test_an_absent_exclusion_fails(spark, folder):
         (stints.stint_minute_shares, stints_sql.STINT_MINUTE_SHARES),
         (stints.share_concentration, stints_sql.SHARE_CONCENTRATION),
         (stints.career_to_date_rates, stints_sql.CAREER_TO_DATE_RATES),
+        (feed_checks.box_score_violations, feed_checks_sql.BOX_SCORE_VIOLATIONS),
         (feed_checks.null_counts, feed_checks_sql.NULL_COUNTS),
         (feed_checks.traded_players, feed_checks_sql.TRADED_PLAYERS),
         (feed_checks.minutes_floor_losses, feed_checks_sql.MINUTES_FLOOR_LOSSES),
