@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capshare.operators.joins import join_skewed
+from capshare.operators.joins import hot_keys, join_skewed
 from capshare.runtime import materialize
 
 CONTRACTED_AT_ONCE = 4_000_000
@@ -48,13 +48,14 @@ def _smallest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's children on to its smallest parent."""
     above = _smallest_parents(edges).withColumnRenamed("node", "parent")
-    joined = join_skewed(edges, above, ["parent"], "left")
+    joined = join_skewed(edges, above, ["parent"], "left", hot_keys(edges, ["parent"]))
     return joined.select("node", F.coalesce("smallest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its other parents, to its smallest parent."""
-    joined = join_skewed(edges, _smallest_parents(edges), ["node"], "inner")
+    above = _smallest_parents(edges)
+    joined = join_skewed(edges, above, ["node"], "inner", hot_keys(edges, ["node"]))
     return joined.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent")
 
 
@@ -75,4 +76,4 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
         edges = materialize(edges.distinct().mapInArrow(_contract, "node bigint, parent bigint"))
         if _is_forest_of_stars(edges):
             return edges.withColumnRenamed("parent", "component")
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(materialize(_large_star(edges)))

@@ -6,6 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capshare.functions.numeric import quoted
 from capshare.runtime import shuffle_tasks
 
 SAMPLED_SHARE = 0.02
@@ -55,8 +56,10 @@ def join_skewed(
 
     entries = ", ".join(f"{key}L, {lanes}" for key, lanes in hot.items())
     lanes = F.when(F.col("_route").isin(list(hot)), F.expr(f"map({entries})[_route]")).otherwise(1)
-    # The task's number parts identical copies. Unlike a random salt, it is the same on a retry.
-    salt = F.xxhash64("*", F.spark_partition_id())
+    # A retried task must salt alike, which rules out random numbers and floats that may be sums.
+    # The task's own number parts identical copies.
+    exact = [quoted(name) for name, kind in left.dtypes if kind in ("int", "bigint", "string")]
+    salt = F.xxhash64(*exact, F.spark_partition_id())
     left = left.withColumn("_lane", F.pmod(salt, lanes).cast("int"))
     right = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return left.join(right, ["_route", "_lane", *keys], how).drop("_route", "_lane")

@@ -1,8 +1,8 @@
 """Find the table rows, and one element's text, in an Arrow batch of HTML pages.
 
 Nearly every tag simply runs from a '<' to the next '>', so the batch's bytes are cut with array
-operations. Only the exceptions are read one by one: comments, scripts,
-declarations, and tags that hold an angle bracket or are cut off.
+operations. Only the exceptions are read one by one: comments, scripts, declarations, and tags that
+hold an angle bracket or are cut off.
 """
 
 import re
@@ -75,6 +75,7 @@ def _tag_spans(content: pa.Buffer, bounds: np.ndarray) -> np.ndarray:
     ends, cuts = closes[closes.searchsorted(opens)] + 1, np.append(opens, len(data))
     page_ends = bounds[bounds.searchsorted(opens, "right")]
 
+    # A tag is plain if it closes before the next one opens, leaves no quote open and is no script.
     plain = _STARTS_NAME[data[opens + 1]] & (ends <= np.minimum(cuts[1:], page_ends))
     long = np.flatnonzero(plain & (ends - opens > len("</td>")))
     candidates = _pieces(content, cuts).take(long)
@@ -83,6 +84,7 @@ def _tag_spans(content: pa.Buffer, bounds: np.ndarray) -> np.ndarray:
         pc.match_substring_regex(candidates, f"^<(?i:{_OPAQUE})"),
     )
 
+    # The others are read in order, since each may hide what follows it. Empty spans mark pages.
     others, reached = [(start, start) for start in bounds[:-1].tolist()], 0
     for start, page_end in zip(opens[~plain].tolist(), page_ends[~plain].tolist()):
         if start >= reached and (match := _ANY_MARKUP.match(data, start, page_end)):
@@ -90,6 +92,7 @@ def _tag_spans(content: pa.Buffer, bounds: np.ndarray) -> np.ndarray:
             reached = match.end()
     others = np.array(sorted(others), np.int64).reshape(-1, 2)
 
+    # Drop the plain tags that lie inside one of the others, and merge both kinds.
     plain &= opens >= others[others[:, 0].searchsorted(opens, "right") - 1, 1]
     spans = np.column_stack([opens[plain], ends[plain]]).ravel()
     places = 2 * opens[plain].searchsorted(others[:, 0])

@@ -150,12 +150,12 @@ def link_salaries_to_player_ids(spark: SparkSession, data_dir: str) -> DataFrame
 def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids chained together by shared name keys: renamed players, reissued ids and namesakes."""
     advanced, basic = (feed.select("player_id", "name") for feed in load_feeds(spark, data_dir))
-    spellings = advanced.union(basic).where("player_id IS NOT NULL").distinct()
-    uses = materialize(with_name_key(spellings).drop("name")).where("name_key != ''")
+    spellings = advanced.union(basic).where("player_id IS NOT NULL")
+    uses = materialize(with_name_key(spellings).drop("name").distinct()).where("name_key != ''")
 
     # Linking a key's ids to the smallest of them connects them as well as all pairs would.
     owners = uses.groupBy("name_key").agg(F.min("player_id").alias("owner"))
-    owned = join_skewed(uses.distinct(), owners, ["name_key"], "inner")
+    owned = join_skewed(uses, owners, ["name_key"], "inner", hot_keys(uses, ["name_key"]))
     links = materialize(owned.select("player_id", "owner"))
     components = connected_components(links, "player_id", "owner")
 
@@ -167,5 +167,6 @@ def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = members.groupBy("cluster_id").agg(
         F.count("*").alias("n_ids"), F.sum("n_keys").alias("n_keys")
     )
-    sized = join_skewed(members.drop("n_keys"), sizes, ["cluster_id"], "inner")
+    giants = hot_keys(components, ["component"])
+    sized = join_skewed(members.drop("n_keys"), sizes, ["cluster_id"], "inner", giants)
     return sized.select("player_id", "cluster_id", "n_ids", "n_keys")

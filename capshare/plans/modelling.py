@@ -114,7 +114,7 @@ def salary_prediction_intervals(
 
     The ranges are quantiles of the errors on the latest training season, which the fit leaves out.
     Stars' pay scatters more than that of reserves, so the errors are taken separately for players
-    predicted below and above the mean.
+    predicted below and above the mean. Where they are too few to show a tail, there is no range.
     """
     panel = ARCHIVED_PANEL.load(spark, data_dir)
     seasons = season_moments(training_rows(panel), CORE_PREDICTORS)
@@ -130,6 +130,7 @@ def salary_prediction_intervals(
     )
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
     margins = exact_quantiles(holdout_rows(scored, latest), ["above_mean"], "residual", tails)
+    margins = margins.where(F.col("n") >= round(1 / tails[0]))
     low, high = (share + F.get("quantiles", i) for i in range(2))
     return (
         holdout_rows(scored)

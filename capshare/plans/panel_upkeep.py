@@ -14,7 +14,7 @@ from capshare.plans.caps import read_caps
 from capshare.plans.listings import extract_salaries
 from capshare.plans.panel import PanelInputs, assemble_panel
 from capshare.plans.stints import combine_feeds
-from capshare.plans.updates import apply_updates, ingest_updates, seasons_of
+from capshare.plans.updates import apply_updates, ingest_updates, outdated_seasons
 from capshare.runtime import literal_table, run_together, scratch_folder
 from capshare.sources import files
 from capshare.sources.schemas import PANEL
@@ -52,11 +52,11 @@ def panel_rows(
 def refresh_panel(
     table: SeasonTable, inputs: PanelInputs, valid_updates: DataFrame, seasons: Collection[int]
 ) -> list[int]:
-    """Rebuild those of `seasons` that the updates touch, and return them."""
-    touched = seasons_of(in_seasons(valid_updates, seasons))
-    if touched:
-        rows = panel_rows(table.spark, inputs, touched, valid_updates)
-        table.replace(rows.withColumn("refreshed", F.lit(True)), touched)
+    """Rebuild those of `seasons` that have updates since the last refresh, and return them."""
+    with outdated_seasons(table, in_seasons(valid_updates, seasons)) as touched:
+        if touched:
+            rows = panel_rows(table.spark, inputs, touched, valid_updates)
+            table.replace(rows.withColumn("refreshed", F.lit(True)), touched)
     return touched
 
 

@@ -1,5 +1,8 @@
 """Corrections to the basic feed, which arrive as raw JSON messages holding a whole new record."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,8 +67,17 @@ def ingest_updates(messages: DataFrame, path: str) -> CheckedRows:
     return store_checked(check_updates(messages.distinct()), path, is_ok(), ["year"], "append")
 
 
-def seasons_of(updates: DataFrame) -> list[int]:
-    return sorted(year for (year,) in collect_small(updates.select("year").distinct()))
+@contextmanager
+def outdated_seasons(table: SeasonTable, valid_updates: DataFrame) -> Iterator[list[int]]:
+    """The seasons with updates that `table` lacks. They count as current once the block succeeds.
+
+    Ingested updates are only ever added to, so their number in a season serves as its version.
+    """
+    path = f"{table.location}/applied_updates.json"
+    applied = dict(files.read_json(table.spark, path) or [])
+    ingested = dict(collect_small(valid_updates.groupBy("year").count()))
+    yield sorted(year for year in ingested if ingested[year] != applied.get(year))
+    files.write_json(table.spark, path, sorted((applied | ingested).items()))
 
 
 def apply_updates(stints: DataFrame, valid_updates: DataFrame) -> DataFrame:
@@ -76,12 +88,13 @@ def apply_updates(stints: DataFrame, valid_updates: DataFrame) -> DataFrame:
 
 
 def merge_updates(table: SeasonTable, valid_updates: DataFrame) -> None:
-    """Apply updates to a stored feed, rewriting only their seasons. It is safe to run again.
+    """Apply updates to a stored feed, rewriting only the seasons that have new ones.
 
     Pass every valid update ingested so far: an old message that is merged alone would overwrite
     a newer version.
     """
-    table.rewrite(lambda stints: apply_updates(stints, valid_updates), seasons_of(valid_updates))
+    with outdated_seasons(table, valid_updates) as seasons:
+        table.rewrite(lambda stints: apply_updates(stints, valid_updates), seasons)
 
 
 def ingest_stint_updates(

@@ -121,12 +121,19 @@ def test_prediction_intervals(spark, folder):
     rows = read_panel(folder).query("year == 2020").dropna(subset=CORE)
     assert len(found) == len(rows)
     for row_id, share in zip(rows.row_id, design(rows, CORE) @ fit(earlier)):
-        margins = np.quantile(residuals[is_high == (share > earlier[LABEL].mean())], [0.05, 0.95])
-        assert list(found.loc[row_id, ["low_prop", "high_prop"]]) == pytest.approx(share + margins)
-    assert found.covered.isna().equals(found[LABEL].isna())
+        alike = residuals[is_high == (share > earlier[LABEL].mean())]
+        limits = share + np.quantile(alike, [0.05, 0.95]) if len(alike) >= 20 else [NAN, NAN]
+        np.testing.assert_allclose(list(found.loc[row_id, ["low_prop", "high_prop"]]), limits)
+    assert found.covered.isna().equals(found[LABEL].isna() | found.low_prop.isna())
     assert found.covered.mean() == pytest.approx(0.9, abs=1.5 / len(latest) ** 0.5)
 
 
+def test_a_handful_of_errors_gives_no_prediction_interval(spark, tmp_path):
+    folder = write_table(tmp_path, ARCHIVED_PANEL, odd_records()[:60])
+    found = modelling.salary_prediction_intervals(spark, folder).toPandas()
+    assert found.predicted_prop.notna().any() and found.low_prop.isna().all()
+
+
 def test_ridge(spark, folder, tmp_path):
     train, _ = usable(folder, WIDE)
     terms = [("intercept", train[LABEL].mean()), *zip(WIDE, ridge_weights(train, 0.1))]

@@ -73,13 +73,16 @@ def test_a_refresh_touches_only_corrected_seasons(spark, tmp_path):
         update(2, 2017, {"name": "B.J. Marić*", "team": "VOLES", "minutes_played": "0"}),
     ]
     write_league(data, updates=corrections)
+    snapshots = []
     for _ in range(2):
         refreshed = panel_upkeep.panel_season_refresh(spark, data, output)
+        snapshots.append(files_under(f"{output}/panel_by_season"))
         assert_rows(
             refreshed.select("name", "year", "refreshed"),
             [("bj_maric", 2017, False), ("bj_maric", 2019, True), ("di_edge", 2019, True)],
         )
     assert_matches_sql(refreshed, data, panel_sql.REFRESHED_PANEL)
+    assert snapshots[0] == snapshots[1]
     assert untouched and untouched == files_under(f"{output}/panel_by_season/seasons/year=2017")
 
 
