@@ -44,7 +44,7 @@ def _sign(texts: DataFrame, edited: bool) -> DataFrame:
 
     # Rows multiply here, so they are spread out before adaptive execution could think them few.
     return (
-        texts.repartition(shuffle_tasks(texts), *kept)
+        texts.repartition(shuffle_tasks(texts.sparkSession), *kept)
         .selectExpr("*", "length(_rest) AS _length")
         .selectExpr("*", f"inline(array({cases}))")
         .withColumn("_length", F.col("_length") - F.col("_gain"))

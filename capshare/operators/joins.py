@@ -20,7 +20,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     There can be only two such keys per task. They are found in a sample, which decides where a
     join sends its rows and never what it returns.
     """
-    tasks = shuffle_tasks(df)
+    tasks = shuffle_tasks(df.sparkSession)
     sample = df.sample(SAMPLED_SHARE, seed=0).select(F.xxhash64(*keys).alias("route"))
     sizes = dict(sample.rollup("route").count().orderBy(F.desc("count")).take(2 * tasks + 1))
     fair_share = sizes.pop(None, 0) / tasks

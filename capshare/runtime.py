@@ -15,12 +15,16 @@ from pyspark.sql.types import StructType
 SMALL_ROWS = 200_000
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="capshare-")
     if not context.getCheckpointDir():
@@ -39,9 +43,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def shuffle_tasks(df: DataFrame) -> int:
+def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session divides a shuffle into."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def literal_table(

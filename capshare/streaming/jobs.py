@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from capshare.runtime import literal_table, run_together, scratch_folder
+from capshare.runtime import is_local, literal_table, run_together, scratch_folder, shuffle_tasks
 from capshare.sources import files
 from capshare.sources.tables import Table
 
-BATCH_BYTES_PER_CORE = 512 * 2**20
+BATCH_BYTES_PER_TASK = 128 * 2**20
 REPLAY_DELIVERIES = 3
 
 # Without a watermark, state grows with the keys, so it is kept on disk rather than on the heap.
@@ -31,18 +31,23 @@ STATE_SETTINGS = {
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that the session leaves open. A stream copies them when it starts."""
-    # State partitions are never coalesced, so one per core suits better than Spark's fixed 200.
-    cores = spark.sparkContext.defaultParallelism
-    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Adjust the session for the moment in which a starting stream copies its settings."""
+    changes = {k: v for k, v in STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
+    if is_local(spark):
+        # Every state partition commits files in every batch, and one machine gains no more cores.
+        partitions = min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+        changes["spark.sql.shuffle.partitions"] = str(partitions)
+    earlier = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @dataclass(frozen=True)
@@ -122,7 +127,7 @@ class StreamJob(ABC):
         return folder
 
     def _arrivals(self, table: Table) -> DataFrame:
-        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        batch_bytes = BATCH_BYTES_PER_TASK * shuffle_tasks(self.spark)
         return (
             self.spark.readStream.schema(table.schema)
             .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)

@@ -124,6 +124,15 @@ def test_league_payroll(run, spark, tmp_path):
     run(listings.LeaguePayrollStream, deliveries, LEAGUE_PAYROLL, caps=caps)
 
 
+def test_an_empty_table_is_replayed_once_and_the_session_left_as_it_was(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "500"})
+    data, before = write_table(tmp_path / "data", BASIC_STINTS, []), spark.conf.getAll
+    assert feeds.stream_dedup_stints(spark, data, f"{tmp_path}/stream").isEmpty()
+    assert spark.conf.getAll == before
+    with pytest.raises(FileExistsError):
+        feeds.stream_dedup_stints(spark, data, f"{tmp_path}/stream")
+
+
 def test_an_upsert_table_compacts_reuses_folders_and_takes_a_batch_twice(spark, tmp_path):
     table = UpsertTable(
         spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2
