@@ -20,6 +20,8 @@ log = logging.getLogger("capshare")
 # Directions with a smaller share of the variance than this are exact dependencies plus noise.
 SINGULAR = 1e-11
 
+MAX_SWEEPS = 200_000
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -108,7 +110,7 @@ def lasso(train: Moments, penalty: float, tolerance: float = 1e-6) -> LinearMode
         raise ValueError("the lasso needs a positive penalty")
     gram, target = _standardized(train)
     variance, weights = train.deviation[-1] ** 2, np.zeros(len(target))
-    while True:
+    for _ in range(MAX_SWEEPS):
         pull = target - gram @ weights
         unexplained = variance - weights @ target
         error = unexplained - weights @ pull
@@ -119,6 +121,8 @@ def lasso(train: Moments, penalty: float, tolerance: float = 1e-6) -> LinearMode
         for j in np.flatnonzero(np.diag(gram)):
             free = target[j] - gram[j] @ weights + gram[j, j] * weights[j]
             weights[j] = (free - min(max(free, -penalty), penalty)) / gram[j, j]
+    log.warning("the lasso stopped after %d sweeps without converging", MAX_SWEEPS)
+    return _model(train, weights)
 
 
 def forward_selection(train: Moments, steps: int, tolerance: float = 1e-9) -> Iterator[list[int]]:

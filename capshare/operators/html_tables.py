@@ -12,7 +12,7 @@ from capshare.operators.markup import class_text, split_pages, table_rows
 
 PAGER_CLASS = "page-numbers"
 
-# Few enough for the working arrays to stay in the processor's cache.
+# The working arrays take several times the pages' own size, so a batch is read in parts.
 PAGES_AT_ONCE = 512
 
 

@@ -77,7 +77,11 @@ def assert_matches_sql(df, data_dir, statement):
     assert_rows(df, zip(*(column.to_pylist() for column in expected.columns)))
 
 
+def executed_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(df):
     """The physical plan as it ran, after adaptive execution."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return executed_plan(df)

@@ -32,7 +32,7 @@ from capshare.plans import (
 from capshare.streaming import feeds, feeds_sql
 from capshare.streaming import listings as listing_streams
 from capshare.streaming import listings_sql as listing_streams_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, executed_plan
 
 CASES = [
     (caps.cap_table, caps_sql.CAP_TABLE),
@@ -104,4 +104,7 @@ CASES = [
 
 @pytest.mark.parametrize(("job", "statement"), CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_matches_its_sql(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+    result = job(spark, data_dir)
+    assert_matches_sql(result, data_dir, statement)
+    plan = executed_plan(result)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
