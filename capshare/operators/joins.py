@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capshare.functions.numeric import quoted
-from capshare.runtime import shuffle_tasks
+from capshare.runtime import is_small, materialize, shuffle_tasks
 
 SAMPLED_SHARE = 0.02
 MIN_SIGHTINGS = 50
@@ -65,6 +65,16 @@ def join_skewed(
     return left.join(right, ["_route", "_lane", *keys], how).drop("_route", "_lane")
 
 
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join many rows to a narrow table: by broadcast if it proves small, else salting hot keys."""
+    table = materialize(table)
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return join_skewed(rows, table, keys, how, hot_keys(rows, keys))
+
+
 def join_with_suffixes(
     left: DataFrame,
     right: DataFrame,

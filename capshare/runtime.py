@@ -13,10 +13,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SMALL_ROWS = 200_000
+SMALL_BYTES = 32 << 20
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,12 +67,21 @@ def collect_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> list[Row]:
     return rows
 
 
+def is_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> bool:
+    """Whether a table of numbers and strings has few enough rows and bytes to be broadcast."""
+    lengths = [
+        F.coalesce(F.octet_length(df[position]), F.lit(0))
+        for position, (_, kind) in enumerate(df.dtypes)
+        if kind in ("string", "binary")
+    ]
+    n_rows, n_bytes = df.agg(F.count("*"), F.sum(sum(lengths, F.lit(0).cast("long")))).first()
+    return n_rows <= max_rows and (n_bytes or 0) <= SMALL_BYTES
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast if it proves small, else leave it to a shuffle join."""
-    rows = df.take(max_rows + 1)
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(literal_table(df.sparkSession, rows, df.schema))
+    """Compute a narrow table once, and mark it for broadcast if it proves small."""
+    stored = materialize(df)
+    return F.broadcast(stored) if is_small(stored, max_rows) else stored
 
 
 def run_together(spark: SparkSession, *steps: Callable) -> list:

@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same on every machine."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _locate(spark, path)
     return system.exists(target)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from capshare.runtime import scratch_folder
 from capshare.sources import files
 
 log = logging.getLogger("capshare")
@@ -19,6 +20,11 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_scratch(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table to the shared folder, where it outlives any executor."""
+    return store(df, scratch_folder(df.sparkSession, label))
+
+
 def store_observing(df: DataFrame, path: str, *metrics: Column) -> tuple[DataFrame, dict]:
     """Like `store`, and compute some named aggregates of the rows while they are written."""
     observed = Observation()

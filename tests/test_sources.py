@@ -6,7 +6,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from capshare.operators.columns import MissingColumnError
-from capshare.runtime import broadcast_if_small, collect_small, literal_table, shared_folder
+from capshare.runtime import (
+    broadcast_if_small,
+    collect_small,
+    is_small,
+    literal_table,
+    shared_folder,
+)
 from capshare.sources.csv_files import read_csv, write_csv
 from capshare.sources.season_files import read_season_records, write_season_records
 from tests.helpers import INF, NAN, assert_rows
@@ -61,7 +67,8 @@ def test_size_is_checked_before_collecting_or_broadcasting(spark):
     numbers = spark.range(10)
     with pytest.raises(ValueError, match="over 9 rows"):
         collect_small(numbers, max_rows=9)
-    assert broadcast_if_small(numbers, max_rows=9) is numbers
+    assert is_small(numbers, max_rows=10) and not is_small(numbers, max_rows=9)
+    assert not is_small(numbers.selectExpr("repeat('x', 4000000) AS wide"))
     assert_rows(broadcast_if_small(numbers, max_rows=10), numbers.collect())
 
 
