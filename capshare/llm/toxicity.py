@@ -1,8 +1,9 @@
 """A toxicity classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
-As in Wang and Manning (2012), a feature is the presence of an n-gram times the logarithm of how
-much more often toxic texts have it than others. A logistic regression on those features then needs
-only small weights for the telling n-grams, so its penalty holds back all others.
+As in Wang and Manning (2012), each n-gram's feature is multiplied by the logarithm of how much more
+often toxic texts have it than others. A logistic regression then needs only small weights for the
+telling n-grams, so its penalty holds back all others. The feature is a damped frequency rather than
+mere presence, since a long, harmless text holds almost any n-gram once.
 """
 
 from collections.abc import Iterator
@@ -21,16 +22,19 @@ from capshare.llm.documents import keyed_texts
 from capshare.llm.logistic import class_sizes, fit_logistic, labelled_sample
 from capshare.sources.outputs import store_scratch
 
-ORDERS = (3, 4, 5)
+ORDERS = (3, 4, 5, 6)
 BUCKET_BITS = 20
 N_BUCKETS = 1 << BUCKET_BITS
 ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 CHARS_AT_ONCE = 1 << 20
+TYPICAL_CHARS = 1_000
 MIN_CHI_SQUARE = 20.0
+# The type tag of a sparse vector in the stored form of Spark's vectors.
+SPARSE = 0
 
 
 def _ngram_buckets(text: str) -> Iterator[np.ndarray]:
-    """The hash buckets of all n-grams of a lower-cased text, in overlapping runs of bounded size."""
+    """The hash buckets of all n-grams of a lower-cased text, in runs of bounded size."""
     text = f" {text.lower()} "
     for start in range(0, len(text), CHARS_AT_ONCE):
         run = text[start : start + CHARS_AT_ONCE + max(ORDERS) - 1]
@@ -39,23 +43,25 @@ def _ngram_buckets(text: str) -> Iterator[np.ndarray]:
         for order in range(2, max(ORDERS) + 1):
             hashes = (hashes[:-1] ^ chars[order - 1 :]) * ODD_MULTIPLIER
             if order in ORDERS:
-                buckets.append(hashes)
+                buckets.append(hashes[:CHARS_AT_ONCE])
         yield np.concatenate(buckets) >> (32 - BUCKET_BITS)
 
 
-def _present(text: str, wanted: np.ndarray | None = None) -> np.ndarray:
-    """The distinct buckets of a text, or only those that the mask `wanted` marks."""
-    runs = _ngram_buckets(text)
-    runs = runs if wanted is None else (run[wanted.take(run)] for run in runs)
-    found = sorted_distinct(next(runs))
-    for run in runs:
-        found = sorted_distinct(np.concatenate([found, run]))
-    return found
+def _densities(text: str, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the buckets that the mask `wanted` marks, those in a text and their damped frequencies."""
+    hits = np.concatenate([run[wanted.take(run)] for run in _ngram_buckets(text)])
+    buckets, counts = np.unique(hits, return_counts=True)
+    return buckets, np.log1p(counts * TYPICAL_CHARS / (len(text) + TYPICAL_CHARS))
 
 
 def _class_slots(rows: pa.RecordBatch) -> np.ndarray:
-    pairs = zip(rows["text"].to_pylist(), rows["label"].to_pylist())
-    return np.concatenate([_present(text) + int(label) * N_BUCKETS for text, label in pairs])
+    """Each text's distinct buckets, those of toxic texts moved to a second range."""
+    return np.concatenate(
+        [
+            sorted_distinct(np.concatenate(list(_ngram_buckets(text)))) + int(label) * N_BUCKETS
+            for text, label in zip(rows["text"].to_pylist(), rows["label"].to_pylist())
+        ]
+    )
 
 
 def _telling_buckets(counts: np.ndarray, sizes: tuple[int, int], max_features: int) -> np.ndarray:
@@ -84,8 +90,8 @@ class ToxicityModel:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weights, used = shared.value, shared.value != 0
             for rows in text_slices(batches):
-                texts = rows["text"].to_pylist()
-                sums = [weights[_present(text, used)].sum(dtype=float) for text in texts]
+                found = (_densities(text, used) for text in rows["text"].to_pylist())
+                sums = [float(weights[buckets] @ values) for buckets, values in found]
                 yield pa.record_batch({"doc_key": rows["doc_key"], "margin": sums})
 
         texts = keyed_texts(docs)
@@ -120,8 +126,11 @@ def fit_toxicity(
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.bincount(chosen, minlength=N_BUCKETS) > 0
         for rows in text_slices(batches):
-            found = (np.searchsorted(chosen, _present(t, wanted)) for t in rows["text"].to_pylist())
-            sparse = [(0, len(chosen), at.astype(np.int32), ratios[at]) for at in found]
+            sparse = []
+            for text in rows["text"].to_pylist():
+                buckets, values = _densities(text, wanted)
+                indices = np.searchsorted(chosen, buckets).astype(np.int32)
+                sparse.append((SPARSE, len(chosen), indices, values * ratios[indices]))
             vectors = pa.array(sparse, to_arrow_type(VectorUDT()))
             yield pa.record_batch({"features": vectors, "label": rows["label"]})
 
