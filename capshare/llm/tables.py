@@ -1,17 +1,11 @@
 """The corpus's input tables."""
 
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
-
+from capshare.sources.schemas import INT, LONG, TEXT, schema_of
 from capshare.sources.tables import Table
 
-INT, LONG, TEXT = IntegerType(), LongType(), StringType()
-
-
-def _table(name: str, **columns) -> Table:
-    return Table(name, StructType([StructField(*column) for column in columns.items()]))
-
-
-DOCUMENTS = _table("documents", doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG)
-LABELS = _table("labels", doc_id=LONG, quality=INT, toxic=INT)
-BENCHMARK = _table("benchmark", item_id=LONG, text=TEXT)
-PAGES = _table("pages", page_id=LONG, url=TEXT)
+DOCUMENTS = Table(
+    "documents", schema_of(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG)
+)
+LABELS = Table("labels", schema_of(doc_id=LONG, quality=INT, toxic=INT))
+BENCHMARK = Table("benchmark", schema_of(item_id=LONG, text=TEXT))
+PAGES = Table("pages", schema_of(page_id=LONG, url=TEXT))
