@@ -100,6 +100,8 @@ SALARY_ROWS = schema_of(
     scraped_at=TIME,
 )
 
+NATIVE_NAMES = schema_of(entry_id=LONG, league_id=LONG, year=INT, name=TEXT)
+
 CAP_FILE = schema_of(year=TEXT, cap=TEXT)
 CAP_HISTORY = schema_of(line_no=LONG, year=TEXT, cap=TEXT)
 

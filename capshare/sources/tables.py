@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from capshare.functions.numeric import quoted
-from capshare.operators.columns import require_columns
 from capshare.sources import schemas
+from capshare.sources.footers import require_in_every_file
 
 PANEL_SEASONS = range(2011, 2021)
 
@@ -27,10 +27,11 @@ class Table:
     def read(self, spark: SparkSession, path: str, keep_extra: bool = False) -> DataFrame:
         """The declared columns with their declared types, followed by any others on request.
 
-        A missing column is an error, where Spark alone would fill it with nulls.
+        A column that any one file lacks is an error, where Spark alone would fill in nulls. A
+        further column may be in some files only.
         """
-        stored = spark.read.parquet(path)
-        require_columns(stored.columns, self.schema.names, path)
+        stored = spark.read.option("mergeSchema", keep_extra).parquet(path)
+        require_in_every_file(stored, path, self.schema.names)
         declared = [
             f"cast({quoted(field.name)} AS {field.dataType.simpleString()})"
             for field in self.schema
@@ -50,6 +51,7 @@ SALARY_PAGES = Table("salary_pages", schemas.SALARY_PAGES)
 SALARY_ROWS = Table("salary_rows", schemas.SALARY_ROWS)
 CAP_HISTORY = Table("cap_history", schemas.CAP_HISTORY)
 ARCHIVED_PANEL = Table("archived_panel", schemas.ARCHIVED_PANEL)
+NATIVE_NAMES = Table("native_names", schemas.NATIVE_NAMES)
 
 
 def in_seasons(df: DataFrame, seasons: Iterable[int]) -> DataFrame:
