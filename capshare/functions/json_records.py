@@ -1,37 +1,72 @@
 """Strict reading of JSON records, on top of Spark's lenient parser."""
 
+import json
+import re
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capshare.functions.numeric import quoted
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Spark's parser refuses a whole record for one key of over 50,000 bytes.
-LONG_TEXT = 10_000
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_STRING_OR_LONG_KEY = rf'"(?:(?=(?:[^"\\]|\\.){{400}}){_STRING_BODY}(?="\s*:)|({_STRING_BODY}))"'
+# A string, which may be cut off, a bracket, or a run of anything else.
+PARTS = re.compile(r'"(?:[^"\\]++|\\.?)*+"?|[\[\]{}]|[^"\[\]{}]++', re.DOTALL)
+KEPT_DEPTH = 100
+KEPT_DIGITS = 100
+NO_INTEGER = 0.5
 
 
-def _without_long_keys(text: Column | str) -> Column:
-    text = F.col(text) if isinstance(text, str) else text
-    emptied = F.regexp_replace(text, _STRING_OR_LONG_KEY, '"$1"')
-    return F.when(F.octet_length(text) > LONG_TEXT, emptied).otherwise(text)
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
 
 
-def json_object(text: Column | str, fields: Sequence[str]) -> Column:
-    """A struct of the top-level `fields`, or null unless the text is exactly one JSON object.
+def _decode(text: str) -> object:
+    """Strict JSON. A number that Spark could not hold becomes one that is no integer either."""
+    return json.loads(
+        text,
+        parse_int=lambda digits: int(digits) if len(digits) <= KEPT_DIGITS else NO_INTEGER,
+        parse_float=lambda digits: min(max(float(digits), -1e300), 1e300),
+        parse_constant=_refuse,
+    )
 
-    The fields are variants, which keep their JSON type, so that 7 and "7" stay different.
-    """
+
+def _shallow(text: str) -> str:
+    """Check each deeply nested value on its own and empty it, so that no depth is too great."""
+    levels = [[]]
+    for part in PARTS.findall(text):
+        if part in ("[", "{"):
+            levels.append([])
+        levels[-1].append(part)
+        if part in ("]", "}") and len(levels) > 1:
+            value = "".join(levels.pop())
+            if len(levels) > KEPT_DEPTH:
+                _decode(value)
+                value = "[]"
+            levels[-1].append(value)
+    if len(levels) > 1:
+        raise ValueError("the text is cut off")
+    return "".join(chain(*levels))
+
+
+def only_fields(text: str | None, fields: Sequence[str]) -> str | None:
+    """A JSON object of any size reduced to its top-level `fields`; None for any other text."""
+    try:
+        record = _decode(_shallow(text)) if text else None
+    except ValueError:
+        return None
+    if not isinstance(record, dict):
+        return None
+    return json.dumps({name: record[name] for name in fields if name in record})
+
+
+def _parsed_object(text: Column | str, fields: Sequence[str]) -> Column:
     # The parser ignores whatever follows the first value. So the text is put in a list, before a
     # seal that it cannot contain itself, and must turn out to be the only other element.
     seal = F.xxhash64(text)
-    sealed = F.concat(
-        F.lit("["), _without_long_keys(text), F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]")
-    )
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
     members = "".join(f"{quoted(name)} variant, " for name in fields)
     parsed = F.from_json(sealed, f"array<struct<{members}_seal string>>", STANDARD_JSON)
 
@@ -41,16 +76,34 @@ def json_object(text: Column | str, fields: Sequence[str]) -> Column:
     return F.get(F.transform(F.array(parsed), unsealed), 0)
 
 
-def is_text(field: Column | str) -> Column:
-    """Whether a field of `json_object` is present and a string."""
-    return F.schema_of_variant(field).eqNullSafe("STRING")
+def _parsed_integers(text: Column, fields: Sequence[str]) -> Column:
+    members = "".join(f"{quoted(name)} bigint, " for name in fields)
+    options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "misfit"}
+    return F.from_json(text, f"{members}misfit string", options)
 
 
-def json_integers(text: Column | str, fields: Sequence[str]) -> Column:
-    """A struct of a JSON object's top-level `fields` as 64-bit integers, and `misfit`.
+def with_json_record(
+    df: DataFrame, column: str, values: Sequence[str], integers: Sequence[str] = ()
+) -> DataFrame:
+    """Add the structs `values` and `integers`, with those top-level fields of a JSON column.
 
-    `misfit` is null only if every field is absent, null or such an integer: 7.0 and "7" are not.
+    `values` is null unless the text is exactly one JSON object. Its fields are variants, so that
+    7 and "7" stay different. `integers` has the further field `misfit`, which is null only if each
+    of the others is absent, null or a 64-bit integer: 7.0 and "7" are not.
+
+    Spark's parser also refuses valid JSON that has a very long key or number, or deep nesting. So
+    whatever it refuses, and only that, gets a second reading in Python, in linear time.
     """
-    members = "".join(f"{quoted(name)} bigint, " for name in fields)
-    options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "misfit"}
-    return F.from_json(_without_long_keys(text), f"{members}misfit string", options)
+    reread = F.udf(lambda text: only_fields(text, [*values, *integers]), "string", useArrow=True)
+    return (
+        df.withColumn("values", _parsed_object(column, values))
+        .withColumn("_reread", reread(F.when(F.isnull("values"), F.col(column))))
+        .withColumn("values", F.coalesce("values", _parsed_object("_reread", values)))
+        .withColumn("integers", _parsed_integers(F.coalesce("_reread", column), integers))
+        .drop("_reread")
+    )
+
+
+def is_text(field: Column | str) -> Column:
+    """Whether a field of `values` is present and a string."""
+    return F.schema_of_variant(field).eqNullSafe("STRING")

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from capshare.functions.json_records import is_text, json_integers, json_object
+from capshare.functions.json_records import is_text, with_json_record
 from capshare.operators.collapse import newest
-from capshare.operators.joins import join_skewed
+from capshare.operators.joins import hot_keys, join_skewed
 from capshare.runtime import collect_small, run_together, scratch_folder
 from capshare.sources import files
 from capshare.sources.outputs import CheckedRows, store_checked
@@ -31,17 +31,12 @@ def is_ok() -> Column:
 
 def check_updates(messages: DataFrame) -> DataFrame:
     """Each message with its `status`, and then its typed record if 'ok' or its raw `payload`."""
-    parsed = messages.withColumns(
-        {
-            "texts": json_object("payload", list(RECORD_TEXTS)),
-            "numbers": json_integers("payload", STINT_NUMBERS),
-        }
-    )
-    identified = F.isnotnull("player_id") & is_text("texts.name") & is_text("texts.team")
+    parsed = with_json_record(messages, "payload", list(RECORD_TEXTS), STINT_NUMBERS)
+    identified = F.isnotnull("player_id") & is_text("values.name") & is_text("values.team")
     status = (
-        F.when(F.isnull("texts"), "malformed")
+        F.when(F.isnull("values"), "malformed")
         .when(~identified, "no_identity")
-        .when(F.isnotnull("numbers.misfit"), "bad_number")
+        .when(F.isnotnull("integers.misfit"), "bad_number")
         .otherwise("ok")
     )
     # Generated, because a filter on a plain column would be pushed down and parse again.
@@ -49,10 +44,10 @@ def check_updates(messages: DataFrame) -> DataFrame:
         *ENVELOPE,
         "status",
         *[
-            f"if(status = 'ok', try_cast(texts.{name} AS {kind}), null) AS {name}"
+            f"if(status = 'ok', try_cast(values.{name} AS {kind}), null) AS {name}"
             for name, kind in RECORD_TEXTS.items()
         ],
-        *[f"if(status = 'ok', numbers.{name}, null) AS {name}" for name in STINT_NUMBERS],
+        *[f"if(status = 'ok', integers.{name}, null) AS {name}" for name in STINT_NUMBERS],
         "landed_at",
         "if(status = 'ok', null, payload) AS payload",
     )
@@ -60,11 +55,11 @@ def check_updates(messages: DataFrame) -> DataFrame:
 
 def ingest_updates(messages: DataFrame, path: str) -> CheckedRows:
     """Add the messages that are not stored yet, by season, quarantining the invalid ones."""
-    spark = messages.sparkSession
+    spark, messages = messages.sparkSession, messages.distinct()
     if files.exists(spark, path):
         stored = spark.read.schema("update_id bigint").parquet(path).select("update_id")
-        messages = join_skewed(messages, stored, ["update_id"], "left_anti")
-    return store_checked(check_updates(messages.distinct()), path, is_ok(), ["year"], "append")
+        messages = messages.join(stored, "update_id", "left_anti")
+    return store_checked(check_updates(messages), path, is_ok(), ["year"], "append")
 
 
 @contextmanager
@@ -83,7 +78,8 @@ def outdated_seasons(table: SeasonTable, valid_updates: DataFrame) -> Iterator[l
 def apply_updates(stints: DataFrame, valid_updates: DataFrame) -> DataFrame:
     """Replace all rows of each updated stint by its newest update, and add the new stints."""
     winners = newest(valid_updates.select(*CORRECTED_STINTS.names), STINT, VERSION_ORDER)
-    untouched = join_skewed(stints, valid_updates.select(*STINT).distinct(), STINT, "left_anti")
+    updated = valid_updates.select(*STINT).distinct()
+    untouched = join_skewed(stints, updated, STINT, "left_anti", hot_keys(stints, STINT))
     return untouched.unionByName(winners.select(*stints.columns)).select(*stints.columns)
 
 

@@ -4,7 +4,12 @@ from datetime import timedelta
 
 import pytest
 
-from capshare.plans.updates import CORRECTED_STINTS, ingest_stint_updates, upsert_stint_updates
+from capshare.plans.updates import (
+    CORRECTED_STINTS,
+    check_updates,
+    ingest_stint_updates,
+    upsert_stint_updates,
+)
 from capshare.sources.season_table import SeasonTable
 from capshare.sources.tables import STINT_UPDATES
 from tests.helpers import NOON, assert_rows, write_table
@@ -40,6 +45,30 @@ def test_each_message_is_judged_and_stored_once(spark, tmp_path):
     assert_rows(quarantined.select("payload", "status"), list(STATUSES.items())[2:])
 
 
+def test_the_status_never_depends_on_a_size(spark, tmp_path):
+    cases = [
+        case
+        for n in (30, 1_200, 60_000)
+        for case in [
+            (f'"{"k" * n}": 1', "ok"),
+            (f'"{"k" * n}\\q": 1', "malformed"),
+            (f'"other": {"[" * n}{"]" * n}', "ok"),
+            (f'"positions": {"[" * n}{"]" * n}', "ok"),
+            (f'"other": {"[" * n}1,{"]" * n}', "malformed"),
+            (f'"other": [{"9" * n}, 0.{"9" * n}]', "ok"),
+            (f'"points": {"9" * n}', "bad_number"),
+            (f'"points": {"[" * n}{"]" * n}', "bad_number"),
+            ('"cut": "' + '\\"' * 10 * n, "malformed"),
+        ]
+    ]
+    payloads = [f'{{"name": "É", "team": "T", {member}, "age": 7}}' for member, _ in cases]
+    data = write_table(tmp_path, STINT_UPDATES, [dict(player_id=1, payload=p) for p in payloads])
+    assert_rows(
+        check_updates(STINT_UPDATES.load(spark, data)).select("update_id", "status", "name", "age"),
+        [(i, s, *(("É", 7) if s == "ok" else (None, None))) for i, (_, s) in enumerate(cases)],
+    )
+
+
 def voles(points):
     return {"name": "Renamed", "team": "VOLES", "points": points}
 
