@@ -5,7 +5,7 @@ applied with `translate`. No name leaves the JVM.
 """
 
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -69,7 +69,18 @@ def loose_key(key: Column | str) -> Column:
     return F.regexp_replace(words, rf"\A_|(_({'|'.join(SUFFIXES)}))?_?\z", "")
 
 
-def with_name_key(df: DataFrame, column: str = "name", key: str = "name_key") -> DataFrame:
+def name_suffix(key: Column | str) -> Column:
+    """The suffix that `loose_key` removes, or null."""
+    suffix = F.regexp_extract(key, rf"[-_]({'|'.join(SUFFIXES)})[-_]*\z", 1)
+    return F.nullif(suffix, F.lit(""))
+
+
+def with_name_key(
+    df: DataFrame,
+    column: str = "name",
+    key: str = "name_key",
+    rule: Callable[[str], Column] = name_key,
+) -> DataFrame:
     """The rows that have a name in `column`, with its key as the column `key`."""
     # A key that might be null would be computed twice, since Spark filters nulls before a join.
-    return df.where(F.isnotnull(column)).withColumn(key, F.coalesce(name_key(column), F.lit("")))
+    return df.where(F.isnotnull(column)).withColumn(key, F.coalesce(rule(column), F.lit("")))

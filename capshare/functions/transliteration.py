@@ -1,8 +1,8 @@
 """Name keys that spell other scripts in ASCII, so that such names meet their Latin listings.
 
-Cyrillic, Greek, Armenian, Georgian, Japanese kana and Korean are romanised sign by sign, in the
-plain forms usual on rosters. Scripts that cannot be read off that way, such as Chinese or the
-vowelless Arabic and Hebrew, stay as they are.
+Cyrillic, Greek, Armenian, Georgian, Japanese kana and Korean are romanised in the plain forms usual
+in passports. Scripts that cannot be read off sign by sign, such as Chinese or the vowelless Arabic
+and Hebrew, stay as they are.
 """
 
 import unicodedata
@@ -11,31 +11,54 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from capshare.functions.names import base_letters, respell
+from capshare.functions.names import base_letters, name_key, respell
 
 # Romanisations of lower-case letters in alphabetical order, each written as letter=spelling.
+LATIN = "ə=a ħ=h ĳ=ij ŀ=l ŋ=ng ŧ=t"
 CYRILLIC = """
-    а=a б=b в=v г=g ґ=g д=d ђ=dj ѓ=gj е=e ё=e є=ie ж=j з=z ѕ=dz и=i і=i ї=i й=i ј=j к=k л=l
-    љ=lj м=m н=n њ=nj о=o п=p р=r с=s т=t ћ=c ќ=kj у=u ў=u ф=f х=h ц=c ч=ch џ=dz ш=sh щ=shch
-    ъ= ы=y ь= э=e ю=iu я=ia
+    а=a ә=a б=b в=v г=g ґ=g ғ=gh д=d ђ=dj е=e є=ie ж=zh җ=zh з=z ѕ=dz и=i і=i ј=j к=k қ=q л=l љ=lj
+    м=m н=n ң=ng њ=nj о=o ө=o п=p р=r с=s т=t ћ=c у=u ұ=u ү=u ф=f х=kh ҳ=h һ=h ц=ts ч=ch ҷ=j џ=dz
+    ш=sh щ=shch ъ= ы=y ь= э=e ю=iu я=ia
 """
 GREEK = """
-    α=a β=v γ=g δ=d ε=e ζ=z η=i θ=th ι=i κ=k λ=l μ=m ν=n ξ=x ο=o ου=ou π=p ρ=r σ=s ς=s τ=t υ=y
-    φ=f χ=ch ψ=ps ω=o
+    α=a β=v γ=g δ=d ε=e ζ=z η=i θ=th ι=i κ=k λ=l μ=m ν=n ξ=x ο=o π=p ρ=r σ=s ς=s τ=t υ=y φ=f χ=ch
+    ψ=ps ω=o
 """
 ARMENIAN = """
     ա=a բ=b գ=g դ=d ե=e զ=z է=e ը=y թ=t ժ=zh ի=i լ=l խ=kh ծ=ts կ=k հ=h ձ=dz ղ=gh ճ=ch մ=m յ=y
-    ն=n շ=sh ո=o ու=u չ=ch պ=p ջ=j ռ=r ս=s վ=v տ=t ր=r ց=ts ւ=v փ=p ք=k և=ev օ=o ֆ=f
+    ն=n շ=sh ո=o չ=ch պ=p ջ=j ռ=r ս=s վ=v տ=t ր=r ց=ts ւ=v փ=p ք=k և=ev օ=o ֆ=f
 """
 GEORGIAN = """
     ა=a ბ=b გ=g დ=d ე=e ვ=v ზ=z თ=t ი=i კ=k ლ=l მ=m ნ=n ო=o პ=p ჟ=zh რ=r ს=s ტ=t უ=u ფ=p ქ=k
     ღ=gh ყ=q შ=sh ჩ=ch ც=ts ძ=dz წ=ts ჭ=ch ხ=kh ჯ=j ჰ=h
 """
 
+# Signs whose sound depends on a neighbour, as patterns that are applied in this order.
+DIGRAPHS = {
+    "(?<=[αεη])υ(?=[αβγδεζηιλμνορυω])": "v",
+    "(?<=[αεη])υ": "f",
+    "(?<=ο)υ": "u",
+    "γ(?=[γξχ])": "n",
+    "ու": "u",
+    "[うウ](?=[ぁぃぇぉァィェォ])": "w",
+}
+
 # Kana are spelled as in their Unicode names, except for these.
-KANA_EXCEPTIONS = {"si": "shi", "zi": "ji", "ti": "chi", "tu": "tsu", "hu": "fu"}
+KANA_EXCEPTIONS = {
+    "si": "shi", "zi": "ji", "ti": "chi", "di": "ji", "tu": "tsu", "du": "zu", "hu": "fu",
+}
 KANA_PUNCTUATION = {"・": "_", "ー": ""}
 
+# A small kana is first spelled with a mark, which says that it replaces the vowel before it or
+# doubles the consonant after it. These patterns then carry that out.
+JOINS, DOUBLES = "ゃ", "っ"
+SMALL_KANA = {
+    f"(sh|ch|j)i{JOINS}y": "$1",
+    f"(?<=[b-df-hj-np-tv-z])[aeiou]{JOINS}|{JOINS}": "",
+    f"{DOUBLES}ch": "tch",
+    f"{DOUBLES}([b-df-hj-np-tv-z]?)": "$1$1",
+}
+
 # The three parts of a Korean syllable in the Revised Romanization, in Unicode order.
 HANGUL_INITIALS = "g,kk,n,d,tt,r,m,b,pp,s,ss,,j,jj,ch,k,t,p,h"
 HANGUL_VOWELS = "a,ae,ya,yae,eo,e,yeo,ye,o,wa,wae,oe,yo,u,wo,we,wi,yu,eu,ui,i"
@@ -43,19 +66,37 @@ HANGUL_FINALS = ",k,k,k,n,n,n,t,l,k,m,l,l,l,p,l,m,p,p,t,t,ng,t,t,k,t,p,t"
 
 
 def _kana() -> dict[str, str]:
-    names = {chr(code): unicodedata.name(chr(code), "") for code in range(ord("ぁ"), ord("ヺ") + 1)}
-    sounds = {sign: name.split()[-1].lower() for sign, name in names.items() if "LETTER" in name}
-    return {sign: KANA_EXCEPTIONS.get(sound, sound) for sign, sound in sounds.items()}
-
-
-ROMANISATIONS = {
-    **dict(pair.split("=") for pair in (CYRILLIC + GREEK + ARMENIAN + GEORGIAN).split()),
+    """Every kana, also as its base followed by a voicing mark."""
+    spellings = {}
+    for sign in map(chr, range(ord("ぁ"), ord("ヺ") + 1)):
+        *kind, sound = unicodedata.name(sign, "unassigned").lower().split()
+        if "letter" in kind:
+            spelled = KANA_EXCEPTIONS.get(sound, sound)
+            if "small" in kind and not sound.startswith("k"):
+                spelled = DOUBLES if sound == "tu" else JOINS + spelled
+            spellings[sign] = spellings[unicodedata.normalize("NFD", sign)] = spelled
+    return spellings
+
+
+def _jamo() -> dict[str, str]:
+    """The parts of decomposed Korean syllables."""
+    firsts = {HANGUL_INITIALS: 0x1100, HANGUL_VOWELS: 0x1161, HANGUL_FINALS: 0x11A7}
+    return {
+        chr(code): spelled
+        for table, first in firsts.items()
+        for code, spelled in enumerate(table.split(","), first)
+    }
+
+
+PASSPORT_ROMANISATIONS = {
+    **dict(pair.split("=") for pair in (LATIN + CYRILLIC + GREEK + ARMENIAN + GEORGIAN).split()),
     **_kana(),
     **KANA_PUNCTUATION,
+    **_jamo(),
 }
 
-# For sources that spell Cyrillic names as English-language passports do.
-PASSPORT_ROMANISATIONS = ROMANISATIONS | {"ж": "zh", "х": "kh", "ц": "ts"}
+# For rosters that spell these Cyrillic letters with one Latin letter each.
+ROSTER_ROMANISATIONS = PASSPORT_ROMANISATIONS | {"ж": "j", "х": "h", "ц": "c"}
 
 
 def _hangul(sign: Column) -> Column:
@@ -66,19 +107,29 @@ def _hangul(sign: Column) -> Column:
     return F.when(sign.between("가", "힣"), F.concat(*spelled))
 
 
-def romanise(key: Column | str, spellings: Mapping[str, str] = ROMANISATIONS) -> Column:
-    """A `name_key` with the signs of the scripts above in ASCII. Latin keys are unchanged."""
-    key = F.col(key) if isinstance(key, str) else key
-    accented = base_letters("GREEK", "CYRILLIC").items()
-    plain = respell(key, {sign: base for sign, base in accented if sign not in spellings})
+def _rewritten(text: Column, patterns: Mapping[str, str]) -> Column:
+    for pattern, replacement in patterns.items():
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
+def romanise(key: Column | str, spellings: Mapping[str, str] = ROSTER_ROMANISATIONS) -> Column:
+    """A `name_key` with the signs of the scripts above in ASCII. ASCII keys are unchanged."""
+    table = F.str_to_map(F.lit(",".join(f"{old}:{new}" for old, new in spellings.items())))
+
+    def spelled(sign: Column) -> Column:
+        return F.coalesce(_hangul(sign), F.try_element_at(table, sign), sign)
+
+    def in_ascii(key: Column) -> Column:
+        plain = _rewritten(respell(key, base_letters("GREEK", "CYRILLIC")), DIGRAPHS)
+        signs = F.regexp_extract_all(plain, F.lit(r"\p{ASCII}+|\P{ASCII}[゙゚]?"), 0)
+        latin = _rewritten(F.array_join(F.transform(signs, spelled), ""), SMALL_KANA)
+        return F.when(F.octet_length(key) == F.length(key), key).otherwise(latin)
+
+    # As a lambda's variable, the key is computed once however often it is used.
+    return F.get(F.transform(F.array(key), in_ascii), 0)
 
-    # Most signs are replaced in one pass; only those that become several letters are looked up.
-    longer = {old: new for old, new in spellings.items() if len(old) == 1 and len(new) > 1}
-    table = F.str_to_map(F.lit(",".join(f"{old}:{new}" for old, new in longer.items())))
-    partly = respell(plain, {old: new for old, new in spellings.items() if old not in longer})
 
-    runs = F.regexp_extract_all(partly, F.lit(r"\p{ASCII}+|\P{ASCII}"), 0)
-    spelled = F.transform(
-        runs, lambda run: F.coalesce(F.try_element_at(table, run), _hangul(run), run)
-    )
-    return F.when(F.octet_length(key) == F.length(key), key).otherwise(F.array_join(spelled, ""))
+def latin_key(name: Column | str) -> Column:
+    """The join key of a name in passport spelling: "Келдо Бруназиц" gives "keldo_brunazits"."""
+    return romanise(name_key(name), PASSPORT_ROMANISATIONS)

@@ -3,16 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.functions.names import loose_key, name_key, with_name_key
+from capshare.functions.names import loose_key, name_key, name_suffix, with_name_key
 from capshare.functions.parsing import before_comma
-from capshare.functions.transliteration import romanise
+from capshare.functions.transliteration import latin_key, romanise
 from capshare.operators.components import connected_components
 from capshare.operators.edit_distance import near_matches
 from capshare.operators.joins import hot_keys, join_skewed
 from capshare.plans.salaries import load_salaries
 from capshare.plans.stints import load_feeds
 from capshare.runtime import materialize
-from capshare.sources.tables import BASIC_STINTS, SALARY_ROWS
+from capshare.sources.tables import BASIC_STINTS, NATIVE_NAMES, SALARY_ROWS
 
 SEASON_KEY = ["year", "name_key"]
 
@@ -28,17 +28,29 @@ def name_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spellings(spark, data_dir).withColumn("name_key", name_key("name"))
 
 
+def _with_romanised_keys(names: DataFrame) -> DataFrame:
+    keys = {"latin_key": latin_key("name"), "ascii_key": romanise(name_key("name"))}
+    is_ascii = F.octet_length("latin_key") == F.length("latin_key")
+    return names.withColumns(keys).withColumn("is_ascii", is_ascii)
+
+
 def transliterated_name_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw spelling with its usual key and an `ascii_key` that romanises other scripts too.
+    """Every raw spelling with its usual key, and with keys that romanise other scripts too.
 
-    `is_ascii` is false for the names whose script has no romanisation here.
+    `latin_key` spells as passports do, and `ascii_key` as rosters that write ж, х and ц as j, h
+    and c. `is_ascii` is false for the names whose script has no romanisation here.
     """
-    keyed = name_dictionary(spark, data_dir).withColumn("ascii_key", romanise("name_key"))
-    return keyed.withColumn("is_ascii", F.octet_length("ascii_key") == F.length("ascii_key"))
+    return _with_romanised_keys(name_dictionary(spark, data_dir))
 
 
-def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that a season has on one side only, which an inner join would silently lose."""
+def native_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling on the rolls of players from abroad, with its entries and romanised keys."""
+    names = NATIVE_NAMES.load(spark, data_dir).where("name IS NOT NULL")
+    return _with_romanised_keys(names.groupBy("name").agg(F.count("*").alias("n_entries")))
+
+
+def _keys_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's keys, with the only `side` that has the key, or null if both have it."""
     stats = BASIC_STINTS.load(spark, data_dir).selectExpr("year", "name", "false AS listed")
     salaries = load_salaries(spark, data_dir, "name").selectExpr("year", "name", "true AS listed")
     only_side = F.when(F.every("listed"), "salary").when(~F.some("listed"), "stats")
@@ -46,11 +58,15 @@ def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
         with_name_key(stats.union(salaries))
         .groupBy(*SEASON_KEY)
         .agg(only_side.alias("side"), F.count("*").alias("n_rows"), F.min("name").alias("example"))
-        .where("side IS NOT NULL")
-        .selectExpr("side", *SEASON_KEY, "n_rows", "example AS example_name")
     )
 
 
+def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that a season has on one side only, which an inner join would silently lose."""
+    unmatched = _keys_by_side(spark, data_dir).where("side IS NOT NULL")
+    return unmatched.selectExpr("side", *SEASON_KEY, "n_rows", "example AS example_name")
+
+
 def name_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that several spellings, players or listings of a season share."""
     players = (
@@ -93,19 +109,23 @@ def fuzzy_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of unmatched keys that differ only in script, spacing or a suffix such as Jr.
 
-    A pair is given only if neither key has another such partner in the season. So, unlike a fuzzy
-    match, it can be applied without a second look. Blank names are never paired.
+    A pair is given only if the season has no third key of that form, matched or not, and never for
+    two different suffixes. So, unlike a fuzzy match, it can be applied without a second look. Blank
+    names are never paired.
     """
 
-    def only_key(side: str) -> Column:
-        key = F.when(F.col("side") == side, F.col("name_key"))
-        return F.when(F.count(key) == 1, F.min(key)).alias(f"{side}_key")
+    def key_on(side: str) -> Column:
+        return F.min(F.when(F.col("side") == side, F.col("name_key"))).alias(f"{side}_key")
 
+    suffix = name_suffix("romanised")
+    unrivalled = (F.count("*") == 2) & F.min(suffix).eqNullSafe(F.max(suffix))
     return (
-        unmatched_names(spark, data_dir)
-        .groupBy("year", loose_key(romanise("name_key")).alias("shared_form"))
-        .agg(only_key("salary"), only_key("stats"))
-        .where("salary_key RLIKE '[^-_]' AND stats_key IS NOT NULL")
+        _keys_by_side(spark, data_dir)
+        .withColumn("romanised", romanise("name_key"))
+        .groupBy("year", loose_key("romanised").alias("shared_form"))
+        .agg(key_on("salary"), key_on("stats"), unrivalled.alias("unrivalled"))
+        .where("unrivalled AND salary_key RLIKE '[^-_]' AND stats_key IS NOT NULL")
+        .drop("unrivalled")
     )
 
 

@@ -1,4 +1,5 @@
 import json
+import time
 import unicodedata
 
 import pytest
@@ -6,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from capshare.functions.json_records import json_object
+from capshare.functions.json_records import only_fields, with_json_record
 from capshare.functions.names import ascii_fold, name_key
 from capshare.functions.parsing import (
     before_comma,
@@ -17,7 +18,7 @@ from capshare.functions.parsing import (
     season_end_year,
     unreadable_money,
 )
-from capshare.functions.transliteration import PASSPORT_ROMANISATIONS, romanise
+from capshare.functions.transliteration import PASSPORT_ROMANISATIONS, latin_key, romanise
 from capshare.runtime import literal_table
 
 
@@ -136,6 +137,20 @@ def test_other_scripts_are_romanised_and_latin_keys_kept(spark):
     check(spark, lambda name: romanise(name, PASSPORT_ROMANISATIONS), {"жох": "zhokh"})
 
 
+def test_signs_that_depend_on_a_neighbour_in_either_unicode_form(spark):
+    keys = {
+        "Παύλος Ευάγγελος": "pavlos_evangelos",
+        "ΕΥΘΥΜΙΟΣ Λουκάς": "efthymios_loukas",
+        "きょうへい": "kyouhei",
+        "ハットリ・ジョッチ": "hattori_jotchi",
+        "ウィファーぴゅ": "wifapyu",
+        "Қайрат Əliyev Ħabib": "qairat_aliyev_habib",
+        "Келдо Бруназиц": "keldo_brunazits",
+        "한 민정": "han_minjeong",
+    }
+    check(spark, latin_key, keys | {unicodedata.normalize("NFD", n): k for n, k in keys.items()})
+
+
 def test_json_object_accepts_exactly_one_standard_object(spark):
     # Deliberately broken JSON, made up for this test.
     broken = [
@@ -147,6 +162,15 @@ def test_json_object_accepts_exactly_one_standard_object(spark):
         '{"b": {"a": 2}, "A": 3}': None,
         json.dumps({"k" * 70_000: 'v\\":' * 30_000, "a": 4}): 4,
     }
-    parses = apply(spark, lambda text: json_object(text, ["a"]).isNotNull(), [*broken, *whole])
+    table = literal_table(spark, [(text,) for text in [*broken, *whole]], "text string")
+    parsed = with_json_record(table, "text", ["a"])
+    parses = dict(parsed.selectExpr("text", "values IS NOT NULL").collect())
     assert parses == dict.fromkeys(broken, False) | dict.fromkeys(whole, True)
-    check(spark, lambda text: json_object(text, ["a"])["a"].cast("int"), whole)
+    accepted = parsed.where("values IS NOT NULL")
+    assert dict(accepted.selectExpr("text", "int(values.a)").collect()) == whole
+
+
+def test_a_cut_off_megabyte_of_escaped_quotes_is_judged_at_once():
+    start = time.process_time()
+    assert only_fields('{"name": "' + '\\"' * 500_000, ["name"]) is None
+    assert time.process_time() - start < 1

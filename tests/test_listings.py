@@ -199,3 +199,18 @@ def test_aliases_pair_only_names_without_a_rival(spark, tmp_path):
             (2019, "halzak_reskuki", "halzak_reskuki", "халзак_рескуки"),
         ],
     )
+
+
+def test_aliases_never_pair_two_suffixes_or_pass_over_a_matched_rival(spark, tmp_path):
+    played = ["Bo Twin Sr.", "Al Fox", "Al Fox II", "Ed Roe Jr."]
+    listed = ["Bo Twin Jr.", "Al Fox", "Al  Fox", "Ed-Roe Jr"]
+    write_league(tmp_path, [{"name": name} for name in played])
+    write_table(tmp_path, SALARY_ROWS, [{"name_text": name} for name in listed])
+    aliases = identity.name_aliases(spark, str(tmp_path))
+    assert_rows(aliases, [(2019, "ed_roe", "ed-roe_jr", "ed_roe_jr")])
+
+
+def test_every_name_on_the_rolls_gets_an_ascii_key(spark, data_dir):
+    names = identity.native_name_keys(spark, data_dir).collect()
+    assert any(not row.name.isascii() for row in names)
+    assert [row for row in names if not (row.is_ascii and row.latin_key.isascii())] == []
