@@ -1,6 +1,6 @@
 """Turn a table of stored HTML pages into rows and named cells, without a shuffle."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -8,21 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from capshare.functions.parsing import lenient_int, pager_total
-from capshare.operators.markup import class_text, split_pages, table_rows
+from capshare.operators.markup import read_page
+from capshare.runtime import use_all_cores
 
 PAGER_CLASS = "page-numbers"
 
-# The working arrays take several times the pages' own size, so a batch is read in parts.
-PAGES_AT_ONCE = 512
-
 
 def extract_pages(
-    pages: DataFrame, keep: Sequence[str], rows: bool = True, pager_class: str = PAGER_CLASS
+    pages: DataFrame, keep: Sequence[str], rows: bool = True, pager_class: str | None = PAGER_CLASS
 ) -> DataFrame:
     """One row per page: the `keep` columns, `pager_text`, `page_total` and, if wanted, `rows`.
 
-    `rows` lists the cell texts of each table row, and is empty without `html`. This is the only
-    step that runs in Python: each page crosses over once, and its markup does not come back.
+    `rows` lists the cell texts of each table row, and is empty without `html`. Without a
+    `pager_class` no pager is looked for. This is the only step that runs in Python: each page
+    crosses over once, and its markup does not come back.
     """
     keep = list(keep)
     schema = StructType([pages.schema[name] for name in keep]).add("pager_text", "string")
@@ -30,15 +29,14 @@ def extract_pages(
         schema.add("rows", ArrayType(ArrayType(StringType())))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = pa.struct({"pager_text": pa.string(), "rows": pa.list_(pa.list_(pa.string()))})
         for batch in batches:
-            for start in range(0, len(batch), PAGES_AT_ONCE):
-                part = batch.slice(start, PAGES_AT_ONCE)
-                markup = split_pages(pa.concat_arrays([part["html"]]))
-                pagers = class_text(markup, pager_class)
-                found = part.select(keep).append_column("pager_text", pagers)
-                yield found.append_column("rows", table_rows(markup)) if rows else found
-
-    extracted = pages.select(*keep, "html").mapInArrow(extract, schema)
+            read = (read_page(html.as_py(), pager_class, rows) for html in batch["html"])
+            pagers, tables = pa.array(read, kinds).flatten()
+            found = batch.select(keep).append_column("pager_text", pagers)
+            yield found.append_column("rows", tables) if rows else found
+
+    extracted = use_all_cores(pages.select(*keep, "html")).mapInArrow(extract, schema)
     return extracted.withColumn("page_total", pager_total("pager_text"))
 
 
@@ -71,6 +69,12 @@ def bind_columns(extracted: DataFrame, keep: Sequence[str], titles: Mapping[str,
     return rows.withColumns({name: F.get("cells", F.col(name)) for name in positions})
 
 
+def other_columns(titles: Collection[str]) -> tuple[Column, Column]:
+    """An extracted page's distinct titles but for the given ones, sorted, and their positions."""
+    others = F.sort_array(F.array_except(header_row(), F.lit(list(titles))))
+    return others, F.transform(others, lambda title: _last_position(header_row(), title))
+
+
 def bind_cells(extracted: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per table row and distinct header title, whatever titles a page has.
 

@@ -1,204 +1,143 @@
-"""Find the table rows, and one element's text, in an Arrow batch of HTML pages.
+"""Collect a page's table rows, and one element's text, from the events of `html.parser`.
 
-Nearly every tag simply runs from a '<' to the next '>', so the batch's bytes are cut with array
-operations. Only the exceptions are read one by one: comments, scripts, declarations, and tags that
-hold an angle bracket or are cut off.
+The standard library finds the tags. This handler adds a browser's rules for which of them count
+and which end tags are implied.
 """
 
 import re
+from collections import defaultdict
 from html import unescape
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-
-_VALUE = r"""(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
-_ATTRIBUTES = rf"[^>=]*+(?:=\s*+{_VALUE}[^>=]*+)*+"
-_OPAQUE = "script|style|textarea|title"
-_PLAIN_TAG = r"""^</?[a-zA-Z][^>"']*(?:\s[\w-]+=(?:"[^>"]*"|'[^>']*')[^>"']*)*>"""
-_ANY_MARKUP = re.compile(
-    rf"""<(?:
-        !--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)
-      | ({_OPAQUE})(?=[\s/>]){_ATTRIBUTES}(?:[^<]++|<(?!/\1[\s/>]))*+[^>]*+>?
-      | /?[a-z][^\s/>]*+{_ATTRIBUTES}>?
-      | [!?/][^>]*+>?
-    )""".encode(),
-    re.IGNORECASE | re.DOTALL | re.VERBOSE,
-)
-_TAG = re.compile(rf"<(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>", re.IGNORECASE | re.ASCII)
-_ATTRIBUTE = re.compile(rf"([^\s/=]++)(?:\s*+=\s*+({_VALUE}))?", re.ASCII)
-_STARTS_NAME = np.array([bytes([code]).isalpha() or code == ord("/") for code in range(256)])
-
-_SECTIONS = {"thead", "tbody", "tfoot", "caption", "colgroup"}
-_TABLE_PARTS = _SECTIONS | {"tr", "td", "th"}
-_CELL, _ROW, _CELL_END, _ROW_END, _TABLE, _TABLE_END = range(1, 7)
-_ROLES = {
-    **{end + name: _ROW_END for name in _SECTIONS for end in ("", "/")},
-    **{"td": _CELL, "th": _CELL, "/td": _CELL_END, "/th": _CELL_END},
-    **{"tr": _ROW, "/tr": _ROW_END, "table": _TABLE, "/table": _TABLE_END},
-}
-
-_VOID = set("area base br col embed hr img input link meta source track wbr".split())
-
-# The start tags that end an element whose own end tag was left out.
-_ENDED_BY = {
-    "td": _TABLE_PARTS,
-    "th": _TABLE_PARTS,
-    "tr": _SECTIONS | {"tr"},
-    "li": {"li"},
-    "p": set("p div table ul ol dl form nav section footer h1 h2 h3 h4 h5 h6 hr pre".split()),
-}
-
-
-class Markup(NamedTuple):
-    """The tags of a batch in document order. Every page begins with an added empty tag.
-
-    `names` has an entry per distinct tag, like 'td' or '/td'; it is empty for all but whole tags.
+from html.parser import HTMLParser
+
+CELLS = ("td", "th")
+SECTIONS = ("thead", "tbody", "tfoot")
+TABLE_PARTS = {*CELLS, "tr", *SECTIONS, "caption", "colgroup", "col"}
+VOID = set("area base br col embed hr img input link meta source track wbr".split())
+BLOCKS = set("p div table ul ol li dl form nav section footer h1 h2 h3 h4 h5 h6 hr pre".split())
+
+# Elements that hold no markup, and whether their content is text of the page.
+RAW_TEXT = {"textarea": True, "title": True}
+RAW_TEXT |= dict.fromkeys(["script", "style", "iframe", "noembed", "noframes"], False)
+
+COMMENT = re.compile("<!--(?:-?>|.*?--!?>)", re.DOTALL)
+LONG_REFERENCE = re.compile("&#([0-9]{9,})")
+
+
+class _PagerRead(Exception):
+    """Ends the parse once nothing more is wanted from the page."""
+
+
+class _PageReader(HTMLParser):
+    """Keeps the open elements. Each has a span: the part of `texts` that lies inside it."""
+
+    CDATA_CONTENT_ELEMENTS = RCDATA_CONTENT_ELEMENTS = ()
+
+    def __init__(self, pager_class: str | None, wants_rows: bool):
+        super().__init__()
+        self.pager_class, self.wants_rows = pager_class, wants_rows
+        self.texts, self.rows, self.pager = [], [], None
+        self.stack, self.depths = [], defaultdict(lambda: [-1])
+
+    def innermost(self, *tags: str) -> int:
+        """The depth of the innermost open element of these kinds, or -1."""
+        return max([self.depths[tag][-1] for tag in tags])
+
+    def enter(self, tag: str) -> None:
+        self.depths[tag].append(len(self.stack))
+        self.stack.append((tag, [len(self.texts), None], []))
+        if tag == "tr":
+            self.rows.append(self.stack[-1][2])
+        elif tag in CELLS:
+            self.stack[-2][2].append(self.stack[-1][1])
+
+    def leave(self, depth: int) -> None:
+        """Close the element at this depth and all inside it."""
+        while len(self.stack) > depth:
+            tag, span, _ = self.stack.pop()
+            self.depths[tag].pop()
+            span[1] = len(self.texts)
+            if span is self.pager and not self.wants_rows:
+                raise _PagerRead
+
+    def make_room(self, part: str) -> None:
+        """Go back to the parent that a part of a table needs, implying it if it was left out."""
+        kinds = ("tr",) if part in CELLS else SECTIONS if part == "tr" else ("table",)
+        if (parent := self.innermost(*kinds)) >= self.depths["table"][-1]:
+            self.leave(parent + 1)
+        else:
+            implied = "tr" if part in CELLS else "tbody"
+            self.make_room(implied)
+            self.enter(implied)
+
+    def handle_starttag(self, tag, attrs):
+        if tag in TABLE_PARTS:
+            if self.depths["table"][-1] < 0:
+                return
+            self.make_room(tag)
+        elif tag in BLOCKS:
+            self.handle_endtag("p")
+            nests_in = {"table": (*CELLS, "caption"), "li": ("ul", "ol")}.get(tag)
+            if nests_in and self.innermost(tag) > self.innermost(*nests_in):
+                self.handle_endtag(tag)
+        self.enter(tag)
+        if attrs and self.pager_class and self.pager is None:
+            classes = dict(reversed(attrs)).get("class") or ""
+            if self.pager_class in re.split("[ \t\n\f\r]", classes):
+                self.pager = self.stack[-1][1]
+        if tag in VOID:
+            self.leave(len(self.stack) - 1)
+
+    def handle_startendtag(self, tag, attrs):
+        """Only in a drawing or formula does a trailing slash close an element."""
+        self.handle_starttag(tag, attrs)
+        if self.innermost("svg", "math") >= 0:
+            self.handle_endtag(tag)
+
+    def handle_endtag(self, tag):
+        """An end tag reaches no element outside its table, nor an inline one outside its block."""
+        depth = self.depths[tag][-1]
+        barriers = ("table",) if tag in TABLE_PARTS or tag in BLOCKS else BLOCKS
+        if depth >= 0 and (depth == len(self.stack) - 1 or depth >= self.innermost(*barriers)):
+            self.leave(depth)
+
+    def handle_data(self, data):
+        self.texts.append(data)
+
+    def parse_starttag(self, i):
+        end = super().parse_starttag(i)
+        if end < 0 or not self.stack or (tag := self.stack[-1][0]) not in RAW_TEXT:
+            return end
+        content = re.compile(rf"(?is).*?(?=</{tag}[\s/>]|<a\Z)").match(self.rawdata, end)
+        if RAW_TEXT[tag]:
+            self.texts.append(unescape(content[0]))
+        return content.end()
+
+    def parse_comment(self, i, report=True):
+        comment = COMMENT.match(self.rawdata, i)
+        return comment.end() if comment else len(self.rawdata)
+
+    def parse_marked_section(self, i, report=True):
+        return self.parse_bogus_comment(i)
+
+
+def read_page(
+    html: str | None, pager_class: str | None = None, rows: bool = True
+) -> tuple[str | None, list[list[str]]]:
+    """The text of the first element of `pager_class`, and the cell texts of every table row.
+
+    Any text can be read, in time linear in its length. A tag that is cut off is dropped.
     """
-
-    page_starts: np.ndarray
-    tags: pa.DictionaryArray
-    names: list[str]
-    texts_after: pa.Array
-
-
-def _pieces(content: pa.Buffer, cuts: np.ndarray) -> pa.Array:
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-
-
-def _tag_spans(content: pa.Buffer, bounds: np.ndarray) -> np.ndarray:
-    """The start and end byte of every tag, in pages that lie between `bounds` in one buffer."""
-    data = np.frombuffer(content, np.uint8)[: bounds[-1]]
-    opens = bounds[0] + np.flatnonzero(data[bounds[0] : -1] == ord("<"))
-    closes = np.append(np.flatnonzero(data == ord(">")), len(data))
-    ends, cuts = closes[closes.searchsorted(opens)] + 1, np.append(opens, len(data))
-    page_ends = bounds[bounds.searchsorted(opens, "right")]
-
-    # A tag is plain if it closes before the next one opens, leaves no quote open and is no script.
-    plain = _STARTS_NAME[data[opens + 1]] & (ends <= np.minimum(cuts[1:], page_ends))
-    long = np.flatnonzero(plain & (ends - opens > len("</td>")))
-    candidates = _pieces(content, cuts).take(long)
-    plain[long] = pc.and_not(
-        pc.match_substring_regex(candidates, _PLAIN_TAG),
-        pc.match_substring_regex(candidates, f"^<(?i:{_OPAQUE})"),
-    )
-
-    # The others are read in order, since each may hide what follows it. Empty spans mark pages.
-    others, reached = [(start, start) for start in bounds[:-1].tolist()], 0
-    for start, page_end in zip(opens[~plain].tolist(), page_ends[~plain].tolist()):
-        if start >= reached and (match := _ANY_MARKUP.match(data, start, page_end)):
-            others.append(match.span())
-            reached = match.end()
-    others = np.array(sorted(others), np.int64).reshape(-1, 2)
-
-    # Drop the plain tags that lie inside one of the others, and merge both kinds.
-    plain &= opens >= others[others[:, 0].searchsorted(opens, "right") - 1, 1]
-    spans = np.column_stack([opens[plain], ends[plain]]).ravel()
-    places = 2 * opens[plain].searchsorted(others[:, 0])
-    return np.insert(spans, places.repeat(2), others.ravel()).reshape(-1, 2)
-
-
-def split_pages(html: pa.Array) -> Markup:
-    """Cut pages into their tags and the decoded text between. A null page counts as empty."""
-    html = pc.fill_null(html.cast(pa.large_string()), "")
-    _, offsets, content = html.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[html.offset : html.offset + len(html) + 1]
-    spans = _tag_spans(content, bounds)
-
-    pieces = _pieces(content, np.append(spans, bounds[-1]))
-    tags, texts = (pieces.take(np.arange(parity, len(pieces), 2)) for parity in (0, 1))
-    escaped = pc.match_substring(texts, "&")
-    decoded = pa.array(map(unescape, texts.filter(escaped).to_pylist()), texts.type)
-    tags = tags.dictionary_encode()
-    matches = map(_TAG.fullmatch, tags.dictionary.to_pylist())
-    return Markup(
-        np.append(np.flatnonzero(spans[:, 0] == spans[:, 1]), len(spans)),
-        tags,
-        [match[1].lower() if match else "" for match in matches],
-        pc.replace_with_mask(texts, escaped, decoded),
-    )
-
-
-def _texts_between(markup: Markup, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The text from each start tag to its end tag, without the tags in between."""
-    offsets = np.append(0, np.cumsum(ends - starts))
-    members = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
-    texts = markup.texts_after.take(members).cast(pa.string())
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, texts), "")
-
-
-def table_rows(markup: Markup) -> pa.ListArray:
-    """For each page, the text of the cells of every row, in document order."""
-    roles = np.array([_ROLES.get(name, 0) for name in markup.names], np.int8)
-    roles = roles[markup.tags.indices.to_numpy()]
-    at = np.flatnonzero(roles)
-    role, page = roles[at], np.searchsorted(markup.page_starts, at, "right") - 1
-
-    # Taken one nesting level at a time, a cell lasts until the very next table tag.
-    level = np.cumsum(role == _TABLE) - np.cumsum(role == _TABLE_END) + (role == _TABLE_END)
-    run = page * (np.ptp(level) + 1 if len(level) else 1) + level
-    order = np.argsort(run, kind="stable")
-    at, role, page, run = at[order], role[order], page[order], run[order]
-    end = markup.page_starts[page + 1]
-    end[:-1] = np.where(run[:-1] == run[1:], at[1:], end[:-1])
-
-    # A cell that follows neither a cell nor a row's start implies a row of its own.
-    at, role, run, end = (values[role != _CELL_END] for values in (at, role, run, end))
-    is_cell, in_row = role == _CELL, np.zeros(len(at), bool)
-    in_row[1:] = (is_cell | (role == _ROW))[:-1] & (run[:-1] == run[1:])
-    starts_row = (role == _ROW) | (is_cell & ~in_row)
-
-    cells = _texts_between(markup, at[is_cell], end[is_cell])
-    first_cells = np.append((np.cumsum(is_cell) - is_cell)[starts_row], len(cells))
-    rows = pa.ListArray.from_arrays(first_cells, cells).take(np.argsort(at[starts_row]))
-    return pa.ListArray.from_arrays(np.sort(at[starts_row]).searchsorted(markup.page_starts), rows)
-
-
-def _has_class(tag: str, wanted: str) -> bool:
-    if wanted in tag and (match := _TAG.fullmatch(tag)) and not tag.startswith("</"):
-        for name, value in _ATTRIBUTE.findall(match[2]):
-            if name.lower() == "class":
-                return wanted in re.split(r"[ \t\n\f\r]", value.strip("\"'"))
-    return False
-
-
-def _element_end(tags: np.ndarray, start: int) -> int:
-    """Among a page's tag names, the one that ends or implies the end of the element at `start`."""
-    own, earlier = tags[start], tags[:start]
-    if own in _VOID:
-        return start
-
-    def encloses(name: str) -> bool:
-        return (earlier == name).sum() > (earlier == "/" + name).sum()
-
-    inner = []
-    for at in range(start + 1, len(tags)):
-        tag = tags[at]
-        if tag.startswith("/"):
-            if tag[1:] in inner:
-                while inner.pop() != tag[1:]:
-                    pass
-            elif tag[1:] == own or encloses(tag[1:]):
-                return at
-        elif tag:
-            ends_own = tag in _ENDED_BY.get(own, ()) and not {"ul", "ol"} & set(inner)
-            ends_cell = tag in _TABLE_PARTS and own not in _ROLES and encloses("table")
-            if (ends_own or ends_cell) and "table" not in inner:
-                return at
-            if tag not in _VOID:
-                inner.append(tag)
-    return len(tags)
-
-
-def class_text(markup: Markup, wanted: str) -> pa.Array:
-    """For each page, the text of its first element of the class `wanted`, or null."""
-    codes, bounds = markup.tags.indices.to_numpy(), markup.page_starts
-    has_class = [_has_class(tag, wanted) for tag in markup.tags.dictionary.to_pylist()]
-    matches = np.append(np.flatnonzero(np.array(has_class, bool)[codes]), len(codes))
-    starts = matches[np.searchsorted(matches, bounds[:-1])]
-    found, ends, names = starts < bounds[1:], starts.copy(), np.array(markup.names, object)[codes]
-    for page in np.flatnonzero(found):
-        first, last = bounds[page : page + 2]
-        ends[page] = first + _element_end(names[first:last], starts[page] - first)
-    return pc.if_else(found, _texts_between(markup, starts, ends), None)
+    reader = _PageReader(pager_class, rows)
+    # Eight digits are beyond Unicode already, and Python refuses to convert thousands of them.
+    html = LONG_REFERENCE.sub(lambda digits: f"&#0{digits[1].lstrip('0')[:8]}", html or "")
+    try:
+        # An unfinished tag flushes the last text. `close` would rescan a cut-off tag at each '<'.
+        reader.feed(html + "<a")
+    except _PagerRead:
+        pass
+
+    def text(span: list) -> str:
+        return "".join(reader.texts[slice(*span)])
+
+    cells = [list(map(text, row)) for row in reader.rows] if rows else []
+    return reader.pager and text(reader.pager), cells

@@ -5,7 +5,7 @@ been fetched several times; its current copy is the latest fetch that brought an
 on the current copy of page 1 says how many pages belong to the listing. Nothing here fetches.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +18,12 @@ from capshare.operators.html_tables import (
     explode_rows,
     extract_pages,
     header_row,
+    other_columns,
 )
-from capshare.operators.joins import join_skewed
+from capshare.operators.joins import hot_keys, join_lookup, join_skewed
 from capshare.operators.ordering import with_previous
 from capshare.plans.salaries import check_salaries, is_header, valid_salaries
-from capshare.runtime import materialize, run_together, scratch_folder
+from capshare.runtime import broadcast_if_small, materialize, run_together, scratch_folder
 from capshare.sources.outputs import report, store, store_checked, store_observing
 from capshare.sources.tables import PANEL_SEASONS, SALARY_PAGES, in_seasons
 
@@ -33,6 +34,7 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 # Header titles of a listing, and the columns that their cells go to.
 TITLES = {"RK": "rank_text", "NAME": "name_text", "TEAM": "team_text", "SALARY": "salary_text"}
 REQUIRED_TITLES = ["RK", "NAME", "SALARY"]
+EXTRA_COLUMNS = ("extra_titles", "extra_cells")
 
 
 def _has_required_titles() -> Column:
@@ -52,6 +54,17 @@ def current_copies(fetches: DataFrame) -> DataFrame:
     return newest(fetches, PAGE, ["has_html", *FETCH_ORDER])
 
 
+def extract_current(pages: DataFrame, rows: bool = True) -> DataFrame:
+    """The `current_copies` of `extract_fetches`, without parsing a superseded fetch.
+
+    The copies are chosen on narrow columns, so neither markup nor cells are shuffled for it.
+    """
+    fetches = pages.select(*PAGE, *FETCH_ORDER, F.isnotnull("html").alias("has_html"))
+    superseded = pages.select("fetch_id").join(current_copies(fetches), "fetch_id", "left_anti")
+    current = pages.join(broadcast_if_small(superseded), "fetch_id", "left_anti")
+    return extract_fetches(current, rows)
+
+
 def _page_counts(copies: DataFrame) -> DataFrame:
     announced = F.max(F.when(F.col("page") == 1, F.col("page_total")))
     return copies.groupBy(*LISTING).agg(F.greatest(announced, F.lit(1)).alias("n_pages"))
@@ -59,7 +72,7 @@ def _page_counts(copies: DataFrame) -> DataFrame:
 
 def listed_pages(copies: DataFrame) -> DataFrame:
     """The current copies of the pages that their listing's pager announces."""
-    counted = join_skewed(copies, _page_counts(copies), LISTING, "inner")
+    counted = join_skewed(copies, _page_counts(copies), LISTING, "inner", hot_keys(copies, LISTING))
     return counted.where("has_html AND page BETWEEN 1 AND n_pages").drop("n_pages")
 
 
@@ -75,10 +88,18 @@ def manifest_of(copies: DataFrame) -> DataFrame:
     )
 
 
-def check_page_rows(extracted: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The table rows of extracted pages as salaries, each with the `reason` if it is unusable."""
+def check_page_rows(extracted: DataFrame, keep: Sequence[str], extras: bool = False) -> DataFrame:
+    """The table rows of extracted pages as salaries, each with the `reason` if it is unusable.
+
+    With `extras`, a page's further titles and the row's cells under them are kept as two lists.
+    """
     layout = {"usable": _has_required_titles(), "width": F.size(header_row())}
+    if extras:
+        layout["extra_titles"], layout["extra_positions"] = other_columns(TITLES)
     rows = bind_columns(extracted.withColumns(layout), [*keep, *layout], TITLES)
+    if extras:
+        cells = F.transform("extra_positions", lambda position: F.get("cells", position))
+        rows, keep = rows.withColumn("extra_cells", cells), [*keep, *EXTRA_COLUMNS]
     ragged = F.size("cells") != F.col("width")
     broken = F.when(~F.col("usable"), "unusable_page").when(ragged, "ragged_row")
     rows = rows.where(broken.isNotNull() | ~is_header())
@@ -87,16 +108,26 @@ def check_page_rows(extracted: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def extract_salaries(pages: DataFrame, seasons: Collection[int]) -> DataFrame:
     """The rows of `salary_table`, for a job that wants no quarantine or report of them."""
-    copies = materialize(current_copies(extract_fetches(in_seasons(pages, seasons))))
+    copies = materialize(extract_current(in_seasons(pages, seasons)))
     return valid_salaries(check_page_rows(listed_pages(copies), PAGE))
 
 
-def write_salary_table(pages: DataFrame, seasons: Collection[int], output_dir: str) -> DataFrame:
-    """Store the salaries, the quarantined rows and the manifest, and report the pages lacking."""
+def write_salary_table(
+    pages: DataFrame,
+    seasons: Collection[int],
+    output_dir: str,
+    key_rule: Callable[[str], Column] | None = None,
+    extras: bool = False,
+) -> DataFrame:
+    """Store the salaries, the quarantined rows and the manifest, and report the pages lacking.
+
+    With a `key_rule`, each name is stored with its `name_key`.
+    """
     spark = pages.sparkSession
-    copies = current_copies(extract_fetches(in_seasons(pages, seasons)))
-    copies = store(copies, f"{output_dir}/current_pages")
-    rows = check_page_rows(listed_pages(copies), PAGE)
+    copies = store(extract_current(in_seasons(pages, seasons)), f"{output_dir}/current_pages")
+    rows = check_page_rows(listed_pages(copies), PAGE, extras)
+    if key_rule:
+        rows = rows.withColumn("name_key", key_rule("name"))
     lacking = [F.expr(f"count_if(status = '{s}') AS {s}_pages") for s in ("missing", "failed")]
     salaries, (_, findings) = run_together(
         spark,
@@ -121,8 +152,7 @@ def salary_table(
 
 def page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that make up each listing, with their addresses, and which still need fetching."""
-    fetches = extract_fetches(SALARY_PAGES.load(spark, data_dir), rows=False)
-    return manifest_of(materialize(current_copies(fetches)))
+    return manifest_of(materialize(extract_current(SALARY_PAGES.load(spark, data_dir), rows=False)))
 
 
 def html_page_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +161,8 @@ def html_page_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _extracted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_pages(SALARY_PAGES.load(spark, data_dir).where("html IS NOT NULL"), ["fetch_id"])
+    pages = SALARY_PAGES.load(spark, data_dir).where("html IS NOT NULL")
+    return extract_pages(pages, ["fetch_id"], pager_class=None)
 
 
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,9 +202,9 @@ def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names added, removed or paid differently between successive fetches of a page."""
     pages = SALARY_PAGES.load(spark, data_dir)
     refetched = pages.groupBy(*PAGE).count().where("count > 1")
-    pages = join_skewed(pages.where("html IS NOT NULL"), refetched, PAGE, "left_semi")
+    pages = join_lookup(pages.where("html IS NOT NULL"), refetched, PAGE, "left_semi")
     fetch = [*PAGE, *FETCH_ORDER]
-    rows = valid_salaries(check_page_rows(extract_pages(pages, fetch), fetch))
+    rows = valid_salaries(check_page_rows(extract_pages(pages, fetch, pager_class=None), fetch))
     rows = materialize(rows.select(*fetch, "name", "salary"))
 
     steps = with_previous(

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from capshare.sources import files
+
 SMALL_ROWS = 200_000
 SMALL_BYTES = 32 << 20
+TASK_BYTES = 128 << 20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -50,6 +53,18 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def use_all_cores(df: DataFrame) -> DataFrame:
+    """Before costly work on each row, deal out a table of a few small files over all cores.
+
+    A table that fills the cores by itself, or a stream, is not shuffled.
+    """
+    spark = df.sparkSession
+    cores, paths = spark.sparkContext.defaultParallelism, [] if df.isStreaming else df.inputFiles()
+    if 0 < 4 * len(paths) <= cores and all(files.size(spark, path) < TASK_BYTES for path in paths):
+        return df.repartition(cores)
+    return df
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

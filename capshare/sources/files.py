@@ -1,6 +1,7 @@
 """Small files and folder listings on whichever file system the session's paths name."""
 
 import json
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named as `DataFrame.inputFiles` names it."""
+    system, target = _locate(spark, unquote(uri))
+    return system.getFileStatus(target).getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, target = _locate(spark, path)
     system.mkdirs(target)

@@ -1,26 +1,22 @@
 """All pages here are made up, some of them broken on purpose."""
 
+import time
 from html import escape
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from capshare.operators.markup import class_text, split_pages, table_rows
+from capshare.operators.markup import read_page
 
-NEIGHBOURS = ["<table><tr><td><b class=pager>open<", None, "</table><!-- <", "", "a<script>"]
-
-
-def among_others(html):
-    """The page in the middle of a sliced batch, whose other pages must not affect it."""
-    return split_pages(pa.array(["<td>", *NEIGHBOURS, html, *NEIGHBOURS[::-1], "<td>"])[1:-1])
+TABLE = "<table><tr><td>a</table>"
+TAGS = "table tbody thead caption col tr td th p li b svg title script".split()
+FRAGMENTS = [form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{}/>")]
+FRAGMENTS += "< </ > <! <![ <? -- = ' & &# x".split()
 
 
 def rows_of(html):
-    (alone,) = table_rows(split_pages(pa.array([html]))).to_pylist()
-    assert table_rows(among_others(html))[len(NEIGHBOURS)].as_py() == alone
-    return alone
+    return read_page(html)[1]
 
 
 @pytest.mark.parametrize(
@@ -40,6 +36,16 @@ def rows_of(html):
         ("<table><tr><td>a</table><track><table><tr><td>b</table>", [["a"], ["b"]]),
         ("<table><tr><td>a<table><tr><td>b</table>c<td>d</table>", [["abc", "d"], ["b"]]),
         ('<table><tr><td>cut<td class="o', [["cut"]]),
+        ("<table><tr><td>$1,250</th>,000</td></table>", [["$1,250,000"]]),
+        (f"<svg><title/></svg>{TABLE}", [["a"]]),
+        (f"<td>ad</td><tr>{TABLE}", [["a"]]),
+        (f"<iframe><table><tr><td>ad</table></iframe>{TABLE}", [["a"]]),
+        ("<table><tbody><tr><td>a</thead><td>b</table>", [["a", "b"]]),
+        ("<table><tr><td><textarea>t<td>&amp;</textarea></table>", [["t<td>&"]]),
+        ("<table><tr><td/>a<td>b</div>c</table>", [["a", "bc"]]),
+        (f"<table><tr><td>b</td>{TABLE}<td>no", [["b"], ["a"]]),
+        (f"<!--><![odd[x]><script></SCRIPT x><!-- -- >{TABLE}--!>{TABLE}", [["a"]]),
+        pytest.param(f"<table><td>&#{'9' * 5000};&#{'0' * 5000}65;", [["\ufffdA"]], id="digits"),
     ],
 )
 def test_table_rows(html, rows):
@@ -72,10 +78,11 @@ def test_rendered_rows_come_back_unchanged(rows, close_cells, close_rows):
         ("<table><tr><td class=pager>1 of 2<td>no</table>", "1 of 2"),
         ("<table><tr><td><b class=pager>1 of 2<tr><td>no</table>", "1 of 2"),
         ("<img class=pager>no", ""),
+        ('<div class="pag&#101;r" class="other">1 of 2</div>', "1 of 2"),
     ],
 )
 def test_class_text(html, text):
-    assert class_text(among_others(html), "pager")[len(NEIGHBOURS)].as_py() == text
+    assert read_page(html, "pager")[0] == read_page(html, "pager", rows=False)[0] == text
 
 
 @pytest.mark.parametrize("junk", ["<", "<a ", '<a b="', "<!--", "<script>", "<a b=c "])
@@ -83,8 +90,22 @@ def test_endless_junk_is_read_in_linear_time(junk):
     assert rows_of("<table><tr><td>a</table>" + junk * 200_000) == [["a"]]
 
 
-@pytest.mark.parametrize("pages", [[], [None], [None, ""]])
-def test_batches_without_markup(pages):
-    markup = split_pages(pa.array(pages, pa.string()))
-    assert table_rows(markup).to_pylist() == [[]] * len(pages)
-    assert class_text(markup, "pager").to_pylist() == [None] * len(pages)
+@pytest.mark.parametrize("junk", ["</b>", "<i></b>", "<div></i>", "<title>x</title>"])
+def test_an_unclosed_pager_is_read_in_linear_time(junk):
+    def seconds(repeats):
+        start = time.process_time()
+        assert read_page("<i>" * repeats + "<div class=pager>1" + junk * repeats, "pager")[0]
+        return time.process_time() - start
+
+    assert seconds(40_000) < 30 * seconds(4_000)
+
+
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(FRAGMENTS)))
+def test_no_markup_can_fail_the_reader(parts):
+    read_page("<table><td class=pager>" + "".join(parts), "pager")
+
+
+@pytest.mark.parametrize("html", [None, ""])
+def test_pages_without_markup(html):
+    assert read_page(html, "pager") == (None, [])
