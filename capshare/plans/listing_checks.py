@@ -7,17 +7,30 @@ from pyspark.sql import functions as F
 
 from capshare.functions.names import with_name_key
 from capshare.operators.collapse import collapse, value_counts
+from capshare.operators.joins import join_lookup
 from capshare.operators.ordering import grouped_medians
 from capshare.plans.caps import load_caps, with_cap
-from capshare.plans.listings import LISTING, extract_salaries
-from capshare.plans.salaries import load_salaries
+from capshare.plans.listings import (
+    LISTING,
+    PAGE,
+    check_page_rows,
+    extract_current,
+    listed_pages,
+    manifest_of,
+)
+from capshare.plans.salaries import load_salaries, valid_salaries
+from capshare.runtime import materialize
 from capshare.sources.tables import PANEL_SEASONS, SALARY_PAGES, in_seasons
 
 
 def listing_edition_changes(
     spark: SparkSession, data_dir: str, seasons: Collection[int] = PANEL_SEASONS
 ) -> DataFrame:
-    """The players whom the stored pages add, remove or pay differently than the preseason rows."""
+    """The players whom the stored pages add, remove or pay differently than the preseason rows.
+
+    A player counts as removed only from a listing of which every announced page could be read.
+    Elsewhere they may stand on a page that is lacking, and the change is `unknown`.
+    """
     player = [*LISTING, "name_key"]
 
     def amounts(rows: DataFrame, edition: str) -> DataFrame:
@@ -25,15 +38,18 @@ def listing_edition_changes(
         return collapse(with_name_key(rows), player, totals)
 
     earlier = in_seasons(load_salaries(spark, data_dir, "name", "salary"), seasons)
-    later = extract_salaries(SALARY_PAGES.load(spark, data_dir), seasons)
+    copies = materialize(extract_current(in_seasons(SALARY_PAGES.load(spark, data_dir), seasons)))
+    later = materialize(valid_salaries(check_page_rows(listed_pages(copies), PAGE)))
+    pages = manifest_of(copies).join(later.groupBy(*PAGE).count(), list(PAGE), "left")
+    listings = pages.groupBy(*LISTING).agg(F.every(F.isnotnull("count")).alias("is_complete"))
     change = (
         F.when(F.isnull("preseason"), "added")
-        .when(F.isnull("final"), "removed")
+        .when(F.isnull("final"), F.when(F.col("is_complete"), "removed").otherwise("unknown"))
         .when(~F.col("preseason_salary").eqNullSafe(F.col("final_salary")), "changed")
     )
+    players = amounts(earlier, "preseason").join(amounts(later, "final"), player, "full")
     return (
-        amounts(earlier, "preseason")
-        .join(amounts(later, "final"), player, "full")
+        join_lookup(materialize(players), listings, LISTING, "left")
         .select(*player, change.alias("change"), "preseason_salary", "final_salary")
         .where("change IS NOT NULL")
     )
