@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from capshare.models.convergence import Progress
 from capshare.operators.moments import Moments
 from capshare.sources import files
 
@@ -20,7 +21,7 @@ log = logging.getLogger("capshare")
 # Directions with a smaller share of the variance than this are exact dependencies plus noise.
 SINGULAR = 1e-11
 
-MAX_SWEEPS = 200_000
+IDLE_SWEEPS = 1_000
 
 
 @dataclass(frozen=True)
@@ -104,25 +105,27 @@ def ridge(train: Moments, penalty: float) -> LinearModel:
 def lasso(train: Moments, penalty: float, tolerance: float = 1e-6) -> LinearModel:
     """Minimise half the mean squared error plus `penalty` times the sum of absolute weights.
 
-    Coordinate descent runs until the duality gap proves the objective within `tolerance`.
+    Coordinate descent runs until the duality gap proves the objective within `tolerance`, and
+    raises if it stalls before.
     """
     if penalty <= 0:
         raise ValueError("the lasso needs a positive penalty")
     gram, target = _standardized(train)
     variance, weights = train.deviation[-1] ** 2, np.zeros(len(target))
-    for _ in range(MAX_SWEEPS):
+    progress = Progress("the lasso", IDLE_SWEEPS)
+    while True:
         pull = target - gram @ weights
         unexplained = variance - weights @ target
         error = unexplained - weights @ pull
         objective = error / 2 + penalty * np.abs(weights).sum()
         shrink = penalty / max(np.abs(pull).max(), penalty)
-        if objective - (shrink * unexplained - shrink**2 * error / 2) <= tolerance * objective:
+        gap = objective - (shrink * unexplained - shrink**2 * error / 2)
+        if gap <= tolerance * objective:
             return _model(train, weights)
+        progress.record(gap=gap, objective=objective)
         for j in np.flatnonzero(np.diag(gram)):
             free = target[j] - gram[j] @ weights + gram[j, j] * weights[j]
             weights[j] = (free - min(max(free, -penalty), penalty)) / gram[j, j]
-    log.warning("the lasso stopped after %d sweeps without converging", MAX_SWEEPS)
-    return _model(train, weights)
 
 
 def forward_selection(train: Moments, steps: int, tolerance: float = 1e-9) -> Iterator[list[int]]:

@@ -6,7 +6,6 @@ step lengths and both the present and the next s at once, and returns only small
 smoothed slopes also give a lower bound on the best possible error, which says when to stop.
 """
 
-import logging
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -14,15 +13,14 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from capshare.models.convergence import Progress
 from capshare.models.linear import LinearModel, least_squares
 from capshare.operators.matrices import reduce_matrices
 from capshare.operators.moments import Moments
 
-log = logging.getLogger("capshare")
-
 STEP_LENGTHS = np.array([0, 1 / 256, 1 / 32, 1 / 8, 1 / 2, 1])
 SHRINK = 4
-MAX_PASSES = 100
+IDLE_PASSES = 30
 
 
 class _Trial(NamedTuple):
@@ -73,7 +71,7 @@ def least_absolute_error(
     """Fit the last of `columns` from the others, and return the mean absolute error too.
 
     `df` holds only finite values, and `moments` are those of its `columns`. The error ends within
-    about the relative `tolerance` of the least possible.
+    about the relative `tolerance` of the least possible; a fit that stalls short of it raises.
     """
     start = least_squares(moments)
     if not moments.deviation[-1]:
@@ -82,17 +80,17 @@ def least_absolute_error(
     smoothing = max(start.rmse(moments) / SHRINK, negligible)
     candidates = np.append(start.level, start.weights)[None, :]
 
-    for _ in range(MAX_PASSES):
+    progress = Progress("median regression", IDLE_PASSES)
+    while True:
         evaluate = partial(_evaluate, start, candidates, [smoothing, smoothing / SHRINK])
         present, finer = reduce_matrices(df, columns, evaluate)[0] / moments.n
         trial = _best(candidates, present)
         gap = trial.smoothing_gap + trial.newton_gap
         if gap <= tolerance * trial.error or trial.error <= negligible:
             break
+        progress.record(gap=gap, error=trial.error)
         if trial.newton_gap <= trial.smoothing_gap:
             smoothing, trial = smoothing / SHRINK, _best(candidates, finer)
         candidates = trial.fit + STEP_LENGTHS[:, None] * trial.step
-    else:
-        log.warning("median regression stopped after %d passes without converging", MAX_PASSES)
     model = LinearModel(float(trial.fit[0]), trial.fit[1:], start.means, start.deviations)
     return model, float(trial.error)

@@ -4,6 +4,9 @@ Space is cut into cells that hold about equally many points, by median splits of
 sample. A query first searches its own cell. Its k-th distance there bounds the true one, so it is
 then sent only to the other cells within that distance, and the best k of all finds are kept.
 Inside a cell the same splits make small leaves, so no query is compared with a whole cell.
+
+The sample limits the number of cells, not their size. A cell with too many points is dealt into
+shards on the executors, and a query that visits the cell visits each of them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -139,8 +142,10 @@ def _routed(df: DataFrame, axes: Sequence[str], cells: Splits, onward: bool = Fa
     return df.mapInArrow(route, StructType(list(df.schema)).add("cell", "long"))
 
 
-def _search(queries: DataFrame, points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
-    """Per routed query: its `finds` in that cell, and its `reach` narrowed by them."""
+def _search(
+    queries: DataFrame, points: DataFrame, shards: DataFrame, axes: Sequence[str], k: int
+) -> DataFrame:
+    """Per routed query and `shard` of its cell: its `finds`, and its `reach` narrowed by them."""
 
     def search(asking: pa.Table, members: pa.Table) -> pa.Table:
         members, reach = members.sort_by("id"), asking["reach"].to_numpy()
@@ -152,23 +157,28 @@ def _search(queries: DataFrame, points: DataFrame, axes: Sequence[str], k: int)
         )
         offsets = np.concatenate([[0], real.sum(axis=1).cumsum()])
         return (
-            asking.select(["id", *axes])
+            asking.select(["id", *axes, "shard"])
             .append_column("reach", pa.array(np.minimum(reach, best.max(axis=1))))
             .append_column("finds", pa.ListArray.from_arrays(offsets, finds))
         )
 
     # A cell with many queries is searched in several lanes, each with a copy of its points.
     lanes = queries.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("lanes"))
-    lanes = broadcast_if_small(lanes)
+    lanes = broadcast_if_small(lanes.join(shards, "cell", "left").fillna(1, "shards"))
     queries = queries.join(lanes, "cell").selectExpr(
-        *queries.columns, "pmod(xxhash64(id), lanes) AS lane"
+        *queries.columns,
+        "pmod(xxhash64(id), lanes) AS lane",
+        "explode(sequence(0, shards - 1)) AS shard",
     )
     points = points.join(lanes, "cell").selectExpr(
-        *points.columns, "explode(sequence(0, lanes - 1)) AS lane"
+        *points.columns,
+        "explode(sequence(0, lanes - 1)) AS lane",
+        "pmod(xxhash64(id), shards) AS shard",
     )
-    schema = queries.select("id", *axes, "reach").schema.toDDL()
+    schema = queries.select("id", *axes, "shard", "reach").schema.toDDL()
     schema += ", finds array<struct<neighbour_id bigint, distance double, neighbour_label double>>"
-    by_lane = queries.groupBy("cell", "lane").cogroup(points.groupBy("cell", "lane"))
+    task = ["cell", "lane", "shard"]
+    by_lane = queries.groupBy(*task).cogroup(points.groupBy(*task))
     return by_lane.applyInArrow(search, schema)
 
 
@@ -202,7 +212,10 @@ def nearest_neighbours(
     cells = Splits.fit(to_matrix(sample.toArrow(), axes), depth)
 
     points = _routed(points, axes, cells)
-    at_home = materialize(_search(_routed(queries, axes, cells), points, axes, k))
-    elsewhere = _search(_routed(at_home.drop("finds"), axes, cells, onward=True), points, axes, k)
+    shards = points.groupBy("cell").agg(F.ceil(F.count("*") / points_per_cell / 2).alias("shards"))
+    shards = materialize(shards)
+    at_home = materialize(_search(_routed(queries, axes, cells), points, shards, axes, k))
+    onward = _routed(at_home.where("shard = 0").drop("shard", "finds"), axes, cells, onward=True)
+    elsewhere = _search(onward, points, shards, axes, k)
     finds = at_home.union(elsewhere).select(F.col("id").alias(id_column), F.inline("finds"))
     return top_rows(finds, [id_column], ["distance", "neighbour_id"], k)

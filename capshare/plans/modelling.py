@@ -31,7 +31,7 @@ from capshare.plans.profiling import (
     load_training,
     training_rows,
 )
-from capshare.runtime import literal_table, scratch_folder
+from capshare.runtime import collect_small, literal_table, scratch_folder
 from capshare.sources.outputs import log, report, store_observing
 from capshare.sources.schemas import PANEL_PREDICTORS
 from capshare.sources.tables import ARCHIVED_PANEL
@@ -56,8 +56,10 @@ def season_moments(panel: DataFrame, predictors: Sequence[str]) -> dict[int, Mom
     return collect_moments(panel, [*predictors, TARGET], "year")
 
 
-def training_moments(panel: DataFrame, predictors: Sequence[str]) -> Moments:
-    seasons = season_moments(training_rows(panel), predictors)
+def training_moments(
+    panel: DataFrame, predictors: Sequence[str], holdout: int = HOLDOUT_SEASON
+) -> Moments:
+    seasons = season_moments(training_rows(panel, holdout), predictors)
     return Moments.combine(seasons.values(), len(predictors) + 1)
 
 
@@ -70,7 +72,7 @@ def rmse(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
-def _store_predictions(rows: DataFrame, output_dir: str, name: str, *extra: Column) -> DataFrame:
+def store_predictions(rows: DataFrame, output_dir: str, name: str, *extra: Column) -> DataFrame:
     """Write held-out predictions, and report their errors from the same pass."""
     error = F.col("predicted_prop") - F.col(TARGET)
     stored, findings = store_observing(
@@ -86,25 +88,37 @@ def _store_predictions(rows: DataFrame, output_dir: str, name: str, *extra: Colu
     return stored
 
 
-def salary_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Fit and save the common model, then predict the held-out season with the saved copy."""
-    output_dir = output_dir or scratch_folder(spark, "salary-regression")
-    panel, path = ARCHIVED_PANEL.load(spark, data_dir), f"{output_dir}/salary_model.json"
-    fit_salary_model(panel).save(spark, path, CORE_PREDICTORS)
+def fit_and_predict(
+    panel: DataFrame, shown: Sequence[str], output_dir: str, holdout: int = HOLDOUT_SEASON
+) -> tuple[DataFrame, int]:
+    """Fit and save the common model, and predict the held-out season with the saved copy.
+
+    Returns the predictions, led by the `shown` columns, and the number of rows fitted on.
+    """
+    spark, path = panel.sparkSession, f"{output_dir}/salary_model.json"
+    moments = training_moments(panel, CORE_PREDICTORS, holdout)
+    least_squares(moments).save(spark, path, CORE_PREDICTORS)
 
     model, predictors = LinearModel.load(spark, path)
     share = model.prediction(predictors)
-    held_out = holdout_rows(panel).where(all_finite(predictors))
+    held_out = holdout_rows(panel, holdout).where(all_finite(predictors))
     predictions = held_out.select(
-        "row_id",
-        "name",
+        *shown,
         finite(TARGET).alias(TARGET),
         share.alias("predicted_prop"),
         (share * F.col("cap")).alias("predicted_salary"),
     )
-    return _store_predictions(predictions, output_dir, "salary_regression")
+    return predictions, moments.n
+
+
+def salary_regression(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit and save the common model, then predict the held-out season with the saved copy."""
+    output_dir = output_dir or scratch_folder(spark, "salary-regression")
+    panel = ARCHIVED_PANEL.load(spark, data_dir)
+    predictions, _ = fit_and_predict(panel, ["row_id", "name"], output_dir)
+    return store_predictions(predictions, output_dir, "salary_regression")
 
 
 def salary_prediction_intervals(
@@ -114,7 +128,9 @@ def salary_prediction_intervals(
 
     The ranges are quantiles of the errors on the latest training season, which the fit leaves out.
     Stars' pay scatters more than that of reserves, so the errors are taken separately for players
-    predicted below and above the mean. Where they are too few to show a tail, there is no range.
+    predicted below and above the mean. The `basis` is `half` for those errors, `pooled` where only
+    both halves together are enough to show a tail, and else `feasible`: the range is the whole cap.
+    No range reaches below 0.
     """
     panel = ARCHIVED_PANEL.load(spark, data_dir)
     seasons = season_moments(training_rows(panel), CORE_PREDICTORS)
@@ -129,13 +145,23 @@ def salary_prediction_intervals(
         .withColumns({"above_mean": share > model.level, "residual": F.col(TARGET) - share})
     )
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-    margins = exact_quantiles(holdout_rows(scored, latest), ["above_mean"], "residual", tails)
-    margins = margins.where(F.col("n") >= round(1 / tails[0]))
-    low, high = (share + F.get("quantiles", i) for i in range(2))
+    halves = F.explode(F.array(F.col("above_mean").cast("string"), F.lit("both"))).alias("half")
+    errors = holdout_rows(scored, latest).select(halves, "residual")
+    found = collect_small(exact_quantiles(errors, ["half"], "residual", tails))
+    margins = {half: quantiles for half, n, quantiles in found if n >= round(1 / tails[0])}
+
+    fallback = ("pooled", *margins["both"]) if "both" in margins else ("feasible", None, None)
+    bases = [
+        (half == "true", *(("half", *margins[half]) if half in margins else fallback))
+        for half in ("false", "true")
+    ]
+    bases = literal_table(spark, bases, "above_mean boolean, basis string, down double, up double")
+    low = F.greatest(share + F.col("down"), F.lit(0.0))
+    high = F.greatest(F.coalesce(share + F.col("up"), F.lit(1.0)), F.lit(0.0))
     return (
         holdout_rows(scored)
-        .join(F.broadcast(margins), "above_mean", "left")
-        .select("row_id", TARGET, share, low.alias("low_prop"), high.alias("high_prop"))
+        .join(F.broadcast(bases), "above_mean")
+        .select("row_id", TARGET, share, low.alias("low_prop"), high.alias("high_prop"), "basis")
         .withColumn("covered", F.col(TARGET).between(F.col("low_prop"), F.col("high_prop")))
     )
 
@@ -160,7 +186,7 @@ def nonlinear_salary_model(
     share = F.least(F.greatest("share", F.lit(lowest)), F.lit(highest))
     predictions = scored.select("row_id", label.alias(TARGET), share.alias("predicted_prop"))
     baseline = rmse(F.col(TARGET) - mean).alias("baseline_rmse")
-    return _store_predictions(predictions, output_dir, "nonlinear_salary_model", baseline)
+    return store_predictions(predictions, output_dir, "nonlinear_salary_model", baseline)
 
 
 def median_salary_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,8 +81,17 @@ def located(spark, points):
     return literal_table(spark, rows, "id long, x double, y double, z double, label double")
 
 
-@pytest.mark.parametrize("n_points", [0, 3, 4000])
-def test_nearest_neighbours_are_exact(spark, monkeypatch, n_points):
+@pytest.mark.parametrize(("n_points", "max_depth"), [(0, 16), (3, 16), (4000, 16), (4000, 1)])
+def test_nearest_neighbours_are_exact_and_cells_bounded(spark, monkeypatch, n_points, max_depth):
+    search_cell = neighbours._search_cell
+
+    def search_small_cell(queries, reach, points, k):
+        if len(points) > 500:
+            raise MemoryError(f"a task got {len(points)} points")
+        return search_cell(queries, reach, points, k)
+
+    monkeypatch.setattr(neighbours, "_search_cell", search_small_cell)
+    monkeypatch.setattr(neighbours, "MAX_DEPTH", max_depth)
     monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 40)
     draw = np.random.default_rng(6)
     points, queries = draw.normal(size=(n_points, 3)), draw.normal(size=(300, 3))
@@ -91,7 +100,7 @@ def test_nearest_neighbours_are_exact(spark, monkeypatch, n_points):
     queries[-1] = 1000
 
     found = neighbours.nearest_neighbours(
-        located(spark, queries), located(spark, points), "id", ["x", "y", "z"], "label", 5
+        located(spark, queries), located(spark, points), "id", ["x", "y", "z"], "label", 5, 200
     )
 
     expected = []

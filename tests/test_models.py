@@ -6,7 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from capshare.models.linear import LinearModel
+from capshare.models import median
+from capshare.models.convergence import ConvergenceError
+from capshare.models.linear import LinearModel, lasso
 from capshare.plans import modelling, selection
 from capshare.sources.schemas import PANEL_PREDICTORS
 from capshare.sources.tables import ARCHIVED_PANEL
@@ -122,16 +124,42 @@ def test_prediction_intervals(spark, folder):
     assert len(found) == len(rows)
     for row_id, share in zip(rows.row_id, design(rows, CORE) @ fit(earlier)):
         alike = residuals[is_high == (share > earlier[LABEL].mean())]
-        limits = share + np.quantile(alike, [0.05, 0.95]) if len(alike) >= 20 else [NAN, NAN]
+        alike = alike if len(alike) >= 20 else residuals
+        limits = np.maximum(share + np.quantile(alike, [0.05, 0.95]), 0)
         np.testing.assert_allclose(list(found.loc[row_id, ["low_prop", "high_prop"]]), limits)
-    assert found.covered.isna().equals(found[LABEL].isna() | found.low_prop.isna())
+    assert found.covered.isna().equals(found[LABEL].isna())
     assert found.covered.mean() == pytest.approx(0.9, abs=1.5 / len(latest) ** 0.5)
 
 
-def test_a_handful_of_errors_gives_no_prediction_interval(spark, tmp_path):
-    folder = write_table(tmp_path, ARCHIVED_PANEL, odd_records()[:60])
-    found = modelling.salary_prediction_intervals(spark, folder).toPandas()
-    assert found.predicted_prop.notna().any() and found.low_prop.isna().all()
+@pytest.mark.parametrize(
+    ("n_errors", "expected"),
+    [
+        (19, [(0, 1, "feasible"), (0, 1, "feasible")]),
+        (21, [(0, 0.14, "half"), (0.21, 0.39, "pooled")]),
+    ],
+)
+def test_every_player_gets_a_range_from_zero_upwards(spark, tmp_path, n_errors, expected):
+    def player(year, points, error=0.0):
+        stats = {**dict.fromkeys(CORE, 1.0), "points": points}
+        return {**stats, "year": year, LABEL: points / 100 + error}
+
+    # Pay is a hundredth of the points, and in 2019 off by -0.10 to 0.10 for low scorers only.
+    latest = [player(2019, 12.0, (step - 10) / 100) for step in range(n_errors)]
+    rows = [player(2018, 10.0), player(2018, 30.0), *latest, player(2020, 5.0), player(2020, 30.0)]
+    folder = write_table(tmp_path, ARCHIVED_PANEL, rows)
+    found = modelling.salary_prediction_intervals(spark, folder)
+    assert_rows(found.select("low_prop", "high_prop", "basis"), expected)
+
+
+def test_a_fit_that_cannot_reach_its_tolerance_raises(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(median, "IDLE_PASSES", 2)
+    monkeypatch.setattr(median, "STEP_LENGTHS", np.zeros(1))
+    train = ARCHIVED_PANEL.load(spark, data_dir).where("year < 2020").dropna(subset=[*CORE, LABEL])
+    moments = modelling.training_moments(train, CORE)
+    with pytest.raises(ConvergenceError, match="lasso"):
+        lasso(moments, 0.002, tolerance=-1)
+    with pytest.raises(ConvergenceError, match="median"):
+        median.least_absolute_error(train, [*CORE, LABEL], moments)
 
 
 def test_ridge(spark, folder, tmp_path):
