@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from capshare.functions.numeric import total
 from capshare.operators.collapse import collapse, means, newest, rates, weighted_means
 from capshare.operators.columns import finite_only, stack_by_name
-from capshare.operators.joins import join_skewed
+from capshare.operators.joins import hot_keys, join_skewed
 from capshare.plans.stints import GAME_MINUTES, PLAYER_SEASON
 from capshare.plans.updates import ENVELOPE, STINT, VERSION_ORDER, check_updates, is_ok
+from capshare.runtime import collect_small, materialize, shuffle_tasks
 from capshare.sources.outputs import store_checked
 from capshare.sources.schemas import COUNTS, MEASURES, PLAYING_TIME, STINT_NUMBERS
 from capshare.sources.tables import (
@@ -18,8 +19,8 @@ from capshare.sources.tables import (
     STINT_UPDATES,
     in_seasons,
 )
-from capshare.streaming.jobs import StreamJob, first_arrivals
-from capshare.streaming.sinks import AggregateTable, UpsertTable, append_batch
+from capshare.streaming.jobs import StreamJob, first_arrivals, first_deliveries
+from capshare.streaming.sinks import AggregateTable, UpsertTable, WeeklyLog, append_batch
 
 PAIRING_MICROSECONDS = 7 * 24 * 3600 * 1_000_000
 COPIES_AT_ONCE = 10_000
@@ -87,7 +88,7 @@ class StintCorrectionsStream(StreamJob):
         return UpsertTable(self.spark, f"{self.output_dir}/corrected_stints", _newest_versions)
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        return first_arrivals(check_updates(messages).drop("positions"))
+        return check_updates(first_deliveries(messages, "update_id")).drop("positions")
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         log = store_checked(changes, f"{self.output_dir}/stint_updates/batch={batch_id}", is_ok())
@@ -106,17 +107,16 @@ def _pair_up(records: DataFrame, other_records: DataFrame) -> DataFrame:
 
     Joining on the week as well keeps apart records of one stint that landed far from each other.
     """
-    week = f"floor(landed / {PAIRING_MICROSECONDS})"
-    advanced = records.where("is_advanced").withColumn("week", F.expr(week))
+    advanced, keys = records.where("is_advanced"), [*STINT, "week"]
     basic = other_records.where("NOT is_advanced").selectExpr(
         *STINT,
-        f"explode(sequence({week} - 1, {week} + 1)) AS week",
+        "explode(sequence(week - 1, week + 1)) AS week",
         "landed AS basic_landed",
         "minutes AS basic_minutes",
         "copies AS basic_copies",
     )
     return (
-        join_skewed(advanced, basic, [*STINT, "week"], "inner")
+        join_skewed(advanced, basic, keys, "inner", hot_keys(advanced, keys))
         .where(f"abs(basic_landed - landed) <= {PAIRING_MICROSECONDS}")
         .selectExpr(
             *STINT,
@@ -133,8 +133,9 @@ class FeedPairingStream(StreamJob):
     """Pairs advanced and basic records of one stint that land within a week of each other.
 
     Spark's outer join of two streams needs a watermark, which would drop late records. Instead
-    each batch is logged and joined with the log's rows of its seasons, and a record counts as
-    unpaired for as long as no stored pair names it. Identical records travel as one counted row.
+    each batch is logged and joined with the log's rows of its own and adjacent weeks, and a record
+    counts as unpaired for as long as no stored pair names it. Identical records travel as one
+    counted row.
     """
 
     sources = (ADVANCED_STINTS, BASIC_STINTS)
@@ -146,36 +147,38 @@ class FeedPairingStream(StreamJob):
                 f"{feed is advanced} AS is_advanced",
                 "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', landed_at) AS landed",
                 "minutes_played AS minutes",
+                f"floor(landed / {PAIRING_MICROSECONDS}) AS week",
             )
             for feed in (advanced, basic)
         )
 
-    def _log(self, batch_id: int | None = None) -> DataFrame:
-        """All logged records, or one batch's, read from its folder so that Spark knows its size."""
+    @property
+    def log(self) -> WeeklyLog:
         schema = (
-            "player_id bigint, team string, is_advanced boolean, landed bigint, minutes bigint, "
-            "copies bigint, batch bigint, year int"
+            "player_id bigint, year int, team string, is_advanced boolean, landed bigint, "
+            "minutes bigint, copies bigint, week bigint"
         )
-        root = f"{self.output_dir}/records"
-        reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(root if batch_id is None else f"{root}/batch={batch_id}")
+        return WeeklyLog(self.spark, f"{self.output_dir}/records", schema)
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
-        records = changes.groupBy(*changes.columns).agg(F.count("*").alias("copies"))
-        seasons = append_batch(records, f"{self.output_dir}/records", batch_id, "year")
-        log = in_seasons(self._log(), map(int, seasons))
-        new, old = self._log(batch_id), log.where(F.col("batch") < batch_id)
-        pairs = _pair_up(new, log).union(_pair_up(old, new))
+        new = materialize(changes.groupBy(*changes.columns).agg(F.count("*").alias("copies")))
+        landed_in = collect_small(new.select("week").distinct())
+        old = self.log.read(batch_id, {week + step for (week,) in landed_in for step in (-1, 0, 1)})
+        old = materialize(old)
+        pairs = _pair_up(new, old.unionByName(new)).union(_pair_up(old, new))
         append_batch(pairs, f"{self.output_dir}/pairs", batch_id)
+        self.log.append(new, batch_id)
 
     def result(self) -> DataFrame:
         pairs = self.spark.read.parquet(f"{self.output_dir}/pairs")
         record = [*STINT, "landed"]
-        advanced = self._log().where("is_advanced")
-        unpaired = join_skewed(advanced, pairs.select(*record).distinct(), record, "left_anti")
+        advanced, paired = self.log.read().where("is_advanced"), pairs.select(*record).distinct()
+        unpaired = join_skewed(advanced, paired, record, "left_anti", hot_keys(advanced, record))
+        # Runs of copies are dealt to a fixed number of tasks: by their bytes they would get one.
         return (
             stack_by_name([pairs, unpaired])
             .withColumn("first", F.expr(f"explode(sequence(1, copies, {COPIES_AT_ONCE}L))"))
+            .repartition(shuffle_tasks(self.spark), *record, "lag_seconds", "first")
             .withColumn("last", F.expr(f"least(first + {COPIES_AT_ONCE} - 1, copies)"))
             .withColumn("copy", F.expr("explode(sequence(first, last))"))
             .selectExpr(

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, Self
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -95,10 +97,11 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
     def replay(self, data_dir: str, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
-        """Load a new stream with the stored tables of a data folder, and return its result.
+        """Load the stream with the stored tables of a data folder, and return its result.
 
         The rows land unchanged, in several deliveries. The stream stops after each one and
-        resumes from its checkpoint for the next, as a scheduled job would.
+        resumes from its checkpoint for the next, as a scheduled job would. Called again after a
+        stop, it goes on with the deliveries that have not landed.
         """
         packing = [partial(self._pack, table, data_dir, deliveries) for table in self.sources]
         run_together(self.spark, *packing)
@@ -109,17 +112,24 @@ class StreamJob(ABC):
         return self.result()
 
     def _pack(self, table: Table, data_dir: str, deliveries: int) -> None:
-        if files.names_matching(self.spark, f"{self._inbox(table)}/replayed-*"):
-            raise FileExistsError(f"{table.name} was already replayed into {self.landing_dir}")
+        receipt, order = f"{self.output_dir}/replay/{table.name}.json", [str(data_dir), deliveries]
+        if packed := files.read_json(self.spark, receipt):
+            if packed != order:
+                raise FileExistsError(f"{self.output_dir} already holds the replay {packed}")
+            return
         delivery = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
         rows = table.load(self.spark, data_dir).withColumn("delivery", delivery)
         rows.write.parquet(f"{self.output_dir}/replay/{table.name}", "overwrite", "delivery")
+        files.write_json(self.spark, receipt, order)
 
     def _deliver(self, table: Table, number: int) -> None:
         parcel = f"{self.output_dir}/replay/{table.name}/delivery={number}"
+        landed = f"{self._inbox(table)}/replayed-{number}"
+        if files.exists(self.spark, landed):
+            return
         if not files.exists(self.spark, parcel):
             literal_table(self.spark, [], table.schema).write.parquet(parcel)
-        files.move(self.spark, parcel, f"{self._inbox(table)}/replayed-{number}")
+        files.move(self.spark, parcel, landed)
 
     def _inbox(self, table: Table) -> str:
         folder = f"{self.landing_dir}/{table.name}"
@@ -147,3 +157,16 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
+
+
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Like `first_arrivals`, for rows that are copies if their ids are. Only ids become state.
+
+    Each task first drops the copies among its own rows, so a repeated id cannot flood another.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[id_column].unique(), batch[id_column]))
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates([id_column])

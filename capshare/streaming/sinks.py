@@ -1,6 +1,6 @@
 """Parquet tables that a stream can write to, exactly once, from `foreachBatch`."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,20 +8,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.operators.collapse import newest
+from capshare.runtime import literal_table
 from capshare.sources import files
 
 COMPACT_EVERY = 16
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int, by: str | None = None) -> list[str]:
-    """Add a batch to the table at `path`. A batch that runs again replaces only its own folder.
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add a batch to the table at `path`. A batch that runs again replaces only its own folder."""
+    rows.write.parquet(f"{path}/batch={batch_id}", "overwrite")
 
-    With `by`, the batch is divided by that column, whose values are returned as text.
+
+@dataclass(frozen=True)
+class WeeklyLog:
+    """All rows that a stream has brought, in one folder per `week`, so that few need be read.
+
+    Every `fan_in` batches are merged into one segment, every `fan_in` such segments into a larger
+    one, and so on. The segments in use are therefore few, and follow from the batch number alone.
     """
-    folder = f"{path}/batch={batch_id}"
-    rows.write.parquet(folder, "overwrite", by)
-    parts = files.names_matching(rows.sparkSession, f"{folder}/{by}=*") if by else []
-    return [name.partition("=")[2] for name in parts]
+
+    spark: SparkSession
+    path: str
+    schema: str
+    fan_in: int = COMPACT_EVERY
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the segment that ends with this batch. A batch that runs again replaces it."""
+        *older, newest_segment = self._segments(batch_id + 1)
+        merged = [segment for segment in self._segments(batch_id) if segment not in older]
+        rows = rows.unionByName(self._scan(merged, None)).hint("rebalance", "week")
+        rows.write.parquet(newest_segment, "overwrite", "week")
+        files.write_json(self.spark, f"{self.path}/_batch-{batch_id}", batch_id)
+
+    def read(self, before: int | None = None, weeks: Collection[int] | None = None) -> DataFrame:
+        """The rows of the batches `before` some batch, or of all. Other `weeks` are not opened."""
+        if before is None:
+            before = len(files.names_matching(self.spark, f"{self.path}/_batch-*"))
+        return self._scan(self._segments(before), weeks)
+
+    def _segments(self, end: int) -> list[str]:
+        segments, length = [], 1
+        while end:
+            if end % (length * self.fan_in):
+                segments.append(f"{self.path}/batches={end - length}_to_{end - 1}")
+                end -= length
+            else:
+                length *= self.fan_in
+        return segments[::-1]
+
+    def _scan(self, segments: Sequence[str], weeks: Collection[int] | None) -> DataFrame:
+        folders = [
+            f"{segment}/{name}"
+            for segment in segments
+            for name in files.names_matching(self.spark, f"{segment}/week=*")
+            if weeks is None or int(name.removeprefix("week=")) in weeks
+        ]
+        if not folders:
+            return literal_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).drop("batches")
 
 
 @dataclass(frozen=True)

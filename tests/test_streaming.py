@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from capshare.plans import listings_sql, stints_sql, updates_sql
 from capshare.plans.caps import load_caps
 from capshare.runtime import literal_table
+from capshare.sources import files
 from capshare.sources.tables import (
     ADVANCED_STINTS,
     BASIC_STINTS,
@@ -18,8 +19,9 @@ from capshare.sources.tables import (
     STINT_UPDATES,
 )
 from capshare.streaming import feeds, feeds_sql, listings
+from capshare.streaming.jobs import REPLAY_DELIVERIES
 from capshare.streaming.listings_sql import CRAWL_HEALTH, LEAGUE_PAYROLL
-from capshare.streaming.sinks import UpsertTable
+from capshare.streaming.sinks import UpsertTable, WeeklyLog
 from tests.helpers import NOON, assert_matches_sql, assert_rows, write_table
 from tests.league import CAP_LINES, STINTS
 from tests.test_listings import FETCHES, RAW_ROWS
@@ -130,7 +132,44 @@ def test_an_empty_table_is_replayed_once_and_the_session_left_as_it_was(spark, t
     assert feeds.stream_dedup_stints(spark, data, f"{tmp_path}/stream").isEmpty()
     assert spark.conf.getAll == before
     with pytest.raises(FileExistsError):
-        feeds.stream_dedup_stints(spark, data, f"{tmp_path}/stream")
+        feeds.stream_dedup_stints(spark, f"{tmp_path}/other data", f"{tmp_path}/stream")
+
+
+def test_a_replay_that_is_stopped_after_every_delivery_finishes(spark, tmp_path, monkeypatch):
+    data, folder = write_table(tmp_path / "data", BASIC_STINTS, STINTS * 2), f"{tmp_path}/stream"
+    move = files.move
+
+    def deliver_and_stop(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    monkeypatch.setattr(files, "move", deliver_and_stop)
+    for _ in range(REPLAY_DELIVERIES):
+        with pytest.raises(InterruptedError):
+            feeds.stream_dedup_stints(spark, data, folder)
+    finished = feeds.stream_dedup_stints(spark, data, folder).select("player_id", "year", "team")
+    assert_rows(finished, [(stint["player_id"], stint["year"], stint["team"]) for stint in STINTS])
+
+
+def test_the_pairs_of_a_hot_stint_come_from_all_tasks(spark, tmp_path):
+    job = feeds.FeedPairingStream.in_folder(spark, str(tmp_path))
+    for table in job.sources:
+        write_table(f"{job.landing_dir}/{table.name}", table, STINTS[:1] * 2_000)
+    job.catch_up()
+    per_task = [n for _, n in job.result().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4_000_000 and len(per_task) == 8 and max(per_task) < 800_000
+
+
+def test_a_weekly_log_is_compacted_and_opens_only_the_wanted_weeks(spark, tmp_path):
+    log = WeeklyLog(spark, str(tmp_path), "n int, week int", fan_in=2)
+    for batch in (0, 1, 1, 2, 3, 3, 4):
+        log.append(literal_table(spark, [(batch, -1), (batch, batch)], log.schema), batch)
+    assert_rows(log.read(), [(batch, week) for batch in range(5) for week in (-1, batch)])
+    assert_rows(log.read(before=3, weeks={1, 2, 3}), [(1, 1), (2, 2)])
+    assert sorted(path.split("/")[-3:-1] for path in log.read(weeks={-1}).inputFiles()) == [
+        ["batches=0_to_3", "week=-1"],
+        ["batches=4_to_4", "week=-1"],
+    ]
 
 
 def test_an_upsert_table_compacts_reuses_folders_and_takes_a_batch_twice(spark, tmp_path):
