@@ -7,7 +7,6 @@ greatest value. Two or three passes are usual, and the 52 bits of a double allow
 five. The groups must be few (seasons, columns, bins); that is checked.
 """
 
-import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from math import ceil, floor
@@ -17,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from capshare.operators.columns import all_finite
-from capshare.runtime import collect_small, literal_table
-
-log = logging.getLogger("capshare")
+from capshare.runtime import collect_small, literal_table, materialize
+from capshare.sources.outputs import log, report
 
 CELLS_PER_E_FOLD = 64
 CELLS_PER_SPLIT = 4096
@@ -45,8 +43,11 @@ def _narrow(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _split(
     values: DataFrame, by: Sequence[str], searches: list[Row], schema: StructType
-) -> DataFrame:
-    """Count the parts of each search's cell. A cell that several searches share is counted once."""
+) -> tuple[DataFrame, DataFrame]:
+    """The values that later passes need, and the counts of the parts of each search's cell.
+
+    A cell that several searches share is counted once.
+    """
     spark, width, numbers = values.sparkSession, len(by) + 2, {}
     numbered = [(*search, numbers.setdefault(search[:width], len(numbers))) for search in searches]
     wanted = literal_table(spark, numbered, schema[:].add("cell", "integer"))
@@ -54,9 +55,13 @@ def _split(
     ranges = literal_table(spark, ranges, schema[:width].add("cell", "integer"))
 
     inside = values.join(F.broadcast(ranges), list(by)).where("_value BETWEEN low AND high")
+    if max(search.size for search in searches) > CELLS_PER_SPLIT:
+        # Another pass is likely, and should read these few cells rather than the whole table.
+        inside = materialize(inside)
+        values = inside.select(*values.columns)
     part = F.width_bucket("_value", "low", "high", CELLS_PER_SPLIT)
     parts = _count_cells(inside, ["cell"], [part])
-    return parts.join(F.broadcast(wanted.drop("low", "high", "size")), "cell")
+    return values, parts.join(F.broadcast(wanted.drop("low", "high", "size")), "cell")
 
 
 def _settled_value(search: Row) -> float | None:
@@ -89,7 +94,7 @@ def _order_statistics(
                 found[(*search[: len(by)], search.n)][search.rank] = value
         if not unsettled:
             return found
-        cells = _split(values, by, unsettled, searches.schema)
+        values, cells = _split(values, by, unsettled, searches.schema)
 
 
 def exact_quantiles(
@@ -121,17 +126,24 @@ def edges_below(value: str, edges: Sequence[Column]) -> Column:
     return sum(((edge < F.col(value)).cast("int") for edge in edges), F.lit(0))
 
 
-def with_quantile_bins(df: DataFrame, by: Sequence[str], column: str, bins: int = 4) -> DataFrame:
+def with_quantile_bins(
+    df: DataFrame, by: Sequence[str], column: str, bins: int = 4, report_dir: str | None = None
+) -> DataFrame:
     """Add each value's quantile `bin` in its group, from 0, and that bin's edges `lo` and `hi`.
 
     Equal values share a bin, and a value on an edge takes the lower one. A group with repeated
-    edges cannot be cut into such bins: it is left out with a warning, as are missing values.
+    edges cannot be cut into such bins: it is left out with a warning, and listed in a report if a
+    `report_dir` is given. Missing values are left out too.
     """
     edges = exact_quantiles(df, by, column, [i / bins for i in range(bins + 1)])
     edges = edges.select(*by, F.col("quantiles").alias("_edges"))
     distinct = F.size(F.array_distinct("_edges")) == bins + 1
-    for *group, repeated in collect_small(edges.where(~distinct)):
+    refused = collect_small(edges.where(~distinct).withColumnRenamed("_edges", "edges"))
+    for *group, repeated in refused:
         log.warning("no quantile bins for %s: the edges %s repeat", group, repeated)
+    if report_dir:
+        findings = {"refused": [group.asDict() for group in refused]}
+        report(df.sparkSession, report_dir, "quantile_bins", findings)
 
     rows = df.where(all_finite([column])).join(F.broadcast(edges.where(distinct)), list(by))
     rows = rows.withColumn("bin", edges_below(column, [F.get("_edges", i) for i in range(1, bins)]))

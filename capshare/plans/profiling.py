@@ -4,7 +4,7 @@ The last season is held out for testing models, so it influences no chart. NaN a
 count as missing throughout.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from math import isnan
 from typing import NamedTuple
@@ -90,12 +90,12 @@ def season_medians(train: DataFrame) -> DataFrame:
     )
 
 
-def correlation_cells(train: DataFrame) -> DataFrame:
-    counts, correlations = pairwise_correlations(train, PANEL_NUMBERS)
+def correlation_cells(train: DataFrame, columns: Sequence[str] = PANEL_NUMBERS) -> DataFrame:
+    counts, correlations = pairwise_correlations(train, columns)
     cells = [
         (x, y, counts[i, j], None if isnan(correlations[i, j]) else correlations[i, j], i > j)
-        for i, x in enumerate(PANEL_NUMBERS)
-        for j, y in enumerate(PANEL_NUMBERS)
+        for i, x in enumerate(columns)
+        for j, y in enumerate(columns)
     ]
     schema = "col_x string, col_y string, n bigint, corr double, below_diagonal boolean"
     return literal_table(train.sparkSession, cells, schema)
@@ -114,14 +114,18 @@ def scatter_points(train: DataFrame) -> DataFrame:
     )
 
 
-def predictor_quartiles(train: DataFrame, *keep: str) -> DataFrame:
-    """One row per training row and binned predictor, with its `value` and quartile."""
+def predictor_quartiles(train: DataFrame, keep: Sequence[str], output_dir: str | None) -> DataFrame:
+    """One row per training row and binned predictor, with its `value` and quartile.
+
+    Predictors that cannot be binned are named in the folder's `reports/quantile_bins.json`.
+    """
     values = long_form(train, BINNED_PREDICTORS, keep, "predictor")
-    return with_quantile_bins(values, ["predictor"], "value")
+    output_dir = output_dir or scratch_folder(train.sparkSession, "quartiles")
+    return with_quantile_bins(values, ["predictor"], "value", report_dir=output_dir)
 
 
-def quartile_boxes(train: DataFrame) -> DataFrame:
-    binned = predictor_quartiles(train, TARGET)
+def quartile_boxes(train: DataFrame, output_dir: str | None = None) -> DataFrame:
+    binned = predictor_quartiles(train, [TARGET], output_dir)
     return box_summary(binned, ["predictor", "bin"], TARGET, labels=["lo", "hi"])
 
 
@@ -150,20 +154,23 @@ def facet_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return scatter_points(load_training(spark, data_dir))
 
 
-def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+def quantile_bins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The exact quartile of every training row in each of five predictors."""
-    binned = predictor_quartiles(load_training(spark, data_dir), "row_id")
+    binned = predictor_quartiles(load_training(spark, data_dir), ["row_id"], output_dir)
     return binned.select("row_id", "predictor", "value", "bin", "lo", "hi")
 
 
-def target_by_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_by_quartile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Box-plot statistics of the cap share within each quartile of five predictors."""
-    return quartile_boxes(load_training(spark, data_dir))
+    return quartile_boxes(load_training(spark, data_dir), output_dir)
 
 
-def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The players whose cap share lies beyond the fences of their quartile's box."""
-    binned = predictor_quartiles(load_training(spark, data_dir), "row_id", "name", "year", TARGET)
+    shown = ["row_id", "name", "year", TARGET]
+    binned = predictor_quartiles(load_training(spark, data_dir), shown, output_dir)
     low, high = F.col(TARGET) < F.col("fence_lo"), F.col(TARGET) > F.col("fence_hi")
     outliers = with_fences(binned, ["predictor", "bin"], TARGET).where(low | high)
     return outliers.select(
@@ -215,9 +222,11 @@ def profile_panel(spark: SparkSession, csv_path: str, holdout: int, report_dir:
         panel = panel.withColumn("row_id", F.monotonically_increasing_id())
     # The sections make many passes over a few columns each, so the text is parsed only once.
     train = store(training_rows(panel, holdout), scratch_folder(spark, "training-rows"))
+    builds = {name: section.build for name, section in SECTIONS.items()}
+    builds["target_by_quartile"] = partial(quartile_boxes, output_dir=report_dir)
 
     def write_section(name: str) -> DataFrame:
-        written = store(SECTIONS[name].build(train), f"{report_dir}/{name}")
+        written = store(builds[name](train), f"{report_dir}/{name}")
         return written.agg(
             F.lit(name).alias("section"),
             F.count("*").alias("n_rows"),

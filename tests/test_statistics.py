@@ -1,5 +1,7 @@
 """The statistical operators against NumPy and pandas."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -43,14 +45,16 @@ def test_exact_quantiles(spark):
         np.testing.assert_allclose(quantiles, np.quantile(SAMPLES[name], fractions), rtol=4e-16)
 
 
-def test_quantile_bins_keep_ties_together_and_refuse_repeated_edges(spark, caplog):
+def test_quantile_bins_keep_ties_together_and_refuse_repeated_edges(spark, caplog, tmp_path):
     samples = {"ties": [1.0, 2, 2, 2, 3, 4, 5, 6], "flat": [1.0, 1, 1, 1, 2]}
     bins, edges = pd.qcut(samples["ties"], 4, labels=False, retbins=True)
     assert_rows(
-        with_quantile_bins(samples_table(spark, samples), ["name"], "x"),
+        with_quantile_bins(samples_table(spark, samples), ["name"], "x", report_dir=str(tmp_path)),
         [("ties", x, at, *edges[at : at + 2]) for x, at in zip(samples["ties"], bins.tolist())],
     )
     assert "no quantile bins for ['flat']" in caplog.text
+    findings = json.loads((tmp_path / "reports/quantile_bins.json").read_text())
+    assert findings == {"refused": [{"name": "flat", "edges": [1, 1, 1, 1, 2]}]}
 
 
 def test_box_summary(spark):
