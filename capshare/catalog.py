@@ -14,11 +14,13 @@ from capshare.plans import (
     modelling,
     panel,
     panel_upkeep,
+    panel_variants,
     player_panel,
     profiling,
     salaries,
     selection,
     stints,
+    study,
     trends,
     updates,
 )
@@ -27,6 +29,8 @@ from capshare.streaming import listings as listing_streams
 
 MODULES = (
     panel,
+    study,
+    panel_variants,
     player_panel,
     panel_upkeep,
     stints,

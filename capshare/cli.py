@@ -12,11 +12,18 @@ from capshare.catalog import jobs
 from capshare.plans.caps import read_caps
 from capshare.plans.panel import PanelInputs, build_panel
 from capshare.plans.panel_upkeep import SEASONS_PER_STEP, backfill_panel, backfill_summary
+from capshare.plans.panel_variants import build_panel_from_records, build_panel_with_new_measures
 from capshare.plans.profiling import HOLDOUT_SEASON, profile_panel
+from capshare.plans.study import run_study
 from capshare.session import build_session
 from capshare.sources.tables import PANEL_SEASONS
 from capshare.streaming import feeds, listings, scoring
 
+FEED_LAYOUTS = {
+    "tables": build_panel,
+    "season-json": build_panel_from_records,
+    "season-parquet": build_panel_with_new_measures,
+}
 STREAMS = {
     "season-stats": feeds.SeasonStatsStream,
     "distinct-stints": feeds.DistinctStintsStream,
@@ -45,7 +52,12 @@ def _panel_inputs(args: argparse.Namespace) -> PanelInputs:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the panel and write it as CSV, with its quarantined rows and reports."""
-    build_panel(spark, _panel_inputs(args), args.seasons, args.output_dir)
+    FEED_LAYOUTS[args.feeds](spark, _panel_inputs(args), args.seasons, args.output_dir)
+
+
+def _study(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the panel, profile it, fit the salary model and predict the held-out season."""
+    run_study(spark, _panel_inputs(args), args.seasons, args.holdout, args.output_dir)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,20 +107,23 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     build, backfill = command("build", _build), command("backfill", _backfill)
-    for panel in (build, backfill):
+    study = command("study", _study)
+    for panel in (build, backfill, study):
         panel.add_argument("data_dir")
         panel.add_argument("output_dir")
         panel.add_argument("--seasons", type=season_range, default=PANEL_SEASONS, metavar="A-B")
         for field in fields(PanelInputs):
             option = "--" + field.name.replace("_", "-")
             panel.add_argument(option, metavar="PATH", help="if it lies outside the data folder")
+    build.add_argument("--feeds", choices=FEED_LAYOUTS, default="tables", help="their layout")
     backfill.add_argument("--step", type=int, default=SEASONS_PER_STEP, help="seasons per write")
     backfill.add_argument("--stop-after", type=int, metavar="SEASON")
 
     profile = command("profile", _profile)
     profile.add_argument("panel_csv")
     profile.add_argument("report_dir")
-    profile.add_argument("--holdout", type=int, default=HOLDOUT_SEASON, metavar="SEASON")
+    for split in (profile, study):
+        split.add_argument("--holdout", type=int, default=HOLDOUT_SEASON, metavar="SEASON")
 
     run = command("run", _run)
     run.add_argument("job", choices=jobs(), metavar="job")

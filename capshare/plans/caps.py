@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from capshare.functions.parsing import parse_money, season_end_year
 from capshare.operators.collapse import newest
-from capshare.runtime import broadcast_if_small, collect_small, literal_table, scratch_folder
+from capshare.runtime import collect_small, literal_table, scratch_folder
 from capshare.sources.csv_files import read_csv
 from capshare.sources.outputs import store_checked
 from capshare.sources.schemas import CAP_FILE
@@ -64,7 +64,8 @@ def write_cap_lines(history: DataFrame, output_dir: str) -> DataFrame:
 
 def with_cap(df: DataFrame, caps: DataFrame) -> DataFrame:
     """Add the `cap` of each row's year, null if there is none. No row is added or removed."""
-    return df.join(broadcast_if_small(caps), "year", "left").select(*df.columns, "cap")
+    # There is one cap for each year of four digits at most.
+    return df.join(F.broadcast(caps), "year", "left").select(*df.columns, "cap")
 
 
 def with_cap_share(df: DataFrame, caps: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """The main job: one table of statistics, salary and cap share by player and season."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.functions.names import with_name_key
+from capshare.functions.names import name_key, with_name_key
 from capshare.operators.collapse import sums
 from capshare.operators.columns import stack_by_name
 from capshare.operators.joins import hot_keys, join_skewed
@@ -19,10 +19,10 @@ from capshare.plans.caps import (
     write_cap_lines,
 )
 from capshare.plans.listings import extract_salaries, write_salary_table
-from capshare.plans.stints import PLAYER_SEASON, combine_feeds, load_feeds, write_season_stats
-from capshare.runtime import collect_small, literal_table, run_together, scratch_folder
+from capshare.plans.stints import combine_feeds, load_feeds, write_season_stats
+from capshare.runtime import collect_small, literal_table, materialize, run_together, scratch_folder
 from capshare.sources.csv_files import write_csv
-from capshare.sources.outputs import report
+from capshare.sources.outputs import report, store
 from capshare.sources.schemas import PANEL
 from capshare.sources.tables import (
     ADVANCED_STINTS,
@@ -35,6 +35,8 @@ from capshare.sources.tables import (
 # Rates over this many minutes or fewer are too noisy to model.
 MINUTES_FLOOR = 500
 
+KEY_SEASON = ("name_key", "year")
+
 
 @dataclass(frozen=True)
 class PanelInputs:
@@ -51,33 +53,60 @@ class PanelInputs:
         return cls(*(table.location(data_dir) for table in tables))
 
 
+@dataclass(frozen=True)
+class PanelLayout:
+    """How a panel's names are keyed, which players it keeps, and what it has beyond the usual.
+
+    By default the floor tests the mean minutes per stint; name `minutes_played_total` to test the
+    season. `further` columns may come from either side, whose raw names are `stats_name` and
+    `listed_name`. `listing_extras` makes the further columns of the listings available to it.
+    """
+
+    key_rule: Callable[[str], Column] = name_key
+    further: Sequence[Column | str] = ()
+    listing_extras: bool = False
+    floor: float = MINUTES_FLOOR
+    floor_column: str = "minutes_played"
+
+    def is_regular(self) -> Column:
+        return F.col(self.floor_column) > self.floor
+
+
+PLAIN = PanelLayout()
+
+
+def _pair_up(stats: DataFrame, pay: DataFrame, caps: DataFrame, layout: PanelLayout) -> DataFrame:
+    regulars = stats.where(layout.is_regular()).withColumnRenamed("name", "stats_name")
+    pay = pay.withColumnRenamed("name", "listed_name")
+    paired = join_skewed(pay, regulars, KEY_SEASON, "inner", hot_keys(pay, KEY_SEASON))
+    named = paired.withColumnRenamed("name_key", "name")
+    return with_cap_share(named, caps).select(*PANEL.names, *layout.further)
+
+
 def assemble_panel(
-    stats: DataFrame,
-    salaries: DataFrame,
-    caps: DataFrame,
-    floor: float = MINUTES_FLOOR,
-    floor_column: str = "minutes_played",
+    stats: DataFrame, salaries: DataFrame, caps: DataFrame, layout: PanelLayout = PLAIN
 ) -> DataFrame:
     """Pair statistics with salaries on name key and season, and add the share of the cap.
 
-    Unmatched rows vanish, and spellings or listings that share a key multiply rows. By default
-    the floor tests the mean minutes per stint; name `minutes_played_total` to test the season.
+    Unmatched rows vanish, and spellings or listings that share a key multiply rows.
     """
-    regulars = with_name_key(stats.where(F.col(floor_column) > floor), key="name")
-    pay = with_name_key(salaries.select("name", "year", "team", "salary"), key="name")
-    paired = join_skewed(pay, regulars, PLAYER_SEASON, "inner", hot_keys(pay, PLAYER_SEASON))
-    return with_cap_share(paired, caps).select(*PANEL.names)
+    stats, salaries = (with_name_key(side, rule=layout.key_rule) for side in (stats, salaries))
+    return _pair_up(stats, materialize(salaries), caps, layout)
 
 
 def count_build_steps(
-    stats: DataFrame, salaries: DataFrame, caps: DataFrame, seasons: Collection[int]
+    stats: DataFrame,
+    salaries: DataFrame,
+    caps: DataFrame,
+    seasons: Collection[int],
+    layout: PanelLayout = PLAIN,
 ) -> DataFrame:
     """Per season, the rows that enter the salary join, leave it, lack a cap and reach the panel.
 
-    The join's size is a sum of products of per-key counts, so no pair is ever formed.
+    Both sides have their `name_key`. The join's size is a sum of products of per-key counts, so no
+    pair is ever formed.
     """
-    stats, salaries = with_name_key(stats), with_name_key(salaries)
-    regular = (F.col("minutes_played") > MINUTES_FLOOR).cast("int").alias("n_regulars")
+    regular = layout.is_regular().cast("int").alias("n_regulars")
     sides = stack_by_name(
         [
             stats.select("name_key", "year", F.lit(1).alias("n_stats"), regular),
@@ -103,38 +132,54 @@ def count_build_steps(
     )
 
 
-def build_panel(
-    spark: SparkSession, inputs: PanelInputs, seasons: Collection[int], output_dir: str
+def write_panel(
+    stats: DataFrame,
+    inputs: PanelInputs,
+    seasons: Collection[int],
+    output_dir: str,
+    layout: PanelLayout = PLAIN,
 ) -> DataFrame:
-    """Build the panel for `seasons`, write it as CSV to `output_dir/panel`, and return it.
+    """The work of `build_panel`, given the combined statistics of the feeds.
 
-    The folder also receives the tables that lead up to the panel, their quarantined rows, and
-    `reports`. A rerun replaces them all.
+    Each side is stored with its key, and the panel is stored before it is exported or returned,
+    so keys and join are computed once.
     """
-    stats, salaries, caps = run_together(
+    spark, key_rule = stats.sparkSession, layout.key_rule
+    pages = SALARY_PAGES.read(spark, inputs.salary_pages)
+    sides = run_together(
         spark,
-        lambda: write_season_stats(
-            ADVANCED_STINTS.read(spark, inputs.advanced_stints),
-            BASIC_STINTS.read(spark, inputs.basic_stints),
-            seasons,
-            output_dir,
-        ),
-        lambda: write_salary_table(
-            SALARY_PAGES.read(spark, inputs.salary_pages), seasons, output_dir
-        ),
+        lambda: write_season_stats(with_name_key(stats, rule=key_rule), output_dir),
+        lambda: write_salary_table(pages, seasons, output_dir, key_rule, layout.listing_extras),
         lambda: write_cap_lines(read_cap_history(spark, inputs.cap_history), output_dir),
     )
 
-    def write_panel() -> DataFrame:
-        panel = assemble_panel(stats, salaries, caps)
+    def write_rows() -> DataFrame:
+        panel = store(_pair_up(*sides, layout), f"{output_dir}/panel_parquet")
         write_csv(panel, f"{output_dir}/panel")
         return panel
 
     def write_report() -> None:
-        steps = sorted(collect_small(count_build_steps(stats, salaries, caps, seasons)))
+        steps = sorted(collect_small(count_build_steps(*sides, seasons, layout)))
         report(spark, output_dir, "panel", {"seasons": [step.asDict() for step in steps]})
 
-    return run_together(spark, write_panel, write_report)[0]
+    return run_together(spark, write_rows, write_report)[0]
+
+
+def build_panel(
+    spark: SparkSession,
+    inputs: PanelInputs,
+    seasons: Collection[int],
+    output_dir: str,
+    layout: PanelLayout = PLAIN,
+) -> DataFrame:
+    """Build the panel for `seasons`, write it as CSV to `output_dir/panel`, and return it.
+
+    The folder also receives the panel as Parquet, the tables that lead up to it, their quarantined
+    rows, and `reports`. A rerun replaces them all.
+    """
+    advanced = ADVANCED_STINTS.read(spark, inputs.advanced_stints)
+    basic = BASIC_STINTS.read(spark, inputs.basic_stints)
+    return write_panel(combine_feeds(advanced, basic, seasons), inputs, seasons, output_dir, layout)
 
 
 def salary_panel(
@@ -154,4 +199,5 @@ def panel_build_checks(
     """How many rows each season brings to the panel's salary join, and how many survive it."""
     stats = combine_feeds(*load_feeds(spark, data_dir), seasons)
     salaries = extract_salaries(SALARY_PAGES.load(spark, data_dir), seasons)
-    return count_build_steps(stats, salaries, load_caps(spark, data_dir), seasons)
+    keyed = map(with_name_key, (stats, salaries))
+    return count_build_steps(*keyed, load_caps(spark, data_dir), seasons)

@@ -69,6 +69,14 @@ def collapse_basic(
     return collapse(finite_only(stints), keys, aggregates)
 
 
+def join_collapsed(
+    advanced: DataFrame, basic: DataFrame, keys: Sequence[str] = PLAYER_SEASON
+) -> DataFrame:
+    """The two collapsed feeds side by side, with the basic feed's age."""
+    joined = join_with_suffixes(advanced, basic, keys, suffixes=("_advanced", ""))
+    return drop_columns(joined, "age_advanced")
+
+
 def combine_feeds(
     advanced: DataFrame,
     basic: DataFrame,
@@ -79,13 +87,8 @@ def combine_feeds(
 
     The two collapses partition by the join key, so the join adds no shuffle.
     """
-    joined = join_with_suffixes(
-        collapse_advanced(in_seasons(advanced, seasons), keys),
-        collapse_basic(in_seasons(basic, seasons), keys),
-        keys,
-        suffixes=("_advanced", ""),
-    )
-    return drop_columns(joined, "age_advanced")
+    advanced, basic = in_seasons(advanced, seasons), in_seasons(basic, seasons)
+    return join_collapsed(collapse_advanced(advanced, keys), collapse_basic(basic, keys), keys)
 
 
 def load_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -93,11 +96,8 @@ def load_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return ADVANCED_STINTS.load(spark, data_dir), BASIC_STINTS.load(spark, data_dir)
 
 
-def write_season_stats(
-    advanced: DataFrame, basic: DataFrame, seasons: Collection[int], output_dir: str
-) -> DataFrame:
+def write_season_stats(stats: DataFrame, output_dir: str) -> DataFrame:
     """Store the combined statistics, and report how many values each column lacks."""
-    stats = combine_feeds(advanced, basic, seasons)
     stored, nulls = store_observing(stats, f"{output_dir}/season_stats", *missing_counts(stats))
     report(stats.sparkSession, output_dir, "season_stats", {"nulls_per_column": nulls})
     return stored
@@ -126,7 +126,7 @@ def season_stats(
 ) -> DataFrame:
     """One row of weighted measures and per-48-minute rates for each player and season."""
     output_dir = output_dir or scratch_folder(spark, "season-stats")
-    return write_season_stats(*load_feeds(spark, data_dir), seasons, output_dir)
+    return write_season_stats(combine_feeds(*load_feeds(spark, data_dir), seasons), output_dir)
 
 
 def ordered_head(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:

@@ -3,8 +3,10 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from capshare.functions.numeric import quoted
 from capshare.operators.columns import finite_only, require_columns
 
 DIALECT = {
@@ -21,9 +23,11 @@ ROWS_PER_FILE = 200_000
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files in place of earlier output.
 
-    Null, empty text, NaN and the infinities all become an empty field.
+    Null, empty text, NaN and the infinities all become an empty field. A list is written as JSON.
     """
-    writer = finite_only(df).write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    lists = {name: F.to_json(quoted(name)) for name, kind in df.dtypes if kind.startswith("array")}
+    rows = finite_only(df).withColumns(lists)
+    writer = rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(path, "overwrite", emptyValue="", lineSep="\n")
 
 

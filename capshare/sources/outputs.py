@@ -58,6 +58,8 @@ def store_checked(
 ) -> CheckedRows:
     """Separate valid rows from the others in a single write, so that nothing is computed twice."""
     rows = df.withColumn("outcome", F.when(is_valid, "accepted").otherwise("quarantined"))
+    if divided_by:
+        rows = rows.hint("rebalance", *divided_by)
     observed = Observation()
     counted = rows.observe(observed, F.expr("count_if(outcome = 'quarantined') AS quarantined"))
     counted.write.parquet(path, mode, ["outcome", *divided_by])

@@ -1,4 +1,4 @@
-"""Feed records as JSON lines, in one folder per season."""
+"""Feeds that lie in one folder per season."""
 
 from collections.abc import Iterable
 
@@ -12,9 +12,20 @@ from capshare.sources import files
 MICROSECOND_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
+def _season_folders(spark: SparkSession, path: str, seasons: Iterable[int]) -> dict[int, str]:
+    landed = set(files.names_matching(spark, f"{path}/year=*"))
+    return {year: f"{path}/year={year}" for year in seasons if f"year={year}" in landed}
+
+
+def columns_by_season(spark: SparkSession, path: str, seasons: Iterable[int]) -> dict[int, list]:
+    """For each landed season of a Parquet feed, the columns that any of its files has."""
+    reader, folders = spark.read.option("mergeSchema", True), _season_folders(spark, path, seasons)
+    return {year: reader.parquet(folder).columns for year, folder in folders.items()}
+
+
 def write_season_records(df: DataFrame, path: str) -> None:
-    """Land the rows under `path/year=<season>`. JSON has no NaN or infinity: they become null."""
-    writer = finite_only(df).write.partitionBy("year")
+    """Land the rows as JSON lines under `path/year=<season>`. NaN and infinities become null."""
+    writer = finite_only(df).hint("rebalance", "year").write.partitionBy("year")
     writer.option("timestampNTZFormat", MICROSECOND_TIME).json(path, "overwrite")
 
 
@@ -22,8 +33,7 @@ def read_season_records(
     spark: SparkSession, path: str, schema: StructType, seasons: Iterable[int]
 ) -> DataFrame:
     """The records of the chosen seasons. The folders of other seasons are not even listed."""
-    landed = set(files.names_matching(spark, f"{path}/year=*"))
-    folders = [f"{path}/year={year}" for year in seasons if f"year={year}" in landed]
+    folders = list(_season_folders(spark, path, seasons).values())
     if not folders:
         return literal_table(spark, [], schema)
     records = spark.read.option("basePath", path).json(folders, schema, mode="FAILFAST")

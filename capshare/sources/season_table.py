@@ -43,7 +43,7 @@ class SeasonTable:
         """Fill the table for the first time, unless an earlier call ran to its end."""
         created = f"{self.location}/created.json"
         if not files.read_json(self.spark, created):
-            first_rows().select(*self.schema.names).write.parquet(self.path, "overwrite", "year")
+            self._by_season(first_rows()).write.parquet(self.path, "overwrite", "year")
             files.write_json(self.spark, created, True)
 
     def replace(self, rows: DataFrame, seasons: Collection[int]) -> None:
@@ -52,7 +52,7 @@ class SeasonTable:
         `rows` must not be read from this table; use `rewrite` for that.
         """
         before = {year: self._file_names(year) for year in seasons}
-        writer = in_seasons(rows, seasons).select(*self.schema.names).write
+        writer = self._by_season(in_seasons(rows, seasons)).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "year")
         # A dynamic overwrite passes over a season that gets no rows, leaving its old files.
         for year, names in before.items():
@@ -73,6 +73,10 @@ class SeasonTable:
             files.write_json(self.spark, self._pending, sorted(seasons))
             self._publish()
 
+    def _by_season(self, rows: DataFrame) -> DataFrame:
+        """Group the rows for writing, or each task would leave a small file in every season."""
+        return rows.select(*self.schema.names).hint("rebalance", "year")
+
     def _publish(self) -> None:
         pending = files.read_json(self.spark, self._pending)
         if pending:

@@ -1,18 +1,20 @@
 import json
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from capshare.operators.columns import MissingColumnError
 from capshare.plans import panel_sql, panel_upkeep
 from capshare.plans.caps import cap_table
-from capshare.plans.panel import PanelInputs, salary_panel
+from capshare.plans.panel import PanelInputs, build_panel, salary_panel
 from capshare.plans.profiling import profile_panel
 from capshare.sources.csv_files import read_csv
 from capshare.sources.schemas import PANEL
 from capshare.sources.season_table import SeasonTable
-from capshare.sources.tables import ADVANCED_STINTS
-from tests.helpers import assert_matches_sql, assert_rows, write_table
+from capshare.sources.tables import ADVANCED_STINTS, BASIC_STINTS
+from tests.helpers import assert_matches_sql, assert_rows, executed_plan, write_table
 from tests.league import STINTS, update, write_league
 
 SHOWN = ("name", "year", "points", "salary", "cap", "salary_prop")
@@ -29,7 +31,9 @@ def files_under(folder):
 
 def test_the_panel_is_built_reported_replaced_and_profiled(spark, tmp_path):
     data, output = write_league(tmp_path / "data"), tmp_path / "output"
-    assert_rows(salary_panel(spark, data, str(output)).select(*SHOWN), EXPECTED)
+    panel = salary_panel(spark, data, str(output))
+    assert_rows(panel.select(*SHOWN), EXPECTED)
+    assert "Join" not in executed_plan(panel)
     assert_rows(read_csv(spark, f"{output}/panel", PANEL).select(*SHOWN), EXPECTED)
 
     reports = {path.stem: json.loads(path.read_text()) for path in output.glob("reports/*.json")}
@@ -55,6 +59,20 @@ def test_a_missing_input_column_fails(spark, tmp_path):
         salary_panel(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("column", ["points", "name", "year", "positions", "landed_at"])
+def test_a_column_that_one_of_several_files_lacks_fails(spark, tmp_path, column):
+    feed = tmp_path / "a feed"
+    for part in ("first", "second", "third"):
+        write_table(feed, BASIC_STINTS, [*STINTS, {"points": 1 - 2**63}], name=part)
+    assert BASIC_STINTS.read(spark, str(feed)).count() == 3 * len(STINTS) + 3
+
+    second = feed / "second.parquet"
+    pq.write_table(pq.read_table(second).drop_columns(column), second)
+    inputs = replace(PanelInputs.in_folder(write_league(tmp_path)), basic_stints=str(feed))
+    with pytest.raises(MissingColumnError, match=f"second.parquet lacks.*{column}"):
+        build_panel(spark, inputs, [2019], f"{tmp_path}/output")
+
+
 def test_the_cap_history_may_be_a_csv_file(spark, tmp_path):
     lines = ["Year,Cap,Cap_2015", '1999-00,"$1,000 ","$2,000 "', "", "2001,,", '1999-00,"$3,000 ",']
     (tmp_path / "caps.csv").write_bytes("\r\n".join(lines).encode())
