@@ -8,9 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from capshare.runtime import shuffle_tasks
 
 SLICE_BYTES = 2 << 20
 COUNTER_BLOCKS = 32
+TASKS_PER_LANE = 256
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,8 +57,8 @@ def count_slots(
 ) -> np.ndarray:
     """How often `slots_in` names each of `n_slots` counters, over all slices of a table.
 
-    Each task sends one compressed set of counters, which are added up in blocks. Neither the
-    shuffle per task nor the result grows with the data.
+    Each task sends one compressed set of counters. They are added up by block, on a large cluster
+    first in lanes of tasks. Neither the shuffle per task nor the result grows with the data.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +70,11 @@ def count_slots(
                 yield pa.record_batch({"block": [block], "counts": [zlib.compress(part, 1)]})
 
     schema = "block long, counts binary"
-    added = texts.mapInArrow(count, schema).groupBy("block").applyInArrow(_add_blocks, schema)
+    counted = texts.mapInArrow(count, schema)
+    if (n_lanes := shuffle_tasks(texts.sparkSession) // TASKS_PER_LANE) > 1:
+        lanes = counted.withColumn("lane", F.spark_partition_id() % n_lanes)
+        counted = lanes.groupBy("block", "lane").applyInArrow(_add_blocks, schema)
+    added = counted.groupBy("block").applyInArrow(_add_blocks, schema)
     totals = np.zeros(n_slots, np.int64)
     parts = np.array_split(totals, COUNTER_BLOCKS)
     for block, packed in added.collect():

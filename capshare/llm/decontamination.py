@@ -16,7 +16,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capshare.llm.documents import among, key_of, pinned, text_of, without, word_windows
+from capshare.llm.documents import (
+    among,
+    exact_threshold,
+    key_of,
+    pinned,
+    text_of,
+    without,
+    word_windows,
+)
 from capshare.operators.joins import join_lookup
 from capshare.sources.outputs import store_scratch
 
@@ -74,9 +82,7 @@ def find_items(
     shingle: such an item is too short to prove a leak, and matches only a document of just those
     words. Texts without words match nothing. Copies of a document or an item are reported once.
     """
-    share = Fraction(str(threshold))
-    if not 0 < share <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
+    share = exact_threshold(threshold)
     wanted = _shingles(items, "item_id", "item_key", width).drop("n_windows").distinct()
     wanted = store_scratch(wanted, "item-shingles")
 

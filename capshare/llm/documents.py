@@ -1,5 +1,7 @@
 """Column expressions over documents, and the way from a narrow verdict back to their rows."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,14 @@ from capshare.runtime import broadcast_if_small
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def exact_threshold(threshold: float) -> Fraction:
+    """A similarity as a fraction of small whole numbers, so that ties are decided exactly."""
+    fraction = Fraction(threshold).limit_denominator(10_000)
+    if not 0 < fraction <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    return fraction
+
+
 def text_of(docs: DataFrame) -> Column:
     """The text, with null as the empty one."""
     return F.coalesce(docs["text"].cast("string"), F.lit(""))
@@ -53,5 +63,5 @@ def pinned(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def word_windows(words: Column, width: int, count: Column) -> list[Column]:
-    """Arrays `w0`, `w1`, ... that, side by side, hold the first `count` windows of `width` words."""
+    """Arrays `w0`, `w1`, ... that together hold the first `count` windows of `width` words."""
     return [F.slice(words, shift + 1, count).alias(f"w{shift}") for shift in range(width)]

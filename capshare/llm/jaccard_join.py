@@ -10,26 +10,21 @@
 No step drops a true link. Shingles are compared by their 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from capshare.llm.arrays import count_slots, list_array, text_slices
-from capshare.llm.documents import among, key_of, keyed_texts, without
-from capshare.llm.shingle_sets import (
-    bitmap,
-    is_similar,
-    overlap_of,
-    possible_partners,
-    shingle_sets,
-)
+from capshare.llm.arrays import count_slots, list_array, offsets_of, text_slices
+from capshare.llm.documents import among, exact_threshold, key_of, keyed_texts, without
+from capshare.llm.shingle_sets import bitmap, possible_partners, shingle_sets, verified_links
 from capshare.operators.components import connected_components
 from capshare.operators.joins import join_lookup
 from capshare.sources.outputs import store_scratch
@@ -89,39 +84,27 @@ def _screen(batches: Batches, threshold: Fraction) -> Batches:
     for batch in batches:
         members = batch["members"].flatten()
         sizes, labels = members.field("n").to_numpy(), members.field("label").to_numpy()
-        bitmaps = members.field("bitmap").to_pylist()
-        stays, end = np.zeros(len(members), bool), 0
-        for length in batch["members"].value_lengths().to_pylist():
-            tile, end = slice(end, end + length), end + length
-            for this, others in possible_partners(sizes[tile], bitmaps[tile], labels[tile], threshold):
-                stays[tile][[this, *others]] = True
+        bitmaps, stays = members.field("bitmap").to_pylist(), np.zeros(len(members), bool)
+        edges = offsets_of(batch["members"].value_lengths().to_numpy())
+        for tile in starmap(slice, pairwise(edges)):
+            partners = possible_partners(sizes[tile], bitmaps[tile], labels[tile], threshold)
+            for this, others in partners:
+                stays[tile][this] = stays[tile][others] = True
         tiles = batch["tile"].take(batch["members"].value_parent_indices())
         carried = {name: members.field(name) for name in ("node", "label", "doc_key")}
         yield pa.record_batch({"tile": tiles, **carried}).filter(stays)
 
 
 def _verify(batches: Batches, threshold: Fraction, every_link: bool) -> Batches:
-    """The links of each tile: all of them, or just enough to connect what all would connect."""
     for batch in batches:
         for tile in batch["members"]:
-            nodes = tile.values.field("node").to_pylist()
-            labels = tile.values.field("label").to_numpy().copy()
+            nodes = tile.values.field("node").to_numpy()
+            labels = tile.values.field("label").to_numpy()
             sets = [row.values.to_numpy() for row in tile.values.field("shingles")]
-            sizes = np.array([len(shingles) for shingles in sets])
-            bitmaps = [bitmap(shingles, threshold) for shingles in sets]
-            links = []
-            for this, others in possible_partners(sizes, bitmaps, labels, threshold):
-                while len(others):
-                    other, others = others[0], others[1:]
-                    shared, size_sum = overlap_of(sets[this], sets[other]), sizes[this] + sizes[other]
-                    if not is_similar(shared, size_sum, threshold):
-                        continue
-                    links.append((*sorted([nodes[this], nodes[other]]), shared / (size_sum - shared)))
-                    if not every_link:
-                        labels[labels == labels[other]] = labels[this]
-                        others = others[labels[others] != labels[this]]
-            if links:
-                yield pa.record_batch(list(map(pa.array, zip(*links))), ["left", "right", "jaccard"])
+            if links := list(verified_links(sets, labels, threshold, every_link)):
+                *ends, jaccard = map(np.array, zip(*links))
+                left, right = np.sort(nodes[ends], axis=0)
+                yield pa.record_batch({"left": left, "right": right, "jaccard": jaccard})
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -152,6 +135,12 @@ def _gathered(placed: DataFrame, *fields: str) -> DataFrame:
     return placed.groupBy("tile").agg(F.collect_list(F.struct(*fields)).alias("members"))
 
 
+def _first_of_several(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """The keys that have more than one row, each with its least value of `order` as `first`."""
+    groups = rows.groupBy(*keys).agg(F.min(order).alias("first"), F.count("*").alias("n_rows"))
+    return groups.where("n_rows > 1").drop("n_rows")
+
+
 class JaccardJoin:
     """The documents of a table, linked where their shingle sets reach a Jaccard `threshold`.
 
@@ -161,9 +150,7 @@ class JaccardJoin:
     """
 
     def __init__(self, docs: DataFrame, width: int = 5, threshold: float = 0.8):
-        self._docs, self._width, self._threshold = docs, width, Fraction(str(threshold))
-        if not 0 < self._threshold <= 1:
-            raise ValueError("the threshold must be above 0 and at most 1")
+        self._docs, self._width, self._threshold = docs, width, exact_threshold(threshold)
         self._profiles = self._profile()
         self._rows = self._collapse_copies()
         self._groups = self._group()
@@ -179,8 +166,8 @@ class JaccardJoin:
             "coalesce(component, node) AS label",
             "struct(doc_key.id IS NULL AS unnamed, doc_key, row) AS rank",
         )
-        firsts = labelled.groupBy("label").agg(F.min("rank").alias("first"), F.count("*").alias("k"))
-        return join_lookup(labelled, firsts.where("k > 1"), ["label"], "left").selectExpr(
+        firsts = _first_of_several(labelled, ["label"], F.col("rank"))
+        return join_lookup(labelled, firsts, ["label"], "left").selectExpr(
             "doc_key",
             "n AS n_shingles",
             "coalesce(first, rank).doc_key.id AS component_id",
@@ -222,14 +209,13 @@ class JaccardJoin:
             frequency=texts.sparkSession.sparkContext.broadcast(counts),
             rare_up_to=int(2 * counts.mean()) + BLOCK_NODES,
         )
-        profiles = texts.mapInArrow(describe, PROFILE)
-        return store_scratch(profiles.withColumn("row", F.monotonically_increasing_id()), "profiles")
+        row = F.monotonically_increasing_id()
+        return store_scratch(texts.mapInArrow(describe, PROFILE).withColumn("row", row), "profiles")
 
     def _collapse_copies(self) -> DataFrame:
         """Every `row` with its `node`, the first row of the same non-empty set."""
         rows = self._profiles.select("row", "doc_key", "n", "digest")
-        sets = rows.where("n > 0").groupBy("digest")
-        copied = sets.agg(F.min("row").alias("first"), F.count("*").alias("k")).where("k > 1")
+        copied = _first_of_several(rows.where("n > 0"), ["digest"], F.col("row"))
         rows = join_lookup(rows, copied, ["digest"], "left")
         return store_scratch(
             rows.selectExpr("row", "doc_key", "n", "coalesce(first, row) AS node"), "nodes"
@@ -270,11 +256,11 @@ class JaccardJoin:
         one closest to the original, which most others link with.
         """
         postings = store_scratch(self._postings(), "postings")
-        buckets = postings.groupBy("shingle", "band").agg(
-            F.expr("min(struct(n_rare, node)).node AS leader"), F.count("*").alias("k")
-        )
-        members = join_lookup(postings, buckets.where("k > 1").drop("k"), ["shingle", "band"])
-        return store_scratch(members.select("leader", "node", "n").distinct(), "groups")
+        bucket = ["shingle", "band"]
+        leaders = _first_of_several(postings, bucket, F.struct("n_rare", "node"))
+        members = join_lookup(postings, leaders, bucket)
+        members = members.selectExpr("first.node AS leader", "node", "n").distinct()
+        return store_scratch(members, "groups")
 
     def _compare(self, members: DataFrame, every_link: bool = False) -> DataFrame:
         """The links between open members and the others of their group that have another label."""

@@ -20,7 +20,7 @@ def labelled_sample(keyed: DataFrame, labels: DataFrame, max_examples: int) -> D
     usable = usable.where("doc_id IS NOT NULL AND label IN (0, 1)")
     drawn = usable.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
     rows = keyed.join(F.broadcast(drawn), keyed["doc_key.id"] == drawn["doc_id"])
-    distinct = rows.withColumn("_text", F.col("doc_key.text_hash")).dropDuplicates(["_text", "label"])
+    distinct = rows.select("*", "doc_key.text_hash").dropDuplicates(["text_hash", "label"])
     return distinct.select(*keyed.columns, "label")
 
 

@@ -16,7 +16,7 @@ from capshare.llm.token_records import TokenRecords
 from capshare.llm.tokenizing import Encoder, tokenizer_file
 from capshare.llm.toxicity import fit_toxicity
 from capshare.llm.url_filters import judge_urls
-from capshare.runtime import collect_small, literal_table, scratch_folder
+from capshare.runtime import collect_small, scratch_folder
 from capshare.sources.outputs import report
 
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
@@ -129,7 +129,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its address."""
-    rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
+    listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
+    rules = spark.range(1).select(F.inline(listed)).toDF("host", "path", "verdict")
     return judge_urls(PAGES.load(spark, data_dir), rules)
 
 

@@ -88,3 +88,20 @@ def overlap_of(first: np.ndarray, second: np.ndarray) -> int:
     """The size of the intersection of two sorted sets. A stable sort merges their two runs."""
     merged = np.sort(np.concatenate([first, second]), kind="stable")
     return int(np.count_nonzero(merged[1:] == merged[:-1]))
+
+
+def verified_links(
+    sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fraction, every_link: bool
+) -> Iterator[tuple[int, int, float]]:
+    """A tile's similar pairs and their Jaccard: all, or enough to connect what all would."""
+    labels, sizes = labels.copy(), np.array([len(shingles) for shingles in sets])
+    bitmaps = [bitmap(shingles, threshold) for shingles in sets]
+    for this, others in possible_partners(sizes, bitmaps, labels, threshold):
+        while len(others):
+            other, others = others[0], others[1:]
+            shared, size_sum = overlap_of(sets[this], sets[other]), sizes[this] + sizes[other]
+            if is_similar(shared, size_sum, threshold):
+                yield this, other, shared / (size_sum - shared)
+                if not every_link:
+                    labels[labels == labels[other]] = labels[this]
+                    others = others[labels[others] != labels[this]]

@@ -86,11 +86,10 @@ class TokenLedger:
         """
         if self._latest(f"*-{self._tag(batch_id)}"):
             return False
-        head = self._head()
-        nothing = self._read([], COUNTS)
-        place = uuid.uuid4().hex
-        counts = self._store((counts or nothing).select(*COUNTED), place, "counts", COUNTS)
-        deleted = (deleted or nothing).select(F.col("doc_id").cast("long"))
+        head, place, nothing = self._head(), uuid.uuid4().hex, self._read([], COUNTS)
+        counts, deleted = (nothing if part is None else part for part in (counts, deleted))
+        counts = self._store(counts.select(*COUNTED), place, "counts", COUNTS)
+        deleted = deleted.select(F.col("doc_id").cast("long"))
 
         held = self._read(head["entries"], ENTRIES)
         revised = _join_on(held, counts, ["doc_id", "tokenizer_version"], "left_semi")

@@ -38,9 +38,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, queries.MIX)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a token record for every row, repeats included, and list the records read back."""
-    return queries.write_and_verify(docs)
+    return queries.write_and_verify(docs, output_dir)
 
 
 STAGES = [
@@ -52,9 +54,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents. Each result is written as Parquet and read by the next.
+
+    The token records go to `output_dir`, which must not exist, or else to shared scratch space.
+    """
     docs = DOCUMENTS.load(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store_scratch(stage(spark, docs, sf_dir), name)
+        options = {"output_dir": output_dir} if stage is encode else {}
+        docs = store_scratch(stage(spark, docs, sf_dir, **options), name)
     return docs

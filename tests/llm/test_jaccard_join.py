@@ -106,6 +106,7 @@ def test_bitmaps_never_rule_out_a_similar_pair(shared, only_first, only_second):
 
 
 def test_bitmaps_rule_out_unrelated_sets_of_one_size():
-    sets, threshold = shingle_sets(pa.array([prose(at, 400) for at in range(50)]), 5), Fraction(4, 5)
+    texts, threshold = pa.array([prose(at, 400) for at in range(50)]), Fraction(4, 5)
+    sets = shingle_sets(texts, 5)
     sizes, bitmaps = np.array(list(map(len, sets))), [bitmap(one, threshold) for one in sets]
     assert not list(possible_partners(sizes, bitmaps, np.arange(50), threshold))

@@ -42,7 +42,8 @@ def simulated(n_hosts, seed):
     for host, host_effect in enumerate(rng.normal(0, 0.08, n_hosts)):
         for path, path_effect in enumerate(rng.normal(0, 0.06, rng.integers(1, 5))):
             for noise in rng.normal(0, 0.04, rng.integers(1, 7)):
-                rows.append((len(rows), str(host), str(path), 0.5 + host_effect + path_effect + noise))
+                score = 0.5 + host_effect + path_effect + noise
+                rows.append((len(rows), str(host), str(path), score))
     return rows
 
 
@@ -68,7 +69,7 @@ def test_posteriors_equal_the_conditional_means_given_all_other_documents(spark)
 
 
 def test_a_site_decides_doubtful_texts_but_not_clear_ones(spark):
-    rows = [(-1, host, "/", score) for host, score in [("good", 0.9), ("spam", 0.1)] for _ in range(50)]
+    rows = [(-1, "good", "/", 0.9), (-1, "spam", "/", 0.1)] * 50
     rows += [(1, "good", "/", 0.4), (2, "spam", "/", 0.6), (3, "spam", "/", 0.99)]
     rows += [(4, "spam", "/new/", 0.6), (5, "lone", "/", 0.6), (6, None, None, 0.4)]
     pooled = pool_scores(literal_table(spark, rows, SCORED)).where("doc_key > 0")

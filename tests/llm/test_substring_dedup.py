@@ -55,7 +55,8 @@ def test_the_result_equals_one_sequential_pass(spark, many_partitions):
 
 
 def test_every_passage_of_fifty_words_is_caught_and_its_first_occurrence_stays(spark):
-    rows = [(at, f"{prose(at, 40)} {prose(f'p{at % 500}', 50)} {prose(f'e{at}', 9)}") for at in range(1_000)]
+    passages = [prose(f"p{at}", 50) for at in range(500)] * 2
+    rows = [(at, f"{prose(at, 40)} {p} {prose(f'e{at}', 9)}") for at, p in enumerate(passages)]
     touched = with_doc_id(remove_repeats(documents(spark, rows))).where("removed_bytes > 0")
     assert_rows(touched.select("doc_id"), [(at,) for at in range(500, 1_000)])
 

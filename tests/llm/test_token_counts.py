@@ -33,7 +33,8 @@ def test_totals_of_odd_rows_equal_a_plain_recount(spark, ledger):
         (None, "No id, 語 <|endoftext|>", None, "web"),
     ]
     path = tokenizer_file(TRAINING_TOKENIZER)
-    encoder, library, n_docs, n_tokens = Encoder(path), Tokenizer.from_file(path), Counter(), Counter()
+    encoder, library = Encoder(path), Tokenizer.from_file(path)
+    n_docs, n_tokens = Counter(), Counter()
     for _, text, lang, source in rows:
         n_docs[source, lang] += 1
         n_tokens[source, lang] += len(library.encode(text or "").ids)

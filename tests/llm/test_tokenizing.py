@@ -21,7 +21,8 @@ TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text(), mi
     [(TRAINING_TOKENIZER, None), (CASELESS_TOKENIZER, True), (CASELESS_TOKENIZER, None)],
 )
 def test_ids_equal_those_of_the_library_for_whole_texts(name, by_piece):
-    encoder, library = Encoder(tokenizer_file(name), by_piece), Tokenizer.from_file(tokenizer_file(name))
+    path = tokenizer_file(name)
+    encoder, library = Encoder(path, by_piece), Tokenizer.from_file(path)
 
     @settings(database=None, deadline=None, max_examples=300)
     @given(TEXTS)

@@ -31,7 +31,8 @@ def model(spark):
 
 
 def test_held_out_texts_are_classified_rightly(spark, model):
-    scores = with_doc_id(model.score(documents(spark, [(at, text_of(at)) for at in range(400, 600)])))
+    unseen = documents(spark, [(at, text_of(at)) for at in range(400, 600)])
+    scores = with_doc_id(model.score(unseen))
     assert scores.where("predicted != int(doc_id % 4 = 0)").count() <= 2
 
 
@@ -47,7 +48,8 @@ def test_odd_rows_are_scored_by_their_whole_text(spark, model):
 @pytest.mark.parametrize(("given", "score"), [([], 0.5), ([(1, 0), (2, 0)], 0.25)])
 def test_without_both_classes_every_text_gets_the_smoothed_share(spark, given, score):
     docs = documents(spark, [(1, "one"), (2, "two")])
-    assert_rows(fit_toxicity(docs, labels(spark, given)).score(docs).select("score"), [(score,)] * 2)
+    model = fit_toxicity(docs, labels(spark, given))
+    assert_rows(model.score(docs).select("score"), [(score,)] * 2)
 
 
 def test_cutting_a_text_into_runs_loses_and_doubles_no_ngram(monkeypatch):

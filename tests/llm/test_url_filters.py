@@ -62,7 +62,8 @@ def test_colliding_hash_prefixes_change_no_verdict(spark, monkeypatch, broadcast
 
 
 def test_odd_rules(spark):
-    rules = [("A.org", None, "block"), ("b.org", "x", "block"), (None, "/", "block"), ("org", "/", None)]
+    rules = [("A.org", None, "block"), ("b.org", "x", "block")]
+    rules += [(None, "/", "block"), ("org", "/", None)]
     pages = [(1, "http://a.org"), (2, "http://b.org/xy"), (3, "http://b.org/")]
     expected = [("a.org", "block"), ("b.org/x", "block"), (None, "allow")]
     assert_rows(judged(spark, pages, rules).select("rule", "verdict"), expected)
