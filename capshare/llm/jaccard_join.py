@@ -35,7 +35,8 @@ BLOCK_SHINGLES = 1 << 20
 BLOCK_NODES = 256
 
 KEY = "doc_key struct<id: long, text_hash: long>"
-PROFILE = f"{KEY}, n long, digest binary, bitmap binary, prefix array<long>, n_rare long"
+PREFIX = "prefix array<long>, n_rare long, rarity double"
+PROFILE = f"{KEY}, n long, digest binary, bitmap binary, {PREFIX}"
 LINK = "left long, right long, jaccard double"
 
 Batches = Iterator[pa.RecordBatch]
@@ -50,17 +51,19 @@ def _profiles(
 ) -> Batches:
     """Each set's size, digest and bitmap, and the `prefix` that a similar set must overlap.
 
-    The prefix lists shingles by ascending frequency; its first `n_rare` are in few documents.
+    The prefix lists shingles by ascending frequency. Its first `n_rare` are in few documents, and
+    `rarity` is the sum of all its inverse frequencies.
     """
     for rows in text_slices(batches):
         sets = shingle_sets(rows["text"], width)
-        prefixes, n_rare = [], []
+        prefixes, n_rare, rarity = [], [], []
         for shingles in sets:
             counts = frequency.value[shingles & (FREQUENCY_SLOTS - 1)]
             needed = -(-len(shingles) * threshold.numerator // threshold.denominator)
             rarest = np.argsort(counts, kind="stable")[: len(shingles) - needed + 1]
             prefixes.append(shingles[rarest])
             n_rare.append(np.count_nonzero(counts[rarest] <= rare_up_to))
+            rarity.append((1 / np.maximum(counts[rarest], 1)).sum())
         yield pa.record_batch(
             {
                 "doc_key": rows["doc_key"],
@@ -69,6 +72,7 @@ def _profiles(
                 "bitmap": [bitmap(shingles, threshold) for shingles in sets],
                 "prefix": list_array(prefixes),
                 "n_rare": n_rare,
+                "rarity": rarity,
             }
         )
 
@@ -135,9 +139,12 @@ def _gathered(placed: DataFrame, *fields: str) -> DataFrame:
     return placed.groupBy("tile").agg(F.collect_list(F.struct(*fields)).alias("members"))
 
 
-def _first_of_several(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    """The keys that have more than one row, each with its least value of `order` as `first`."""
-    groups = rows.groupBy(*keys).agg(F.min(order).alias("first"), F.count("*").alias("n_rows"))
+def _first_of_several(
+    rows: DataFrame, keys: Sequence[str], order: Column, *more: Column
+) -> DataFrame:
+    """The keys that have several rows, with the least `order` as `first`, and `more` aggregates."""
+    first, n_rows = F.min(order).alias("first"), F.count("*").alias("n_rows")
+    groups = rows.groupBy(*keys).agg(first, n_rows, *more)
     return groups.where("n_rows > 1").drop("n_rows")
 
 
@@ -229,38 +236,43 @@ class JaccardJoin:
         ones skip that test, each in a window of its own, so that none fills a task.
         """
         top, bottom = self._threshold.as_integer_ratio()
-        copies = self._rows.where("row != node").select("row")
-        nodes = self._profiles.select("row", "n", "n_rare", "prefix")
+        copies = self._rows.where("row != node").selectExpr("row AS node")
+        nodes = self._profiles.selectExpr("row AS node", "n", "n_rare", "rarity", "prefix")
         postings = (
-            join_lookup(nodes, copies, ["row"], "left_anti")
-            .selectExpr("row AS node", "n", "n_rare", "posexplode(prefix) AS (position, shingle)")
+            join_lookup(nodes, copies, ["node"], "left_anti")
+            .select("*", F.posexplode("prefix").alias("position", "shingle"))
             .withColumn("lane", F.expr("if(position < n_rare, null, node)"))
+            .withColumn("reach", F.expr(f"(n - position) * {top + bottom} div {top} - n"))
         )
-        reach = F.expr(f"(n - position) * {top + bottom} div {top} - n")
-        by_size = Window.partitionBy("shingle", "lane").orderBy("n")
+        n, reach = F.col("n"), F.col("reach")
+        by_size = Window.partitionBy("shingle", "lane").orderBy(n)
         smaller = by_size.rowsBetween(Window.unboundedPreceding, -1)
-        met = (F.lead("n").over(by_size) <= reach) | (F.max(reach).over(smaller) >= F.col("n"))
+        met = (F.lead(n).over(by_size) <= reach) | (F.max(reach).over(smaller) >= n)
 
-        smallest, largest = F.expr(f"(n * {top} - 1) div {bottom} + 1"), F.least("n", reach)
+        smallest, largest = F.expr(f"(n * {top} - 1) div {bottom} + 1"), F.least(n, reach)
         bands = F.sequence(*[F.floor(F.log(BAND_RATIO, size)) for size in (smallest, largest)])
         return (
             postings.withColumn("met", met)
             .where("met OR lane IS NOT NULL")
-            .select("shingle", F.explode(bands).alias("band"), "node", "n", "n_rare")
+            .select("shingle", F.explode(bands).alias("band"), "node", n, reach, "rarity")
         )
 
     def _group(self) -> DataFrame:
         """`leader`, `node` and `n`, such that any two similar nodes have a leader in common.
 
-        A bucket's leader is its node with the fewest rare shingles. Among near copies that is the
-        one closest to the original, which most others link with.
+        A bucket's leader is its node of least rarity. Among near copies that is the one closest to
+        the original, which most others link with. A node leaves a bucket in which it reaches no
+        size, or is reached by none, as do copies that were edited too heavily.
         """
-        postings = store_scratch(self._postings(), "postings")
-        bucket = ["shingle", "band"]
-        leaders = _first_of_several(postings, bucket, F.struct("n_rare", "node"))
-        members = join_lookup(postings, leaders, bucket)
-        members = members.selectExpr("first.node AS leader", "node", "n").distinct()
-        return store_scratch(members, "groups")
+        postings, bucket = store_scratch(self._postings(), "postings"), ["shingle", "band"]
+        limits = F.min("n").alias("least_n"), F.max("reach").alias("most_reach")
+        leaders = _first_of_several(postings, bucket, F.struct("rarity", "node"), *limits)
+        members = (
+            join_lookup(postings, leaders, bucket)
+            .where("least_n <= reach AND n <= most_reach OR node = first.node")
+            .selectExpr("first.node AS leader", "node", "n")
+        )
+        return store_scratch(members.distinct(), "groups")
 
     def _compare(self, members: DataFrame, every_link: bool = False) -> DataFrame:
         """The links between open members and the others of their group that have another label."""

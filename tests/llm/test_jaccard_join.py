@@ -70,6 +70,22 @@ def test_links_between_classes_and_their_members_equal_brute_force(spark, small_
     assert_rows(join.links(), [(a, b, j) for a, b, j in links if (first[a], first[b]) == (a, b)])
 
 
+def test_near_copies_of_one_text_enter_about_one_tile_each(spark, small_blocks, monkeypatch):
+    original, placed, tiles = prose(1, 200), [], jaccard_join._tiles
+    rows = [(at, edited(original, at, at % 9)) for at in range(2_000)]
+
+    def counted_tiles(members):
+        placed.append(tiles(members).count())
+        return tiles(members)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    found = with_doc_id(JaccardJoin(documents(spark, rows), 3, 0.9).components())
+    sets = [shingles(text, 3) for _, text in rows]
+    linked = [(at,) for at, s in enumerate(sets) if 10 * len(s & sets[0]) >= 9 * len(s | sets[0])]
+    assert_rows(found.where("component_id = 0").select("doc_id"), linked)
+    assert sum(placed) < len(rows)
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     long, short = prose(1, 60_000), prose(2, 14)
     stay = [(1, long), (3, short), (5, None), (6, None), (7, " "), (8, "twice"), (None, "no id")]
