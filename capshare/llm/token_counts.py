@@ -55,7 +55,7 @@ def _netted(entries: DataFrame) -> DataFrame:
 
 
 def _join_on(entries: DataFrame, named: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = named.select(F.struct(*keys).alias("wanted"))
+    wanted = named.select(F.struct(*keys).alias("wanted")).distinct()
     return entries.join(wanted, F.struct(*keys) == F.col("wanted"), how)
 
 
