@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from capshare.functions.numeric import quoted
 from capshare.sources import schemas
@@ -13,6 +13,8 @@ from capshare.sources.footers import require_in_every_file
 
 PANEL_SEASONS = range(2011, 2021)
 
+WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -32,6 +34,8 @@ class Table:
         """
         stored = spark.read.option("mergeSchema", keep_extra).parquet(path)
         require_in_every_file(stored, path, self.schema.names)
+        schema = StructType([self._read_as(field) for field in stored.schema])
+        stored = spark.read.schema(schema).parquet(path)
         declared = [
             f"cast({quoted(field.name)} AS {field.dataType.simpleString()})"
             for field in self.schema
@@ -39,6 +43,12 @@ class Table:
         extra = [quoted(name) for name in stored.columns if name not in self.schema.names]
         return stored.selectExpr(*declared, *(extra if keep_extra else ()))
 
+    def _read_as(self, stored: StructField) -> StructField:
+        """The declared field, unless Parquet cannot read the stored one so and it must be cast."""
+        declared = self.schema[stored.name] if stored.name in self.schema.names else stored
+        kinds = stored.dataType.simpleString(), declared.dataType.simpleString()
+        return declared if kinds[0] == kinds[1] or kinds in WIDENINGS else stored
+
     def load(self, spark: SparkSession, data_dir: str, keep_extra: bool = False) -> DataFrame:
         """Read the table from its usual place in a data folder."""
         return self.read(spark, self.location(data_dir), keep_extra)
