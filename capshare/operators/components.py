@@ -16,6 +16,7 @@ from capshare.operators.joins import hot_keys, join_skewed
 from capshare.runtime import materialize
 
 CONTRACTED_AT_ONCE = 4_000_000
+EDGES_PER_TASK = 250_000
 
 
 def _stars(edges: pa.Table) -> pa.RecordBatch:
@@ -72,8 +73,11 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
         F.greatest(source, target).cast("bigint").alias("node"),
         F.least(source, target).cast("bigint").alias("parent"),
     )
+    # A task with only a handful of edges contracts none. No pass adds edges, so one count serves.
+    n_tasks = edges.count() // EDGES_PER_TASK + 1
     while True:
-        edges = materialize(edges.distinct().mapInArrow(_contract, "node bigint, parent bigint"))
+        edges = edges.distinct().coalesce(n_tasks)
+        edges = materialize(edges.mapInArrow(_contract, "node bigint, parent bigint"))
         if _is_forest_of_stars(edges):
             return edges.withColumnRenamed("parent", "component")
         edges = _small_star(materialize(_large_star(edges)))

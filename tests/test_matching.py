@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from capshare.operators import neighbours
+from capshare.operators import components, neighbours
 from capshare.operators.components import connected_components
 from capshare.operators.edit_distance import near_matches
 from capshare.runtime import literal_table
@@ -55,7 +55,8 @@ def test_near_matches_miss_no_pair_at_any_length(spark, crowd):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_components_of_long_chains_stars_and_cycles(spark):
+def test_components_of_long_chains_stars_and_cycles(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 100)
     ids = random.Random(4).sample(range(-5000, 2**40), 900)
     chain, star, ring = ids[:500], ids[500:890], ids[890:]
     edges = [
