@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, Self
@@ -13,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from capshare.runtime import is_local, literal_table, run_together, scratch_folder, shuffle_tasks
+from capshare.runtime import (
+    is_local,
+    literal_table,
+    run_together,
+    scratch_folder,
+    session_settings,
+    shuffle_tasks,
+)
 from capshare.sources import files
 from capshare.sources.tables import Table
 
@@ -31,25 +37,14 @@ STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Adjust the session for the moment in which a starting stream copies its settings."""
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """What to change for the moment in which a starting stream copies the session's settings."""
     changes = {k: v for k, v in STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
     if is_local(spark):
         # Every state partition commits files in every batch, and one machine gains no more cores.
         partitions = min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
         changes["spark.sql.shuffle.partitions"] = str(partitions)
-    earlier = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return changes
 
 
 @dataclass(frozen=True)
@@ -89,7 +84,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _state_settings(self.spark):
+        with session_settings(self.spark, _state_settings(self.spark)):
             return writer.start()
 
     def catch_up(self) -> None:

@@ -1,6 +1,6 @@
 """Parquet tables that a stream can write to, exactly once, from `foreachBatch`."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence, Set
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.operators.collapse import newest
-from capshare.runtime import literal_table
+from capshare.runtime import collect_small, literal_table
 from capshare.sources import files
+from capshare.sources.outputs import store
 
 COMPACT_EVERY = 16
 
@@ -21,10 +22,11 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 
 @dataclass(frozen=True)
 class WeeklyLog:
-    """All rows that a stream has brought, in one folder per `week`, so that few need be read.
+    """All rows that a stream has brought, sorted by `week` into files, so that few need be read.
 
-    Every `fan_in` batches are merged into one segment, every `fan_in` such segments into a larger
-    one, and so on. The segments in use are therefore few, and follow from the batch number alone.
+    Each segment has an index of the weeks in each of its files. Every `fan_in` batches are merged
+    into one segment, every `fan_in` such segments into a larger one, and so on. The segments in use
+    are therefore few, and follow from the batch number alone.
     """
 
     spark: SparkSession
@@ -34,39 +36,40 @@ class WeeklyLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write the segment that ends with this batch. A batch that runs again replaces it."""
-        *older, newest_segment = self._segments(batch_id + 1)
-        merged = [segment for segment in self._segments(batch_id) if segment not in older]
-        rows = rows.unionByName(self._scan(merged, None)).hint("rebalance", "week")
-        rows.write.parquet(newest_segment, "overwrite", "week")
-        files.write_json(self.spark, f"{self.path}/_batch-{batch_id}", batch_id)
-
-    def read(self, before: int | None = None, weeks: Collection[int] | None = None) -> DataFrame:
-        """The rows of the batches `before` some batch, or of all. Other `weeks` are not opened."""
+        *older, segment = self._segments(batch_id + 1)
+        merged = [absorbed for absorbed in self._segments(batch_id) if absorbed not in older]
+        rows = rows.unionByName(self._scan(merged, None))
+        rows = rows.repartitionByRange("week", F.hash(*rows.columns)).sortWithinPartitions("week")
+        index = store(rows, segment).groupBy("_metadata.file_name").agg(F.collect_set("week"))
+        files.write_json(self.spark, f"{segment}/_weeks.json", dict(collect_small(index)))
+
+    def read(self, before: int | None = None, weeks: Set[int] | None = None) -> DataFrame:
+        """The rows of the batches `before` some batch, or of all, and only of `weeks` if given."""
         if before is None:
-            before = len(files.names_matching(self.spark, f"{self.path}/_batch-*"))
+            before = len(files.names_matching(self.spark, f"{self.path}/*/_weeks.json"))
         return self._scan(self._segments(before), weeks)
 
     def _segments(self, end: int) -> list[str]:
         segments, length = [], 1
         while end:
             if end % (length * self.fan_in):
-                segments.append(f"{self.path}/batches={end - length}_to_{end - 1}")
+                segments.append(f"{self.path}/batches-{end - length}-{end - 1}")
                 end -= length
             else:
                 length *= self.fan_in
         return segments[::-1]
 
-    def _scan(self, segments: Sequence[str], weeks: Collection[int] | None) -> DataFrame:
-        folders = [
+    def _scan(self, segments: Sequence[str], weeks: Set[int] | None) -> DataFrame:
+        paths = [
             f"{segment}/{name}"
             for segment in segments
-            for name in files.names_matching(self.spark, f"{segment}/week=*")
-            if weeks is None or int(name.removeprefix("week=")) in weeks
+            for name, held in files.read_json(self.spark, f"{segment}/_weeks.json").items()
+            if weeks is None or not weeks.isdisjoint(held)
         ]
-        if not folders:
+        if not paths:
             return literal_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).drop("batches")
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows if weeks is None else rows.where(F.col("week").isin(*weeks))
 
 
 @dataclass(frozen=True)

@@ -160,16 +160,16 @@ def test_the_pairs_of_a_hot_stint_come_from_all_tasks(spark, tmp_path):
     assert sum(per_task) == 4_000_000 and len(per_task) == 8 and max(per_task) < 800_000
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_a_weekly_log_is_compacted_and_opens_only_the_wanted_weeks(spark, tmp_path):
     log = WeeklyLog(spark, str(tmp_path), "n int, week int", fan_in=2)
     for batch in (0, 1, 1, 2, 3, 3, 4):
         log.append(literal_table(spark, [(batch, -1), (batch, batch)], log.schema), batch)
     assert_rows(log.read(), [(batch, week) for batch in range(5) for week in (-1, batch)])
     assert_rows(log.read(before=3, weeks={1, 2, 3}), [(1, 1), (2, 2)])
-    assert sorted(path.split("/")[-3:-1] for path in log.read(weeks={-1}).inputFiles()) == [
-        ["batches=0_to_3", "week=-1"],
-        ["batches=4_to_4", "week=-1"],
-    ]
+    segments = {path.split("/")[-2] for path in log.read().inputFiles()}
+    assert segments == {"batches-0-3", "batches-4-4"}
+    assert_rows(spark.read.parquet(*log.read(weeks={2}).inputFiles()), [(2, 2)])
 
 
 def test_an_upsert_table_compacts_reuses_folders_and_takes_a_batch_twice(spark, tmp_path):
