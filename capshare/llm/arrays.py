@@ -2,28 +2,40 @@
 
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.runtime import shuffle_tasks
+from capshare.runtime import session_settings, shuffle_tasks
 
 SLICE_BYTES = 2 << 20
 COUNTER_BLOCKS = 32
 TASKS_PER_LANE = 256
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark sends texts to Python a few megabytes at a time.
+
+    Its default of 10,000 rows holds tens of megabytes on either side, outside the executor's heap.
+    """
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
+    return session_settings(spark, limit)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with a few megabytes of `text`, to bound memory."""
     for batch in batches:
-        slice_of = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // SLICE_BYTES
+        edges = offsets_of(pc.binary_length(batch["text"]).to_numpy())
+        slice_of = edges[:-1] * round(edges[-1] / SLICE_BYTES) // (edges[-1] + 1)
         starts = np.flatnonzero(np.diff(slice_of, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: Sequence[int]) -> np.ndarray:

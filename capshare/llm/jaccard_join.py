@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from capshare.llm.arrays import count_slots, list_array, offsets_of, text_slices
+from capshare.llm.arrays import count_slots, list_array, offsets_of, small_batches, text_slices
 from capshare.llm.documents import among, exact_threshold, key_of, keyed_texts, without
 from capshare.llm.shingle_sets import bitmap, possible_partners, shingle_sets, verified_links
 from capshare.operators.components import connected_components
@@ -158,7 +158,8 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, width: int = 5, threshold: float = 0.8):
         self._docs, self._width, self._threshold = docs, width, exact_threshold(threshold)
-        self._profiles = self._profile()
+        with small_batches(docs.sparkSession):
+            self._profiles = self._profile()
         self._rows = self._collapse_copies()
         self._groups = self._group()
 
@@ -290,7 +291,8 @@ class JaccardJoin:
         tiles = survivors.join(sets.dropDuplicates(["doc_key"]), "doc_key")
         verify = partial(_verify, threshold=self._threshold, every_link=every_link)
         links = _gathered(tiles, "node", "label", "shingles").mapInArrow(verify, LINK)
-        return store_scratch(links, "links")
+        with small_batches(links.sparkSession):
+            return store_scratch(links, "links")
 
     def _labels(self) -> DataFrame:
         """`node` and `component` for all linked nodes but the smallest of each component.

@@ -29,7 +29,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.llm.arrays import SLICE_BYTES, list_array, text_slices
+from capshare.llm.arrays import SLICE_BYTES, list_array, small_batches, text_slices
 from capshare.llm.documents import keyed_texts
 from capshare.llm.tokenizing import Encoder
 from capshare.runtime import collect_small, literal_table, shuffle_tasks
@@ -192,7 +192,9 @@ class TokenRecords:
             end_id=end_id,
             shard_bytes=shard_bytes,
         )
-        ordered.select("id", "text").mapInArrow(write, INDEX).write.parquet(f"{self.folder}/index")
+        index = ordered.select("id", "text").mapInArrow(write, INDEX)
+        with small_batches(self.spark):
+            index.write.parquet(f"{self.folder}/index")
 
         sizes = self.index().groupBy("shard").agg(F.count("*"), F.sum("n_tokens"))
         shards, n_tokens = [], 0

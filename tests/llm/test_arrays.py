@@ -11,7 +11,7 @@ def test_slices_hold_every_row_once_and_are_small_but_for_one_long_text(monkeypa
     batch = pa.record_batch({"text": texts})
     slices = [rows["text"].to_pylist() for rows in arrays.text_slices([batch[:0], batch])]
     assert sum(slices, []) == texts
-    assert all(sum(map(len, rows[1:])) < 10 for rows in slices)
+    assert all(sum(map(len, rows[:-1])) < 10 for rows in slices)
 
 
 @pytest.mark.parametrize("tasks_per_lane", [2, 256])
@@ -20,3 +20,13 @@ def test_counters_add_up_over_tasks_and_lanes(spark, monkeypatch, tasks_per_lane
     texts = spark.range(0, 1_000, 1, 6).selectExpr("id * id % 101 AS slot", "'' AS text")
     counts = arrays.count_slots(texts, lambda rows: rows["slot"].to_numpy(), 150)
     assert counts.tolist() == np.bincount(np.arange(1_000) ** 2 % 101, minlength=150).tolist()
+
+
+def test_small_batches_bound_what_a_worker_receives_at_once(spark):
+    def sizes(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(0, 2_000, 1, 1).selectExpr("repeat(string(id % 10), 10000) AS text")
+    with arrays.small_batches(spark):
+        (largest,) = max(texts.mapInArrow(sizes, "n_bytes long").collect())
+    assert largest < 3 * arrays.SLICE_BYTES
