@@ -7,6 +7,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capshare.runtime import materialize
+
 EXAMPLES_PER_TASK = 5_000
 
 
@@ -40,5 +42,6 @@ def fit_logistic(
     if not (n_features and all(sizes)):
         return np.zeros(n_features), math.log((sizes[1] + 1) / (sizes[0] + 1))
     learner = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
-    model = learner.fit(examples.repartition(math.ceil(sum(sizes) / EXAMPLES_PER_TASK)))
+    # The learner plans its input several times, and would compute and shuffle it each time.
+    model = learner.fit(materialize(examples).coalesce(math.ceil(sum(sizes) / EXAMPLES_PER_TASK)))
     return model.coefficients.toArray(), model.intercept
