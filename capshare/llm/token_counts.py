@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.llm.arrays import text_slices
+from capshare.llm.arrays import small_batches, text_slices
 from capshare.llm.documents import keyed_texts, with_doc_id
 from capshare.llm.tokenizing import Encoder
 from capshare.runtime import literal_table
@@ -88,7 +88,8 @@ class TokenLedger:
             return False
         head, place, nothing = self._head(), uuid.uuid4().hex, self._read([], COUNTS)
         counts, deleted = (nothing if part is None else part for part in (counts, deleted))
-        counts = self._store(counts.select(*COUNTED), place, "counts", COUNTS)
+        with small_batches(self.spark):
+            counts = self._store(counts.select(*COUNTED), place, "counts", COUNTS)
         deleted = deleted.select(F.col("doc_id").cast("long"))
 
         held = self._read(head["entries"], ENTRIES)
