@@ -141,43 +141,50 @@ def _length_quotas(lanes: DataFrame, recipe: Recipe) -> DataFrame:
     return planned.groupBy("origin").applyInArrow(fit, f"{columns}, size long, quota long")
 
 
-def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
-    """For each row of `docs`, packed as `document`, how often the mix takes it.
-
-    The other columns are `size`, its source's `source_size` and `target`, `copies`, and `taken`,
-    the product of size and copies. `size` counts words unless a column of token counts is given.
-    A null source is a source. A row of null, zero or negative size has size 0 and is never taken.
-    Repeated rows are drawn separately. The draw depends only on the seed, id and text, so reruns
-    agree however the table is partitioned.
-    """
+def _drawn(docs: DataFrame, carried: Column, size: Column | None, seed: int) -> DataFrame:
+    """Each row's `carried` column, its source as `origin`, its `size`, `draw` and `lane`."""
     size = F.regexp_count(text_of(docs), F.lit(WORD)) if size is None else size
     # Lanes are ranges of the draw, so a length that most documents share is ranked in many tasks.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), key_of(docs)), 1)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key_of(docs)), 1)
     lane = F.shiftright(draw, 63 - shuffle_tasks(docs.sparkSession).bit_length())
     rows = docs.select(
-        F.struct("*").alias("document"),
+        carried,
         F.struct(docs["source"].cast("string").alias("source")).alias("origin"),
         F.greatest(size.cast("long"), F.lit(0)).alias("measured"),
         draw.alias("draw"),
         lane.alias("lane"),
     )
-    rows = pinned(rows, "size", F.col("measured"))
+    return pinned(rows, "size", F.col("measured")).drop("measured")
+
+
+def _with_copies(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add the source's figures and `copies`: its epochs, and one more within the length's quota."""
     cell = ["origin", "size", "lane"]
     lanes = store_scratch(rows.groupBy(*cell).agg(F.count("*").alias("n")), "length-counts")
-
     length = Window.partitionBy("origin", "size").orderBy("lane")
     lanes_before = lanes.select(*cell, (F.sum("n").over(length) - F.col("n")).alias("before"))
     quotas = join_lookup(lanes_before, _length_quotas(lanes, recipe), ["origin", "size"])
     place = F.col("before") + F.row_number().over(Window.partitionBy(*cell).orderBy("draw"))
-    copies = F.col("epochs") + (place <= F.col("quota")).cast("long")
-    return (
-        rows.join(quotas, cell)
-        .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
-        .selectExpr("document", "size", "source_size", "target", "size * copies AS taken", "copies")
+    copies = F.when(F.col("size") > 0, F.col("epochs") + (place <= F.col("quota")).cast("long"))
+    return rows.join(quotas, cell).withColumn("copies", copies.otherwise(0))
+
+
+def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
+    """For every row: `doc_key`, `size`, its source's `source_size` and `target`, and its `copies`.
+
+    `taken` is the product of size and copies. `size` counts words unless a column of token counts
+    is given. A null source is a source. A row of null, zero or negative size has size 0 and is not
+    taken. Repeated rows are drawn separately. The draw depends only on the seed, id and text, so
+    reruns agree however the table is partitioned. Texts are read once and never shuffled.
+    """
+    rows = _drawn(docs, key_of(docs).alias("doc_key"), size, recipe.seed)
+    return _with_copies(store_scratch(rows, "sizes"), recipe).selectExpr(
+        "doc_key", "size", "source_size", "target", "size * copies AS taken", "copies"
     )
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
     """The rows of `docs`, unchanged, each as often as `plan_mix` takes it."""
-    plan = plan_mix(docs, recipe, size)
-    return plan.select(F.inline(F.array_repeat("document", F.col("copies").cast("int"))))
+    rows = _drawn(docs, F.struct("*").alias("document"), size, recipe.seed)
+    copies = F.array_repeat("document", F.col("copies").cast("int"))
+    return _with_copies(rows, recipe).select(F.inline(copies))

@@ -66,8 +66,7 @@ def token_totals(
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document."""
-    plan = plan_mix(DOCUMENTS.load(spark, data_dir), MIX)
-    return plan.select("document.doc_id", *plan.columns[1:])
+    return with_doc_id(plan_mix(DOCUMENTS.load(spark, data_dir), MIX))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

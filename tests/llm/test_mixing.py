@@ -50,8 +50,9 @@ def test_sources_meet_their_targets_however_the_rows_are_partitioned(spark, sett
 
     taken = Counter()
     for row in plan:
-        assert row.size == len(words_of(row.document.text)) and row.taken <= 2 * row.size
-        taken[row.document.source, row.target] += row.taken
+        _, text, _, source = rows[row.doc_key.id]
+        assert row.size == len(words_of(text)) and row.taken <= 2 * row.size
+        taken[source, row.target] += row.taken
     assert len(plan) == 600
     assert [words - round(target) for (_, target), words in taken.items()] == [0, 0, 0]
 
