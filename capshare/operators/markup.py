@@ -112,6 +112,10 @@ class _PageReader(HTMLParser):
             self.texts.append(unescape(content[0]))
         return content.end()
 
+    def updatepos(self, i, j):
+        """Line numbers are not needed, and counting them takes a good part of the time."""
+        return j
+
     def parse_comment(self, i, report=True):
         comment = COMMENT.match(self.rawdata, i)
         return comment.end() if comment else len(self.rawdata)
