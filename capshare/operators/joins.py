@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capshare.functions.numeric import quoted
-from capshare.runtime import is_small, materialize, shuffle_tasks
+from capshare.runtime import as_broadcast, materialize, shuffle_tasks
 
 SAMPLED_SHARE = 0.02
 MIN_SIGHTINGS = 50
@@ -70,8 +70,8 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows to a narrow table: by broadcast if it proves small, else salting hot keys."""
     table = materialize(table)
-    if is_small(table):
-        return rows.join(F.broadcast(table), list(keys), how)
+    if (small := as_broadcast(table)) is not None:
+        return rows.join(small, list(keys), how)
     return join_skewed(rows, table, keys, how, hot_keys(rows, keys))
 
 

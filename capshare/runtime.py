@@ -110,10 +110,21 @@ def is_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> bool:
     return n_rows <= max_rows and (n_bytes or 0) <= SMALL_BYTES
 
 
+def as_broadcast(stored: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame | None:
+    """A materialized table marked for broadcast, or None if it is not small.
+
+    It has a part for each task of the shuffle that made it, however few its rows are. So it is
+    measured and fetched in one task per core.
+    """
+    packed = stored.coalesce(stored.sparkSession.sparkContext.defaultParallelism)
+    return F.broadcast(packed) if is_small(packed, max_rows) else None
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     """Compute a narrow table once, and mark it for broadcast if it proves small."""
     stored = materialize(df)
-    return F.broadcast(stored) if is_small(stored, max_rows) else stored
+    small = as_broadcast(stored, max_rows)
+    return stored if small is None else small
 
 
 def run_together(spark: SparkSession, *steps: Callable) -> list:

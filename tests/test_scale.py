@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from capshare.operators.collapse import share_of_group
 from capshare.operators.joins import hot_keys, join_skewed
 from capshare.plans import identity, listings, profiling, salaries, stints, updates
+from capshare.runtime import as_broadcast, materialize
 from capshare.sources.tables import (
     BASIC_STINTS,
     PANEL_SEASONS,
@@ -62,6 +63,14 @@ def test_salting_changes_no_result(spark, how):
     assert_rows(join_skewed(left, right, ["key"], how, hot), left.join(right, "key", how).collect())
 
 
+def test_a_lookup_is_broadcast_in_few_tasks_and_only_within_its_limit(spark):
+    cores = spark.sparkContext.defaultParallelism
+    stored = materialize(spark.range(0, 100, 1, 4 * cores))
+    small = as_broadcast(stored, max_rows=100)
+    assert small.rdd.getNumPartitions() == cores and small.count() == 100
+    assert as_broadcast(stored, max_rows=99) is None
+
+
 def test_an_input_divided_by_season_is_read_only_for_the_chosen_ones(spark, data_dir, tmp_path):
     feed = BASIC_STINTS.load(spark, data_dir)
     feed.write.parquet(BASIC_STINTS.location(tmp_path), partitionBy="year")
