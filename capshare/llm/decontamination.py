@@ -9,6 +9,10 @@ Items are partitioned by size, in powers of two. Each partition's sketches are l
 number of shingles that its largest item may lack, so a contained item cannot be missed, and a
 document probes only the partitions that it is long enough to contain. Candidates are then verified
 on the shingles' text.
+
+Many items are cut from one template, whose phrases are common in the corpus too. Such shingles
+come last in a sketch, and only candidates are verified, so a common phrase does not pair every
+document that has it with every item that has it.
 """
 
 from fractions import Fraction
@@ -30,6 +34,7 @@ from capshare.sources.outputs import store_scratch
 
 LETTERS_OR_DIGITS = r"[\p{L}\p{M}\p{N}]+"
 SPARE_HASHES = 3
+TEMPLATE_ITEMS = 8
 
 
 def _shingles(texts: DataFrame, id_column: str, key: str, width: int) -> DataFrame:
@@ -53,13 +58,22 @@ def _shingles(texts: DataFrame, id_column: str, key: str, width: int) -> DataFra
 
 
 def _sketches(item_shingles: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row per `slot` of each item's sketch, with the `min_hits` that a container must reach."""
+    """A row per `slot` of each item's sketch, with the `min_hits` that a container must reach.
+
+    Hashes that `TEMPLATE_ITEMS` or more items share fill only the slots that others leave empty,
+    the least shared first. The bound on misses holds whichever hashes are taken.
+    """
 
     def needed(size: str) -> str:
         return f"({size} * {threshold.numerator}L - 1) div {threshold.denominator} + 1"
 
-    items = item_shingles.groupBy("item_key").agg(
-        F.sort_array(F.collect_list("hash")).alias("hashes"), F.count("*").alias("n_shingles")
+    shared = item_shingles.groupBy("hash").agg(F.count("*").alias("n_items"))
+    templates = shared.where(F.col("n_items") >= TEMPLATE_ITEMS)
+    ranked = F.sort_array(F.collect_list(F.struct(F.zeroifnull("n_items"), "hash")))
+    items = (
+        join_lookup(item_shingles.drop("shingle"), templates, ["hash"], "left")
+        .groupBy("item_key")
+        .agg(ranked["hash"].alias("hashes"), F.count("*").alias("n_shingles"))
     )
     partitioned = items.selectExpr(
         "*",
@@ -72,6 +86,31 @@ def _sketches(item_shingles: DataFrame, threshold: Fraction) -> DataFrame:
     return partitioned.select("item_key", "n_shingles", "min_windows", "min_hits", slots)
 
 
+def _candidates(probes: DataFrame, sketches: DataFrame) -> DataFrame:
+    """`doc_key`, `item_key` and `n_shingles` wherever a document hits enough slots of a sketch."""
+    return (
+        join_lookup(probes, sketches, ["hash"])
+        .where("n_windows >= min_windows")
+        .groupBy("doc_key", "item_key", "n_shingles", "min_hits")
+        .agg(F.count_distinct("slot").alias("n_hits"))
+        .where("n_hits >= min_hits")
+        .select("doc_key", "item_key", "n_shingles")
+    )
+
+
+def _overlaps(candidates: DataFrame, suspects: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The candidates with `n_shared`: how many `wanted` shingles of the item the suspect holds."""
+    suspected = wanted.join(candidates.select("item_key").distinct(), "item_key", "left_semi")
+    suspected = store_scratch(suspected.select("item_key", "shingle"), "suspected-items")
+    asked = join_lookup(candidates, suspected, ["item_key"])
+    held = join_lookup(suspects, suspected.select("shingle").distinct(), ["shingle"], "left_semi")
+    return (
+        asked.join(held.select("doc_key", "shingle").distinct(), ["doc_key", "shingle"])
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("n_shared"))
+    )
+
+
 def find_items(
     docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -87,24 +126,11 @@ def find_items(
     wanted = store_scratch(wanted, "item-shingles")
 
     probes = _shingles(docs, "doc_id", "doc_key", width).drop("shingle")
-    candidates = (
-        join_lookup(probes, _sketches(wanted, share), ["hash"])
-        .where("n_windows >= min_windows")
-        .groupBy("doc_key", "item_key", "n_shingles", "min_hits")
-        .agg(F.count_distinct("slot").alias("n_hits"))
-        .where("n_hits >= min_hits")
-    )
-    candidates = store_scratch(candidates, "leak-candidates")
+    candidates = store_scratch(_candidates(probes, _sketches(wanted, share)), "leak-candidates")
 
     suspects = _shingles(among(docs, candidates), "doc_id", "doc_key", width)
-    suspected = wanted.join(candidates.select("item_key").distinct(), "item_key", "left_semi")
-    shared = (
-        join_lookup(suspects.select("doc_key", "shingle"), suspected.drop("hash"), ["shingle"])
-        .groupBy("doc_key", "item_key")
-        .agg(F.count_distinct("shingle").alias("n_shared"))
-    )
     return (
-        candidates.join(shared, ["doc_key", "item_key"])
+        _overlaps(candidates, suspects, wanted)
         .where(F.col("n_shared") * share.denominator >= F.col("n_shingles") * share.numerator)
         .selectExpr("doc_key", "item_key.id AS item_id", "n_shared / n_shingles AS containment")
     )

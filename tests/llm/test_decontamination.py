@@ -1,7 +1,9 @@
 import re
+from fractions import Fraction
 
 import pytest
 
+from capshare.llm import decontamination
 from capshare.llm.decontamination import drop_contaminated, find_items, flag_contaminated
 from capshare.llm.documents import with_doc_id
 from capshare.runtime import literal_table
@@ -40,6 +42,19 @@ def test_every_containment_that_brute_force_finds_is_found(spark, threshold):
     assert len(expected) > len(tests) and not uses_python(found)
 
 
+def test_a_template_does_not_pair_every_document_with_every_item(spark):
+    template = prose("template", 20)
+    tests = [(at, f"{template} {prose(f'question{at}', 20)}") for at in range(40)]
+    rows = [(at, f"{prose(at, 30)} {template} then {prose(-at, 30)}") for at in range(50)]
+    wanted = decontamination._shingles(items(spark, tests), "item_id", "item_key", 5)
+    probes = decontamination._shingles(documents(spark, rows), "doc_id", "doc_key", 5)
+    assert probes.join(decontamination._sketches(wanted, Fraction(4, 5)), "hash").isEmpty()
+
+    docs = documents(spark, [*rows, (50, f"{prose(50, 30)} {tests[7][1]}")])
+    found = with_doc_id(find_items(docs, items(spark, [*tests, (40, template)])))
+    assert_rows(found, [(50, 7, 1.0), *[(doc_id, 40, 1.0) for doc_id in range(51)]])
+
+
 def test_odd_documents_and_odd_items(spark):
     twelve, eleven = (" ".join(ITEM.split()[:n]) for n in (12, 11))
     rows = [
