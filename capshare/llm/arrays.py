@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from capshare.runtime import session_settings, shuffle_tasks
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 COUNTER_BLOCKS = 32
 TASKS_PER_LANE = 256
 
@@ -28,14 +28,17 @@ def small_batches(spark: SparkSession) -> AbstractContextManager:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with a few megabytes of `text`, to bound memory."""
+    """Cut batches into runs of whole rows with about a megabyte of `text`, to bound memory.
+
+    The work on a run takes tens of times its size, which Arrow is made to hand back after each.
+    """
     for batch in batches:
         edges = offsets_of(pc.binary_length(batch["text"]).to_numpy())
         slice_of = edges[:-1] * round(edges[-1] / SLICE_BYTES) // (edges[-1] + 1)
         starts = np.flatnonzero(np.diff(slice_of, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
-    pa.default_memory_pool().release_unused()
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: Sequence[int]) -> np.ndarray:

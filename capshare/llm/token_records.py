@@ -116,7 +116,7 @@ def _write_shards(
 
 
 def _as_batches(numbered: Iterator[tuple[int, Record]], label: str) -> Iterator[pa.RecordBatch]:
-    """Records as batches of a few megabytes, each row led by its number under the name `label`."""
+    """Records as batches of about a megabyte, each row led by its number, named `label`."""
     held = 0
 
     def batch_of(entry: tuple[int, Record]) -> int:

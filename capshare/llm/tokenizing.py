@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from capshare.llm.arrays import list_array, offsets_of
 
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 24 << 20
 PIECES_PER_CALL = 256
 
 
@@ -73,7 +73,8 @@ class Encoder:
             by_piece = not settings["normalizer"] and byte_level.items() <= splitter.items()
         self._by_piece = by_piece
         self._special = [token["content"] for token in settings["added_tokens"]]
-        self._forget()
+        self._known_pieces = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -82,9 +83,10 @@ class Encoder:
         tokenizer.no_truncation()
         return tokenizer
 
-    def _forget(self) -> None:
-        self._known_pieces = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+    def _forget_later_half(self) -> None:
+        """Frequent pieces are met early, so the later half is mostly pieces that never recur."""
+        kept = len(self._known_pieces) // 2
+        self._known_pieces, self._known_ids = self._known_pieces[:kept], self._known_ids[:kept]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of one or more texts, none of which is null."""
@@ -112,7 +114,7 @@ class Encoder:
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each distinct piece, from memory where possible."""
         if self._known_pieces.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
+            self._forget_later_half()
         wanted = pc.index_in(self._known_pieces, value_set=distinct)
         places = np.full(len(distinct), -1)
         places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()

@@ -33,8 +33,11 @@ def test_ids_equal_those_of_the_library_for_whole_texts(name, by_piece):
     check()
 
 
-def test_a_full_memory_is_emptied_without_changing_ids(monkeypatch):
+def test_a_full_memory_is_halved_without_changing_ids(monkeypatch):
     encoder, texts = Encoder(tokenizer_file(TRAINING_TOKENIZER)), pa.array([prose(1, 900), ""])
     first = encoder.encode(texts).to_pylist()
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 100)
-    assert encoder.encode(texts).to_pylist() == first
+    for seed in range(2, 12):
+        encoder.encode(pa.array([prose(seed, 900)]))
+        assert encoder.encode(texts).to_pylist() == first
+        assert len(encoder._known_pieces) < 2 * 900
