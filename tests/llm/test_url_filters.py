@@ -5,9 +5,9 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
+from capshare import runtime
 from capshare.llm.queries import URL_RULES
 from capshare.llm.url_filters import judge_urls
-from capshare.operators import joins
 from capshare.runtime import literal_table
 from tests.helpers import assert_rows
 from tests.llm.corpus import uses_python, with_clashes
@@ -40,7 +40,7 @@ def test_hand_worked_addresses(spark):
 
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_colliding_hash_prefixes_change_no_verdict(spark, monkeypatch, broadcast):
-    monkeypatch.setattr(joins, "is_small", lambda table: broadcast)
+    monkeypatch.setattr(runtime, "is_small", lambda table, max_rows: broadcast)
     rng = random.Random(0)
 
     def place(depth):
