@@ -21,6 +21,8 @@ RAW_TEXT |= dict.fromkeys(["script", "style", "iframe", "noembed", "noframes"],
 
 COMMENT = re.compile("<!--(?:-?>|.*?--!?>)", re.DOTALL)
 LONG_REFERENCE = re.compile("&#([0-9]{9,})")
+# A well-formed tag in lower case, as its slash, name and attributes, and the text that follows it.
+PLAIN_TAG = re.compile('<(/?)([a-z][a-z0-9]*)((?: [a-z-]+=(?:"[^"<>&]*"|[a-z0-9-]+))*)>([^<]*)')
 
 
 class _PagerRead(Exception):
@@ -103,14 +105,31 @@ class _PageReader(HTMLParser):
     def handle_data(self, data):
         self.texts.append(data)
 
+    def read_plain_tags(self, i: int) -> int:
+        """Pass on a run of tags that need none of the library's slow tolerance. Return its end."""
+        while plain := PLAIN_TAG.match(self.rawdata, i):
+            closes, tag, attributes, text = plain.groups()
+            if tag in RAW_TEXT or (self.pager_class and self.pager_class in attributes):
+                break
+            if closes:
+                self.handle_endtag(tag)
+            else:
+                self.handle_starttag(tag, ())
+            if text:
+                self.texts.append(unescape(text))
+            i = plain.end()
+        return i
+
     def parse_starttag(self, i):
+        if (end := self.read_plain_tags(i)) > i:
+            return end
         end = super().parse_starttag(i)
         if end < 0 or not self.stack or (tag := self.stack[-1][0]) not in RAW_TEXT:
             return end
-        content = re.compile(rf"(?is).*?(?=</{tag}[\s/>]|<a\Z)").match(self.rawdata, end)
+        closing = re.compile(rf"<(?i:/{tag}[\s/>]|a\Z)").search(self.rawdata, end).start()
         if RAW_TEXT[tag]:
-            self.texts.append(unescape(content[0]))
-        return content.end()
+            self.texts.append(unescape(self.rawdata[end:closing]))
+        return closing
 
     def updatepos(self, i, j):
         """Line numbers are not needed, and counting them takes a good part of the time."""

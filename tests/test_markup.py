@@ -2,13 +2,20 @@
 
 import time
 from html import escape
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from capshare.operators import markup
 from capshare.operators.markup import read_page
 
+PLAIN_FRAGMENTS = (
+    '<tr class=odd>|<td a="b c" d=e>|</td x=y>|<a href="/p/">|<b class="a pager">|<i id=pager>|'
+    '<p class="pag&#101;r">|<h1>|</h1>|<br>|</a>|text|&amp|&lt;'
+).split("|")
+
 TABLE = "<table><tr><td>a</table>"
 TAGS = "table tbody thead caption col tr td th p li b svg title script".split()
 FRAGMENTS = [form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{}/>")]
@@ -106,6 +113,15 @@ def test_no_markup_can_fail_the_reader(parts):
     read_page("<table><td class=pager>" + "".join(parts), "pager")
 
 
+@settings(database=None, deadline=None, max_examples=1_000)
+@given(st.lists(st.sampled_from([*FRAGMENTS, *PLAIN_FRAGMENTS]), min_size=5), st.booleans())
+def test_plain_tags_are_read_as_the_library_reads_them(parts, rows):
+    html = "<table>" + "".join(parts)
+    with patch.object(markup._PageReader, "read_plain_tags", lambda _, i: i):
+        expected = read_page(html, "pager", rows)
+    assert read_page(html, "pager", rows) == expected
+
+
 @pytest.mark.parametrize("html", [None, ""])
 def test_pages_without_markup(html):
     assert read_page(html, "pager") == (None, [])
