@@ -15,7 +15,14 @@ from pyspark.sql.types import StructType
 
 from capshare.operators.columns import all_finite
 from capshare.operators.joins import hot_keys, join_skewed, join_with_suffixes
-from capshare.runtime import broadcast_if_small, collect_small, literal_table, materialize
+from capshare.runtime import (
+    SMALL_ROWS,
+    broadcast_if_small,
+    collect_small,
+    literal_table,
+    materialize,
+    shuffle_tasks,
+)
 
 
 def _blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -38,7 +45,9 @@ def number_rows(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) ->
     runs = blocks.groupBy("_group").agg(F.min("_serial").alias("first"), F.count("*").alias("n"))
 
     shifts, position = [], 0
-    in_order = sorted(collect_small(runs), key=lambda run: run.first)
+    # Each block and each group starts one run, so only the number of groups can exceed this.
+    most_runs = shuffle_tasks(df.sparkSession) + SMALL_ROWS
+    in_order = sorted(collect_small(runs, most_runs), key=lambda run: run.first)
     for _, group_runs in groupby(in_order, key=lambda run: run["_group"][1:]):
         group_start = position
         for run in group_runs:

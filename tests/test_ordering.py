@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from capshare.operators import ordering
 from capshare.operators.ordering import (
     number_rows,
     running_totals,
@@ -39,6 +40,13 @@ def test_number_rows(rows):
     assert number_rows(rows.where("id < 0"), ["id"]).isEmpty()
 
 
+def test_number_rows_limits_the_groups_but_not_the_blocks(rows, monkeypatch):
+    monkeypatch.setattr(ordering, "SMALL_ROWS", 4)
+    assert number_rows(rows, ["id"], by=["key"]).select("pos").distinct().count() == 400
+    with pytest.raises(ValueError, match="has over"):
+        number_rows(rows, ["key"], by=["id"])
+
+
 def test_running_totals(rows):
     group = Window.partitionBy("key")
     before = F.sum("weight").over(group.orderBy("id")) - F.col("weight")
