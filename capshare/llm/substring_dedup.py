@@ -11,17 +11,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from capshare.llm.arrays import text_slices
 from capshare.llm.documents import keyed_texts, pinned
+from capshare.operators.joins import SAMPLED_SHARE
+from capshare.runtime import shuffle_tasks
 
 GEAR = np.array([xxh3_64_intdigest(bytes([byte])) & 0xFFFF for byte in range(256)], np.uint16)
 MAX_CHUNK_RADII = 12
-CHUNKS = "id long, text_hash long, start int, end int, high long, low long, seen boolean"
+CHUNKS = "id long, text_hash long, start int, end int, high long, low long"
+DIGEST = ["high", "low"]
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -67,9 +69,8 @@ def chunk_edges(text: bytes, radius: int) -> np.ndarray:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Every chunk with its digest, and `seen` if its own slice has an earlier one like it."""
+    """Every chunk with its place and digest. Rows that a slice holds twice are cut once."""
     for rows in text_slices(batches):
-        rows = rows.sort_by([("id", "ascending"), ("text_hash", "ascending")])
         texts = rows["text"].cast(pa.large_binary()).to_pylist()
         keys = zip(rows["id"].to_pylist(), rows["text_hash"].to_pylist())
         distinct = list({key: row for row, key in enumerate(keys)}.values())
@@ -80,9 +81,6 @@ def _chunks(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Recor
             for start, end in pairwise(cuts.tolist())
         )
         high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        packed = pa.Array.from_buffers(pa.binary(16), len(high), [None, pa.py_buffer(digests)])
-        # Codes are handed out in order of first appearance, so only a first one sets a record.
-        record = np.maximum.accumulate(pc.dictionary_encode(packed).indices.to_numpy())
         owner = np.repeat(distinct, [len(cuts) - 1 for cuts in edges])
         yield pa.record_batch(
             {
@@ -92,11 +90,33 @@ def _chunks(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Recor
                 "end": np.concatenate([cuts[1:] for cuts in edges]),
                 "high": high,
                 "low": low,
-                "seen": np.diff(record, prepend=-1) == 0,
             }
         )
 
 
+def _routed_chunks(texts: DataFrame, radius: int) -> DataFrame:
+    """All chunks. Those already known to be repeats have a `lane`, which spreads them over tasks.
+
+    A sample names the commonest digests, two for each task, and the earliest place at which it
+    saw each. Chunks after such a witness are repeats, so only the few before it must still meet,
+    however large the corpus is. Any other digest fills at most about half a task. The sample
+    decides where a chunk is sent, and never whether it is a repeat.
+    """
+    cut = partial(_chunks, radius=radius)
+    place = F.struct(F.isnull("id").alias("unnamed"), "id", "text_hash", "start")
+    witnesses = (
+        texts.sample(SAMPLED_SHARE, seed=0)
+        .mapInArrow(cut, CHUNKS)
+        .groupBy(DIGEST)
+        .agg(F.count("*").alias("sightings"), F.min(place).alias("witness"))
+        .orderBy(F.desc("sightings"), *DIGEST)
+        .limit(2 * shuffle_tasks(texts.sparkSession))
+    )
+    chunks = texts.mapInArrow(cut, CHUNKS)
+    lane = F.when(place > F.col("witness"), F.hash(place)).alias("lane")
+    return chunks.join(F.broadcast(witnesses), DIGEST, "left").select(*chunks.columns, lane)
+
+
 def repeated_spans(docs: DataFrame, radius: int = 20, min_bytes: int = 100) -> DataFrame:
     """`doc_key` and `spans` for the documents that repeat earlier text, their own included.
 
@@ -105,16 +125,11 @@ def repeated_spans(docs: DataFrame, radius: int = 20, min_bytes: int = 100) -> D
     phrases and are left out. Chunks are about two `radius` long, and a passage is recognised from
     its first whole chunk to its last. Rows that agree in id and text are one document.
     """
-    texts = keyed_texts(docs).select("doc_key.*", "text")
-    chunks = texts.mapInArrow(partial(_chunks, radius=radius), CHUNKS)
-    # A chunk that its slice has settled needs no company. So however common a digest is, only one
-    # row per slice meets the others.
-    lane = F.when(F.col("seen"), F.hash("id", "text_hash", "start"))
-    copies = Window.partitionBy("high", "low", "lane")
+    chunks = _routed_chunks(keyed_texts(docs).select("doc_key.*", "text"), radius)
+    copies = Window.partitionBy(*DIGEST, "lane")
     place = F.rank().over(copies.orderBy(F.asc_nulls_last("id"), "text_hash", "start"))
     later = (
-        chunks.withColumn("lane", lane)
-        .withColumn("place", place)
+        chunks.withColumn("place", place)
         .where("lane IS NOT NULL OR place > 1")
         .groupBy(F.struct("id", "text_hash").alias("doc_key"))
         .agg(F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends"))

@@ -5,7 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from capshare.llm.documents import with_doc_id
+from capshare.llm import substring_dedup
+from capshare.llm.documents import keyed_texts, with_doc_id
 from capshare.llm.substring_dedup import GEAR, chunk_edges, gear_hashes, remove_repeats
 from tests.helpers import assert_rows
 from tests.llm.corpus import documents, prose, with_clashes
@@ -61,8 +62,18 @@ def test_every_passage_of_fifty_words_is_caught_and_its_first_occurrence_stays(s
     assert_rows(touched.select("doc_id"), [(at,) for at in range(500, 1_000)])
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_odd_rows(spark, partitions):
+def test_few_copies_of_a_common_passage_meet_in_one_task(spark, many_partitions):
+    passage = prose("common", 30)
+    docs = documents(spark, [(at, passage) for at in [None, *range(5_000)]])
+    chunks = substring_dedup._routed_chunks(keyed_texts(docs).select("doc_key.*", "text"), 20)
+    assert chunks.groupBy("high", "low", "lane").count().where("count > 500").isEmpty()
+    kept = with_doc_id(remove_repeats(docs)).where("text != ''")
+    assert_rows(kept.select("doc_id", "text"), [(0, passage)])
+
+
+@pytest.mark.parametrize(("partitions", "sampled"), [(1, 0.02), (7, 0.02), (3, 0.0), (3, 1.0)])
+def test_odd_rows(spark, monkeypatch, partitions, sampled):
+    monkeypatch.setattr(substring_dedup, "SAMPLED_SHARE", sampled)
     long, twice = prose(1, 60_000), prose(2, 100).replace("a", "語")
     rows = [(1, long), (2, long), (None, long), (3, None), (4, ""), (5, "short"), (6, "short")]
     docs = with_clashes(documents(spark, rows + [(7, twice)] * 2)).repartition(partitions)
