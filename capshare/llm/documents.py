@@ -1,14 +1,20 @@
 """Column expressions over documents, and the way from a narrow verdict back to their rows."""
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capshare.runtime import broadcast_if_small
+from capshare.runtime import as_broadcast, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The largest Bloom filter that is broadcast. When it is full, a sixth of all other keys pass it.
+FILTER_CELLS = 1 << 20
+KEYS_PER_CELL = 16
+BITS_PER_KEY = 3
+
 
 def exact_threshold(threshold: float) -> Fraction:
     """A similarity as a fraction of small whole numbers, so that ties are decided exactly."""
@@ -41,16 +47,50 @@ def with_doc_id(keyed: DataFrame) -> DataFrame:
     return keyed.select(F.col("doc_key.id").alias("doc_id"), "*").drop("doc_key")
 
 
+def _filter_place(key: Column) -> tuple[Column, Column]:
+    """A key's 64-bit cell in a Bloom filter, and the bits that it sets there."""
+    one, positions = F.lit(1).cast("long"), [F.hash(key, F.lit(n)) for n in range(BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", one, F.pmod(at, F.lit(64))) for at in positions]
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_CELLS)), reduce(Column.bitwiseOR, bits)
+
+
+def _screened(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle of texts: the rows that may have one of `keys`, and those that cannot."""
+    cell, bits = _filter_place(F.col("doc_key"))
+    cells = keys.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    cells = F.broadcast(materialize(cells))
+    cell, bits = _filter_place(key_of(docs))
+    passes = (cell == cells["cell"]) & (bits.bitwiseAND(cells["bits"]) == bits)
+    return docs.join(cells, passes, "left_semi"), docs.join(cells, passes, "left_anti")
+
+
+def _join_keys(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on `doc_key` that shuffles as few texts as the number of keys allows.
+
+    Few keys are broadcast. Millions are broadcast as a Bloom filter, and only the rows that pass
+    it are shuffled to meet them. Keys that would flood the filter meet all rows.
+    """
+
+    def join(rows: DataFrame, table: DataFrame) -> DataFrame:
+        return rows.join(table, key_of(rows) == table["doc_key"], how)
+
+    keys = materialize(keyed.select("doc_key"))
+    if (small := as_broadcast(keys)) is not None:
+        return join(docs, small)
+    if keys.count() > FILTER_CELLS * KEYS_PER_CELL:
+        return join(docs, keys)
+    suspects, cleared = _screened(docs, keys)
+    return join(suspects, keys) if how == "left_semi" else join(suspects, keys).union(cleared)
+
+
 def among(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `doc_key` occurs in `keyed`."""
-    keys = broadcast_if_small(keyed.select("doc_key").distinct())
-    return docs.join(keys, key_of(docs) == keys["doc_key"], "left_semi")
+    return _join_keys(docs, keyed.select("doc_key").distinct(), "left_semi")
 
 
 def without(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `doc_key` does not occur in `keyed`."""
-    keys = broadcast_if_small(keyed.select("doc_key"))
-    return docs.join(keys, key_of(docs) == keys["doc_key"], "left_anti")
+    return _join_keys(docs, keyed, "left_anti")
 
 
 def pinned(df: DataFrame, name: str, value: Column) -> DataFrame:
