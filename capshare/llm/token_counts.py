@@ -59,6 +59,12 @@ def _join_on(entries: DataFrame, named: DataFrame, keys: Sequence[str], how: str
     return entries.join(wanted, F.struct(*keys) == F.col("wanted"), how)
 
 
+def _in_id_range(entries: DataFrame, ids: DataFrame) -> DataFrame:
+    """The entries whose id is null or within the range of `ids`. Parquet skips files outside it."""
+    low, high = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
+    return entries.where(F.col("doc_id").between(low, high) | F.isnull("doc_id"))
+
+
 @dataclass(frozen=True)
 class TokenLedger:
     """The ledger in a folder that all executors share. It may have one writer at a time.
@@ -92,7 +98,8 @@ class TokenLedger:
             counts = self._store(counts.select(*COUNTED), place, "counts", COUNTS)
         deleted = deleted.select(F.col("doc_id").cast("long"))
 
-        held = self._read(head["entries"], ENTRIES)
+        touched = counts.select("doc_id").union(deleted)
+        held = _in_id_range(self._read(head["entries"], ENTRIES), touched)
         revised = _join_on(held, counts, ["doc_id", "tokenizer_version"], "left_semi")
         withdrawn = _join_on(held, deleted, ["doc_id"], "left_semi").unionByName(
             _join_on(revised, deleted, ["doc_id"], "left_anti")

@@ -3,11 +3,13 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer
 
+from capshare.llm import token_counts
 from capshare.llm.queries import TRAINING_TOKENIZER
 from capshare.llm.token_counts import COUNTS, TokenLedger, count_tokens
 from capshare.llm.tokenizing import Encoder, tokenizer_file
 from capshare.runtime import literal_table
-from tests.helpers import assert_rows
+from capshare.sources.outputs import store_scratch
+from tests.helpers import assert_rows, final_plan
 from tests.llm.corpus import documents, prose, with_clashes
 
 
@@ -72,6 +74,15 @@ def test_inserts_revisions_and_deletes_add_up_and_each_batch_counts_once(spark,
     assert_rows(ledger.totals(), [("books", "fr", "v1", 1, 6)])
 
 
+def test_the_range_of_a_batch_reaches_the_scan_of_earlier_entries(spark, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    held = store_scratch(ids(spark, None, *range(10)), "entries")
+    read = token_counts._in_id_range(held, ids(spark, 3, 5))
+    assert_rows(read, [(None,), (3,), (4,), (5,)])
+    assert "GreaterThanOrEqual(doc_id,3),LessThanOrEqual(doc_id,5)" in final_plan(read)
+    assert_rows(token_counts._in_id_range(held, ids(spark, None)), [(None,)])
+
+
 def test_a_batch_whose_commit_was_cut_off_is_invisible_and_can_be_sent_again(
     spark, ledger, tmp_path
 ):
