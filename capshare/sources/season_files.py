@@ -11,6 +11,9 @@ from capshare.sources import files
 
 MICROSECOND_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# A compressed file is read by a single task, so files are kept small.
+RECORDS_PER_FILE = 100_000
+
 
 def _season_folders(spark: SparkSession, path: str, seasons: Iterable[int]) -> dict[int, str]:
     landed = set(files.names_matching(spark, f"{path}/year=*"))
@@ -24,9 +27,14 @@ def columns_by_season(spark: SparkSession, path: str, seasons: Iterable[int]) ->
 
 
 def write_season_records(df: DataFrame, path: str) -> None:
-    """Land the rows as JSON lines under `path/year=<season>`. NaN and infinities become null."""
-    writer = finite_only(df).hint("rebalance", "year").write.partitionBy("year")
-    writer.option("timestampNTZFormat", MICROSECOND_TIME).json(path, "overwrite")
+    """Land the rows as JSON lines under `path/year=<season>`. NaN and infinities become null.
+
+    Most of a record is its field names, so the files are gzipped. Each task writes its own rows to
+    their seasons, without a shuffle.
+    """
+    writer = finite_only(df).write.partitionBy("year")
+    writer = writer.options(timestampNTZFormat=MICROSECOND_TIME, maxRecordsPerFile=RECORDS_PER_FILE)
+    writer.json(path, "overwrite", compression="gzip")
 
 
 def read_season_records(

@@ -1,3 +1,4 @@
+import gzip
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -14,7 +15,11 @@ from capshare.runtime import (
     shared_folder,
 )
 from capshare.sources.csv_files import read_csv, write_csv
-from capshare.sources.season_files import read_season_records, write_season_records
+from capshare.sources.season_files import (
+    RECORDS_PER_FILE,
+    read_season_records,
+    write_season_records,
+)
 from tests.helpers import INF, NAN, assert_rows
 
 # Made up to trip a CSV reader.
@@ -63,6 +68,26 @@ def test_season_records_of_other_seasons_stay_unread(spark, tmp_path):
     assert read_season_records(spark, f"{tmp_path}/feed", table.schema, [2020]).isEmpty()
 
 
+def test_season_records_land_in_small_compressed_files_without_a_shuffle(spark, tmp_path):
+    n_records, context = RECORDS_PER_FILE + 1, spark.sparkContext
+    table = spark.range(0, n_records, 1, 1).selectExpr("2019 AS year", "id AS made_field_goals")
+    context.setLocalProperty("spark.jobGroup.id", "landing")
+    write_season_records(table, str(tmp_path / "feed"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("landing"))
+    assert [len(job.stageIds) for job in jobs] == [1]
+    stored = [path.read_bytes() for path in tmp_path.glob("feed/year=2019/part-*")]
+    texts = list(map(gzip.decompress, stored))
+    assert sorted(text.count(b"\n") for text in texts) == [1, RECORDS_PER_FILE]
+    assert 4 * sum(map(len, stored)) < sum(map(len, texts))
+
+    (tmp_path / "feed/year=2019/plain.json").write_text('{"made_field_goals": -1}\n')
+    loaded = read_season_records(spark, str(tmp_path / "feed"), table.schema, [2019])
+    assert sorted(loaded.collect()) == [(2019, goals) for goals in range(-1, n_records)]
+
+
 def test_size_is_checked_before_collecting_or_broadcasting(spark):
     numbers = spark.range(10)
     with pytest.raises(ValueError, match="over 9 rows"):
