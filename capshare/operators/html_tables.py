@@ -1,17 +1,16 @@
 """Turn a table of stored HTML pages into rows and named cells, without a shuffle."""
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
 
 from capshare.functions.parsing import lenient_int, pager_total
 from capshare.operators.markup import read_page
 from capshare.runtime import use_all_cores
 
 PAGER_CLASS = "page-numbers"
+PAGE_CONTENT = "pager_text string, rows array<array<string>>"
 
 
 def extract_pages(
@@ -21,22 +20,15 @@ def extract_pages(
 
     `rows` lists the cell texts of each table row, and is empty without `html`. Without a
     `pager_class` no pager is looked for. This is the only step that runs in Python: each page
-    crosses over once, and its markup does not come back.
+    crosses over once, and its markup does not come back. A worker holds a hundred pages at a time,
+    however many its task has; by way of Arrow it would be sent ten thousand at once.
     """
-    keep = list(keep)
-    schema = StructType([pages.schema[name] for name in keep]).add("pager_text", "string")
-    if rows:
-        schema.add("rows", ArrayType(ArrayType(StringType())))
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = pa.struct({"pager_text": pa.string(), "rows": pa.list_(pa.list_(pa.string()))})
-        for batch in batches:
-            read = (read_page(html.as_py(), pager_class, rows) for html in batch["html"])
-            pagers, tables = pa.array(read, kinds).flatten()
-            found = batch.select(keep).append_column("pager_text", pagers)
-            yield found.append_column("rows", tables) if rows else found
-
-    extracted = use_all_cores(pages.select(*keep, "html")).mapInArrow(extract, schema)
+    read = F.udf(lambda html: read_page(html, pager_class, rows), PAGE_CONTENT, useArrow=False)
+    # Generated, because a filter on a plain column would be pushed down and parse again.
+    content = F.inline(F.array(read("html")))
+    extracted = use_all_cores(pages.select(*keep, "html")).select(*keep, content)
+    if not rows:
+        extracted = extracted.drop("rows")
     return extracted.withColumn("page_total", pager_total("pager_text"))
 
 
