@@ -51,6 +51,11 @@ def test_the_id_panel_holds_few_pages_at_a_time(spark, many_pages):
     assert_rows(panel.select("player_id", "salary"), [(1, 5_000_000), (2, 10_186_900)])
 
 
+def test_the_salary_table_holds_few_pages_at_a_time(spark, many_pages, n_leagues, tmp_path):
+    salaries = listings.salary_table(spark, many_pages, str(tmp_path))
+    assert salaries.where("league_id > 1 AND salary = 5").count() == n_leagues * ROWS_PER_PAGE
+
+
 def test_a_filter_on_a_pages_content_repeats_no_parsing(spark, many_pages):
     audit = listings.page_quality_audit(spark, many_pages).where("n_rows = 5")
     assert final_plan(audit).count("EvalPython") == 1
