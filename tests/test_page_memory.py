@@ -6,7 +6,7 @@ import pytest
 
 from capshare.operators import html_tables
 from capshare.operators.markup import read_page
-from capshare.plans import listings, player_panel
+from capshare.plans import listings, panel_upkeep, player_panel
 from tests.helpers import assert_rows, final_plan
 from tests.league import PAGES, listing_page, update, write_league
 
@@ -51,6 +51,14 @@ def test_the_id_panel_holds_few_pages_at_a_time(spark, many_pages):
     assert_rows(panel.select("player_id", "salary"), [(1, 5_000_000), (2, 10_186_900)])
 
 
+def test_a_refresh_holds_few_pages_at_a_time(spark, many_pages, tmp_path):
+    panel = panel_upkeep.panel_season_refresh(spark, many_pages, str(tmp_path), [2018, 2019])
+    assert_rows(
+        panel.select("name", "year", "refreshed"),
+        [("bj_maric", 2018, False), ("bj_maric", 2019, True), ("di_edge", 2019, True)],
+    )
+
+
 def test_the_salary_table_holds_few_pages_at_a_time(spark, many_pages, n_leagues, tmp_path):
     salaries = listings.salary_table(spark, many_pages, str(tmp_path))
     assert salaries.where("league_id > 1 AND salary = 5").count() == n_leagues * ROWS_PER_PAGE
